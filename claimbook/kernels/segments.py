@@ -27,7 +27,7 @@ def spread(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return owner, np.arange(len(owner)) + (stop - size.cumsum())[owner]
 
 
-def _whole_numbers(*points: complex) -> tuple[list[int], int]:
+def whole_numbers(*points: complex) -> tuple[list[int], int]:
     """The ordinates of the points as exact fractions over one denominator."""
     ratios = [value.as_integer_ratio() for point in points for value in (point.real, point.imag)]
     scale = max(denominator for _, denominator in ratios)
@@ -36,28 +36,20 @@ def _whole_numbers(*points: complex) -> tuple[list[int], int]:
 
 def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """1 where ``c`` lies left of the line from ``a`` to ``b``, -1 right of it, 0 exactly on it."""
-    u, v = b - a, c - a
-    left, right = u.real * v.imag, u.imag * v.real
+    with np.errstate(all="ignore"):
+        u, v = b - a, c - a
+        left, right = u.real * v.imag, u.imag * v.real
+        clear = abs(left - right) > ROUNDING_MARGIN * (abs(left) + abs(right)) + np.finfo(float).tiny
     sign = (left > right).astype(np.int8) - (left < right)
     on_line = (b == c) | ((u.real == 0) | (v.imag == 0)) & ((u.imag == 0) | (v.real == 0))
-    clear = abs(left - right) > ROUNDING_MARGIN * (abs(left) + abs(right)) + np.finfo(float).tiny
     for at in np.flatnonzero(~clear & ~on_line):
-        (ax, ay, bx, by, cx, cy), _ = _whole_numbers(a[at], b[at], c[at])
+        (ax, ay, bx, by, cx, cy), _ = whole_numbers(a[at], b[at], c[at])
         exact = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
         sign[at] = (exact > 0) - (exact < 0)
     return sign
 
 
-def crossing_point(a: complex, b: complex, c: complex, d: complex) -> complex:
-    """Where two segments cross, rounded once, so that all segments through a point agree on it."""
-    (ax, ay, bx, by, cx, cy, dx, dy), scale = _whole_numbers(a, b, c, d)
-    whole = (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
-    part = (cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)
-    x, y = ax * whole + (bx - ax) * part, ay * whole + (by - ay) * part
-    return complex(x / (whole * scale) + 0.0, y / (whole * scale) + 0.0)
-
-
-def _near_pairs(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def near_pairs(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of segments in one group whose boxes meet, by a sweep along X within bands of Y."""
     left, right = np.minimum(a.real, b.real), np.maximum(a.real, b.real)
     low, high = np.minimum(a.imag, b.imag), np.maximum(a.imag, b.imag)
@@ -86,7 +78,7 @@ class Contacts(NamedTuple):
 
 
 def contacts(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> Contacts:
-    i, j = _near_pairs(group, a, b)
+    i, j = near_pairs(group, a, b)
     host, guest = np.concatenate([i, i, j, j]), np.concatenate([j, j, i, i])
     point = np.concatenate([a[j], b[j], a[i], b[i]])
     side = turn(a[host], b[host], point)
