@@ -4,3 +4,23 @@ Those that store something take an ``output`` folder. Without one they write to
 shared scratch space. Where plain SQL can state what a query returns, a ``.sql`` file of the same
 name in ``sql/`` does so for DuckDB, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of this package by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }

@@ -3,19 +3,32 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimbook.functions import shapes
 from claimbook.schemas import TABLES, require_columns
+from claimbook.sources.text import FORMS, misfit, typed_value
+
+# How each kind of text file is read so that every field arrives as the text it was written as.
+TEXT_OPTIONS = {
+    "csv": {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'},
+    "json": {"primitivesAsString": True},
+}
 
 # Any mapping of table names to DataFrames: a ``TableFolder``, a store's release or a plain dict.
 Tables = Mapping[str, DataFrame]
 
 
 class TableFolder(Mapping):
-    """The tables ``<folder>/<name>.parquet``, each opened and checked when it is first used."""
+    """The tables ``<folder>/<name>.<file_format>``, each opened and checked when it is first used.
+
+    Parquet and ORC files hold shapes as WKB; CSV and line-delimited JSON files hold them as WKT.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.file_format = file_format
         self._opened: dict[str, DataFrame] = {}
 
     def __iter__(self) -> Iterator[str]:
@@ -32,7 +45,26 @@ class TableFolder(Mapping):
         return self._opened[name]
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        reader, path = self.spark.read.format(self.file_format), f"{self.folder}/{name}.{self.file_format}"
+        if self.file_format not in TEXT_OPTIONS:
+            return reader.load(path)
+        return _from_text(reader.load(path, mode="FAILFAST", **TEXT_OPTIONS[self.file_format]), name)
+
+
+def _from_text(texts: DataFrame, name: str) -> DataFrame:
+    """A value that doesn't read as its type fails the job. Unreadable shapes stay, for the audit."""
+    require_columns(texts, TABLES[name], name)
+    typed = {
+        column: F.expr(
+            f"if({misfit({column: kind})}, raise_error('{name}.{column} is no {kind}: ' || {column}),"
+            f" {typed_value(column, kind)})"
+        )
+        for column, kind in TABLES[name].items()
+        if kind in FORMS
+    }
+    if "shape" in TABLES[name]:
+        typed["shape"] = F.coalesce(shapes.from_text("shape"), F.col("shape").cast("binary"))
+    return texts.withColumns(typed)
 
 
 def conform(frame: DataFrame, name: str) -> DataFrame:
