@@ -1,14 +1,17 @@
 """The command line: one command per job, for a scheduler or ``spark-submit`` to call."""
 
 import argparse
+import json
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.jobs import ingest, ledger, rebuild, refresh, tracking
 from claimbook.plans import all_plans
 from claimbook.session import session_builder
+from claimbook.sources import jdbc
 from claimbook.sources.landing import landed_runs
 from claimbook.sources.tables import TableFolder
 from claimbook.storage import backups, upkeep
@@ -32,6 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = options.command(session_builder().getOrCreate(), options)
     if isinstance(result, Release):
         print(f"{result.store.root} is at release {result.number}: {', '.join(sorted(result))}")
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif options.save:
         result.write.parquet(options.save)
     else:
@@ -69,6 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     compact = add("compact", _compact, "store", "table")
     compact.add_argument("--file-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
 
+    unused = add("unused", _unused, "store")
+    unused.add_argument("--keep", type=int, default=2, help="how many releases must stay readable")
+
+    push = add("push", _push, "store")
+    push.add_argument("connection", help="a JSON file with url, schema and properties")
+    push.add_argument("tables", nargs="+")
+
     query = add("query", _query)
     query.add_argument("plan", choices=sorted(all_plans()), metavar="plan", help="%(choices)s")
     query.add_argument("input")
@@ -142,9 +154,25 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read a published table; of a table of loads, each source's newest."""
+    return _published(Store(spark, options.store).current(), options.table)
+
+
+def _push(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    """Replace the rows of database tables with those of the published tables of the same names."""
     release = Store(spark, options.store).current()
-    if options.table not in release:
-        raise SystemExit(f"{options.store} has no table {options.table}")
-    if "sources" in release and options.table in refresh.LOAD_TABLES:
-        return ledger.published(release, options.table)
-    return release[options.table]
+    # The connection comes from a file so that the password is never on a command line.
+    database = jdbc.Database(**json.loads(Path(options.connection).read_text()))
+    jdbc.replace_tables(database, {name: _published(release, name) for name in options.tables})
+    return [f"loaded {database.qualified(name)}" for name in options.tables]
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    """List the folders of old versions and stopped jobs, which can be removed."""
+    return Store(spark, options.store).unused_folders(options.keep)
+
+
+def _published(release: Release, name: str) -> DataFrame:
+    if name not in release:
+        raise SystemExit(f"{release.store.root} has no table {name}")
+    is_table_of_loads = "sources" in release and name in refresh.LOAD_TABLES
+    return ledger.published(release, name) if is_table_of_loads else release[name]

@@ -1,6 +1,7 @@
 """Column functions on shapes held as WKB. Null gives null, and bad bytes never fail a job."""
 
 from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from claimbook.kernels.rings import Rings
 from claimbook.kernels.validity import invalid_reasons
 from claimbook.schemas import BOUNDS
 
+# Working on shapes takes some fifty times their size in memory, so this many bytes go at a time.
+SLICE_BYTES = 512 << 10
+
 _RINGS = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
 _BOUNDS = dict.fromkeys(BOUNDS, pa.float64())
 _PIECE = pa.struct({"shape": pa.binary(), **_BOUNDS})
@@ -43,13 +47,26 @@ _MENDED = pa.struct(
 )
 
 
+def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Apply a function of Arrow arrays to a large batch a slice at a time."""
+
+    @wraps(function)
+    def sliced(*columns: pa.Array) -> pa.Array:
+        rows = len(columns[0])
+        step = max(1, rows * SLICE_BYTES // max(columns[0].nbytes, 1))
+        slices = ([column.slice(start, step) for column in columns] for start in range(0, rows or 1, step))
+        return pa.concat_arrays([function(*arguments) for arguments in slices])
+
+    return sliced
+
+
 def arrow_function(result: pa.DataType) -> Callable[[Callable], Callable[..., Column]]:
     """Turn a function of Arrow arrays into a column function.
 
     It is marked nondeterministic only so that Spark evaluates it once, instead of again for every
     filter on its result.
     """
-    return lambda function: F.arrow_udf(function, from_arrow_type(result)).asNondeterministic()
+    return lambda function: F.arrow_udf(in_slices(function), from_arrow_type(result)).asNondeterministic()
 
 
 def decoded(blobs: pa.Array) -> list[Shape | None]:

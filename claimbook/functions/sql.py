@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from claimbook.functions.shapes import decoded, from_text
+from claimbook.functions.shapes import decoded, from_text, in_slices
 from claimbook.kernels import faces
 from claimbook.kernels.encoding import ORDINATES, POLYGONAL, Shape, to_wkb
 from claimbook.kernels.rings import Rings
@@ -48,4 +48,4 @@ def _on_readable_shapes(result: pa.DataType, compute):
         values = iter(compute([shape for shape in batch if shape]))
         return pa.array([next(values) if shape else None for shape in batch], result)
 
-    return F.arrow_udf(apply, from_arrow_type(result))
+    return F.arrow_udf(in_slices(apply), from_arrow_type(result))

@@ -14,6 +14,7 @@ from claimbook.kernels import faces, thinning
 from claimbook.kernels.drawing import MOVE_TO, polygon_commands
 from claimbook.kernels.rings import Rings
 from claimbook.kernels.segments import as_points
+from claimbook.kernels.validity import are_valid
 
 # A tile is this many pixels wide and high, counted from its top left corner.
 EXTENT = 4_096
@@ -35,18 +36,22 @@ def draw_polygons(blobs: pa.Array, boxes: pa.Array) -> pa.Array:
     pixels = (rings.points - as_points(min_x, max_y)[row]).conj() * (EXTENT / (max_x - min_x))[row]
     rings = rings._replace(points=pixels + 0.0).oriented()
     rings = rings.keep(thinning.needed_vertices(rings, np.ones(len(rings.row))))
-    drawn = Rings.of(faces.union(rings, grid=1.0))
-    return pa.array([commands or None for commands in polygon_commands(drawn)], pa.binary())
+    # Plain rounding leaves most shapes valid. Only the others have to be rebuilt on the pixel grid.
+    rounded = rings._replace(points=rings.points.round() + 0.0)
+    intact = are_valid(rounded)
+    plain = polygon_commands(rounded.of_rows(intact).oriented())
+    rebuilt = polygon_commands(Rings.of(faces.union(rings.of_rows(~intact), grid=1.0)))
+    return pa.array([first or second or None for first, second in zip(plain, rebuilt)], pa.binary())
 
 
 def varint(number: str) -> str:
-    """SQL for an integer from 0 to 2**35 in base 128, low digits first."""
-    digits = (
-        f"if({'true' if not shift else f'{number} >= {1 << shift}'}, lpad(hex("
-        f"shiftright({number}, {shift}) & 127 | if({number} >= {128 << shift}, 128, 0)), 2, '0'), '')"
-        for shift in range(0, 35, 7)
-    )
-    return f"unhex(concat({', '.join(digits)}))"
+    """SQL for a non-negative int in base 128: low digits first, all but the last with a high bit."""
+    cases = []
+    for size in range(1, 6):
+        digits = (f"shiftleft(shiftright({number}, {7 * n}) & 127L, {8 * (size - 1 - n)})" for n in range(size))
+        packed = " | ".join([*digits, str(int("80" * (size - 1) + "00", 16))])
+        cases.append(f"WHEN {number} < {128**size} THEN {packed}")
+    return f"unhex(hex(CASE {' '.join(cases)} END))"
 
 
 def _constant(number: int) -> str:

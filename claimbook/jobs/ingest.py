@@ -1,6 +1,6 @@
 """Taking archives in without cleaning them: validating, expanding, and loading the nine layers."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,14 +62,14 @@ def ingest_layers(runs: DataFrame, store: Store) -> Release:
     opened = loads.open_newest(runs, checkpoint(log))
     sound = F.col("verdict") == SOUND
     newest = opened._replace(runs=checkpoint(latest_runs(opened.runs.filter(sound))))
-    builders = {name: partial(newest.layer, name) for name in LAYERS}
-    builders["unreadable_shapes"] = lambda: cleaning.unreadable_features(newest.features())
-    ledger.append_loads(draft, builders)
+    tables = {name: newest.layer(name) for name in LAYERS}
+    tables["unreadable_shapes"] = cleaning.unreadable_features(newest.features())
+    draft.append_all(tables)
     refused = opened.runs.filter(~sound).select("run_id", "source_id", "verdict", "layer_name")
     draft.upsert("refused", refused, ["run_id"])
     states = newest.runs.selectExpr("source_id", *RUN_ORDER, "sha256", "run_id AS published_run_id")
     draft.upsert("sources", states, ["source_id"])
-    return ledger.shed_old_loads(draft.publish(), builders)
+    return ledger.shed_old_loads(draft.publish(), tables)
 
 
 def layer_summary(release: Release) -> DataFrame:
@@ -79,7 +79,7 @@ def layer_summary(release: Release) -> DataFrame:
 
     def cells(name: str) -> DataFrame:
         columns = LAYERS[name]
-        return ledger.published(release, name).selectExpr(
+        return release[name].selectExpr(
             *sources.columns,
             f"'{name}' AS layer_name",
             "1 AS row_count",
@@ -90,8 +90,9 @@ def layer_summary(release: Release) -> DataFrame:
 
     every_layer = sources.withColumn("layer_name", F.explode(F.lit(list(LAYERS))))
     blanks = every_layer.withColumns({amount: F.lit(0) for amount in amounts})
-    return (
+    totals = (
         reduce(DataFrame.unionByName, map(cells, LAYERS), blanks)
         .groupBy("source_id", "layer_name", "run_id")
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
     )
+    return totals.join(sources, "run_id", "semi").select(*totals.columns)

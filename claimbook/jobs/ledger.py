@@ -5,7 +5,7 @@ and the load that it shows. Both are published in the same release as the data t
 job that stops anywhere has recorded nothing, and one that is given old runs again does nothing.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +30,13 @@ def decide_new_runs(runs: DataFrame, base: Release, layers: Collection[str]) ->
     return loads.decide(runs, log, layers, base.get("sources"))
 
 
-def record(draft: Draft, outcomes: DataFrame) -> DataFrame:
-    """Write the outcomes to the ledger, and return the new state of the sources that they move."""
-    states, _ = concurrently(
+def record(draft: Draft, outcomes: DataFrame) -> None:
+    """Add the outcomes to the manifest, and move on the sources that had a good run."""
+    concurrently(
         draft.store.spark,
-        lambda write: write(),
-        [
-            lambda: draft.upsert("sources", loads.source_states(outcomes), ["source_id"]),
-            lambda: draft.append("manifest", outcomes.drop("archive_id")),
-        ],
+        lambda: draft.append("manifest", outcomes.drop("archive_id")),
+        lambda: draft.upsert("sources", loads.source_states(outcomes), ["source_id"]),
     )
-    return states
 
 
 def of_shown_loads(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -54,15 +50,9 @@ def published(release: Release, name: str) -> DataFrame:
     return of_shown_loads(table, release["sources"]).select(*table.columns)
 
 
-def append_loads(draft: Draft, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Add new loads to tables of loads, side by side, leaving the other sources' files untouched."""
-    written = concurrently(draft.store.spark, lambda n: draft.append(n, builders[n]()), builders)
-    return dict(zip(builders, written))
-
-
 def shed_old_loads(release: Release, names: Collection[str]) -> Release:
     """Rewrite the tables that have gathered many appends with their published rows only."""
     crowded = [n for n in names if n in release and len(release.entries[n]["parts"]) >= MAX_APPENDS]
     draft = Draft(release.store, release)
-    concurrently(release.store.spark, lambda n: draft.replace(n, published(release, n)), crowded)
+    draft.replace_all({name: published(release, name) for name in crowded})
     return draft.publish()

@@ -1,18 +1,18 @@
 """Rebuilding every published table from one complete export."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimbook.operators import audits, cleaning, marts
 from claimbook.operators.cards import stamp_cards
 from claimbook.operators.statistics import column_profile
-from claimbook.schemas import LAYERS, require_columns
-from claimbook.session import concurrently
-from claimbook.sources.tables import Tables
-from claimbook.storage.folders import checkpoint, scratch_table
+from claimbook.schemas import LAYERS
+from claimbook.session import for_each
+from claimbook.sources.tables import Tables, conform, one_row_each
+from claimbook.storage.folders import scratch_table
 from claimbook.storage.store import Draft, Release, Store
 from claimbook.storage.upkeep import in_key_order, lookup_key
 
@@ -20,79 +20,69 @@ MARTS = ("cadastre_mart", "process_event_mart", "active_map_mart")
 MAIN_TABLES = (*LAYERS, "audit_report", "clean_features", *MARTS)
 
 
-def for_lookup(frame: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """A computed table in process order. The checkpoint saves computing it again to sample keys."""
-    return in_key_order(checkpoint(frame), *scope, "process_id")
+def for_lookup(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Lay out a table so that looking up one process reads few files."""
+    return in_key_order(rows, *scope, "process_id")
 
 
-def mart_builders(
-    tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()
-) -> dict[str, Callable[[], DataFrame]]:
-    """For each mart, a function that computes it and lays it out for lookup by process."""
+def cleaning_tables(
+    features: DataFrame, registry: DataFrame, scope: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """From features with canonical shapes, the clean table and the shapes that couldn't be read."""
+    kept = for_lookup(cleaning.kept_features(features, registry, scope), scope)
     return {
-        "cadastre_mart": lambda: for_lookup(marts.cadastre_mart(tables, cleaned, scope), scope),
-        "process_event_mart": lambda: for_lookup(marts.process_event_mart(tables, scope), scope),
-        "active_map_mart": lambda: for_lookup(marts.active_map_mart(tables, cleaned, scope), scope),
+        "clean_features": cleaning.mend_shapes(kept),
+        "unreadable_shapes": cleaning.unreadable_features(features),
     }
 
 
-def _cleaning_builders(features: DataFrame, registry: DataFrame) -> dict[str, Callable]:
-    kept = cleaning.kept_features(features, registry)
+def mart_tables(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
     return {
-        "clean_features": lambda: for_lookup(cleaning.mend_shapes(kept)),
-        "unreadable_shapes": lambda: cleaning.unreadable_features(features),
+        "cadastre_mart": for_lookup(marts.cadastre_mart(tables, cleaned, scope), scope),
+        "process_event_mart": for_lookup(marts.process_event_mart(tables, scope), scope),
+        "active_map_mart": for_lookup(marts.active_map_mart(tables, cleaned, scope), scope),
     }
 
 
-def _decoded_features(tables: Tables) -> DataFrame:
+def decoded_features(tables: Tables) -> DataFrame:
+    """The merged layers with canonical shapes, stored so that all steps share one decoding."""
     return scratch_table(cleaning.read_shapes(cleaning.merge_layers(tables)), "features")
 
 
-def _replace_all(draft: Draft, builders: dict[str, Callable]) -> dict[str, DataFrame]:
-    stored = concurrently(draft.store.spark, lambda n: draft.replace(n, builders[n]()), builders)
-    return dict(zip(builders, stored))
-
-
 def rebuild_clean_features(tables: Tables, store: Store) -> Release:
     """Publish ``clean_features``, and in ``unreadable_shapes`` the bytes that could not be read."""
     draft, registry = store.draft(), tables["process_registry"]
-    _replace_all(draft, _cleaning_builders(_decoded_features(tables), registry))
+    draft.replace_all(cleaning_tables(decoded_features(tables), registry))
     return draft.publish()
 
 
 def rebuild(tables: Tables, store: Store, run_date: date | None = None) -> Release:
     """Load, audit, clean, refresh the marts and stamp the cards; then publish all of it at once."""
-    layers = dict(zip(LAYERS, concurrently(store.spark, tables.__getitem__, LAYERS)))
-    for name, layer in layers.items():
-        require_columns(layer, LAYERS[name], name)
-
-    draft, registry, features = store.draft(), layers["process_registry"], _decoded_features(tables)
-    stored = _replace_all(
-        draft,
+    layers = for_each(store.spark, LAYERS, lambda name: conform(tables[name], name))
+    draft, registry, features = store.draft(), layers["process_registry"], decoded_features(layers)
+    cleaned = draft.replace_all(
         {
-            **_cleaning_builders(features, registry),
-            "audit_report": lambda: audits.audit_report(features, registry),
-            **{name: lambda t=t: in_key_order(t, lookup_key(t)) for name, t in layers.items()},
-        },
-    )
-    cleaned = stored["clean_features"]
-    statistics = {"clean_features_statistics": lambda: column_profile(cleaned)}
-    _replace_all(draft, mart_builders(tables, cleaned) | statistics)
+            **cleaning_tables(features, registry),
+            "audit_report": audits.audit_report(features, registry),
+            **{name: in_key_order(layer, lookup_key(layer)) for name, layer in layers.items()},
+        }
+    )["clean_features"]
+    statistics = {"clean_features_statistics": column_profile(cleaned)}
+    draft.replace_all(mart_tables(tables, cleaned) | statistics)
     draft.replace("code_lists", stamp_cards(tables["code_lists"], run_date))
     return draft.publish()
 
 
 def table_totals(release: Release, names: Sequence[str] = MAIN_TABLES) -> DataFrame:
     """Rows, processes and declared area of published tables, for checking a rebuild."""
-
-    def totals(name: str) -> DataFrame:
+    rows = one_row_each(release.store.spark, "table_name", names)
+    for name in names:
         table = release[name]
-        columns = [c if c in table.columns else f"NULL AS {c}" for c in ("process_id", "area_ha")]
-        return table.selectExpr(*columns).selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            "count(DISTINCT process_id) AS process_count",
-            "sum(double(area_ha)) AS area_ha",
-        )
-
-    return reduce(DataFrame.unionByName, map(totals, names))
+        present = [column for column in ("process_id", "area_ha") if column in table.columns]
+        own = table.selectExpr(f"'{name}' AS table_name", "true AS is_row", *present)
+        rows = rows.unionByName(own, allowMissingColumns=True)
+    return rows.groupBy("table_name").agg(
+        F.count("is_row").alias("row_count"),
+        F.count_distinct("process_id").alias("process_count"),
+        F.sum("area_ha").alias("area_ha"),
+    )

@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import total
 from claimbook.jobs import ledger
-from claimbook.jobs.rebuild import MARTS, for_lookup, mart_builders
+from claimbook.jobs.rebuild import MARTS, cleaning_tables, mart_tables
 from claimbook.operators import audits, cleaning
 from claimbook.operators.cards import source_cards
-from claimbook.operators.loads import LOAD_SCOPE, Loads
+from claimbook.operators.loads import LOAD_SCOPE, Loads, source_states
 from claimbook.operators.runs import RUN_ORDER
 from claimbook.schemas import LAYERS
 from claimbook.session import concurrently
 from claimbook.sources.archives import SOUND
 from claimbook.sources.tables import Tables
 from claimbook.storage.backups import file_payloads
+from claimbook.storage.folders import checkpoint
 from claimbook.storage.store import Draft, Release, Store
 
 # The tables that hold rows per load; read them with ``ledger.published``.
 LOAD_TABLES = (*LAYERS, "audit_report", "unreadable_shapes", "clean_features", *MARTS)
 
+_ARCHIVE = ("source_id", *RUN_ORDER, "sha256")
+
 
 def refresh(runs: DataFrame, store: Store, shared: Tables | None = None) -> Release:
     """Handle the runs that the store hasn't seen, and publish the result as one release.
@@ -37,45 +40,48 @@ def prepare(runs: DataFrame, store: Store, shared: Tables | None = None) -> Draf
     decided = ledger.decide_new_runs(runs, draft.base, LAYERS)
     if decided is None:
         return draft
-    loaded = decided.loaded()
-    stored, *_ = concurrently(
+    loaded, rejected = decided.loaded(), decided.where("outcome = 'rejected'")
+    stored, states, *_ = concurrently(
         store.spark,
-        lambda step: step(),
-        [
-            partial(_load, draft, loaded),
-            partial(_keep_archives, draft, "archives", runs, loaded),
-            partial(_keep_archives, draft, "rejected_archives", runs, decided.where("outcome = 'rejected'")),
-        ],
+        lambda: draft.append_all(_load_tables(loaded)),
+        lambda: checkpoint(source_states(decided.runs)),
+        lambda: file_payloads(draft, "archives", runs, loaded.runs.select(*_ARCHIVE)),
+        lambda: file_payloads(draft, "quarantine", runs, rejected.runs.select(*_ARCHIVE, "verdict")),
     )
-    outcomes = decided.runs
-    for name, rows in {"features_in": loaded.features(), "features_kept": stored["clean_features"]}.items():
-        outcomes = outcomes.join(rows.groupBy("run_id").count(), "run_id", "left").selectExpr(
-            *outcomes.columns, f"if(outcome = 'loaded', zeroifnull(count), NULL) AS {name}"
-        )
-    states = ledger.record(draft, outcomes)
+    outcomes = _with_counts(
+        decided.runs, features_in=loaded.features(), features_kept=stored["clean_features"]
+    )
+    steps = [partial(ledger.record, draft, outcomes)]
     if shared is not None:
-        newest = {name: ledger.of_shown_loads(table, states) for name, table in stored.items()}
-        tables = newest | {name: shared[name] for name in ("code_lists", "municipalities")}
-        ledger.append_loads(draft, mart_builders(tables, tables["clean_features"], LOAD_SCOPE))
-        draft.upsert("cards", source_cards(shared["code_lists"], states), ["source_id", "code_id"])
+        steps.append(partial(_refresh_dashboards, draft, stored, states, shared))
+    concurrently(store.spark, *steps)
     return draft
 
 
-def _keep_archives(draft: Draft, table: str, runs: DataFrame, chosen: Loads) -> None:
-    columns = ("source_id", *RUN_ORDER, "sha256", "verdict", "layer_name")
-    file_payloads(draft, table, runs, chosen.runs.select(*columns))
+def _load_tables(loaded: Loads) -> dict[str, DataFrame]:
+    layers, features = {name: loaded.layer(name) for name in LAYERS}, loaded.features()
+    return {
+        **cleaning_tables(features, layers["process_registry"], LOAD_SCOPE),
+        "audit_report": audits.audit_report(features, layers["process_registry"], LOAD_SCOPE),
+        **layers,
+    }
+
+
+def _with_counts(outcomes: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add, under each name, how many rows of that table each loaded run has."""
+    for name, rows in tables.items():
+        outcomes = outcomes.join(rows.groupBy("run_id").count(), "run_id", "left").selectExpr(
+            *outcomes.columns, f"if(outcome = 'loaded', zeroifnull(count), NULL) AS {name}"
+        )
+    return outcomes
 
 
-def _load(draft: Draft, loaded: Loads) -> dict[str, DataFrame]:
-    features, registry = loaded.features(), loaded.layer("process_registry")
-    kept = cleaning.kept_features(features, registry, LOAD_SCOPE)
-    builders = {
-        "clean_features": lambda: for_lookup(cleaning.mend_shapes(kept), LOAD_SCOPE),
-        "audit_report": lambda: audits.audit_report(features, registry, LOAD_SCOPE),
-        "unreadable_shapes": lambda: cleaning.unreadable_features(features),
-        **{name: partial(loaded.layer, name) for name in LAYERS},
-    }
-    return ledger.append_loads(draft, builders)
+def _refresh_dashboards(draft: Draft, stored: Tables, states: DataFrame, shared: Tables) -> None:
+    """Build the marts of each source's newest load, and stamp the cards of all that were checked."""
+    newest = {name: ledger.of_shown_loads(table, states) for name, table in stored.items()}
+    tables = newest | {name: shared[name] for name in ("code_lists", "municipalities")}
+    draft.append_all(mart_tables(tables, tables["clean_features"], LOAD_SCOPE))
+    draft.upsert("cards", source_cards(shared["code_lists"], states), ["source_id", "code_id"])
 
 
 def source_summary(release: Release) -> DataFrame:

@@ -42,6 +42,10 @@ class Rings(NamedTuple):
     def keep(self, vertices: np.ndarray) -> "Rings":
         return self._replace(points=self.points[vertices], ring=self.ring[vertices])
 
+    def of_rows(self, wanted: np.ndarray) -> "Rings":
+        """Only the vertices of the marked rows; rings and rows keep their numbers."""
+        return self.keep(wanted[self.row[self.ring]])
+
     def ends(self) -> tuple[np.ndarray, np.ndarray]:
         """The positions of every ring's first and last vertex."""
         starts = run_starts(self.ring)
@@ -75,7 +79,7 @@ class Rings(NamedTuple):
         first, last = self.ends()
         position = np.arange(len(self.points))
         backwards = (self.counter_clockwise() != self.is_shell)[self.ring]
-        mirrored = (first + last)[self.ring] - position
+        mirrored = (first + last).repeat(last - first + 1) - position
         return self._replace(points=self.points[np.where(backwards, mirrored, position)])
 
     def areas(self) -> np.ndarray:

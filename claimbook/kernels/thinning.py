@@ -1,11 +1,13 @@
 """Douglas-Peucker thinning that leaves valid shapes valid."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from claimbook.kernels.encoding import POLYGON, Shape
 from claimbook.kernels.rings import Rings
 from claimbook.kernels.segments import run_starts, spread
-from claimbook.kernels.validity import invalid_reasons
+from claimbook.kernels.validity import are_valid
 
 # Shares of the tolerance tried in turn on a shape that thinning makes invalid.
 BACK_OFF = (1, 0.8, 0.6, 0.4, 0.2, 0.05, 0.01)
@@ -13,23 +15,21 @@ BACK_OFF = (1, 0.8, 0.6, 0.4, 0.2, 0.05, 0.01)
 
 def thin(shapes: list[Shape | None], tolerances: np.ndarray) -> list[Shape | None]:
     """Drop vertices of valid polygons and multipolygons; a shape that allows none stays as it is."""
-    result = list(shapes)
-    waiting = [row for row, shape in enumerate(shapes) if shape]
+    rings = Rings.of(shapes)
+    row = rings.row[rings.ring]
+    kept, waiting = np.ones(len(row), bool), np.arange(len(row))
     for share in BACK_OFF:
-        rings = Rings.of([shapes[row] for row in waiting])
-        rings = rings.keep(needed_vertices(rings, share * tolerances[waiting][rings.row]))
-        xy = np.column_stack([rings.points.real, rings.points.imag])
-        outlines = iter(np.split(xy, rings.ends()[0][1:]))
-        trials = [_with_rings(shapes[row], outlines) for row in waiting]
-        reasons = invalid_reasons(trials)
-        for row, trial, reason in zip(waiting, trials, reasons):
-            if reason is None:
-                result[row] = trial
-        waiting = [row for row, reason in zip(waiting, reasons) if reason]
-    return result
-
-
-def _with_rings(shape: Shape, outlines) -> Shape:
+        needed = needed_vertices(rings.keep(waiting), share * tolerances[rings.row])
+        works = are_valid(rings.keep(waiting[needed]))[row[waiting]]
+        kept[waiting[works]] = needed[works]
+        waiting = waiting[~works]
+    rings = rings.keep(kept)
+    xy = np.column_stack([rings.points.real, rings.points.imag])
+    outlines = iter(np.split(xy, rings.ends()[0][1:]))
+    return [shape and _with_rings(shape, outlines) for shape in shapes]
+
+
+def _with_rings(shape: Shape, outlines: Iterator[np.ndarray]) -> Shape:
     if shape.kind == POLYGON:
         return Shape(POLYGON, 0, [next(outlines) if len(r) else r[:, :2] for r in shape.parts])
     return Shape(shape.kind, 0, [_with_rings(polygon, outlines) for polygon in shape.parts])
@@ -40,16 +40,18 @@ def needed_vertices(rings: Rings, tolerance: np.ndarray) -> np.ndarray:
     points, (start, end) = rings.points, rings.ends()
     needed = np.zeros(len(points), bool)
     needed[start] = needed[end] = True
-    size = np.full(len(start), 2)
+    size = np.full(len(rings.row), 2)
     while (wide := end - start > 1).any():
         start, end = start[wide], end[wide]
         stretch, vertex = spread(start + 1, end)
         chord, offset = (points[end] - points[start])[stretch], points[vertex] - points[start][stretch]
         along = (offset / np.where(chord == 0, 1, chord)).real.clip(0, 1)
         distance = abs(offset - along * chord)
-        worst = np.lexsort((-distance, stretch))[run_starts(stretch)]
+        farthest = np.maximum.reduceat(distance, np.flatnonzero(run_starts(stretch)))
+        worst = np.flatnonzero(~(distance < farthest[stretch]))
+        worst = worst[run_starts(stretch[worst])]
         ring = rings.ring[start]
-        splits = (distance[worst] > tolerance[ring]) | (size[ring] < 4) & (distance[worst] > 0)
+        splits = (farthest > tolerance[ring]) | (size[ring] < 4) & (farthest > 0)
         middle = vertex[worst[splits]]
         needed[middle] = True
         np.add.at(size, ring[splits], 1)

@@ -27,12 +27,22 @@ Faults = Iterator[tuple[int, np.ndarray]]
 
 def invalid_reasons(shapes: list[Shape | None]) -> list[str | None]:
     """The reason why each shape is invalid; None for valid and absent ones."""
-    fault = np.array([_line_fault(shape) for shape in shapes], np.int64)
-    rings = Rings.of(shapes)
+    of_lines = np.array([_line_fault(shape) for shape in shapes], np.int64)
+    fault = np.minimum(of_lines, _first_faults(Rings.of(shapes)))
+    return np.array([*REASONS, None], object)[fault].tolist()
+
+
+def are_valid(rings: Rings) -> np.ndarray:
+    """Per row, whether its rings form a valid shape."""
+    return _first_faults(rings) == VALID
+
+
+def _first_faults(rings: Rings) -> np.ndarray:
+    fault = np.full(rings.row_count, VALID)
     for check in (_vertex_faults, _topology_faults):
-        for code, faulty_rings in check(rings.keep(fault[rings.row[rings.ring]] == VALID)):
+        for code, faulty_rings in check(rings.of_rows(fault == VALID)):
             np.minimum.at(fault, rings.row[faulty_rings], code)
-    return np.array([*REASONS, None], object)[fault].tolist()
+    return fault
 
 
 def _line_fault(shape: Shape | None) -> int:
@@ -47,7 +57,7 @@ def _line_fault(shape: Shape | None) -> int:
 def _vertex_faults(rings: Rings) -> Faults:
     first, last = rings.ends()
     yield NOT_FINITE, rings.ring[~np.isfinite(rings.points)]
-    yield OPEN, rings.points[first] != rings.points[last]
+    yield OPEN, rings.ring[first[rings.points[first] != rings.points[last]]]
     yield TOO_FEW, np.bincount(rings.corners().ring, minlength=len(rings.row)) < 3
 
 

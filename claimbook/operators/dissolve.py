@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from claimbook.functions import shapes
 from claimbook.operators.skew import lookup
 from claimbook.operators.spatial import in_tiles
 from claimbook.schemas import BOUNDS
-from claimbook.storage.folders import checkpoint, checkpoint_and_measure
+from claimbook.storage.folders import checkpoint, checkpoint_and_measure, scratch_table
 
 TILE = ["tile_x", "tile_y"]
 TILE_METRES = 8_192.0
@@ -51,24 +52,33 @@ def dissolve(surfaces: DataFrame, keys: Sequence[str], side: float = TILE_METRES
     its own crowd needs. A shape that is alone in its tile is not touched.
     """
     cell = [*keys, *TILE]
-    parts = checkpoint(clip_to_tiles(surfaces.select(*keys, "shape", *BOUNDS), side).distinct())
+    parts = scratch_table(clip_to_tiles(surfaces.select(*keys, "shape", *BOUNDS), side), "tiles")
     crowds, found = checkpoint_and_measure(
-        parts.groupBy(*cell).agg(F.count("*").alias("crowd")).filter("crowd > 1"),
+        parts.groupBy(*cell).agg(F.count("*").alias("crowd")).filter(F.col("crowd") > FAN_IN),
         largest=F.max("crowd"),
     )
-    parts = lookup(parts, crowds, cell).withColumn("lot", F.xxhash64("shape"))
-    widths = [FAN_IN**depth for depth in range(10) if FAN_IN**depth < (found["largest"] or 0)]
-    merged = parts.select(*cell, "lot", "shape").limit(0)
-    for width in reversed(widths):
-        joining = parts.filter(F.col("crowd").between(width + 1, width * FAN_IN))
-        dealt = merged.unionByName(joining.drop("crowd")).withColumn("lot", F.pmod("lot", F.lit(width)))
-        merged = _merge(dealt, [*cell, "lot"])
-    return merged.unionByName(parts.filter("crowd IS NULL").drop("crowd")).drop("lot")
+    if found["largest"]:
+        parts = _thin_out(lookup(parts, crowds, cell), cell, found["largest"])
+    return _merge(parts, cell)
+
+
+def _thin_out(parts: DataFrame, cell: list[str], largest_crowd: int) -> DataFrame:
+    """Merge within the cells that have a ``crowd`` until none has more than ``FAN_IN`` shapes."""
+    parts = parts.withColumn("lot", F.xxhash64("shape"))
+    widths = takewhile(lambda width: width < largest_crowd, (FAN_IN**depth for depth in count(1)))
+    merged = parts.drop("crowd").limit(0)
+    for width in sorted(widths, reverse=True):
+        joining = parts.filter(F.col("crowd").between(width + 1, width * FAN_IN)).drop("crowd")
+        dealt = merged.unionByName(joining).withColumn("lot", F.pmod("lot", F.lit(width)))
+        merged = checkpoint(_merge(dealt, [*cell, "lot"]))
+    return merged.unionByName(parts.filter("crowd IS NULL").drop("crowd"))
 
 
 def _merge(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    bundles = rows.groupBy(*group).agg(F.collect_list("shape").alias("bundle"))
-    return bundles.select(*group, shapes.union("bundle").alias("shape"))
+    """Copies of a shape collapse before the shuffle, however many there are."""
+    bundles = rows.groupBy(*group).agg(F.collect_set("shape").alias("bundle"))
+    merged = shapes.union(F.expr("if(size(bundle) > 1, bundle, NULL)"))
+    return bundles.select(*group, F.coalesce(merged, F.get("bundle", 0)).alias("shape"))
 
 
 def single_polygons(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from claimbook.operators.skew import Timeline, lookup
 from claimbook.schemas import LAYERS
-from claimbook.storage.folders import checkpoint
 
 SECONDS_PER_DAY = 86_400
 
@@ -73,7 +72,7 @@ def transition_times(events: DataFrame) -> DataFrame:
 def _describe_waits(waits: DataFrame, pair: list[str]) -> DataFrame:
     """The median comes from running counts over the distinct waits, so no task holds a whole pair."""
     ranking = Timeline(pair, ["days"])
-    counted = ranking.slice(checkpoint(waits.groupBy(*pair, "days").agg(F.count("*").alias("n"))))
+    counted = ranking.slice(waits.groupBy(*pair, "days").agg(F.count("*").alias("n")))
     summary = counted.groupBy(*pair).agg(
         F.sum("n").alias("transition_count"),
         F.expr("sum(days * n) / sum(n)").alias("mean_days"),

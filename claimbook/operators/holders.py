@@ -23,9 +23,13 @@ def holdings(links: DataFrame) -> DataFrame:
     return links.filter(F.col("link_kind") == HOLDER_LINK).dropna(subset=_HOLDING)
 
 
+def open_holdings(links: DataFrame) -> DataFrame:
+    return holdings(links).filter("end_date IS NULL")
+
+
 def current_holders(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct pairs of a process and a person whose holding has no end."""
-    return holdings(links).filter("end_date IS NULL").select(*scope, *_HOLDING).distinct()
+    return open_holdings(links).select(*scope, *_HOLDING).distinct()
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions import shapes
 from claimbook.operators.runs import RUN_ORDER, SOURCE_HISTORY, latest_runs
 from claimbook.operators.skew import fill_cores, lookup
 from claimbook.schemas import AREA_LAYERS, LAYERS
@@ -67,14 +66,12 @@ def open_archives(runs: DataFrame, wanted: DataFrame, layers: Collection[str] =
     firsts = wanted.groupBy("sha256").agg(F.min("run_id").alias("archive_id"))
     payloads = fill_cores(runs.selectExpr("run_id AS archive_id", "payload"))
     kept = F.col("layer_name").isin(list(layers))
+    with_shapes = any(layer in AREA_LAYERS for layer in layers)
     records = (
-        archives.read_records(payloads.join(firsts, "archive_id", "semi"))
+        archives.read_records(payloads.join(firsts, "archive_id", "semi"), with_shapes)
         .filter(kept | F.isnotnull("fault") | F.col("layer_name").isin(archives.KEYED_LAYERS))
         .withColumn("fields", F.when(kept, F.col("fields")))
     )
-    if set(layers) & set(AREA_LAYERS):
-        text = archives.shared_column(AREA_LAYERS, "shape")
-        records = records.withColumn("shape", shapes.from_text(text))
     # Sorted files let the reader of one layer skip the others.
     records = scratch_table(records.sortWithinPartitions("layer_name"), "records")
     verdicts = firsts.join(archives.first_faults(records), "archive_id", "left")
@@ -114,7 +111,7 @@ def decide(
             ),
         )
     )
-    return opened._replace(runs=checkpoint(_outcomes(checkpoint(judged))))
+    return opened._replace(runs=checkpoint(_outcomes(judged)))
 
 
 def _from_first_difference(successes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import sorted_list, total
 from claimbook.operators.events import distinct_events, process_status
-from claimbook.operators.holders import current_holders
+from claimbook.operators.holders import current_holders, open_holdings
 from claimbook.operators.registry import processes, with_label
 from claimbook.operators.skew import lookup
 from claimbook.schemas import BOUNDS, FEATURE_KEY
@@ -91,15 +91,11 @@ def process_event_mart(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
 def active_map_mart(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per cleaned feature, with its process's phase, holders, minerals and last event."""
     key, code_lists = [*scope, "process_id"], tables["code_lists"]
-
-    def label_list(list_name: str, code: str, name: str) -> DataFrame:
-        links = distinct_links(tables["process_substances"], code, scope)
-        labelled = with_label(links, code_lists, list_name, code, "label")
-        return labelled.groupBy(*key).agg(sorted_list("label").alias(name))
-
     phases = with_label(processes(tables["process_registry"], scope), code_lists, "phase", "phase_id")
     names = tables["holders"].select(*scope, "person_id", "holder_name")
-    holders = lookup(current_holders(tables["process_holders"], scope), names, [*scope, "person_id"])
+    holders = lookup(open_holdings(tables["process_holders"]), names, [*scope, "person_id"])
+    minerals = with_label(tables["process_substances"], code_lists, "substance", "substance_id")
+    minerals = with_label(minerals, code_lists, "substance_use", "use_id", "use_label")
     status = process_status(tables["process_events"], scope)
     status = with_label(status, code_lists, "event", "last_event_type_id", "last_event_label")
     details = _side_by_side(
@@ -107,8 +103,10 @@ def active_map_mart(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = (
         "full",
         phases.select(*key, "phase_label"),
         holders.groupBy(*key).agg(sorted_list("holder_name").alias("holder_names")),
-        label_list("substance", "substance_id", "substance_labels"),
-        label_list("substance_use", "use_id", "use_labels"),
+        minerals.groupBy(*key).agg(
+            sorted_list("substance_label").alias("substance_labels"),
+            sorted_list("use_label").alias("use_labels"),
+        ),
         status.select(*key, "last_event_ts", "last_event_label"),
     )
     return lookup(cleaned, details, key).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.scalars import digest
 from claimbook.operators import spatial
 from claimbook.operators.cleaning import group_copies, has_surface
-from claimbook.operators.dissolve import TILE, dissolve, single_polygons
+from claimbook.operators.dissolve import dissolve, single_polygons
 from claimbook.operators.graphs import connected_components
 from claimbook.operators.skew import lookup, top_per_group
 from claimbook.schemas import AREA_LAYERS, BOUNDS, FEATURE_KEY
@@ -82,10 +82,9 @@ def contiguous_blocks(cleaned: DataFrame, gap: float) -> DataFrame:
     features = scratch_table(features, "surfaces")
     ground = spatial.with_runs(single_polygons(dissolve(features, [], BLOCK_TILE_METRES)))
     patch = (-1 - F.monotonically_increasing_id()).alias("patch")
-    patches = checkpoint(ground.select(*TILE, patch, spatial.surface_struct("b")))
+    patches = scratch_table(ground.select(patch, *BOUNDS, "runs"), "ground")
 
-    visits = spatial.in_tiles(features, BLOCK_TILE_METRES, 2 * gap)
-    pairs = lookup(visits.select(*TILE, "node", spatial.surface_struct("a")), patches, TILE, "inner")
+    pairs = spatial.surface_pairs(features, ["node"], patches, ["patch"], gap)
     links = spatial.distances(pairs, ["node", "patch"], gap).selectExpr("node AS a", "patch AS b")
     placed = checkpoint(
         features.join(connected_components(links), "node", "left").selectExpr(

@@ -25,9 +25,10 @@ TRACKED_VALUES = 4_096
 
 def column_profile(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Exact counts and bounds of numeric and text columns, one row per column."""
-    kinds = dict(table.dtypes)
+    texts = {column for column, kind in table.dtypes if kind == "string"}
+    # Adding 0 gives the two floating-point zeros one spelling.
     cells = ", ".join(
-        f"'{c}', string({c}), " + (f"double(NULL), {c}" if kinds[c] == "string" else f"double({c}), NULL")
+        f"'{c}', {c}, double(NULL), {c}" if c in texts else f"'{c}', string({c} + 0), double({c}), NULL"
         for c in columns
     )
     # A weightless row of nulls keeps the columns of an empty table in the profile.

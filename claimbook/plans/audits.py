@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.functions.scalars import digest
+from claimbook.jobs import rebuild
 from claimbook.operators import audits, cleaning, registry
 from claimbook.schemas import FEATURE_KEY
 from claimbook.sources.tables import TableFolder
-from claimbook.storage.folders import scratch_table
 from claimbook.storage.store import Store
 
 
@@ -17,8 +17,7 @@ def _decoded_features(spark: SparkSession, folder: str) -> DataFrame:
 def audit_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the inactive, duplicate, invalid, non-2D and unreadable features, before any cleaning."""
     tables = TableFolder(spark, folder)
-    features = scratch_table(cleaning.read_shapes(cleaning.merge_layers(tables)), "features")
-    findings = audits.audit_report(features, tables["process_registry"])
+    findings = audits.audit_report(rebuild.decoded_features(tables), tables["process_registry"])
     return Store.at(spark, output, "audit").replace("audit_report", findings)
 
 

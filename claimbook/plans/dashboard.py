@@ -8,6 +8,7 @@ from claimbook.jobs import rebuild
 from claimbook.operators import cards, charts, cleaning, marts
 from claimbook.schemas import BOUNDS
 from claimbook.sources.tables import TableFolder
+from claimbook.storage.folders import scratch_table
 from claimbook.storage.store import Store
 
 # The day on which the export was last checked, unless the caller gives another; None means today.
@@ -40,7 +41,7 @@ def process_event_mart(spark: SparkSession, folder: str, output: str | None = No
 def active_map_mart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh the table behind the map: one row per cleaned feature, returned without its shape."""
     tables = TableFolder(spark, folder)
-    mart = marts.active_map_mart(tables, cleaning.clean(tables))
+    mart = marts.active_map_mart(tables, scratch_table(cleaning.clean(tables), "clean"))
     return _publish_mart("active_map_mart", mart, output).drop("shape", *BOUNDS)
 
 

@@ -12,22 +12,27 @@ from claimbook.schemas import AREA_LAYERS, FEATURE_KEY, SQUARE_METRES_PER_HECTAR
 from claimbook.sources.tables import TableFolder
 from claimbook.storage.folders import checkpoint
 
+# A Python function sees every row even under a condition, so it is the argument that is masked.
 SHAPE_PROFILE = """
 WITH readable AS (
   SELECT layer_no, shape IS NULL AS missing,
          if(shape_is_polygonal(shape), shape_normalize(shape), NULL) AS shape
   FROM {features}
 ), judged AS (
-  SELECT layer_no, coalesce(shape_ndims(shape), 0) AS ndims,
+  SELECT *, zeroifnull(shape_ndims(shape)) AS ndims,
          CASE WHEN missing THEN 'missing' WHEN shape IS NULL THEN 'unreadable'
-              ELSE coalesce(shape_invalid_reason(shape), 'valid') END AS quality,
-         shape_force_2d(shape_repair(shape)) AS mended
+              ELSE coalesce(shape_invalid_reason(shape), 'valid') END AS quality
   FROM readable
+), mended AS (
+  SELECT layer_no, ndims, quality,
+         coalesce(shape_force_2d(shape_repair(if(quality = 'valid' AND ndims = 2, NULL, shape))),
+                  shape) AS shape
+  FROM judged
 )
 SELECT layer_no, ndims, quality, count(*) AS feature_count,
-       zeroifnull(sum(shape_area(mended))) / {hectare} AS surface_ha,
-       count_if(NOT shape_is_valid(mended) OR shape_ndims(mended) != 2) AS still_faulty
-FROM judged
+       zeroifnull(sum(shape_area(shape))) / {hectare} AS surface_ha,
+       count_if(NOT shape_is_valid(shape) OR shape_ndims(shape) != 2) AS still_faulty
+FROM mended
 GROUP BY layer_no, ndims, quality
 """
 

@@ -10,6 +10,7 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimbook.kernels.encoding import from_wkt, to_wkb
 from claimbook.schemas import LAYERS
 from claimbook.sources.text import misfit, typed_value
 
@@ -50,15 +52,17 @@ def expand_members(archives: DataFrame) -> DataFrame:
     return _unpack(archives, _member_rows, "member_name string, content binary, fault string")
 
 
-def read_records(archives: DataFrame) -> DataFrame:
+def read_records(archives: DataFrame, with_shapes: bool = True) -> DataFrame:
     """One row per CSV record of each ``(archive_id, payload)``, and one per fault on the way.
 
     ``fields`` holds the text of the layer's own columns in their declared order, null where empty.
+    ``shape`` holds the canonical bytes of its shape, if it has a readable one and they are wanted.
     """
-    records = _unpack(archives, _record_rows, "layer_name string, fields array<string>, fault string")
+    columns = "layer_name string, fields array<string>, shape binary, fault string"
+    records = _unpack(archives, partial(_record_rows, with_shapes=with_shapes), columns)
     cases = " ".join(
-        f"WHEN '{name}' THEN {misfit({field_text(name, c): kind for c, kind in columns.items()})}"
-        for name, columns in LAYERS.items()
+        f"WHEN '{name}' THEN {misfit({field_text(name, c): kind for c, kind in kinds.items()})}"
+        for name, kinds in LAYERS.items()
     )
     bad_value = F.when(F.expr(f"CASE layer_name {cases} END"), "bad_row")
     return records.withColumns(
@@ -150,36 +154,43 @@ def _member_rows(payload: bytes) -> SizedRows:
             yield member.file_size, (name, archive.read(member), None)
 
 
-def _record_rows(payload: bytes) -> SizedRows:
+def _record_rows(payload: bytes, with_shapes: bool) -> SizedRows:
     archive, fault = _open(payload)
     if fault:
-        yield 0, (None, None, fault)
+        yield _fault_row(None, fault)
         return
     csv.field_size_limit(MAX_FIELD_CHARS)
     names = set(archive.namelist())
     for layer in LAYERS:
         if f"{layer}.csv" not in names:
-            yield 0, (layer, None, "missing_layer")
+            yield _fault_row(layer, "missing_layer")
             continue
         member = archive.open(f"{layer}.csv")
         with io.TextIOWrapper(member, "utf-8", "surrogateescape", newline="\n") as lines:
-            yield from _layer_rows(layer, csv.reader(lines, strict=True))
+            yield from _layer_rows(layer, csv.reader(lines, strict=True), with_shapes)
 
 
-def _layer_rows(layer: str, records: Iterator[list[str]]) -> SizedRows:
+def _layer_rows(layer: str, records: Iterator[list[str]], with_shapes: bool) -> SizedRows:
     try:
         header = next(records, [])
         if not LAYERS[layer].keys() <= set(header):
-            yield 0, (layer, None, "missing_column")
+            yield _fault_row(layer, "missing_column")
             return
         _utf8_size(header)
-        positions = [header.index(column) for column in LAYERS[layer]]
+        positions = {column: header.index(column) for column in LAYERS[layer]}
+        shape_at = positions.get("shape") if with_shapes else None
         for record in records:
             if len(record) != len(header):
                 raise csv.Error("the record and the header differ in their number of fields")
-            yield _utf8_size(record), (layer, [record[at] or None for at in positions], None)
+            fields = [record[at] or None for at in positions.values()]
+            shape = None if shape_at is None else to_wkb(from_wkt(record[shape_at]))
+            yield _utf8_size(record), (layer, fields, shape, None)
     except (csv.Error, UnicodeEncodeError):
-        yield 0, (layer, None, "bad_row")
+        yield _fault_row(layer, "bad_row")
+
+
+def _fault_row(layer: str | None, fault: str) -> tuple[int, tuple]:
+    return 0, (layer, None, None, fault)
 
 
 def _utf8_size(record: list[str]) -> int:

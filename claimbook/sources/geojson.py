@@ -8,6 +8,8 @@ from claimbook.functions.scalars import is_finite
 from claimbook.schemas import FEATURE_KEY
 from claimbook.storage.folders import Location
 
+COMPLETE_MARKER = "_COMPLETE"
+
 FEATURE_SCHEMA = """
     properties struct<layer_no: int, fid: bigint, process_id: string, area_ha: double>,
     geometry struct<coordinates: array<array<array<array<double>>>>>
@@ -38,20 +40,21 @@ def export_features(cleaned: DataFrame, folder: str) -> str:
     numbers = _export_numbers(Location(cleaned.sparkSession, folder))
     target = f"{folder}/{int(max(numbers, default=0)) + 1:010d}"
     feature_lines(cleaned).write.partitionBy("layer_no").text(target)
+    (Location(cleaned.sparkSession, target) / COMPLETE_MARKER).create_text("")
     return target
 
 
 def current_export(spark: SparkSession, folder: str) -> str:
-    """The newest export that Spark has marked as complete."""
+    """The newest export that is complete."""
     root = Location(spark, folder)
-    for number in reversed(_export_numbers(root)):
-        if (root / number / "_SUCCESS").exists():
+    for number in _export_numbers(root):
+        if (root / number / COMPLETE_MARKER).exists():
             return (root / number).path
     raise FileNotFoundError(f"there is no complete export in {folder}")
 
 
 def _export_numbers(root: Location) -> list[str]:
-    return [name for name in root.names() if name.isdigit()]
+    return [name for name in root.names_from_last() if name.isdigit()]
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading the cadastre's tables from a folder."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,3 +73,8 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
     require_columns(frame, declared, name)
     casts = {c: frame[c].cast(kind) for c, kind in declared.items() if actual[c] != kind}
     return frame.withColumns(casts) if casts else frame
+
+
+def one_row_each(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """A row per name, which keeps those without data in a report that is grouped by them."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))

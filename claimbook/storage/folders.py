@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -24,10 +25,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted entries of this folder; none if it doesn't exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names_from_last(self) -> Iterator[str]:
+        """The entries of this folder in descending order; none if it doesn't exist."""
+        if self.exists():
+            entries = self._files.listStatus(self._path)
+            self.spark._jvm.java.util.Arrays.sort(entries)
+            yield from (entry.getPath().getName() for entry in reversed(entries))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimbook.session import for_each
 from claimbook.storage.folders import Location, scratch_folder
 
 PART = "store_part"
@@ -67,10 +68,10 @@ class Store:
 
     def current(self) -> Release:
         """The newest release; number 0, without tables, if nothing is published."""
-        names = [name for name in self._releases.names() if name.endswith(".json")]
-        if not names:
-            return Release(self, 0, {}, {})
-        return self.release(int(names[-1].removesuffix(".json")))
+        for name in self._releases.names_from_last():
+            if name.endswith(".json"):
+                return self.release(int(name.removesuffix(".json")))
+        return Release(self, 0, {}, {})
 
     def release(self, number: int) -> Release:
         return Release(self, number, **json.loads(self._release_file(number).read_text()))
@@ -94,10 +95,28 @@ class Store:
             *(self.part_path(name, part) for part in parts)
         )
         if key and len(parts) > 1:
-            newest = F.max_by(F.struct(*columns), PART).alias("newest")
-            return rows.groupBy(*key).agg(newest).select("newest.*")
+            values = [column for column in rows.columns if column not in key]
+            rows = rows.groupBy(*key).agg(*(F.max_by(value, PART).alias(value) for value in values))
         return rows.select(*columns)
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The folders that none of the last ``keep`` releases needs, for an operator to remove.
+
+        Folders that were begun since the oldest of them are left out, as a job may still be writing.
+        """
+        if keep < 1:
+            raise ValueError("the current release must be kept")
+        latest = self.current()
+        oldest = max(latest.number - keep + 1, 1)
+        releases = [self.release(number) for number in range(oldest, latest.number + 1)]
+        used = {part for release in releases for entry in release.entries.values() for part in entry["parts"]}
+        return [
+            self.part_path(name, part)
+            for name in latest
+            for folder in Location(self.spark, f"{self.root}/{name}").names_from_last()
+            if (part := folder.partition(f"{PART}=")[2]) and part not in used and int(part[:10]) <= oldest
+        ]
+
     def part_path(self, name: str, part: str) -> str:
         return f"{self.root}/{name}/{PART}={part}"
 
@@ -137,6 +156,14 @@ class Draft:
         """Add ``frame`` to the table's rows."""
         return self._write(name, frame, partition_by, (), self._published_parts(name))
 
+    def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side."""
+        return for_each(self.store.spark, frames, lambda name: self.replace(name, frames[name]))
+
+    def append_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Append to several tables side by side."""
+        return for_each(self.store.spark, frames, lambda name: self.append(name, frames[name]))
+
     def upsert(
         self, name: str, frame: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()
     ) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import total
 from claimbook.operators.skew import Timeline
-from claimbook.session import concurrently
+from claimbook.session import for_each
+from claimbook.sources.tables import one_row_each
 from claimbook.storage.folders import checkpoint
 from claimbook.storage.store import Release, Store
 
@@ -19,12 +20,12 @@ TARGET_FILE_BYTES = 128 << 20
 LOOKUP_KEYS = ("process_id", "person_id")
 
 
-def in_key_order(stored: DataFrame, *keys: Column | str) -> DataFrame:
-    """Arrange stored rows so that each written file covers its own range of keys, in order.
+def in_key_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Arrange rows so that each written file covers its own range of keys, in order.
 
-    The split that a row is read from breaks ties, which lets a hot key continue over many files.
+    The partition that a row comes from breaks ties, which lets a hot key continue over many files.
     """
-    return stored.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
 
 
 def lookup_key(table: DataFrame) -> str | None:
@@ -41,7 +42,7 @@ def cluster_tables(store: Store) -> Release:
             ordered = in_key_order(table, *entry["partition_by"], key)
             draft.replace(name, ordered, entry["partition_by"], entry["key"])
 
-    concurrently(store.spark, rewrite, draft.base)
+    for_each(store.spark, draft.base, rewrite)
     return draft.publish()
 
 
@@ -67,7 +68,7 @@ def key_layout(tables: Mapping[str, DataFrame], probes: Mapping[str, object]) ->
         )
 
     files = checkpoint(reduce(DataFrame.unionByName, (files_of(*item) for item in tables.items())))
-    names = files.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    names = one_row_each(files.sparkSession, "table_name", tables)
     return (
         files.unionByName(_earlier_overlaps(files), allowMissingColumns=True)
         .unionByName(names, allowMissingColumns=True)

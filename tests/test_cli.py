@@ -1,9 +1,12 @@
 """The commands, run in this process on the test session."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from claimbook.cli import main
+from claimbook.sources import jdbc
 from claimbook.sources.landing import land_snapshots
 from claimbook.storage.store import Store
 from tests.support.archives import export, run
@@ -24,6 +27,15 @@ def test_rebuild_then_upkeep_then_show(command, awkward, tmp_path):
     assert "release 2" in command("cluster", tmp_path)
     assert "release 3" in command("compact", tmp_path, "code_lists")
     assert command("show", tmp_path, "code_lists", "--rows", 100).count("2024-06-30") == 2
+    assert f"{tmp_path}/holders/store_part=0000000001-" in command("unused", tmp_path)
+
+
+def test_push_to_a_database(command, spark, tmp_path):
+    rows = Store(spark, tmp_path / "store").replace("numbers", spark.range(5))
+    database = jdbc.embedded_database(spark, {"numbers": rows})
+    (tmp_path / "db.json").write_text(json.dumps({"url": database.url, "schema": database.schema}))
+    command("push", tmp_path / "store", tmp_path / "db.json", "numbers")
+    assert jdbc.read_table(spark, database, "numbers", "id").count() == 5
 
 
 def test_refresh_from_landed_files_shows_the_newest_load(command, spark, awkward, tmp_path):

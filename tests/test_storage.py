@@ -2,6 +2,7 @@
 
 import json
 from itertools import combinations
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -43,6 +44,18 @@ def test_a_draft_is_invisible_until_published_and_old_releases_stay_readable(spa
     assert old.count() == store.release(1)["a"].count() == 1
 
 
+def test_only_old_and_abandoned_folders_count_as_unused(spark, store):
+    def folder_of(table):
+        return unquote(table.inputFiles()[0]).removeprefix("file://").rpartition("/")[0]
+
+    store.replace("constant", spark.range(1))
+    old, abandoned = store.replace("a", spark.range(1)), store.draft().replace("a", spark.range(2))
+    store.replace("a", spark.range(3))
+    store.replace("a", spark.range(4))
+    store.draft().replace("a", spark.range(5))
+    assert sorted(store.unused_folders(keep=2)) == [folder_of(old), folder_of(abandoned)]
+
+
 def test_two_writers_of_one_table_do_not_overwrite_each_other(spark, store):
     first, second, third = store.draft(), store.draft(), store.draft()
     for draft, name in zip((first, second, third), "aab"):
