@@ -60,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
 
     on_runs = [add("refresh", _refresh, "input", "store")]
-    on_runs += [add(name, _run_job, "input", "store", purpose=job) for name, job in RUN_JOBS.items()]
+    on_runs += [
+        add(name, _run_job, "input", "store", purpose=job) for name, job in RUN_JOBS.items()
+    ]
     for subparser in on_runs:
         subparser.add_argument("--landing", help="read snapshot files instead of the table of runs")
 
@@ -120,14 +122,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Release:
         running = [snapshots.keep_sources_published(inbox, store, fixed, every)]
     elif options.kind == "features":
         running = [
-            features.keep_clean_features(inbox, fixed["process_registry"], store, every),
+            features.keep_clean_features(inbox, store, fixed["process_registry"], every),
             features.sort_out_shapes(inbox, store, every),
         ]
     else:
         running = [
             events.keep_monthly_counts(inbox, store, every),
             events.set_aside_incomplete(inbox, store, every),
-            events.keep_process_status(inbox, fixed["code_lists"], store, every),
+            events.keep_process_status(inbox, store, fixed["code_lists"], every),
         ]
     # Waiting in turns lets a failure of any one of them end the command.
     while running:

@@ -54,7 +54,9 @@ def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
     def sliced(*columns: pa.Array) -> pa.Array:
         rows = len(columns[0])
         step = max(1, rows * SLICE_BYTES // max(columns[0].nbytes, 1))
-        slices = ([column.slice(start, step) for column in columns] for start in range(0, rows or 1, step))
+        slices = (
+            [column.slice(start, step) for column in columns] for start in range(0, rows or 1, step)
+        )
         return pa.concat_arrays([function(*arguments) for arguments in slices])
 
     return sliced
@@ -66,7 +68,9 @@ def arrow_function(result: pa.DataType) -> Callable[[Callable], Callable[..., Co
     It is marked nondeterministic only so that Spark evaluates it once, instead of again for every
     filter on its result.
     """
-    return lambda function: F.arrow_udf(in_slices(function), from_arrow_type(result)).asNondeterministic()
+    return lambda function: F.arrow_udf(
+        in_slices(function), from_arrow_type(result)
+    ).asNondeterministic()
 
 
 def decoded(blobs: pa.Array) -> list[Shape | None]:
@@ -141,7 +145,7 @@ def rings(blobs: pa.Array) -> pa.Array:
 
 @arrow_function(pa.list_(_RINGS))
 def polygons(blobs: pa.Array) -> pa.Array:
-    """The polygons of a valid shape as arrays of rings: shells counter-clockwise, holes clockwise."""
+    """A valid shape's polygons as arrays of rings: shells counter-clockwise, holes clockwise."""
     batch = Rings.of(decoded(blobs)).oriented()
     offsets = np.r_[np.flatnonzero(batch.is_shell), len(batch.row)]
     found = pa.ListArray.from_arrays(offsets, _ring_points(batch))

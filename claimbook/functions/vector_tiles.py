@@ -1,13 +1,7 @@
-"""Column expressions that encode features and layers as Mapbox Vector Tiles (version 2.1).
-
-A tile is a Protocol Buffers message, and such a message is its fields one after another. So Spark
-builds tiles by concatenating bytes; only turning a shape into drawing commands needs Python.
-"""
+"""Column functions that draw shapes and encode tiles in the Mapbox Vector Tile format, 2.1."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from claimbook.functions.shapes import arrow_function, decoded
 from claimbook.kernels import faces, thinning
@@ -18,6 +12,7 @@ from claimbook.kernels.validity import are_valid
 
 # A tile is this many pixels wide and high, counted from its top left corner.
 EXTENT = 4_096
+CLAIM_LAYER = "claims"
 
 # Field numbers and geometry types of the format.
 TILE_LAYER = 3
@@ -29,7 +24,7 @@ POINT_TYPE, POLYGON_TYPE = 1, 3
 
 @arrow_function(pa.binary())
 def draw_polygons(blobs: pa.Array, boxes: pa.Array) -> pa.Array:
-    """A valid shape, thinned to one pixel of the tile with those bounds; null if nothing is left."""
+    """A valid shape thinned to a pixel of the tile with those bounds; null if nothing is left."""
     min_x, _, max_x, max_y = (side.to_numpy(zero_copy_only=False) for side in boxes.flatten())
     rings = Rings.of(decoded(blobs))
     row = rings.row[rings.ring]
@@ -44,30 +39,47 @@ def draw_polygons(blobs: pa.Array, boxes: pa.Array) -> pa.Array:
     return pa.array([first or second or None for first, second in zip(plain, rebuilt)], pa.binary())
 
 
-def varint(number: str) -> str:
-    """SQL for a non-negative int in base 128: low digits first, all but the last with a high bit."""
-    cases = []
-    for size in range(1, 6):
-        digits = (f"shiftleft(shiftright({number}, {7 * n}) & 127L, {8 * (size - 1 - n)})" for n in range(size))
-        packed = " | ".join([*digits, str(int("80" * (size - 1) + "00", 16))])
-        cases.append(f"WHEN {number} < {128**size} THEN {packed}")
-    return f"unhex(hex(CASE {' '.join(cases)} END))"
-
-
-def _constant(number: int) -> str:
-    digits = [number >> shift & 127 | 128 for shift in range(0, max(number.bit_length(), 1), 7)]
-    return f"x'{bytes([*digits[:-1], digits[-1] & 127]).hex()}'"
-
-
-def number_field(field: int, value: int) -> str:
-    return f"concat({_constant(field << 3)}, {_constant(value)})"
-
-
-def bytes_field(field: int, column: str) -> str:
-    """SQL for a length-prefixed field. ``column`` is repeated in it, so it should be a plain column."""
-    return f"concat({_constant(field << 3 | 2)}, {varint(f'octet_length({column})')}, binary({column}))"
-
-
-def draw_point(x: str, y: str) -> Column:
-    """The drawing commands of the pixel at whole, non-negative ``x`` and ``y``."""
-    return F.expr(f"concat({_constant(MOVE_TO | 1 << 3)}, {varint(f'2 * {x}')}, {varint(f'2 * {y}')})")
+@arrow_function(pa.binary())
+def encode_tile(tiles: pa.Array) -> pa.Array:
+    """A tile from an array of marks: ``properties``, and either ``commands`` or a ``dot``'s pixel.
+
+    Properties are written as text, which keeps large ids exact in browsers.
+    """
+    layers = (_layer(marks.as_py()) for marks in tiles)
+    return pa.array([_field(TILE_LAYER, layer) for layer in layers], pa.binary())
+
+
+def _layer(marks: list[dict]) -> bytes:
+    fields = [(LAYER_VERSION, 2), (LAYER_NAME, CLAIM_LAYER.encode()), (LAYER_EXTENT, EXTENT)]
+    fields += [(LAYER_KEY, key.encode()) for key in marks[0]["properties"]]
+    values: dict[str, int] = {}
+    for mark in marks:
+        tags = [
+            _varints(key, values.setdefault(str(value), len(values)))
+            for key, value in enumerate(mark["properties"].values())
+            if value is not None
+        ]
+        kind, commands = POLYGON_TYPE, mark["commands"]
+        if commands is None:
+            kind, commands = POINT_TYPE, _varints(MOVE_TO | 1 << 3, *(2 * n for n in mark["dot"]))
+        feature = _field(FEATURE_TAGS, b"".join(tags)) + _field(FEATURE_TYPE, kind)
+        fields.append((LAYER_FEATURE, feature + _field(FEATURE_GEOMETRY, commands)))
+    fields += [(LAYER_VALUE, _field(VALUE_STRING, value.encode())) for value in values]
+    return b"".join(_field(*field) for field in fields)
+
+
+def _field(number: int, content: int | bytes) -> bytes:
+    """One field of a Protocol Buffers message."""
+    if isinstance(content, int):
+        return _varints(number << 3, content)
+    return _varints(number << 3 | 2, len(content)) + content
+
+
+def _varints(*numbers: int) -> bytes:
+    digits = bytearray()
+    for number in numbers:
+        while number > 0x7F:
+            digits.append(number & 0x7F | 0x80)
+            number >>= 7
+        digits.append(number)
+    return bytes(digits)

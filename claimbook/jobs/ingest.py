@@ -17,11 +17,13 @@ from claimbook.storage.store import Release, Store
 
 
 def validate_archives(runs: DataFrame, store: Store) -> Release:
-    """Publish ``verdicts`` on all downloads, and the unsound ones with their bytes in ``quarantine``."""
+    """Publish ``verdicts`` on all downloads, and the unsound archives in ``quarantine``."""
     log = checkpoint(run_log(runs.filter(is_downloaded())))
     judged = loads.open_archives(runs, log, layers=()).runs
     draft = store.draft()
-    verdicts = draft.replace("verdicts", judged.select("run_id", "source_id", "verdict", "layer_name"))
+    verdicts = draft.replace(
+        "verdicts", judged.select("run_id", "source_id", "verdict", "layer_name")
+    )
     unsound = verdicts.filter(F.col("verdict") != SOUND)
     draft.replace("quarantine", unsound.join(runs.select("run_id", "payload"), "run_id"))
     return draft.publish()
@@ -44,7 +46,9 @@ def expand_archives(runs: DataFrame, store: Store) -> Release:
     )
     draft.replace("members", members)
     error = F.format_string("the archive of run %d is refused: %s", "run_id", "fault")
-    draft.replace("refused", rows.filter("fault IS NOT NULL").select("run_id", "fault", error.alias("error")))
+    draft.replace(
+        "refused", rows.filter("fault IS NOT NULL").select("run_id", "fault", error.alias("error"))
+    )
     return draft.publish()
 
 
@@ -73,7 +77,7 @@ def ingest_layers(runs: DataFrame, store: Store) -> Release:
 
 
 def layer_summary(release: Release) -> DataFrame:
-    """Rows, null cells and characters of text in every layer of every source, empty ones included."""
+    """Rows, null cells and characters of text in each layer of each source, empty or not."""
     amounts = ("row_count", "null_cells", "text_chars")
     sources = release["sources"].selectExpr("source_id", "published_run_id AS run_id")
 

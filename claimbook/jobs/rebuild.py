@@ -13,7 +13,7 @@ from claimbook.schemas import LAYERS
 from claimbook.session import for_each
 from claimbook.sources.tables import Tables, conform, one_row_each
 from claimbook.storage.folders import scratch_table
-from claimbook.storage.store import Draft, Release, Store
+from claimbook.storage.store import Release, Store
 from claimbook.storage.upkeep import in_key_order, lookup_key
 
 MARTS = ("cadastre_mart", "process_event_mart", "active_map_mart")
@@ -36,7 +36,9 @@ def cleaning_tables(
     }
 
 
-def mart_tables(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+def mart_tables(
+    tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     return {
         "cadastre_mart": for_lookup(marts.cadastre_mart(tables, cleaned, scope), scope),
         "process_event_mart": for_lookup(marts.process_event_mart(tables, scope), scope),
@@ -46,7 +48,7 @@ def mart_tables(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()) -
 
 def decoded_features(tables: Tables) -> DataFrame:
     """The merged layers with canonical shapes, stored so that all steps share one decoding."""
-    return scratch_table(cleaning.read_shapes(cleaning.merge_layers(tables)), "features")
+    return scratch_table(cleaning.all_features(tables), "features")
 
 
 def rebuild_clean_features(tables: Tables, store: Store) -> Release:

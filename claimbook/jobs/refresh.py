@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.scalars import total
 from claimbook.jobs import ledger
 from claimbook.jobs.rebuild import MARTS, cleaning_tables, mart_tables
-from claimbook.operators import audits, cleaning
+from claimbook.operators import audits
 from claimbook.operators.cards import source_cards
 from claimbook.operators.loads import LOAD_SCOPE, Loads, source_states
 from claimbook.operators.runs import RUN_ORDER
@@ -29,7 +29,7 @@ _ARCHIVE = ("source_id", *RUN_ORDER, "sha256")
 def refresh(runs: DataFrame, store: Store, shared: Tables | None = None) -> Release:
     """Handle the runs that the store hasn't seen, and publish the result as one release.
 
-    ``shared`` supplies ``code_lists`` and ``municipalities``; without it there are no marts or cards.
+    ``shared`` has ``code_lists`` and ``municipalities``; without it there are no marts or cards.
     """
     return ledger.shed_old_loads(prepare(runs, store, shared).publish(), LOAD_TABLES)
 
@@ -46,7 +46,9 @@ def prepare(runs: DataFrame, store: Store, shared: Tables | None = None) -> Draf
         lambda: draft.append_all(_load_tables(loaded)),
         lambda: checkpoint(source_states(decided.runs)),
         lambda: file_payloads(draft, "archives", runs, loaded.runs.select(*_ARCHIVE)),
-        lambda: file_payloads(draft, "quarantine", runs, rejected.runs.select(*_ARCHIVE, "verdict")),
+        lambda: file_payloads(
+            draft, "quarantine", runs, rejected.runs.select(*_ARCHIVE, "verdict")
+        ),
     )
     outcomes = _with_counts(
         decided.runs, features_in=loaded.features(), features_kept=stored["clean_features"]
@@ -77,7 +79,7 @@ def _with_counts(outcomes: DataFrame, **tables: DataFrame) -> DataFrame:
 
 
 def _refresh_dashboards(draft: Draft, stored: Tables, states: DataFrame, shared: Tables) -> None:
-    """Build the marts of each source's newest load, and stamp the cards of all that were checked."""
+    """Build the marts of each source's newest load, and stamp the cards of every source checked."""
     newest = {name: ledger.of_shown_loads(table, states) for name, table in stored.items()}
     tables = newest | {name: shared[name] for name in ("code_lists", "municipalities")}
     draft.append_all(mart_tables(tables, tables["clean_features"], LOAD_SCOPE))

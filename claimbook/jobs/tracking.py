@@ -52,7 +52,7 @@ def _track(
 
 
 def update_change_feed(runs: DataFrame, store: Store) -> Release:
-    """Append to ``feed`` the processes that each new load adds to, removes from or alters on the map."""
+    """Append to ``feed`` the processes that each new load adds, removes or alters on the map."""
     draft = store.draft()
     decided = ledger.decide_new_runs(runs, draft.base, ["process_registry", *AREA_LAYERS])
     if decided is None:

@@ -27,5 +27,7 @@ def polygon_commands(rings: Rings) -> list[bytes]:
     rest = numbers[..., None] >> np.arange(0, 35, 7)
     used = (numbers[..., None] >= 0) & ((rest > 0) | (np.arange(5) == 0))
     packed = ((rest & 0x7F) | np.where(rest > 0x7F, 0x80, 0))[used].astype(np.uint8).tobytes()
-    ends = np.bincount(row, used.sum(axis=(1, 2)), rings.row_count).cumsum().astype(np.int64).tolist()
+    ends = (
+        np.bincount(row, used.sum(axis=(1, 2)), rings.row_count).cumsum().astype(np.int64).tolist()
+    )
     return [packed[start:end] for start, end in zip([0, *ends], ends)]

@@ -36,7 +36,9 @@ def cut_edges(rings: Rings, grid: float = 0.0) -> Edges:
     grid that its coordinates allow.
     """
     points = rings.points
-    edges = Edges(rings.row[rings.ring], points, points[rings.following()], np.ones_like(rings.ring))
+    edges = Edges(
+        rings.row[rings.ring], points, points[rings.following()], np.ones_like(rings.ring)
+    )
     if grid:
         return _snap_round(edges, np.full(rings.row_count, grid))
     edges = _distinct(edges)
@@ -65,7 +67,9 @@ def _crossing(a: complex, b: complex, c: complex, d: complex, grid: complex) ->
     part = (cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)
     exact = ax * whole + (bx - ax) * part, ay * whole + (by - ay) * part
     if step:
-        return complex(*((2 * value + whole * step) // (2 * whole * step) for value in exact)) * grid
+        return complex(
+            *((2 * value + whole * step) // (2 * whole * step) for value in exact)
+        ) * grid
     return complex(*(value / (whole * scale) for value in exact))
 
 

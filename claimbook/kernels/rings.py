@@ -37,7 +37,9 @@ class Rings(NamedTuple):
                     facts.append((len(vertices), number, position, row))
         size, polygon, position, row = np.array(facts, np.int64).reshape(-1, 4).T
         points = as_points(*np.concatenate(arrays).T)
-        return cls(points, np.arange(len(size)).repeat(size), polygon, position == 0, row, len(shapes))
+        return cls(
+            points, np.arange(len(size)).repeat(size), polygon, position == 0, row, len(shapes)
+        )
 
     def keep(self, vertices: np.ndarray) -> "Rings":
         return self._replace(points=self.points[vertices], ring=self.ring[vertices])
@@ -63,7 +65,7 @@ class Rings(NamedTuple):
         return self.keep(self.points != self.points[self.following()])
 
     def counter_clockwise(self) -> np.ndarray:
-        """Whether each simple ring turns left at its least corner, which is exact even for slivers."""
+        """Whether each simple ring turns left at its least corner; exact even for slivers."""
         corners = self.corners()
         points, following = corners.points, corners.following()
         first, last = corners.ends()
@@ -90,7 +92,7 @@ class Rings(NamedTuple):
         return np.bincount(self.row, np.where(self.is_shell, enclosed, -enclosed), self.row_count)
 
     def bounds(self) -> np.ndarray:
-        """Least X and Y and greatest X and Y of every shape, as four arrays; NaN without vertices."""
+        """Four arrays: least X and Y and greatest X and Y of each shape, NaN without vertices."""
         row = self.row[self.ring]
         first = np.flatnonzero(run_starts(row))
         bounds = np.full((4, self.row_count), np.nan)
@@ -102,7 +104,7 @@ class Rings(NamedTuple):
         return bounds
 
     def clipped(self, boxes: np.ndarray) -> "Rings":
-        """Cut each shape's rings to its box (Sutherland-Hodgman); they may then retrace its sides."""
+        """Cut each shape's rings to its box (Sutherland-Hodgman); they may retrace its sides."""
         rings = self
         for side, limits in enumerate(boxes):
             axis, following = side % 2, rings.following()

@@ -39,7 +39,9 @@ def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     with np.errstate(all="ignore"):
         u, v = b - a, c - a
         left, right = u.real * v.imag, u.imag * v.real
-        clear = abs(left - right) > ROUNDING_MARGIN * (abs(left) + abs(right)) + np.finfo(float).tiny
+        clear = (
+            abs(left - right) > ROUNDING_MARGIN * (abs(left) + abs(right)) + np.finfo(float).tiny
+        )
     sign = (left > right).astype(np.int8) - (left < right)
     on_line = (b == c) | ((u.real == 0) | (v.imag == 0)) & ((u.imag == 0) | (v.real == 0))
     for at in np.flatnonzero(~clear & ~on_line):
@@ -101,7 +103,9 @@ def surrounding(
     keys = as_points(probe_group, probes.real)
     order = keys.argsort()
     west, east = np.minimum(a, b), np.maximum(a, b)
-    segment, at = spread(*(keys[order].searchsorted(as_points(group, p.real)) for p in (west, east)))
+    segment, at = spread(
+        *(keys[order].searchsorted(as_points(group, p.real)) for p in (west, east))
+    )
     below = turn(west[segment], east[segment], probes[order[at]]) > 0
     loop_count = loop.max(initial=0) + 1
     pairs, hits = np.unique((order[at] * loop_count + loop[segment])[below], return_counts=True)

@@ -14,7 +14,7 @@ BACK_OFF = (1, 0.8, 0.6, 0.4, 0.2, 0.05, 0.01)
 
 
 def thin(shapes: list[Shape | None], tolerances: np.ndarray) -> list[Shape | None]:
-    """Drop vertices of valid polygons and multipolygons; a shape that allows none stays as it is."""
+    """Drop vertices of valid polygons and multipolygons, as far as each shape allows."""
     rings = Rings.of(shapes)
     row = rings.row[rings.ring]
     kept, waiting = np.ones(len(row), bool), np.arange(len(row))
@@ -44,7 +44,9 @@ def needed_vertices(rings: Rings, tolerance: np.ndarray) -> np.ndarray:
     while (wide := end - start > 1).any():
         start, end = start[wide], end[wide]
         stretch, vertex = spread(start + 1, end)
-        chord, offset = (points[end] - points[start])[stretch], points[vertex] - points[start][stretch]
+        chord, offset = (
+            (points[end] - points[start])[stretch], points[vertex] - points[start][stretch]
+        )
         along = (offset / np.where(chord == 0, 1, chord)).real.clip(0, 1)
         distance = abs(offset - along * chord)
         farthest = np.maximum.reduceat(distance, np.flatnonzero(run_starts(stretch)))

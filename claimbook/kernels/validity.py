@@ -85,7 +85,9 @@ def _topology_faults(closed: Rings) -> Faults:
     touching = ring[guest] * ring_count + ring[host]
     apart = np.setdiff1d((inner * ring_count + outer)[inner != outer], touching)
     from_inside = (leaves > 0) == closed.counter_clockwise()[ring[host]]
-    yield from _nesting_faults(rings, *np.divmod(np.union1d(apart, touching[from_inside]), ring_count))
+    yield from _nesting_faults(
+        rings, *np.divmod(np.union1d(apart, touching[from_inside]), ring_count)
+    )
 
     same_polygon = rings.polygon[ring[host]] == rings.polygon[ring[guest]]
     yield SPLIT, _rings_touching_in_a_loop(rings, ring[host[same_polygon]], point[same_polygon])
@@ -94,7 +96,7 @@ def _topology_faults(closed: Rings) -> Faults:
 def _side_of_corner(
     corner: np.ndarray, before: np.ndarray, after: np.ndarray, target: np.ndarray
 ) -> np.ndarray:
-    """1 if a step from a ring's corner to ``target`` goes left of the ring, -1 right, 0 along it."""
+    """1 if a step from a ring's corner to ``target`` goes left of it, -1 right, 0 along it."""
     first, second = turn(before, corner, target), turn(corner, after, target)
     along = (first == 0) & ((before < corner) == (target < corner))
     along |= (second == 0) & ((after < corner) == (target < corner))

@@ -48,7 +48,7 @@ TARGET_KEYS = {
 def inactive_features(
     features: DataFrame, registry: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per feature without an active registry row, or per such row without a request type."""
+    """A row per feature without an active registry row, or per such row without a request type."""
     matched = lookup(features, active_processes(registry, scope), [*scope, "process_id"])
     return (
         matched.filter("untyped_rows IS DISTINCT FROM 0")
@@ -76,7 +76,9 @@ def duplicate_groups(features: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 def invalid_features(features: DataFrame) -> DataFrame:
     """The features whose shape is invalid, with the ``reason``."""
-    return features.withColumn("reason", shapes.invalid_reason("shape")).filter("reason IS NOT NULL")
+    return features.withColumn("reason", shapes.invalid_reason("shape")).filter(
+        "reason IS NOT NULL"
+    )
 
 
 def non_2d_features(features: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ STATE = ("active_flag", "request_type_id", "phase_id")
 def _old_and_new(rows: DataFrame, loaded: DataFrame) -> DataFrame:
     """Relabel rows of run ``run_id`` with each load that they are compared in; add ``is_new``."""
     sides = loaded.selectExpr(
-        "stack(2, run_id, true, previous_load_id, false) AS (rows_of, is_new)", "source_id", *RUN_ORDER
+        "stack(2, run_id, true, previous_load_id, false) AS (rows_of, is_new)",
+        "source_id",
+        *RUN_ORDER,
     )
     rows = rows.drop("source_id").withColumnRenamed("run_id", "rows_of")
     return lookup(rows, sides, ["rows_of"], "inner")
@@ -80,7 +82,10 @@ def map_changes(content: DataFrame, loaded: DataFrame) -> DataFrame:
         .agg(
             F.expr("bool_or(before != after)").alias("differs"),
             *(F.sum(side).alias(f"features_{side}") for side in sides),
-            *(total(F.expr(f"nullif({side}, 0) * area_ha")).alias(f"area_{side}_ha") for side in sides),
+            *(
+                total(F.expr(f"nullif({side}, 0) * area_ha")).alias(f"area_{side}_ha")
+                for side in sides
+            ),
         )
         .filter("differs")
         .selectExpr(
@@ -107,7 +112,9 @@ def registry_changes(states: DataFrame, loaded: DataFrame) -> DataFrame:
     return (
         _old_and_new(states, loaded)
         .groupBy(*PROCESS_KEY, *RUN_ORDER)
-        .agg(F.max(F.when(is_new, state)).alias("state"), F.max(F.when(~is_new, state)).alias("old"))
+        .agg(
+            F.max(F.when(is_new, state)).alias("state"), F.max(F.when(~is_new, state)).alias("old")
+        )
         .filter("state IS DISTINCT FROM old")
         .drop("old")
     )
@@ -157,7 +164,9 @@ def extend_history(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
         "started_at AS valid_to",
         "if(state IS NULL, 'removed', 'changed') AS end_cause",
     )
-    latest = latest_runs(sliced.drop(SLICE), PROCESS_KEY).select(*PROCESS_KEY, opening.alias("opening"))
+    latest = latest_runs(sliced.drop(SLICE), PROCESS_KEY).select(
+        *PROCESS_KEY, opening.alias("opening")
+    )
     return (
         closed.unionByName(latest, allowMissingColumns=True)
         .filter("opening.state IS NOT NULL")

@@ -51,7 +51,9 @@ def top_holders_by_state(tables: Tables, kept: DataFrame, count: int) -> DataFra
     holders = current_holders(tables["process_holders"])
     totals = _totals_by_state(_live_by_state(tables), kept, holders, "person_id")
     totals = totals.withColumn("area_ha", F.round("area_ha", 2))
-    top = top_per_group(totals, ["state_code"], [F.desc("area_ha"), "person_id"], count, "holder_rank")
+    top = top_per_group(
+        totals, ["state_code"], [F.desc("area_ha"), "person_id"], count, "holder_rank"
+    )
     return top.join(tables["holders"], "person_id", "left").select(
         "state_code", "holder_rank", "person_id", "holder_name", "process_count", "area_ha"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimbook.functions import shapes
 from claimbook.functions.scalars import total
 from claimbook.operators.registry import live_processes
-from claimbook.operators.skew import Timeline, lookup
+from claimbook.operators.skew import Timeline, fill_cores, lookup
 from claimbook.schemas import (
     AREA_LAYERS,
     BOUNDS,
@@ -22,6 +22,7 @@ from claimbook.schemas import (
     require_columns,
 )
 from claimbook.sources.tables import Tables
+from claimbook.storage.folders import scratch_table
 
 # Features that agree in these columns are copies of each other.
 CONTENT = ("process_id", "area_ha", "shape")
@@ -48,8 +49,10 @@ def number_features(features: DataFrame) -> DataFrame:
     return ranked.select(object_id.alias("object_id"), *features.columns)
 
 
-def read_shapes(features: DataFrame, decode: Callable[[str], Column] = shapes.canonical) -> DataFrame:
-    """Make ``shape`` canonical. What can't be read becomes null and moves to ``unreadable_shape``."""
+def read_shapes(
+    features: DataFrame, decode: Callable[[str], Column] = shapes.canonical
+) -> DataFrame:
+    """Make ``shape`` canonical. What can't be read moves to ``unreadable_shape``, leaving null."""
     return (
         features.withColumn("decoded", decode("shape"))
         .withColumn("unreadable_shape", F.when(F.isnull("decoded"), F.col("shape")))
@@ -58,6 +61,11 @@ def read_shapes(features: DataFrame, decode: Callable[[str], Column] = shapes.ca
     )
 
 
+def all_features(tables: Tables) -> DataFrame:
+    """Every feature of one export, uncleaned but with its shape read."""
+    return read_shapes(fill_cores(merge_layers(tables)))
+
+
 def shape_status() -> Column:
     """'ok', 'unreadable' or 'missing', for rows that went through ``read_shapes``."""
     return F.expr(
@@ -80,7 +88,9 @@ def mark_inactive(features: DataFrame, registry: DataFrame, scope: Sequence[str]
     )
 
 
-def purge_inactive(features: DataFrame, registry: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def purge_inactive(
+    features: DataFrame, registry: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Drop the features of processes that aren't live. Features without a process stay."""
     return mark_inactive(features, registry, scope).filter("NOT inactive").drop("inactive")
 
@@ -130,7 +140,7 @@ def has_surface() -> Column:
 
 
 def kept_features(features: DataFrame, registry: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The features with canonical shapes that are neither inactive nor duplicates, not yet mended."""
+    """Of features with canonical shapes, those that are neither inactive nor duplicates."""
     return drop_duplicates(purge_inactive(features, registry, scope), scope).drop("copies")
 
 
@@ -142,16 +152,19 @@ def survivors(tables: Tables) -> DataFrame:
 
 def clean(tables: Tables) -> DataFrame:
     """The clean table of one export."""
-    return mend_shapes(survivors(tables))
+    return mend_shapes(fill_cores(survivors(tables), merge_layers(tables)))
 
 
 def reconcile(tables: Tables) -> DataFrame:
     """Per layer, how many features and hectares each cleaning step removed or changed."""
-    features = read_shapes(mark_inactive(merge_layers(tables), tables["process_registry"]))
+    features = mark_inactive(all_features(tables), tables["process_registry"])
+    features = scratch_table(features, "features")
     inputs = features.selectExpr(
         *FEATURE_KEY, "area_ha", "inactive", "unreadable_shape IS NOT NULL AS unreadable"
     )
-    outputs = clean(tables).selectExpr(*FEATURE_KEY, "repaired", "flattened", "true AS survived")
+    outputs = mend_shapes(drop_duplicates(features.filter("NOT inactive"))).selectExpr(
+        *FEATURE_KEY, "repaired", "flattened", "true AS survived"
+    )
     purged, kept = F.col("inactive"), F.isnotnull("survived")
     fates = {"purged": purged, "deduplicated": ~purged & ~kept, "kept": kept}
     changes = ("repaired", "flattened", "unreadable")

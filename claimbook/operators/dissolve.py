@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions import shapes
-from claimbook.operators.skew import lookup
-from claimbook.operators.spatial import in_tiles
+from claimbook.operators.skew import fill_cores, lookup
+from claimbook.operators.spatial import TILE, in_tiles
 from claimbook.schemas import BOUNDS
 from claimbook.storage.folders import checkpoint, checkpoint_and_measure, scratch_table
 
-TILE = ["tile_x", "tile_y"]
 TILE_METRES = 8_192.0
 
 # About this many shapes are merged in one step.
@@ -31,9 +30,13 @@ def tile_box(side: Column | float, margin: Column | float = 0.0) -> Column:
     return F.struct(*(limit.alias(name) for limit, name in zip(low + high, BOUNDS)))
 
 
-def clip_to_tiles(surfaces: DataFrame, side: Column | float, margin: Column | float = 0.0) -> DataFrame:
+def clip_to_tiles(
+    surfaces: DataFrame, side: Column | float, margin: Column | float = 0.0
+) -> DataFrame:
     """One row per surface and tile that it covers ground in, with ``shape`` cut to that tile."""
-    fits = F.expr("box.min_x <= min_x AND box.min_y <= min_y AND max_x <= box.max_x AND max_y <= box.max_y")
+    fits = F.expr(
+        "box.min_x <= min_x AND box.min_y <= min_y AND max_x <= box.max_x AND max_y <= box.max_y"
+    )
     return (
         in_tiles(surfaces, side, margin)
         .withColumn("box", tile_box(side, margin))
@@ -57,9 +60,10 @@ def dissolve(surfaces: DataFrame, keys: Sequence[str], side: float = TILE_METRES
         parts.groupBy(*cell).agg(F.count("*").alias("crowd")).filter(F.col("crowd") > FAN_IN),
         largest=F.max("crowd"),
     )
+    few = parts
     if found["largest"]:
-        parts = _thin_out(lookup(parts, crowds, cell), cell, found["largest"])
-    return _merge(parts, cell)
+        few = _thin_out(lookup(parts, crowds, cell), cell, found["largest"])
+    return _merge(fill_cores(_bundle(few, cell), parts))
 
 
 def _thin_out(parts: DataFrame, cell: list[str], largest_crowd: int) -> DataFrame:
@@ -70,15 +74,18 @@ def _thin_out(parts: DataFrame, cell: list[str], largest_crowd: int) -> DataFram
     for width in sorted(widths, reverse=True):
         joining = parts.filter(F.col("crowd").between(width + 1, width * FAN_IN)).drop("crowd")
         dealt = merged.unionByName(joining).withColumn("lot", F.pmod("lot", F.lit(width)))
-        merged = checkpoint(_merge(dealt, [*cell, "lot"]))
+        merged = checkpoint(_merge(_bundle(dealt, [*cell, "lot"])))
     return merged.unionByName(parts.filter("crowd IS NULL").drop("crowd"))
 
 
-def _merge(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+def _bundle(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Copies of a shape collapse before the shuffle, however many there are."""
-    bundles = rows.groupBy(*group).agg(F.collect_set("shape").alias("bundle"))
+    return rows.groupBy(*group).agg(F.collect_set("shape").alias("bundle"))
+
+
+def _merge(bundles: DataFrame) -> DataFrame:
     merged = shapes.union(F.expr("if(size(bundle) > 1, bundle, NULL)"))
-    return bundles.select(*group, F.coalesce(merged, F.get("bundle", 0)).alias("shape"))
+    return bundles.withColumn("shape", F.coalesce(merged, F.get("bundle", 0))).drop("bundle")
 
 
 def single_polygons(rows: DataFrame) -> DataFrame:
@@ -108,5 +115,5 @@ def stitch(dissolved: DataFrame, keys: Sequence[str], side: float = TILE_METRES)
             return reduce(DataFrame.unionByName, finished)
         half = STITCH_GROWTH // 2
         larger = {axis: F.floor((F.col(axis) + half) / STITCH_GROWTH) for axis in TILE}
-        dissolved = _merge(polygons.filter(~clear).withColumns(larger), [*keys, *TILE])
+        dissolved = _merge(_bundle(polygons.filter(~clear).withColumns(larger), [*keys, *TILE]))
         side, offset = side * STITCH_GROWTH, offset + side * half

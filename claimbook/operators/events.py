@@ -70,7 +70,7 @@ def transition_times(events: DataFrame) -> DataFrame:
 
 
 def _describe_waits(waits: DataFrame, pair: list[str]) -> DataFrame:
-    """The median comes from running counts over the distinct waits, so no task holds a whole pair."""
+    """The median comes from running counts of the distinct waits; no task holds a whole pair."""
     ranking = Timeline(pair, ["days"])
     counted = ranking.slice(waits.groupBy(*pair, "days").agg(F.count("*").alias("n")))
     summary = counted.groupBy(*pair).agg(

@@ -19,7 +19,7 @@ _HOLDING = ["process_id", "person_id"]
 
 
 def holdings(links: DataFrame) -> DataFrame:
-    """The links in which a known person holds a named process, rather than acts for or leases it."""
+    """The complete links in which a person holds a process, rather than acts for or leases it."""
     return links.filter(F.col("link_kind") == HOLDER_LINK).dropna(subset=_HOLDING)
 
 
@@ -99,7 +99,10 @@ def holder_at_event(events: DataFrame, links: DataFrame) -> DataFrame:
         timeline.last_before(mixed, held=F.col("state"))
         .filter("event_id IS NOT NULL")
         .selectExpr(
-            "event_id", "process_id", "zeroifnull(held.holder_count) AS holder_count", "held.person_id"
+            "event_id",
+            "process_id",
+            "zeroifnull(held.holder_count) AS holder_count",
+            "held.person_id",
         )
     )
 

@@ -8,7 +8,7 @@ however many sources brought them.
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.operators.runs import RUN_ORDER, SOURCE_HISTORY, latest_runs
@@ -62,7 +62,7 @@ class Loads(NamedTuple):
 
 
 def open_archives(runs: DataFrame, wanted: DataFrame, layers: Collection[str] = LAYERS) -> Loads:
-    """Judge the archives of the ``wanted`` rows of the run log, keeping the records of ``layers``."""
+    """Judge the archives of the ``wanted`` rows of a run log; keep the records of ``layers``."""
     firsts = wanted.groupBy("sha256").agg(F.min("run_id").alias("archive_id"))
     payloads = fill_cores(runs.selectExpr("run_id AS archive_id", "payload"))
     kept = F.col("layer_name").isin(list(layers))
@@ -94,24 +94,15 @@ def decide(
         unseen = log.filter("succeeded")
     else:
         baseline = F.struct("started_at", "run_id", "sha256", "published_run_id").cast(_BASELINE)
-        log = checkpoint(lookup(log, sources.select("source_id", baseline.alias("baseline")), ["source_id"]))
+        baselines = sources.select("source_id", baseline.alias("baseline"))
+        log = checkpoint(lookup(log, baselines, ["source_id"]))
         unseen = _from_first_difference(log.filter("succeeded"))
     opened = open_archives(runs, unseen, layers)
-    judged = (
-        log.join(opened.runs.select("run_id", "archive_id", "verdict", "layer_name"), "run_id", "left")
-        .withColumn("verdict", F.expr(f"if(succeeded, coalesce(verdict, '{archives.SOUND}'), NULL)"))
-        .withColumn(
-            "setback",
-            F.expr(
-                f"""CASE WHEN sha256 IS NULL THEN 'download_failed'
-                    WHEN NOT succeeded THEN 'interrupted'
-                    WHEN verdict != '{archives.SOUND}' THEN 'rejected'
-                    WHEN baseline IS NOT NULL AND struct(started_at, run_id)
-                        < struct(baseline.started_at, baseline.run_id) THEN 'superseded' END"""
-            ),
-        )
-    )
-    return opened._replace(runs=checkpoint(_outcomes(judged)))
+    verdicts = opened.runs.select("run_id", "archive_id", "verdict", "layer_name")
+    # A success that wasn't opened repeats the published bytes.
+    verdict = F.when(F.col("succeeded"), F.coalesce("verdict", F.lit(archives.SOUND)))
+    judged = log.join(verdicts, "run_id", "left").withColumn("verdict", verdict)
+    return opened._replace(runs=checkpoint(_outcomes(judged.withColumn("setback", _setback()))))
 
 
 def _from_first_difference(successes: DataFrame) -> DataFrame:
@@ -119,7 +110,20 @@ def _from_first_difference(successes: DataFrame) -> DataFrame:
     position = F.struct(*RUN_ORDER)
     differing = successes.filter("sha256 IS DISTINCT FROM baseline.sha256")
     first = differing.groupBy("source_id").agg(F.min(position).alias("first_difference"))
-    return lookup(successes, first, ["source_id"], "inner").filter(position >= F.col("first_difference"))
+    of_changed_sources = lookup(successes, first, ["source_id"], "inner")
+    return of_changed_sources.filter(position >= F.col("first_difference"))
+
+
+def _setback() -> Column:
+    """Why a run leaves its source as it is; null for a run that counts."""
+    baseline = F.col("baseline")
+    is_late = F.struct(*RUN_ORDER) < F.struct(*(f"baseline.{column}" for column in RUN_ORDER))
+    return (
+        F.when(F.isnull("sha256"), "download_failed")
+        .when(~F.col("succeeded"), "interrupted")
+        .when(F.col("verdict") != archives.SOUND, "rejected")
+        .when(baseline.isNotNull() & is_late, "superseded")
+    )
 
 
 def _outcomes(judged: DataFrame) -> DataFrame:
@@ -128,7 +132,8 @@ def _outcomes(judged: DataFrame) -> DataFrame:
         last_good=F.expr("if(setback IS NULL, struct(started_at, sha256), NULL)"),
     )
     same = "sha256 = coalesce(last_good.sha256, baseline.sha256)"
-    decided = compared.withColumn("outcome", F.expr(f"coalesce(setback, if({same}, 'unchanged', 'loaded'))"))
+    outcome = F.expr(f"coalesce(setback, if({same}, 'unchanged', 'loaded'))")
+    decided = compared.withColumn("outcome", outcome)
     own_load = "if(outcome = 'loaded', run_id, NULL)"
     return SOURCE_HISTORY.last_before(decided, last_load=F.expr(own_load)).selectExpr(
         "run_id",
@@ -167,4 +172,6 @@ def open_newest(runs: DataFrame, log: DataFrame) -> Loads:
     refused = judged.filter(unsound).selectExpr("source_id", "run_id AS refused_run_id")
     others = lookup(successes, refused, ["source_id"], "inner").filter("run_id != refused_run_id")
     older = open_archives(runs, others.drop("refused_run_id"))
-    return Loads(checkpoint(judged.unionByName(older.runs)), newest.records.unionByName(older.records))
+    return Loads(
+        checkpoint(judged.unionByName(older.runs)), newest.records.unionByName(older.records)
+    )

@@ -14,7 +14,7 @@ FINEST_TILE_METRES = 2_000
 TILE_GROWTH = 4
 TILE_LEVELS = 6
 
-# Features are stored along a Z-order curve through cells of this side, with this many bits per axis.
+# The side of the cells, and the bits per axis, of the Z-order curve that features are stored along.
 CURVE_CELL_METRES = 256
 CURVE_BITS = 20
 
@@ -35,13 +35,18 @@ def tile_counts(cleaned: DataFrame) -> DataFrame:
     return (
         spatial.in_tiles(at_every_level(cleaned.select("process_id", *BOUNDS)), tile_side())
         .groupBy("tile_level", "tile_x", "tile_y")
-        .agg(F.count("*").alias("feature_count"), F.count_distinct("process_id").alias("process_count"))
+        .agg(
+            F.count("*").alias("feature_count"),
+            F.count_distinct("process_id").alias("process_count"),
+        )
     )
 
 
 def with_location_key(cleaned: DataFrame) -> DataFrame:
     """Add ``location_key``, by which near features sort together, to those with a surface."""
-    cells = {f"cell_{a}": F.expr(f"floor((min_{a} + max_{a}) / {2 * CURVE_CELL_METRES})") for a in "xy"}
+    cells = {
+        f"cell_{a}": F.expr(f"floor((min_{a} + max_{a}) / {2 * CURVE_CELL_METRES})") for a in "xy"
+    }
     interleaved = " | ".join(
         f"shiftleft({cell} & {1 << bit}, {bit + lane})"
         for lane, cell in enumerate(cells)
@@ -51,8 +56,10 @@ def with_location_key(cleaned: DataFrame) -> DataFrame:
     return located.withColumn("location_key", F.expr(interleaved)).drop(*cells)
 
 
-def in_window(features: DataFrame, min_x: float, min_y: float, max_x: float, max_y: float) -> DataFrame:
-    """The features whose bounds meet one window. On a table in location order this skips most files."""
+def in_window(
+    features: DataFrame, min_x: float, min_y: float, max_x: float, max_y: float
+) -> DataFrame:
+    """The features whose bounds meet one window. In location order, most files are skipped."""
     return features.filter(
         (F.col("min_x") <= max_x)
         & (F.col("max_x") >= min_x)
@@ -62,8 +69,10 @@ def in_window(features: DataFrame, min_x: float, min_y: float, max_x: float, max
 
 
 def window_totals(features: DataFrame, windows: DataFrame, key: str) -> DataFrame:
-    """For each of a stored batch of windows, the features whose bounds meet it; zeros if none do."""
-    hits = spatial.near_pairs(features.select("process_id", "area_ha", *BOUNDS), windows.select(key, *BOUNDS))
+    """For each of a stored batch of windows, totals of the features whose bounds meet it."""
+    hits = spatial.near_pairs(
+        features.select("process_id", "area_ha", *BOUNDS), windows.select(key, *BOUNDS)
+    )
     totals = hits.groupBy(key).agg(
         F.count("*").alias("feature_count"),
         F.count_distinct("process_id").alias("process_count"),

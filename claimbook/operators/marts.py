@@ -52,7 +52,9 @@ def cadastre_mart(tables: Tables, kept: DataFrame, scope: Sequence[str] = ()) ->
         substances.groupBy(*key).agg(F.count("*").alias("substance_count")),
         linked_municipalities(tables, scope)
         .groupBy(*key)
-        .agg(F.count("*").alias("municipality_count"), sorted_list("state_code").alias("state_codes")),
+        .agg(
+            F.count("*").alias("municipality_count"), sorted_list("state_code").alias("state_codes")
+        ),
     )
     code_lists = ("phase", "regional_office", "filing_office")
     for name in code_lists:
@@ -71,7 +73,9 @@ def cadastre_mart(tables: Tables, kept: DataFrame, scope: Sequence[str] = ()) ->
 def process_event_mart(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """One row per event, with its label and the state of its process."""
     key, code_lists = [*scope, "process_id"], tables["code_lists"]
-    states = with_label(processes(tables["process_registry"], scope), code_lists, "phase", "phase_id")
+    states = with_label(
+        processes(tables["process_registry"], scope), code_lists, "phase", "phase_id"
+    )
     events = distinct_events(tables["process_events"], scope)
     events = with_label(events, code_lists, "event", "event_type_id")
     return lookup(events, states.select(*key, "is_live", "phase_label"), key).selectExpr(
@@ -91,7 +95,9 @@ def process_event_mart(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
 def active_map_mart(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per cleaned feature, with its process's phase, holders, minerals and last event."""
     key, code_lists = [*scope, "process_id"], tables["code_lists"]
-    phases = with_label(processes(tables["process_registry"], scope), code_lists, "phase", "phase_id")
+    phases = with_label(
+        processes(tables["process_registry"], scope), code_lists, "phase", "phase_id"
+    )
     names = tables["holders"].select(*scope, "person_id", "holder_name")
     holders = lookup(open_holdings(tables["process_holders"]), names, [*scope, "person_id"])
     minerals = with_label(tables["process_substances"], code_lists, "substance", "substance_id")

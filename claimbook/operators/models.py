@@ -60,13 +60,17 @@ def activity_examples(registry: DataFrame, events: DataFrame) -> DataFrame:
             f"concat(array({words}), coalesce(transform(event_types, t -> 'had ' || t), array()))"
         ).alias("traits"),
     )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS, binary=True
+    )
     return hashing.transform(examples).drop("traits")
 
 
 def train_activity_model(examples: DataFrame, path: str) -> bool:
-    """Fit a logistic regression and save it at the new ``path``; False if there is nothing to learn."""
-    training = examples.filter("NOT held_out").selectExpr("features", "double(is_inactive) AS label")
+    """Fit a logistic regression and save it at the new ``path``; False without examples."""
+    training = examples.filter("NOT held_out").selectExpr(
+        "features", "double(is_inactive) AS label"
+    )
     size = training.count()
     if size:
         regression = LogisticRegression(
@@ -77,7 +81,7 @@ def train_activity_model(examples: DataFrame, path: str) -> bool:
 
 
 def score_activity(examples: DataFrame, path: str | None) -> DataFrame:
-    """The probability of being inactive under the model saved at ``path``; even odds without one."""
+    """The probability of being inactive under the model at ``path``; even odds without one."""
     score = F.lit(0.5)
     if path is not None:
         examples = LogisticRegressionModel.load(path).transform(examples)
@@ -90,7 +94,9 @@ def activity_quality(scores: DataFrame) -> DataFrame:
     tested = scores.filter("held_out").selectExpr("score", "double(is_inactive) AS label")
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested)
     both_kinds = F.min("label") < F.max("label")
-    return tested.agg(F.count("*").alias("held_out"), F.when(both_kinds, area).alias("area_under_roc"))
+    return tested.agg(
+        F.count("*").alias("held_out"), F.when(both_kinds, area).alias("area_under_roc")
+    )
 
 
 def predict_uses(links: DataFrame, registry: DataFrame) -> DataFrame:
@@ -100,7 +106,9 @@ def predict_uses(links: DataFrame, registry: DataFrame) -> DataFrame:
     or failing that of all. The model is a few tables of counts, so it needs no pass over the data
     beyond one aggregation, and any number of minerals and uses is fine.
     """
-    pairs = links.dropna(subset=["process_id", "substance_id"]).groupBy("process_id", "substance_id")
+    pairs = links.dropna(subset=["process_id", "substance_id"]).groupBy(
+        "process_id", "substance_id"
+    )
     pairs = pairs.agg(F.min("use_id").alias("known_use_id")).withColumn("held_out", held_out())
     placed = lookup(pairs, processes(registry).select("process_id", "phase_id"), ["process_id"])
     seen = (
@@ -114,14 +122,16 @@ def predict_uses(links: DataFrame, registry: DataFrame) -> DataFrame:
         winner = F.min(F.struct(-F.col("votes"), "known_use_id")).getField("known_use_id")
         return votes.groupBy(*context).agg(winner.alias(name))
 
-    for name, context in {"in_phase": ["substance_id", "phase_id"], "of_mineral": ["substance_id"]}.items():
+    for name, context in {
+        "in_phase": ["substance_id", "phase_id"], "of_mineral": ["substance_id"]
+    }.items():
         placed = lookup(placed, commonest(name, *context), context)
     prediction = F.coalesce("in_phase", "of_mineral", commonest("of_all").scalar())
     return placed.select(*pairs.columns, prediction.alias("predicted_use_id"))
 
 
 def fill_uses(links: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The links with missing uses filled in and marked; a use known from a sister link comes first."""
+    """The links with missing uses filled and marked. A use known from a sister link goes first."""
     return lookup(links, predictions, ["process_id", "substance_id"]).selectExpr(
         "process_id",
         "substance_id",

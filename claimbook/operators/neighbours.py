@@ -47,13 +47,17 @@ def nearest_active_claims(features: DataFrame, radius: float, count: int) -> Dat
             )
             .filter(F.col("distance_m") <= step * radius)
         )
-        nearest = top_per_group(found, ["available_fid"], ["distance_m", "active_fid"], count, "neighbour_rank")
+        nearest = top_per_group(
+            found, ["available_fid"], ["distance_m", "active_fid"], count, "neighbour_rank"
+        )
         if step < 1:
             nearest = checkpoint(nearest)
             satisfied = nearest.filter(F.col("neighbour_rank") == count).select("available_fid")
             nearest = nearest.join(satisfied, "available_fid")
             searching = searching.join(satisfied.toDF("fid"), "fid", "anti")
-        results.append(nearest.select("available_fid", "neighbour_rank", "active_fid", "distance_m"))
+        results.append(
+            nearest.select("available_fid", "neighbour_rank", "active_fid", "distance_m")
+        )
     return reduce(DataFrame.unionByName, results)
 
 
@@ -92,5 +96,7 @@ def contiguous_blocks(cleaned: DataFrame, gap: float) -> DataFrame:
         )
     )
     processes = placed.groupBy("block").agg(F.count_distinct("process_id").alias("block_processes"))
-    blocks = group_copies(placed, ["block"]).toDF("block", "block_layer_no", "block_fid", "block_size")
+    blocks = group_copies(placed, ["block"]).toDF(
+        "block", "block_layer_no", "block_fid", "block_size"
+    )
     return lookup(placed, blocks.join(processes, "block"), ["block"]).drop("block", "process_id")

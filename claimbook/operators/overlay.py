@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions import shapes
 from claimbook.functions.scalars import digest
 from claimbook.operators import spatial
 from claimbook.operators.cleaning import has_surface, mend_shapes, read_shapes
-from claimbook.operators.dissolve import TILE, TILE_METRES, dissolve, stitch
+from claimbook.operators.dissolve import TILE_METRES, dissolve
 from claimbook.operators.marts import distinct_links
 from claimbook.operators.skew import lookup
 from claimbook.schemas import BOUNDS, FEATURE_KEY
@@ -17,9 +16,6 @@ from claimbook.storage.folders import checkpoint, scratch_table
 # Surfaces that share no more than this many square metres merely touch.
 SLIVER_AREA = 1.0
 
-# A footprint with more bytes than this continues in further rows, since a row must fit in memory.
-FOOTPRINT_ROW_BYTES = 64 << 20
-
 
 def surfaces(mended: DataFrame) -> DataFrame:
     """The mended rows that cover ground, stored with their edges, ready for the functions here."""
@@ -34,12 +30,15 @@ def raw_surfaces(table: DataFrame) -> DataFrame:
 def municipality_overlaps(features: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The keys of each feature and municipality, both as surfaces, and their ``shared_area``."""
     pairs = spatial.surface_pairs(features, FEATURE_KEY, municipalities, ["municipality_id"])
-    shared = spatial.shared_areas(pairs, [*FEATURE_KEY, "municipality_id"])
-    return shared.filter(F.col("shared_area") > SLIVER_AREA)
+    return _overlaps(pairs, [*FEATURE_KEY, "municipality_id"])
+
+
+def _overlaps(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    return spatial.shared_areas(pairs, keys).filter(F.col("shared_area") > SLIVER_AREA)
 
 
 def split_by_municipality(features: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Each feature's share in every municipality it lies in, and that share of its declared area."""
+    """Each feature's share in every municipality it lies in, by surface and by declared area."""
     overlaps = municipality_overlaps(features, municipalities).join(features, list(FEATURE_KEY))
     states = municipalities.select("municipality_id", "state_code")
     return (
@@ -58,7 +57,9 @@ def split_by_municipality(features: DataFrame, municipalities: DataFrame) -> Dat
     )
 
 
-def municipality_links(features: DataFrame, municipalities: DataFrame, links: DataFrame) -> DataFrame:
+def municipality_links(
+    features: DataFrame, municipalities: DataFrame, links: DataFrame
+) -> DataFrame:
     """Compare the municipalities declared for each mapped process with those it lies in."""
     owners = features.select(*FEATURE_KEY, "process_id")
     overlaps = municipality_overlaps(features, municipalities).join(owners, list(FEATURE_KEY))
@@ -85,7 +86,8 @@ def municipality_coverage(features: DataFrame, municipalities: DataFrame) -> Dat
     key = ["municipality_id"]
     overlaps = checkpoint(municipality_overlaps(features, municipalities))
     ground = spatial.with_runs(dissolve(overlaps.join(features, list(FEATURE_KEY)), key))
-    pairs = spatial.attach(ground.select(*key, spatial.surface_struct("a")), "b", municipalities, key)
+    ground = ground.select(*key, spatial.surface_struct("a"))
+    pairs = spatial.attach(ground, "b", municipalities, key)
     return (
         municipalities.join(overlaps.groupBy(*key).count(), key, "left")
         .join(spatial.shared_areas(pairs, key), key, "left")
@@ -106,7 +108,8 @@ def claim_overlaps(features: DataFrame) -> DataFrame:
     """
     claim = F.struct("process_id", digest("shape").alias("outline"))
     named = features.filter("process_id IS NOT NULL").withColumn("claim", claim)
-    distinct = scratch_table(named.select("claim", *BOUNDS, "runs").dropDuplicates(["claim"]), "claims")
+    distinct = named.select("claim", *BOUNDS, "runs").dropDuplicates(["claim"])
+    distinct = scratch_table(distinct, "claims")
     pairs = spatial.surface_pairs(
         distinct.withColumnRenamed("claim", "one"),
         ["one"],
@@ -114,7 +117,7 @@ def claim_overlaps(features: DataFrame) -> DataFrame:
         ["other"],
         where="one.process_id < other.process_id",
     )
-    overlaps = spatial.shared_areas(pairs, ["one", "other"]).filter(F.col("shared_area") > SLIVER_AREA)
+    overlaps = _overlaps(pairs, ["one", "other"])
     member = F.struct(*FEATURE_KEY, "process_id", "surface_ha")
     for side in ("one", "other"):
         members = named.select(F.col("claim").alias(side), member.alias(f"{side}_feature"))
@@ -138,12 +141,10 @@ def lease_containment(leases: DataFrame, claims: DataFrame) -> DataFrame:
     lessors = mend_shapes(read_shapes(lookup(claims, leases.select(*key).distinct(), key, "semi")))
     ground = checkpoint(spatial.with_runs(dissolve(lessors.filter(has_surface()), key)))
     leased = raw_surfaces(leases.select("fid", *key, "shape"))
-    pairs = lookup(
-        spatial.in_tiles(leased, TILE_METRES).select("fid", *TILE, *key, spatial.surface_struct("a")),
-        ground.select(*TILE, *key, spatial.surface_struct("b")),
-        [*TILE, *key],
-        "inner",
-    )
+    cell = [*key, *spatial.TILE]
+    visits = spatial.in_tiles(leased, TILE_METRES).select("fid", *cell, spatial.surface_struct("a"))
+    pairs = lookup(visits, ground.select(*cell, spatial.surface_struct("b")), cell, "inner")
+    area_off = F.col("surface_ha") * HECTARE - F.zeroifnull("shared_area")
     has_ground = ground.select(*key, F.lit(True).alias("has_ground")).distinct()
     verdict = f"""CASE WHEN surface_ha IS NULL THEN 'no_surface'
         WHEN has_ground IS NULL THEN 'no_lessor'
@@ -154,7 +155,7 @@ def lease_containment(leases: DataFrame, claims: DataFrame) -> DataFrame:
         lookup(leases.select("fid", *key), has_ground, key)
         .join(leased.select("fid", "surface_ha"), "fid", "left")
         .join(spatial.shared_areas(pairs, ["fid"]), "fid", "left")
-        .withColumn("area_off", F.round(F.col("surface_ha") * HECTARE - F.zeroifnull("shared_area"), 6))
+        .withColumn("area_off", F.round(area_off, spatial.AREA_DECIMALS))
         .withColumn("verdict", F.expr(verdict))
         .selectExpr(
             "fid",
@@ -164,46 +165,3 @@ def lease_containment(leases: DataFrame, claims: DataFrame) -> DataFrame:
             f" WHEN verdict IN ('outside', 'partial') THEN area_off / {HECTARE}D END AS outside_ha",
         )
     )
-
-
-def process_ground(cleaned: DataFrame) -> DataFrame:
-    """The ground of each process, tile by tile and stored, for the two functions below."""
-    named = cleaned.filter(has_surface() & F.isnotnull("process_id"))
-    return checkpoint(dissolve(named, ["process_id"]))
-
-
-def footprint_measures(cleaned: DataFrame, ground: DataFrame) -> DataFrame:
-    """The area, bounds and centre of each process's ground, added up over its tiles."""
-    extent = (
-        cleaned.filter(has_surface())
-        .groupBy("process_id")
-        .agg(
-            F.count("*").alias("feature_count"),
-            F.sum("surface_ha").alias("surfaces_ha"),
-            *(F.expr(f"{side[:3]}({side}) AS {side}") for side in BOUNDS),
-        )
-    )
-    centres = [f"centroid_{axis}" for axis in "xy"]
-    mass = (
-        spatial.with_area(spatial.with_runs(ground))
-        .groupBy("process_id")
-        .agg(
-            (F.sum("area") / HECTARE).alias("tiles_ha"),
-            *(F.expr(f"coalesce(try_divide(sum(area * {c}), sum(area)), avg({c})) AS {c}") for c in centres),
-        )
-    )
-    return extent.join(mass, "process_id").selectExpr(
-        "process_id", "feature_count", "least(tiles_ha, surfaces_ha) AS footprint_ha", *BOUNDS, *centres
-    )
-
-
-def footprint_shapes(ground: DataFrame, row_bytes: int = FOOTPRINT_ROW_BYTES) -> DataFrame:
-    """Each process's ground as one valid multipolygon, with ``part_no`` 0 unless it outgrows a row."""
-    polygons = stitch(ground, ["process_id"])
-    rows_needed = F.ceil(F.sum(F.octet_length("shape")) / row_bytes).alias("rows_needed")
-    oversized = polygons.groupBy("process_id").agg(rows_needed).filter("rows_needed > 1")
-    return (
-        lookup(polygons, oversized, ["process_id"])
-        .groupBy("process_id", F.expr("int(pmod(xxhash64(shape), coalesce(rows_needed, 1))) AS part_no"))
-        .agg(shapes.gather_polygons("shape").alias("shape"))
-    )

@@ -56,7 +56,8 @@ def detect_changes(runs: DataFrame, recorded: DataFrame | None = None) -> DataFr
         earlier = recorded.filter("succeeded").withColumn("is_new", F.lit(False))
         history = history.unionByName(earlier.select(*history.columns))
     compared = SOURCE_HISTORY.last_before(
-        SOURCE_HISTORY.slice(history), previous=F.expr("if(succeeded, struct(run_id, sha256), NULL)")
+        SOURCE_HISTORY.slice(history),
+        previous=F.expr("if(succeeded, struct(run_id, sha256), NULL)"),
     ).withColumn("changed", F.expr("sha256 != coalesce(previous.sha256, '')"))
     holder = "CASE WHEN NOT is_new THEN payload_run_id WHEN succeeded AND changed THEN run_id END"
     return (
@@ -113,7 +114,9 @@ def freshness(manifest: DataFrame, weekdays: Sequence[int] = POLLING_WEEKDAYS) -
     return manifest.groupBy("source_id").agg(
         F.count("*").alias("run_count"),
         F.count_if(~succeeded).alias("failed_runs"),
-        (F.lit(due_days) - F.count_distinct(F.when(succeeded & is_due(day), day))).alias("missed_days"),
+        (
+            F.lit(due_days) - F.count_distinct(F.when(succeeded & is_due(day), day))
+        ).alias("missed_days"),
         F.max(F.when(succeeded, day)).alias("last_checked"),
         last_changed.alias("last_changed"),
         F.datediff(F.lit(last_day), last_changed).alias("days_unchanged"),

@@ -34,10 +34,22 @@ def top_per_group(
     return rows.withColumn(rank, position).filter(F.col(rank) <= count)
 
 
-def fill_cores(stored: DataFrame) -> DataFrame:
-    """Spread a stored table over all cores if it has fewer splits; a large one is left alone."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+def in_parts(rows: DataFrame, keys: Sequence[str], size: Column, limit: int) -> DataFrame:
+    """Add ``part_no``, dealing the distinct rows of each group into parts of about ``limit``."""
+    parts = rows.groupBy(*keys).agg(F.ceil(F.sum(size) / limit).alias("part_count"))
+    part_no = F.pmod(F.xxhash64(*rows.columns), F.coalesce("part_count", F.lit(1)))
+    dealt = lookup(rows, parts.filter("part_count > 1"), keys)
+    return dealt.select(*rows.columns, part_no.cast("int").alias("part_no"))
+
+
+def fill_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Spread rows over all cores before costly work, if they come from a small table.
+
+    That table is ``stored``, or else ``rows`` itself. With a split per core, nothing is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if stored is None else stored).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
 
 
 class Timeline:
@@ -89,7 +101,9 @@ class Timeline:
         earlier = (Window.unboundedPreceding, -1)
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         rows = Window.partitionBy(*place).orderBy(*self.order).rowsBetween(*earlier)
-        carried = [accumulate(name).over(slices.rowsBetween(*earlier)).alias(name) for name in values]
+        carried = [
+            accumulate(name).over(slices.rowsBetween(*earlier)).alias(name) for name in values
+        ]
         # Only a slice's first key can have begun in an earlier one: at most one row per slice.
         carry = (
             sliced.groupBy(*place)
@@ -102,7 +116,9 @@ class Timeline:
             .filter("nth_slice > 1")
         )
         return (
-            sliced.withColumns({name: accumulate(value).over(rows) for name, value in values.items()})
+            sliced.withColumns(
+                {name: accumulate(value).over(rows) for name, value in values.items()}
+            )
             .join(F.broadcast(carry), F.struct(*place) == F.col("carry_to"), "left")
             .withColumns({name: combine(name, f"carried.{name}") for name in values})
             .drop(*carry.columns)

@@ -1,9 +1,8 @@
 """Finding surfaces that lie near each other and measuring them, in joins and aggregates alone.
 
-A surface is described by its bounds and by its ``runs``: short stretches of consecutive edges, each
-with bounds of its own and with the surface on its left. A measure on a pair of surfaces is a sum or
-a minimum over pairs of edges. Comparing runs first skips most of those in detailed shapes, and the
-edge pairs are aggregated as they are generated, so they are never stored or shuffled.
+A measure on a pair of surfaces is a sum or a minimum over pairs of their edges (see
+``claimbook.functions.edges``). Comparing runs of edges first skips most of those in detailed
+shapes, and the rest are aggregated as they are generated, so they are never stored or shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,114 +10,92 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions import shapes
+from claimbook.functions import edges, shapes
 from claimbook.operators.skew import lookup
 from claimbook.schemas import BOUNDS
 
-EDGES_PER_RUN = 16
+TILE = ["tile_x", "tile_y"]
 
 # The cells of each level of the search grid are this many times as wide as those of the one below.
 GRID_GROWTH = 4
 
+# Areas are rounded to square millimetres, so that surfaces that only touch share exactly nothing.
+AREA_DECIMALS = 6
+
 
 def with_runs(rows: DataFrame) -> DataFrame:
     """Add ``runs`` and the bounds of each valid ``shape``; rows without a surface are dropped."""
-    runs = f"""transform(
-        flatten(transform(flatten(polygons), ring -> transform(
-            sequence(1, size(ring) - 1, {EDGES_PER_RUN}), at -> slice(ring, at, {EDGES_PER_RUN + 1})))),
-        p -> named_struct(
-            'min_x', array_min(p.x), 'min_y', array_min(p.y),
-            'max_x', array_max(p.x), 'max_y', array_max(p.y),
-            'edges', transform(slice(p, 2, size(p) - 1), (next, i) ->
-                named_struct('x1', p[i].x, 'y1', p[i].y, 'x2', next.x, 'y2', next.y))))"""
     return (
         rows.withColumn("polygons", shapes.polygons("shape"))
         .filter("size(polygons) > 0")
-        .withColumn("runs", F.expr(runs))
-        .withColumns({side: F.expr(f"array_{side[:3]}(runs.{side})") for side in BOUNDS})
+        .withColumn("runs", edges.runs_of("polygons"))
+        .withColumns({side: F.array_min(f"runs.{side}") for side in ("min_x", "min_y")})
+        .withColumns({side: F.array_max(f"runs.{side}") for side in ("max_x", "max_y")})
         .drop("polygons")
     )
 
 
-def with_area(surfaces: DataFrame) -> DataFrame:
-    """Add ``area``, ``centroid_x`` and ``centroid_y``, from triangles fanned out of a near corner."""
-    doubled = "((e.x1 - min_x) * (e.y2 - min_y) - (e.x2 - min_x) * (e.y1 - min_y))"
-    sums = f"""aggregate(flatten(runs.edges), array(0D, 0D, 0D), (sums, e) -> array(
-        sums[0] + {doubled},
-        sums[1] + {doubled} * (e.x1 + e.x2 - 2 * min_x),
-        sums[2] + {doubled} * (e.y1 + e.y2 - 2 * min_y)))"""
-    return surfaces.withColumn("sums", F.expr(sums)).selectExpr(
-        *surfaces.columns,
-        "sums[0] / 2 AS area",
-        "min_x + zeroifnull(try_divide(sums[1], 3 * sums[0])) AS centroid_x",
-        "min_y + zeroifnull(try_divide(sums[2], 3 * sums[0])) AS centroid_y",
-    )
+def surface_struct(name: str) -> Column:
+    """The bounds and runs of a row as one column."""
+    return F.struct(*BOUNDS, "runs").alias(name)
 
 
-def _boxes_meet(a: str, b: str, reach: float = 0.0, axes: str = "xy") -> str:
-    return " AND ".join(
-        f"{a}.min_{axis} - {reach}D <= {b}.max_{axis} AND {b}.min_{axis} - {reach}D <= {a}.max_{axis}"
-        for axis in axes
-    )
+def in_tiles(rows: DataFrame, side: Column | float, margin: Column | float = 0.0) -> DataFrame:
+    """A row for each square tile, ``tile_x`` and ``tile_y``, that a row's widened bounds reach."""
+    for axis in "xy":
+        first = F.floor((F.col(f"min_{axis}") - margin) / side)
+        last = F.floor((F.col(f"max_{axis}") + margin) / side)
+        rows = rows.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+    return rows
 
 
 def near_pairs(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame:
     """Each pair of a left and a right row whose bounds come within ``reach``, once.
 
-    A box belongs to the level of the grid whose cells are just large enough for it, where it
-    touches four cells at most. A pair meets at the level of its larger box. So a huge shape is not
-    copied into thousands of small cells, and small shapes are not all compared inside a large one.
-    Both inputs are read twice and should be stored; their other columns must have distinct names.
+    A box is at home on the level of the grid whose cells are just large enough for it, where it
+    touches four cells at most. The larger box of a pair hosts it, and the smaller visits that
+    level. So a huge shape is not copied into thousands of small cells, and small shapes are not all
+    compared inside a large one.
+
+    Both inputs are read twice and should be stored. Their other columns must have distinct names.
     """
     widened = {side: F.col(side) + (reach if "max" in side else -reach) for side in BOUNDS}
-    level = F.expr(f"ceil(log({GRID_GROWTH}, greatest(max_x - min_x, max_y - min_y, 1)))")
-    left, right = (side.withColumn("own_level", level) for side in (left.withColumns(widened), right))
+    home = F.expr(f"ceil(log({GRID_GROWTH}, greatest(max_x - min_x, max_y - min_y, 1)))")
+    left = left.withColumns(widened).withColumn("home", home)
+    right = right.withColumn("home", home)
     # The exponent range of a double bounds the number of levels.
-    in_use = left.selectExpr("own_level AS level", "'a' AS host")
-    in_use = in_use.union(right.selectExpr("own_level", "'b'")).distinct().collect()
+    homes = (
+        left.selectExpr("home", "'a'").union(right.selectExpr("home", "'b'")).distinct().collect()
+    )
+    cell, cell_side = ["level", "host", *TILE], F.pow(GRID_GROWTH, "level")
 
-    def cells(rows: DataFrame, name: str, other: str, coarser: str) -> DataFrame:
-        visits = [f"own_level, '{name}'"]
-        visits += [f"{row.level}L, '{other}'" for row in in_use if row.host == other]
+    def in_cells(rows: DataFrame, name: str) -> DataFrame:
+        visits = [f"home, '{name}'", *(f"{n}L, '{host}'" for n, host in homes if host != name)]
         return (
             rows.selectExpr("*", f"stack({len(visits)}, {', '.join(visits)}) AS (level, host)")
-            .filter(f"host = '{name}' OR level {coarser} own_level")
-            .transform(in_tiles, F.pow(GRID_GROWTH, "level"))
+            .filter(f"level > home OR (level = home AND host >= '{name}')")
+            .transform(in_tiles, cell_side)
             .withColumn(f"box_{name}", F.struct(*BOUNDS))
-            .drop("own_level", *BOUNDS)
+            .drop("home", *BOUNDS)
         )
 
-    # Of the cells that a pair shares, only the one with the least corner of their overlap reports it.
-    reported_here = " AND ".join(
-        f"floor(greatest(box_a.min_{axis}, box_b.min_{axis}) / pow({GRID_GROWTH}, level)) = tile_{axis}"
-        for axis in "xy"
-    )
+    # Of the cells that a pair shares, the one with the least corner of their overlap reports it.
+    a, b = F.col("box_a"), F.col("box_b")
     return (
-        cells(left, "a", "b", ">")
-        .join(cells(right, "b", "a", ">="), ["level", "host", "tile_x", "tile_y"])
-        .filter(f"{_boxes_meet('box_a', 'box_b')} AND {reported_here}")
-        .drop("level", "host", "tile_x", "tile_y", "box_a", "box_b")
+        in_cells(left, "a")
+        .join(in_cells(right, "b"), cell)
+        .filter(edges.boxes_meet(a, b))
+        .filter(F.floor(F.greatest(a.min_x, b.min_x) / cell_side) == F.col("tile_x"))
+        .filter(F.floor(F.greatest(a.min_y, b.min_y) / cell_side) == F.col("tile_y"))
+        .drop(*cell, "box_a", "box_b")
     )
 
 
-def in_tiles(rows: DataFrame, side: Column | float, margin: Column | float = 0.0) -> DataFrame:
-    """One row for each square tile, ``tile_x`` and ``tile_y``, that a row's widened bounds reach."""
-    for axis in "xy":
-        first = F.floor((F.col(f"min_{axis}") - margin) / side)
-        last = F.floor((F.col(f"max_{axis}") + margin) / side)
-        rows = rows.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
-    return rows
-
-
 def attach(pairs: DataFrame, name: str, surfaces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each pair, as struct ``name``, the surface that its ``keys`` identify."""
     return lookup(pairs, surfaces.select(*keys, surface_struct(name)), keys)
 
 
-def surface_struct(name: str) -> Column:
-    return F.struct(*BOUNDS, "runs").alias(name)
-
-
 def surface_pairs(
     left: DataFrame,
     left_keys: Sequence[str],
@@ -127,7 +104,7 @@ def surface_pairs(
     reach: float = 0.0,
     where: str = "true",
 ) -> DataFrame:
-    """The keys of ``near_pairs`` of stored surfaces that meet ``where``, with both as ``a`` and ``b``.
+    """The ``near_pairs`` of stored surfaces whose keys meet ``where``, as ``a`` and ``b``.
 
     Only keys and bounds go through the grid. Edges are fetched for the pairs that are left.
     """
@@ -135,106 +112,98 @@ def surface_pairs(
     return attach(attach(pairs.filter(where), "a", left, left_keys), "b", right, right_keys)
 
 
-def _edge_pairs(pairs: DataFrame, keys: Sequence[str], reach: float, axes: str) -> DataFrame:
-    """Edges ``e`` of ``a`` and ``f`` of ``b`` from runs that come within ``reach`` along ``axes``."""
-    return (
-        pairs.selectExpr(*keys, "b", "explode(a.runs) AS run_a")
-        .filter(_boxes_meet("run_a", "b", reach, axes))
-        .selectExpr(*keys, "run_a", "explode(b.runs) AS run_b")
-        .filter(_boxes_meet("run_a", "run_b", reach, axes))
-        .selectExpr(*keys, "run_b", "explode(run_a.edges) AS e")
-        .selectExpr(*keys, "e", "explode(run_b.edges) AS f")
-    )
-
-
 def shared_areas(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The area that ``a`` and ``b`` have in common, summed per ``keys`` as ``shared_area``.
 
-    On any vertical line, the length inside both surfaces is a signed sum of the gaps between an
-    edge of one and an edge of the other: half a gap is added if the edges run opposite ways, and
-    taken off if they run the same way. Integrating each gap along X gives the area, without
-    building the intersection and without any case that rounding could tip. Square millimetres are
-    the finest unit, so that the rounding errors of surfaces that only touch vanish.
+    On any vertical line, the length inside both surfaces is half the signed sum of the gaps between
+    an edge of one and an edge of the other. Integrating each gap along X gives the area, without
+    building the intersection and without any special case that rounding could tip.
     """
-
-    def gap(x: str) -> str:
-        rise = "({x} - {n}.x1) * ({n}.y2 - {n}.y1) / ({n}.x2 - {n}.x1)"
-        return f"e.y1 - f.y1 + {rise.format(x=x, n='e')} - {rise.format(x=x, n='f')}"
-
     mean_gap = """if(gap_west * gap_east < 0,
         (gap_west * gap_west + gap_east * gap_east) / abs(gap_west - gap_east),
         abs(gap_west + gap_east)) / 2"""
     return (
         _edge_pairs(pairs, keys, 0.0, "x")
-        .selectExpr(
-            "*",
-            "greatest(least(e.x1, e.x2), least(f.x1, f.x2)) AS west",
-            "least(greatest(e.x1, e.x2), greatest(f.x1, f.x2)) AS east",
-        )
         .filter("west < east")
+        .selectExpr("*", "a_dy / a_dx AS a_slope", "b_dy / b_dx AS b_slope")
         .selectExpr(
             *keys,
-            "if((e.x1 < e.x2) = (f.x1 < f.x2), west - east, east - west) / 2 AS weight",
-            f"{gap('west')} AS gap_west",
-            f"{gap('east')} AS gap_east",
+            "if((a_dx > 0) = (b_dx > 0), -1, 1) * (east - west) AS signed_width",
+            "dy + (west - b_x1) * b_slope - (west - a_x1) * a_slope AS gap_west",
+            "dy + (east - b_x1) * b_slope - (east - a_x1) * a_slope AS gap_east",
         )
         .groupBy(*keys)
-        .agg(F.expr(f"greatest(round(sum(weight * {mean_gap}), 6), 0D)").alias("shared_area"))
+        .agg(F.expr(f"sum(signed_width * {mean_gap}) / 2").alias("area"))
+        .selectExpr(*keys, f"greatest(round(area, {AREA_DECIMALS}), 0) AS shared_area")
     )
 
 
 def distances(pairs: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    """The shortest ``distance`` between ``a`` and ``b`` per ``keys``, where it is at most ``reach``.
+    """The shortest ``distance`` between ``a`` and ``b`` per ``keys``, if it is at most ``reach``.
 
-    It is 0 if their edges cross or one has a ring inside the other. Otherwise it is the distance
-    from some vertex of one to some edge of the other.
+    It is that between their outlines, or 0 if one lies inside the other.
     """
-    # A pair that is settled by containment is compared with itself, which gives 0 at once.
-    nested = pairs.withColumn("nested", F.expr(f"{_has_vertex_in('a', 'b')} OR {_has_vertex_in('b', 'a')}"))
-    one_run = F.col("a").withField("runs", F.slice("a.runs", 1, 1))
-    settled = nested.withColumns({n: F.when(F.col("nested"), one_run).otherwise(F.col(n)) for n in "ab"})
-    gap = f"""if({_straddles("e", "f")} AND {_straddles("f", "e")}, 0D,
-        least({_squared_gap("e", "f")}, {_squared_gap("f", "e")}))"""
+    # For a nested pair, a single run is compared with itself, which gives 0 at once.
+    a, b = F.col("a"), F.col("b")
+    one_run = a.withField("runs", F.slice(a.runs, 1, 1))
+    pairs = pairs.withColumn("nested", edges.has_run_inside(a, b) | edges.has_run_inside(b, a))
+    if_nested = F.when(F.col("nested"), one_run)
+    pairs = pairs.withColumns({"a": if_nested.otherwise(a), "b": if_nested.otherwise(b)})
+    # Edges that don't cross are nearest at an end of one, and every end starts the next edge.
     return (
-        _edge_pairs(settled, keys, reach, "xy")
+        _edge_pairs(pairs, keys, reach, "xy")
+        .selectExpr(
+            "*",
+            "a_dx * dy - a_dy * dx AS side_of_a",
+            "b_dy * dx - b_dx * dy AS side_of_b",
+            "a_dx * b_dy - a_dy * b_dx AS turn",
+            f"{_clamped('dx * a_dx + dy * a_dy', 'a_dx * a_dx + a_dy * a_dy')} AS along_a",
+            f"{_clamped('-dx * b_dx - dy * b_dy', 'b_dx * b_dx + b_dy * b_dy')} AS along_b",
+        )
+        .selectExpr(
+            *keys,
+            """west <= east AND south <= north AND side_of_a * (side_of_a + turn) < 0
+               AND side_of_b * (side_of_b - turn) < 0 AS crossing""",
+            "pow(dx - along_a * a_dx, 2) + pow(dy - along_a * a_dy, 2) AS to_a",
+            "pow(dx + along_b * b_dx, 2) + pow(dy + along_b * b_dy, 2) AS to_b",
+        )
         .groupBy(*keys)
-        .agg(F.sqrt(F.min(F.expr(gap))).alias("distance"))
+        .agg(F.expr("sqrt(min(if(crossing, 0, least(to_a, to_b))))").alias("distance"))
         .filter(F.col("distance") <= reach)
     )
 
 
-def _side(edge: str, x: str, y: str) -> str:
-    """Positive if the point lies left of the edge, negative if right."""
-    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+def _clamped(part: str, whole: str) -> str:
+    return f"least(greatest(try_divide({part}, {whole}), 0), 1)"
 
 
-def _straddles(edge: str, other: str) -> str:
-    """Whether the ends of ``other`` lie on opposite sides of the line through ``edge``, within its reach."""
-    ends = (_side(edge, f"{other}.x{end}", f"{other}.y{end}") for end in (1, 2))
-    reaches = (
-        f"least({other}.{axis}1, {other}.{axis}2) <= greatest({edge}.{axis}1, {edge}.{axis}2)"
-        for axis in "xy"
-    )
-    return f"{' AND '.join(reaches)} AND {' * '.join(ends)} < 0"
-
-
-def _squared_gap(edge: str, other: str) -> str:
-    """The squared distance from the start of ``other`` to the nearest point of ``edge``."""
-    dx, dy = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
-    px, py = f"({other}.x1 - {edge}.x1)", f"({other}.y1 - {edge}.y1)"
-    along, length = f"({px} * {dx} + {py} * {dy})", f"({dx} * {dx} + {dy} * {dy})"
-    return f"""CASE WHEN {along} <= 0 THEN {px} * {px} + {py} * {py}
-        WHEN {along} >= {length} THEN ({px} - {dx}) * ({px} - {dx}) + ({py} - {dy}) * ({py} - {dy})
-        ELSE ({dx} * {py} - {dy} * {px}) * ({dx} * {py} - {dy} * {px}) / {length} END"""
-
+def _edge_pairs(pairs: DataFrame, keys: Sequence[str], reach: float, axes: str) -> DataFrame:
+    """A row per edge of ``a`` and edge of ``b``, from runs within ``reach`` along ``axes``.
 
-def _has_vertex_in(inner: str, outer: str) -> str:
-    """Whether a run of ``inner`` starts at a point with an odd number of ``outer``'s edges below it."""
-    x, y = "run.edges[0].x1", "run.edges[0].y1"
-    below = f"(e.x1 <= {x}) != (e.x2 <= {x}) AND ({_side('e', x, y)} > 0) = (e.x1 < e.x2)"
-    enclosed = " AND ".join(
-        f"{outer}.min_{axis} <= run.min_{axis} AND run.max_{axis} <= {outer}.max_{axis}" for axis in "xy"
+    ``a_dx`` and ``a_dy`` lead along the first edge, ``b_dx`` and ``b_dy`` along the second, and
+    ``dx`` and ``dy`` from the start of the first to that of the second. ``west``, ``east``,
+    ``south`` and ``north`` bound what their boxes have in common.
+    """
+    return (
+        pairs.selectExpr(*keys, "b", "explode(a.runs) AS run_a")
+        .filter(edges.boxes_meet(F.col("run_a"), F.col("b"), reach, axes))
+        .selectExpr(*keys, "run_a", "explode(b.runs) AS run_b")
+        .filter(edges.boxes_meet(F.col("run_a"), F.col("run_b"), reach, axes))
+        .selectExpr(*keys, "run_b", "inline(run_a.edges) AS (a_x1, a_y1, a_x2, a_y2)")
+        .selectExpr("*", "inline(run_b.edges) AS (b_x1, b_y1, b_x2, b_y2)")
+        .selectExpr(
+            *keys,
+            "a_x1",
+            "b_x1",
+            "a_x2 - a_x1 AS a_dx",
+            "a_y2 - a_y1 AS a_dy",
+            "b_x2 - b_x1 AS b_dx",
+            "b_y2 - b_y1 AS b_dy",
+            "b_x1 - a_x1 AS dx",
+            "b_y1 - a_y1 AS dy",
+            "greatest(least(a_x1, a_x2), least(b_x1, b_x2)) AS west",
+            "least(greatest(a_x1, a_x2), greatest(b_x1, b_x2)) AS east",
+            "greatest(least(a_y1, a_y2), least(b_y1, b_y2)) AS south",
+            "least(greatest(a_y1, a_y2), greatest(b_y1, b_y2)) AS north",
+        )
     )
-    return f"""exists({inner}.runs, run -> {enclosed} AND aggregate(
-        filter({outer}.runs, r -> r.min_x <= {x} AND {x} < r.max_x AND r.min_y <= {y}),
-        false, (odd, r) -> aggregate(r.edges, odd, (so_far, e) -> so_far != ({below}))))"""

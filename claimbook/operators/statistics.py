@@ -28,12 +28,16 @@ def column_profile(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -
     texts = {column for column, kind in table.dtypes if kind == "string"}
     # Adding 0 gives the two floating-point zeros one spelling.
     cells = ", ".join(
-        f"'{c}', {c}, double(NULL), {c}" if c in texts else f"'{c}', string({c} + 0), double({c}), NULL"
+        f"'{c}', {c}, double(NULL), {c}"
+        if c in texts
+        else f"'{c}', string({c} + 0), double({c}), NULL"
         for c in columns
     )
     # A weightless row of nulls keeps the columns of an empty table in the profile.
     blank = table.sparkSession.sql("SELECT 0 AS weight")
-    weighted = table.selectExpr(*columns, "1 AS weight").unionByName(blank, allowMissingColumns=True)
+    weighted = table.selectExpr(*columns, "1 AS weight").unionByName(
+        blank, allowMissingColumns=True
+    )
     weight, filled = F.col("weight"), F.isnotnull("value")
     return (
         weighted.selectExpr(
@@ -71,8 +75,10 @@ def distinct_estimates(tables: Tables, names: Iterable[str] = LAYERS) -> DataFra
     return _per_column(tables, columns, estimate)
 
 
-def frequent_values(tables: Tables, columns: Mapping[str, Sequence[str]], share: float) -> DataFrame:
-    """Every value that fills at least ``share`` of a column, and none that fills under half that."""
+def frequent_values(
+    tables: Tables, columns: Mapping[str, Sequence[str]], share: float
+) -> DataFrame:
+    """Every value that fills at least ``share`` of a column, and none under half of that."""
     threshold = 0.75 * share
     listed, tracked = int(2 / share), max(TRACKED_VALUES, int(16 / share))
 
@@ -121,7 +127,7 @@ def area_percentiles(features: DataFrame) -> DataFrame:
 def monthly_process_sketches(events: DataFrame) -> DataFrame:
     """Per month, the number of event rows and a sketch of their processes.
 
-    A theta sketch keeps the smallest hashes, so it doesn't depend on order, repeats or partitioning.
+    A theta sketch keeps the smallest hashes, so order, repeats and partitioning don't affect it.
     """
     return (
         events.dropna(subset=["process_id", "event_ts"])
@@ -136,7 +142,9 @@ def monthly_process_sketches(events: DataFrame) -> DataFrame:
 def processes_by_period(sketches: DataFrame) -> DataFrame:
     """From monthly sketches, the estimated processes of each month, each year and 'all'."""
     periods = "array(date_format(month_start, 'yyyy-MM'), date_format(month_start, 'yyyy'), 'all')"
-    return _merge_months(sketches.withColumn("period_name", F.explode(F.expr(periods))), "period_name")
+    return _merge_months(
+        sketches.withColumn("period_name", F.explode(F.expr(periods))), "period_name"
+    )
 
 
 def processes_between(sketches: DataFrame, first_month: str, last_month: str) -> DataFrame:

@@ -5,18 +5,16 @@ polygon. One that is too small to draw becomes a dot instead of vanishing, and t
 merge into one with a count. So a coarse tile stays small, and every claim is on every level.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions import vector_tiles as mvt
-from claimbook.operators.dissolve import TILE, clip_to_tiles, tile_box
+from claimbook.operators.dissolve import clip_to_tiles, tile_box
 from claimbook.operators.maps import at_every_level, tile_side
-from claimbook.operators.skew import fill_cores, lookup
+from claimbook.operators.skew import fill_cores, in_parts
+from claimbook.operators.spatial import TILE
 from claimbook.schemas import BOUNDS, FEATURE_KEY
-from claimbook.storage.folders import checkpoint
-
-LAYER_NAME = "claims"
-PROPERTIES = (*FEATURE_KEY, "process_id", "claims")
+from claimbook.storage.folders import scratch_table
 
 # Shapes reach this many pixels beyond their tile, so that no outline is drawn along its border.
 MARGIN_PIXELS = 32
@@ -26,93 +24,65 @@ DOT_PIXELS = 8
 
 # A tile with more bytes of features than this is written in several parts, each a valid tile.
 PART_BYTES = 8 << 20
-BYTES_PER_PROPERTY = 16
+BYTES_PER_MARK = 64
 
 _ADDRESS = ["tile_level", *TILE]
 
 
 def vector_tiles(cleaned: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per level, tile and part, with the encoded ``tile`` and what is drawn in it."""
-    marks = checkpoint(_marks(checkpoint(cleaned.select(*FEATURE_KEY, "process_id", "shape", *BOUNDS))))
-    size = F.octet_length("commands") + BYTES_PER_PROPERTY * len(PROPERTIES)
-    parts = marks.groupBy(*_ADDRESS).agg(F.ceil(F.sum(size) / part_bytes).alias("parts"))
-    dealt = lookup(marks, parts.filter("parts > 1"), _ADDRESS).withColumn(
-        "part_no", F.expr("int(pmod(xxhash64(layer_no, fid), coalesce(parts, 1)))")
+    features = scratch_table(cleaned.select(*FEATURE_KEY, "process_id", "shape", *BOUNDS), "clean")
+    levels = at_every_level(fill_cores(features))
+    polygons = scratch_table(_polygons(levels), "polygons")
+    undrawn = levels.join(polygons, ["tile_level", *FEATURE_KEY], "anti")
+    marks = polygons.unionByName(_dots(undrawn), allowMissingColumns=True)
+    size = F.zeroifnull(F.octet_length("commands")) + BYTES_PER_MARK
+    properties = F.struct(*FEATURE_KEY, "process_id", "claims").alias("properties")
+    return (
+        in_parts(marks, _ADDRESS, size, part_bytes)
+        .groupBy(*_ADDRESS, "part_no")
+        .agg(
+            F.sum("claims").alias("feature_count"),
+            F.count("commands").alias("polygon_count"),
+            F.count("dot").alias("dot_count"),
+            F.sort_array(F.collect_list(F.struct(properties, "commands", "dot"))).alias("marks"),
+        )
+        .withColumn("tile", mvt.encode_tile("marks"))
+        .drop("marks")
     )
-    return _encode(dealt, [*_ADDRESS, "part_no"])
 
 
-def _marks(features: DataFrame) -> DataFrame:
-    """The polygons and dots of all tiles, with their drawing ``commands`` and number of ``claims``."""
+def _polygons(features: DataFrame) -> DataFrame:
+    """The drawing ``commands`` of each feature in each tile in which it covers some pixels."""
     side, pixel = tile_side(), tile_side() / mvt.EXTENT
-    levels = at_every_level(fill_cores(features)).withColumns(
-        {f"centre_{axis}": F.expr(f"(min_{axis} + max_{axis}) / 2") for axis in "xy"}
-    )
-    is_tiny = F.expr("greatest(max_x - min_x, max_y - min_y)") < DOT_PIXELS * pixel
-    drawn = checkpoint(
-        clip_to_tiles(levels.filter(~is_tiny), side, MARGIN_PIXELS * pixel)
+    large = features.filter(F.expr("greatest(max_x - min_x, max_y - min_y)") >= DOT_PIXELS * pixel)
+    return (
+        clip_to_tiles(large, side, MARGIN_PIXELS * pixel)
         .withColumn("commands", mvt.draw_polygons("shape", tile_box(side)))
         .filter("commands IS NOT NULL")
-        .selectExpr(*_ADDRESS, *FEATURE_KEY, "process_id", "commands", "1L AS claims", "false AS is_dot")
+        .withColumn("claims", F.lit(1))
+        .drop("shape")
     )
-    pixels = {f"pixel_{axis}": F.floor(F.col(f"centre_{axis}") / pixel) for axis in "xy"}
-    dots = (
-        levels.join(drawn.select("tile_level", *FEATURE_KEY), ["tile_level", *FEATURE_KEY], "anti")
-        .withColumns(pixels)
-        .groupBy("tile_level", *pixels)
-        .agg(F.min(F.struct(*FEATURE_KEY, "process_id")).alias("first"), F.count("*").alias("claims"))
-        .selectExpr(
-            "tile_level",
-            *(f"floor(pixel_{axis} / {mvt.EXTENT}) AS tile_{axis}" for axis in "xy"),
-            "first.*",
-            "claims",
-            "true AS is_dot",
-            f"pmod(pixel_x, {mvt.EXTENT}) AS x",
-            f"{mvt.EXTENT - 1} - pmod(pixel_y, {mvt.EXTENT}) AS y",
-        )
-    )
-    return drawn.unionByName(dots.withColumn("commands", mvt.draw_point("x", "y")).drop("x", "y"))
 
 
-def _encode(marks: DataFrame, part: list[str]) -> DataFrame:
-    """Every mark brings its own property values, so its tags follow from its position in the part."""
-    position = F.row_number().over(Window.partitionBy(*part).orderBy(*FEATURE_KEY)) - 1
-    tags = ", ".join(
-        f"x'{key:02x}', " + mvt.varint(f"(position * {len(PROPERTIES)} + {key})")
-        for key in range(len(PROPERTIES))
-    )
-    kinds = (mvt.number_field(mvt.FEATURE_TYPE, kind) for kind in (mvt.POINT_TYPE, mvt.POLYGON_TYPE))
-    feature = [
-        mvt.bytes_field(mvt.FEATURE_TAGS, "tags"),
-        f"if(is_dot, {', '.join(kinds)})",
-        mvt.bytes_field(mvt.FEATURE_GEOMETRY, "commands"),
-    ]
-    entry = [mvt.bytes_field(mvt.LAYER_FEATURE, "feature")]
-    entry += [mvt.bytes_field(mvt.LAYER_VALUE, f"value_{name}") for name in PROPERTIES]
-    layer = [
-        mvt.number_field(mvt.LAYER_VERSION, 2),
-        mvt.bytes_field(mvt.LAYER_NAME, repr(LAYER_NAME)),
-        mvt.number_field(mvt.LAYER_EXTENT, mvt.EXTENT),
-        *(mvt.bytes_field(mvt.LAYER_KEY, repr(name)) for name in PROPERTIES),
-        "entries",
-    ]
+def _dots(features: DataFrame) -> DataFrame:
+    """One dot per pixel with the centre of any feature, named after the first of them."""
+    pixel = tile_side() / mvt.EXTENT
+    x, y = F.col("pixel_x"), F.col("pixel_y")
+    from_left, from_top = F.pmod(x, F.lit(mvt.EXTENT)), F.pmod(-1 - y, F.lit(mvt.EXTENT))
     return (
-        marks.withColumn("position", position)
-        .withColumn("tags", F.expr(f"concat({tags})"))
-        .withColumns({f"text_{name}": F.expr(f"coalesce(string({name}), '')") for name in PROPERTIES})
-        .withColumns(
-            {f"value_{n}": F.expr(mvt.bytes_field(mvt.VALUE_STRING, f"text_{n}")) for n in PROPERTIES}
-        )
-        .withColumn("feature", F.concat(*map(F.expr, feature)))
-        .withColumn("entry", F.concat(*map(F.expr, entry)))
-        .groupBy(*part)
+        features.withColumn("pixel_x", F.floor(F.expr("(min_x + max_x) / 2") / pixel))
+        .withColumn("pixel_y", F.floor(F.expr("(min_y + max_y) / 2") / pixel))
+        .groupBy("tile_level", x, y)
         .agg(
-            F.sum("claims").alias("feature_count"),
-            F.count_if(~F.col("is_dot")).alias("polygon_count"),
-            F.count_if("is_dot").alias("dot_count"),
-            F.expr("listagg(entry) WITHIN GROUP (ORDER BY position)").alias("entries"),
+            F.min(F.struct(*FEATURE_KEY, "process_id")).alias("first"), F.count("*").alias("claims")
+        )
+        .select(
+            "tile_level",
+            F.floor(x / mvt.EXTENT).alias("tile_x"),
+            F.floor(y / mvt.EXTENT).alias("tile_y"),
+            "first.*",
+            "claims",
+            F.array(from_left, from_top).alias("dot"),
         )
-        .withColumn("layer", F.concat(*map(F.expr, layer)))
-        .withColumn("tile", F.expr(mvt.bytes_field(mvt.TILE_LAYER, "layer")))
-        .drop("entries", "layer")
     )

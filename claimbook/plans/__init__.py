@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """The queries of this package by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [
+        import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)
+    ]
     return {
         name: function
         for module in modules

@@ -10,12 +10,12 @@ from claimbook.sources.tables import TableFolder
 from claimbook.storage.store import Store
 
 
-def _decoded_features(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.read_shapes(cleaning.merge_layers(TableFolder(spark, folder)))
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.all_features(TableFolder(spark, folder))
 
 
 def audit_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the inactive, duplicate, invalid, non-2D and unreadable features, before any cleaning."""
+    """Store the inactive, duplicate, invalid, non-2D and unreadable features, before cleaning."""
     tables = TableFolder(spark, folder)
     findings = audits.audit_report(rebuild.decoded_features(tables), tables["process_registry"])
     return Store.at(spark, output, "audit").replace("audit_report", findings)
@@ -29,12 +29,12 @@ def inactive_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each group of equal features, with its size and first member."""
-    return audits.duplicate_groups(_decoded_features(spark, folder)).drop("shape")
+    return audits.duplicate_groups(_features(spark, folder)).drop("shape")
 
 
 def duplicate_survivors(spark: SparkSession, folder: str) -> DataFrame:
     """The features that stand in for copies after deduplication, and how many each replaces."""
-    survivors = cleaning.drop_duplicates(_decoded_features(spark, folder)).filter("copies > 1")
+    survivors = cleaning.drop_duplicates(_features(spark, folder)).filter("copies > 1")
     return survivors.withColumn("shape_sha256", digest("shape")).selectExpr(
         *FEATURE_KEY, "process_id", "area_ha", "shape_sha256", "copies - 1 AS copies_removed"
     )
@@ -42,13 +42,13 @@ def duplicate_survivors(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_geometry_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The features whose shape is invalid, with the reason."""
-    invalid = audits.invalid_features(_decoded_features(spark, folder))
+    invalid = audits.invalid_features(_features(spark, folder))
     return invalid.select(*FEATURE_KEY, "process_id", "reason")
 
 
 def non_2d_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The features whose shape has Z or M."""
-    found = audits.non_2d_features(_decoded_features(spark, folder))
+    found = audits.non_2d_features(_features(spark, folder))
     return found.select(*FEATURE_KEY, "process_id", "ndims")
 
 
@@ -63,7 +63,7 @@ def area_discrepancy_audit(spark: SparkSession, folder: str, percent: float = 5.
 
 
 def referential_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """For every column that refers to another table, its nulls and its values that match nothing."""
+    """For each column that refers to another table, its nulls and the values that match nothing."""
     return audits.dangling_references(TableFolder(spark, folder))
 
 

@@ -21,11 +21,13 @@ def feature_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The id that each feature gets in the merged table."""
-    return cleaning.number_features(cleaning.merge_layers(TableFolder(spark, folder)).select(*FEATURE_KEY))
+    return cleaning.number_features(
+        cleaning.merge_layers(TableFolder(spark, folder)).select(*FEATURE_KEY)
+    )
 
 
 def union_layers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the three area layers as one table, numbered in layer order and with nothing filtered."""
+    """Store the three area layers as one table, unfiltered and numbered in layer order."""
     merged = cleaning.number_features(cleaning.merge_layers(TableFolder(spark, folder)))
     stored = Store.at(spark, output, "merged").replace("merged_features", merged)
     return stored.select(
@@ -42,12 +44,14 @@ def active_filter(spark: SparkSession, folder: str) -> DataFrame:
 def purge_inactive(spark: SparkSession, folder: str) -> DataFrame:
     """The features whose process is live, and those that name none."""
     tables = TableFolder(spark, folder)
-    return cleaning.purge_inactive(cleaning.merge_layers(tables), tables["process_registry"]).select(*FEATURE)
+    return cleaning.purge_inactive(
+        cleaning.merge_layers(tables), tables["process_registry"]
+    ).select(*FEATURE)
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """The features that aren't copies of an earlier one, active or not."""
-    features = cleaning.read_shapes(cleaning.merge_layers(TableFolder(spark, folder)))
+    features = cleaning.all_features(TableFolder(spark, folder))
     return cleaning.drop_duplicates(features).select(*FEATURE)
 
 

@@ -20,22 +20,31 @@ def _publish_mart(name: str, mart: DataFrame, output: str | None) -> DataFrame:
 
 
 def full_rebuild(
-    spark: SparkSession, folder: str, output: str | None = None, run_date: date | None = LAST_CHECKED
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_date: date | None = LAST_CHECKED,
 ) -> DataFrame:
     """Rebuild and publish everything from one export, and total each published table."""
-    release = rebuild.rebuild(TableFolder(spark, folder), Store.at(spark, output, "rebuild"), run_date)
+    release = rebuild.rebuild(
+        TableFolder(spark, folder), Store.at(spark, output, "rebuild"), run_date
+    )
     return rebuild.table_totals(release)
 
 
 def cadastre_mart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh the cadastre behind the charts: one row per process."""
     tables = TableFolder(spark, folder)
-    return _publish_mart("cadastre_mart", marts.cadastre_mart(tables, cleaning.survivors(tables)), output)
+    return _publish_mart(
+        "cadastre_mart", marts.cadastre_mart(tables, cleaning.survivors(tables)), output
+    )
 
 
 def process_event_mart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh the events behind the charts: one row per event."""
-    return _publish_mart("process_event_mart", marts.process_event_mart(TableFolder(spark, folder)), output)
+    return _publish_mart(
+        "process_event_mart", marts.process_event_mart(TableFolder(spark, folder)), output
+    )
 
 
 def active_map_mart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

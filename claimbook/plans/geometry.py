@@ -8,6 +8,7 @@ from claimbook.functions.scalars import lower_hex
 from claimbook.functions.sql import register_shape_functions
 from claimbook.operators import cleaning, loads
 from claimbook.operators.runs import run_log
+from claimbook.operators.skew import fill_cores
 from claimbook.schemas import AREA_LAYERS, FEATURE_KEY, SQUARE_METRES_PER_HECTARE
 from claimbook.sources.tables import TableFolder
 from claimbook.storage.folders import checkpoint
@@ -37,19 +38,22 @@ GROUP BY layer_no, ndims, quality
 """
 
 
-def _decoded_features(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.read_shapes(cleaning.merge_layers(TableFolder(spark, folder)))
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.all_features(TableFolder(spark, folder))
 
 
 def _encodings(features: DataFrame, *keys: str) -> DataFrame:
     return features.select(
-        *keys, *FEATURE_KEY, cleaning.shape_status().alias("status"), lower_hex("shape").alias("shape_hex")
+        *keys,
+        *FEATURE_KEY,
+        cleaning.shape_status().alias("status"),
+        lower_hex("shape").alias("shape_hex"),
     )
 
 
 def geometry_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Every shape in its canonical encoding, or why it has none."""
-    return _encodings(_decoded_features(spark, folder))
+    return _encodings(_features(spark, folder))
 
 
 def geometry_from_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +65,7 @@ def geometry_from_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def geometry_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each shape is valid and why not; null for those that can't be read."""
-    judged = _decoded_features(spark, folder).withColumn("reason", shapes.invalid_reason("shape"))
+    judged = _features(spark, folder).withColumn("reason", shapes.invalid_reason("shape"))
     return judged.selectExpr(
         *FEATURE_KEY, "process_id", "nvl2(shape, reason IS NULL, NULL) AS is_valid", "reason"
     )
@@ -73,13 +77,16 @@ def geometry_invalid_reason(spark: SparkSession, folder: str) -> DataFrame:
         geometry_validity(spark, folder)
         .filter("NOT is_valid")
         .groupBy("layer_no", "reason")
-        .agg(F.count("*").alias("feature_count"), F.count_distinct("process_id").alias("process_count"))
+        .agg(
+            F.count("*").alias("feature_count"),
+            F.count_distinct("process_id").alias("process_count"),
+        )
     )
 
 
 def geometry_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Every shape made valid; those that were valid keep their canonical bytes, Z and M included."""
-    mended = _decoded_features(spark, folder).withColumn("mended", shapes.mend("shape"))
+    """Every shape made valid; one that was valid keeps its canonical bytes, Z and M included."""
+    mended = _features(spark, folder).withColumn("mended", shapes.mend("shape"))
     return mended.select(
         *FEATURE_KEY,
         F.expr("nvl2(shape, nvl2(mended.reason, 'repaired', 'kept'), 'missing')").alias("action"),
@@ -92,12 +99,14 @@ def geometry_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def geometry_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The number of ordinates per vertex of each shape."""
-    return _decoded_features(spark, folder).select(*FEATURE_KEY, shapes.ndims("shape").alias("ndims"))
+    return _features(spark, folder).select(
+        *FEATURE_KEY, shapes.ndims("shape").alias("ndims")
+    )
 
 
 def geometry_force_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Each shape's dimension, and the shape without Z and M."""
-    features = _decoded_features(spark, folder).withColumn("ndims", shapes.ndims("shape"))
+    features = _features(spark, folder).withColumn("ndims", shapes.ndims("shape"))
     flat = F.coalesce(shapes.force_2d(F.expr("if(ndims > 2, shape, NULL)")), "shape")
     return features.select(*FEATURE_KEY, "ndims", lower_hex(flat).alias("shape_hex"))
 
@@ -105,5 +114,5 @@ def geometry_force_2d(spark: SparkSession, folder: str) -> DataFrame:
 def geometry_sql_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The shape quality of each layer, written in SQL with the registered shape functions."""
     register_shape_functions(spark)
-    features = cleaning.merge_layers(TableFolder(spark, folder))
+    features = fill_cores(cleaning.merge_layers(TableFolder(spark, folder)))
     return spark.sql(SHAPE_PROFILE, features=features, hectare=SQUARE_METRES_PER_HECTARE)

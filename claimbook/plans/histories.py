@@ -21,7 +21,9 @@ def holder_portfolio_by_year(
     spark: SparkSession, folder: str, first_year: int = 1975, last_year: int = 2023
 ) -> DataFrame:
     """The processes that each holder held, had gained and had lost at each year's end."""
-    return holders.portfolio_by_year(TableFolder(spark, folder)["process_holders"], first_year, last_year)
+    return holders.portfolio_by_year(
+        TableFolder(spark, folder)["process_holders"], first_year, last_year
+    )
 
 
 def holder_networks(spark: SparkSession, folder: str) -> DataFrame:

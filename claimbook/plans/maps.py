@@ -21,7 +21,9 @@ _SIGNED_AREA = """aggregate(
 def map_window_lookup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the features by location, and total those in the window around each municipality."""
     tables = TableFolder(spark, folder)
-    located = in_key_order(checkpoint(maps.with_location_key(cleaning.clean(tables))), "location_key")
+    located = in_key_order(
+        checkpoint(maps.with_location_key(cleaning.clean(tables))), "location_key"
+    )
     stored = Store.at(spark, output, "map").replace("features_by_location", located)
     municipalities = cleaning.mend_shapes(cleaning.read_shapes(tables["municipalities"]))
     windows = municipalities.filter(cleaning.has_surface()).select("municipality_id", *BOUNDS)
@@ -51,7 +53,7 @@ def map_geojson_export(spark: SparkSession, folder: str, output: str | None = No
 def map_simplify(
     spark: SparkSession, folder: str, output: str | None = None, tolerance_m: float = 5.0
 ) -> DataFrame:
-    """Store the cleaned features with thinned outlines, and list those that were open to thinning."""
+    """Store the cleaned features with thinned outlines, and list those open to thinning."""
     thinned = maps.simplify(cleaning.clean(TableFolder(spark, folder)), tolerance_m)
     stored = Store.at(spark, output, "map").replace("simplified_features", thinned)
     return stored.filter("vertices_before IS NOT NULL").select(

@@ -11,10 +11,12 @@ from claimbook.storage.store import Store
 def inactive_claim_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score how inactive each process looks, so that doubtful flags can be checked before a purge.
 
-    The release notes where the model is saved, and ``activity_quality`` how it does on held-out data.
+    The release notes where the model is saved; ``activity_quality`` has its held-out quality.
     """
     tables, draft = TableFolder(spark, folder), Store.at(spark, output, "models").draft()
-    examples = checkpoint(models.activity_examples(tables["process_registry"], tables["process_events"]))
+    examples = checkpoint(
+        models.activity_examples(tables["process_registry"], tables["process_events"])
+    )
     path = draft.new_folder("activity_model")
     saved = path if models.train_activity_model(examples, path) else None
     scores = draft.replace("activity_scores", models.score_activity(examples, saved))
@@ -23,7 +25,9 @@ def inactive_claim_model(spark: SparkSession, folder: str, output: str | None =
     return scores
 
 
-def substance_use_imputation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def substance_use_imputation(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Predict the use of each claimed mineral; store the filled links and the held-out accuracy."""
     tables, draft = TableFolder(spark, folder), Store.at(spark, output, "models").draft()
     links = tables["process_substances"]

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import digest
 from claimbook.jobs import ingest, refresh, tracking
@@ -21,7 +20,9 @@ def _runs(spark: SparkSession, folder: str) -> DataFrame:
 def previous_success(spark: SparkSession, folder: str) -> DataFrame:
     """For each run, the last successful run of its source before it, and that run's digest."""
     decisions = runs.detect_changes(_runs(spark, folder))
-    return decisions.select("run_id", "source_id", "succeeded", "previous_run_id", "previous_sha256")
+    return decisions.select(
+        "run_id", "source_id", "succeeded", "previous_run_id", "previous_sha256"
+    )
 
 
 def change_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +58,9 @@ def snapshot_retention(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: date = date(2024, 1, 27)
 ) -> DataFrame:
     """Which backups are still needed; the others are stored as ``expirable``, but not deleted."""
-    verdicts = checkpoint(runs.retention(checkpoint(runs.detect_changes(_runs(spark, folder))), cutoff))
+    verdicts = checkpoint(
+        runs.retention(checkpoint(runs.detect_changes(_runs(spark, folder))), cutoff)
+    )
     Store.at(spark, output, "retention").replace("expirable", verdicts.filter("can_expire"))
     return verdicts
 
@@ -75,16 +78,20 @@ def archive_expand(spark: SparkSession, folder: str, output: str | None = None)
 
 def archive_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Say whether each downloaded archive can be loaded, and quarantine those that can't."""
-    return ingest.validate_archives(_runs(spark, folder), Store.at(spark, output, "verdicts"))["verdicts"]
+    return ingest.validate_archives(
+        _runs(spark, folder), Store.at(spark, output, "verdicts")
+    )["verdicts"]
 
 
 def layer_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the nine layers of each source's newest good archive, and describe what is stored."""
-    return ingest.layer_summary(ingest.ingest_layers(_runs(spark, folder), Store.at(spark, output, "layers")))
+    return ingest.layer_summary(
+        ingest.ingest_layers(_runs(spark, folder), Store.at(spark, output, "layers"))
+    )
 
 
 def gated_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the whole refresh, and give each run's outcome and the features that its load had and kept."""
+    """Run the whole refresh; give each run's outcome and the features its load had and kept."""
     tables = TableFolder(spark, folder)
     release = refresh.refresh(tables["snapshot_runs"], Store.at(spark, output, "refresh"), tables)
     return release["manifest"].select(
@@ -105,5 +112,7 @@ def snapshot_layer_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_change_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store and return the processes that each load added to, removed from or altered on the map."""
-    return tracking.update_change_feed(_runs(spark, folder), Store.at(spark, output, "feed"))["feed"]
+    """Store and return the processes that each load added, removed or altered on the map."""
+    return (
+        tracking.update_change_feed(_runs(spark, folder), Store.at(spark, output, "feed"))["feed"]
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook.operators import cleaning, neighbours, overlay
+from claimbook.operators import cleaning, footprints, neighbours, overlay
 from claimbook.session import concurrently
 from claimbook.sources.tables import TableFolder
 from claimbook.storage.folders import scratch_table
@@ -49,11 +49,11 @@ def lease_containment_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_footprints(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store each process's features dissolved into one shape, and give its area, extent and centre."""
+    """Store each process's features dissolved into one shape; give its area, extent and centre."""
     cleaned = scratch_table(cleaning.clean(TableFolder(spark, folder)), "clean")
-    ground = overlay.process_ground(cleaned)
-    Store.at(spark, output, "footprints").replace("footprints", overlay.footprint_shapes(ground))
-    return overlay.footprint_measures(cleaned, ground)
+    ground = footprints.process_ground(cleaned)
+    Store.at(spark, output, "footprints").replace("footprints", footprints.outlines(ground))
+    return footprints.measures(cleaned, ground)
 
 
 def nearest_active_claims(

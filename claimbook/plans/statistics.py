@@ -24,7 +24,9 @@ def table_statistics(spark: SparkSession, folder: str, output: str | None = None
     return profile
 
 
-def approx_distinct_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_distinct_statistics(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store the estimated distinct values of every column of the nine layers."""
     estimates = statistics.distinct_estimates(TableFolder(spark, folder))
     return Store.at(spark, output, "statistics").replace("layer_statistics", estimates)
@@ -40,7 +42,9 @@ def approx_frequent_keys(spark: SparkSession, folder: str, share: float = 0.01)
     return statistics.frequent_values(TableFolder(spark, folder), KEY_COLUMNS, share)
 
 
-def approx_processes_by_period(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_processes_by_period(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store monthly sketches of the processes with events, and estimate months, years and all."""
     sketches = statistics.monthly_process_sketches(TableFolder(spark, folder)["process_events"])
     stored = Store.at(spark, output, "statistics").replace("monthly_process_sketches", sketches)

@@ -17,7 +17,7 @@ FEATURE_SCHEMA = """
 
 
 def feature_lines(cleaned: DataFrame) -> DataFrame:
-    """Each feature as one ``line`` of GeoJSON: its surface as a MultiPolygon, or a null geometry."""
+    """Each feature as a ``line`` of GeoJSON, with its surface as a MultiPolygon or else null."""
     geometry = F.expr(
         """if(size(polygons) > 0, named_struct(
             'type', 'MultiPolygon',
@@ -47,14 +47,14 @@ def export_features(cleaned: DataFrame, folder: str) -> str:
 def current_export(spark: SparkSession, folder: str) -> str:
     """The newest export that is complete."""
     root = Location(spark, folder)
-    for number in _export_numbers(root):
+    for number in reversed(_export_numbers(root)):
         if (root / number / COMPLETE_MARKER).exists():
             return (root / number).path
     raise FileNotFoundError(f"there is no complete export in {folder}")
 
 
 def _export_numbers(root: Location) -> list[str]:
-    return [name for name in root.names_from_last() if name.isdigit()]
+    return [name for name in root.names() if name.isdigit()]
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each ``content`` to its ``path`` under ``folder``. A retried task leaves the same files."""
+    """Write each ``content`` to its ``path`` under ``folder``. A retry leaves the same files."""
     location = Location(files.sparkSession, folder)
     location.make_folder()
     uri = location.uri()
@@ -58,12 +58,14 @@ def land_snapshots(runs: DataFrame, folder: str) -> None:
     """Write the payload of every downloaded run as a snapshot file."""
     name = F.format_string("%d.zip", "run_id")
     path = F.concat_ws("/", "source_id", *date_folders("started_at").values(), name)
-    files = runs.filter(is_downloaded()).select(path.alias("path"), F.col("payload").alias("content"))
+    files = runs.filter(is_downloaded()).select(
+        path.alias("path"), F.col("payload").alias("content")
+    )
     write_files(fill_cores(files), folder)
 
 
 def _entries(folders: DataFrame, uri: str, recursive: bool) -> DataFrame:
-    """What lies in each of the folders named by ``path``; paths are relative to the landing folder."""
+    """What lies in each folder named by ``path``, relative to the landing folder."""
     entry = pa.struct({"path": pa.string(), "is_file": pa.bool_(), "size_bytes": pa.int64()})
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +134,9 @@ def fingerprint_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """``list_snapshots`` with each file's ``sha256``, which is also written to a file beside it."""
     snapshots = read_snapshots(spark, folder)
     prints = checkpoint(snapshots.withColumn("sha256", digest("payload")).drop("payload"))
-    write_files(prints.selectExpr(f"path || '{DIGEST_SUFFIX}' AS path", "sha256 AS content"), folder)
+    write_files(
+        prints.selectExpr(f"path || '{DIGEST_SUFFIX}' AS path", "sha256 AS content"), folder
+    )
     return prints
 
 

@@ -45,18 +45,23 @@ class TableFolder(Mapping):
         return self._opened[name]
 
     def _read(self, name: str) -> DataFrame:
-        reader, path = self.spark.read.format(self.file_format), f"{self.folder}/{name}.{self.file_format}"
+        reader, path = (
+            self.spark.read.format(self.file_format), f"{self.folder}/{name}.{self.file_format}"
+        )
         if self.file_format not in TEXT_OPTIONS:
             return reader.load(path)
-        return _from_text(reader.load(path, mode="FAILFAST", **TEXT_OPTIONS[self.file_format]), name)
+        return _from_text(
+            reader.load(path, mode="FAILFAST", **TEXT_OPTIONS[self.file_format]), name
+        )
 
 
 def _from_text(texts: DataFrame, name: str) -> DataFrame:
-    """A value that doesn't read as its type fails the job. Unreadable shapes stay, for the audit."""
+    """A value that doesn't read as its type fails the job. Unreadable shapes stay for the audit."""
     require_columns(texts, TABLES[name], name)
     typed = {
         column: F.expr(
-            f"if({misfit({column: kind})}, raise_error('{name}.{column} is no {kind}: ' || {column}),"
+            f"if({misfit({column: kind})},"
+            f" raise_error('{name}.{column} is no {kind}: ' || {column}),"
             f" {typed_value(column, kind)})"
         )
         for column, kind in TABLES[name].items()

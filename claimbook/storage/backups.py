@@ -53,7 +53,8 @@ def trace_pointers(backups: Release) -> DataFrame:
     successes = backups["manifest"].filter("succeeded")
     chains = follow_chains(successes.selectExpr("run_id AS node", "points_to_run_id AS target"))
     traced = successes.select("run_id", "source_id", "points_to_run_id").join(
-        chains.selectExpr("node AS run_id", "last_node AS payload_run_id", "steps AS hops"), "run_id"
+        chains.selectExpr("node AS run_id", "last_node AS payload_run_id", "steps AS hops"),
+        "run_id",
     )
     stored = backups["payloads"].selectExpr("run_id AS payload_run_id", "true AS restorable")
     return lookup(traced, stored, ["payload_run_id"]).fillna({"restorable": False})
@@ -61,16 +62,20 @@ def trace_pointers(backups: Release) -> DataFrame:
 
 def restore(traced: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add to traced runs the columns, such as ``payload``, of the stored run that they lead to."""
-    return lookup(traced, payloads.withColumnRenamed("run_id", "payload_run_id"), ["payload_run_id"])
+    return lookup(
+        traced, payloads.withColumnRenamed("run_id", "payload_run_id"), ["payload_run_id"]
+    )
 
 
 def keep_daily_copies(runs: DataFrame, store: Store) -> DataFrame:
-    """Keep in ``daily_copies`` the latest download of each source and day, and return that table."""
+    """Keep the latest download of each source and day in ``daily_copies``, and return them."""
     draft, key = store.draft(), ["source_id", *DATE_FOLDERS]
     downloads = runs.filter(is_downloaded()).withColumns(date_folders("started_at"))
     contenders = downloads.select(*key, *RUN_ORDER)
     if "daily_copies" in draft.base:
         contenders = contenders.unionByName(draft.base["daily_copies"].select(*contenders.columns))
     winners = downloads.join(latest_runs(contenders, key), "run_id", "semi")
-    draft.upsert("daily_copies", _by_day(winners.select(*key, *RUN_ORDER, "payload")), key, DATE_FOLDERS)
+    draft.upsert(
+        "daily_copies", _by_day(winners.select(*key, *RUN_ORDER, "payload")), key, DATE_FOLDERS
+    )
     return draft.publish()["daily_copies"]

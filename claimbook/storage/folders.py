@@ -2,18 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class Location:
-    """A file or folder, reached with the session's Hadoop settings (local, HDFS or object store)."""
+    """A file or folder, reached with the session's Hadoop settings: local, HDFS or object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -25,12 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names_from_last(self) -> Iterator[str]:
-        """The entries of this folder in descending order; none if it doesn't exist."""
-        if self.exists():
-            entries = self._files.listStatus(self._path)
-            self.spark._jvm.java.util.Arrays.sort(entries)
-            yield from (entry.getPath().getName() for entry in reversed(entries))
+    def names(self) -> list[str]:
+        """The sorted entries of this folder; none if it doesn't exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

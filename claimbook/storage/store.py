@@ -10,7 +10,9 @@ import json
 import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +61,6 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._releases = Location(spark, f"{self.root}/_releases")
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, purpose: str) -> "Store":
@@ -68,10 +69,14 @@ class Store:
 
     def current(self) -> Release:
         """The newest release; number 0, without tables, if nothing is published."""
-        for name in self._releases.names_from_last():
-            if name.endswith(".json"):
-                return self.release(int(name.removesuffix(".json")))
-        return Release(self, 0, {}, {})
+
+        def is_missing(number: int) -> bool:
+            return not self._release_file(number).exists()
+
+        # Numbers have no gaps, so a few probes replace listing the releases of a long stream.
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        newest = bisect_left(range(1, beyond), True, key=is_missing)
+        return self.release(newest) if newest else Release(self, 0, {}, {})
 
     def release(self, number: int) -> Release:
         return Release(self, number, **json.loads(self._release_file(number).read_text()))
@@ -102,19 +107,26 @@ class Store:
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The folders that none of the last ``keep`` releases needs, for an operator to remove.
 
-        Folders that were begun since the oldest of them are left out, as a job may still be writing.
+        Folders begun since the oldest of them are left out, as a job may still be writing there.
         """
         if keep < 1:
             raise ValueError("the current release must be kept")
         latest = self.current()
         oldest = max(latest.number - keep + 1, 1)
         releases = [self.release(number) for number in range(oldest, latest.number + 1)]
-        used = {part for release in releases for entry in release.entries.values() for part in entry["parts"]}
+        used = {
+            part
+            for release in releases
+            for entry in release.entries.values()
+            for part in entry["parts"]
+        }
         return [
             self.part_path(name, part)
             for name in latest
-            for folder in Location(self.spark, f"{self.root}/{name}").names_from_last()
-            if (part := folder.partition(f"{PART}=")[2]) and part not in used and int(part[:10]) <= oldest
+            for folder in Location(self.spark, f"{self.root}/{name}").names()
+            if (part := folder.partition(f"{PART}=")[2])
+            and part not in used
+            and int(part[:10]) <= oldest
         ]
 
     def part_path(self, name: str, part: str) -> str:
@@ -132,7 +144,7 @@ class Store:
             return Release(self, latest.number + 1, **content)
 
     def _release_file(self, number: int) -> Location:
-        return self._releases / f"{number:010d}.json"
+        return Location(self.spark, f"{self.root}/_releases/{number:010d}.json")
 
 
 class Draft:

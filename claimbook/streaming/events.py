@@ -19,7 +19,7 @@ def keep_monthly_counts(inbox: Inbox, store: Store, interval: str | None = None)
 
 
 def set_aside_incomplete(inbox: Inbox, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep in ``incomplete_events`` the events that can't be counted, for lack of a time or type."""
+    """Keep in ``incomplete_events`` those that can't be counted, for lack of a time or type."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
         draft.upsert("incomplete_events", batch.distinct(), ["event_id"])
@@ -29,12 +29,16 @@ def set_aside_incomplete(inbox: Inbox, store: Store, interval: str | None = None
 
 
 def keep_process_status(
-    inbox: Inbox, code_lists: DataFrame, store: Store, interval: str | None = None
+    inbox: Inbox, store: Store, code_lists: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``process_status`` current: the first time and the latest event of each process."""
 
     def write(draft: Draft, changed: DataFrame) -> None:
-        labelled = with_label(changed, code_lists, "event", "last_event_type_id", "last_event_label")
-        draft.upsert("process_status", labelled.select(*changed.columns, "last_event_label"), ["process_id"])
+        labelled = with_label(
+            changed, code_lists, "event", "last_event_type_id", "last_event_label"
+        )
+        draft.upsert(
+            "process_status", labelled.select(*changed.columns, "last_event_label"), ["process_id"]
+        )
 
     return start(process_status(inbox["process_events"]), store, "process_status", write, interval)

@@ -17,7 +17,7 @@ def _new_features(inbox: Inbox) -> DataFrame:
 
 
 def keep_clean_features(
-    inbox: Inbox, registry: DataFrame, store: Store, interval: str | None = None
+    inbox: Inbox, store: Store, registry: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``clean_features`` current: one row per group of copies, named after its first member.
 

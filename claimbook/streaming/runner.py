@@ -1,12 +1,12 @@
 """Reading an inbox of Parquet files as a stream, and publishing each batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimbook.schemas import ddl
+from claimbook.session import default_settings
 from claimbook.sources.tables import TableFolder
 from claimbook.storage.store import Draft, Store
 
@@ -64,18 +64,6 @@ def start(
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    # A query copies the settings as it starts, so the session is left as it was.
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value for, while a query takes its copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

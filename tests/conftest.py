@@ -62,7 +62,7 @@ def folder(request):
 
 @pytest.fixture
 def scattered(spark):
-    """Make small data behave like large: nothing is broadcast and every shuffle keeps its partitions."""
+    """Make small data behave like large: no broadcasts, and shuffles keep all their partitions."""
     with settings(
         spark,
         {

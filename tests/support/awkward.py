@@ -8,11 +8,13 @@ import zipfile
 from datetime import date, datetime
 from random import Random
 
-from claimbook.schemas import AREA_LAYERS, LAYERS
+from claimbook.schemas import AREA_LAYERS
 from tests.support import archives, shapes
 
 REGISTERED = [f"{number}/2000" for number in range(1, 19)] + ["", "é/1", "\U0001f5fa", "�"]
-PROCESSES = [*REGISTERED, *REGISTERED[:3] * 4, None, None, " 1/2000", "02-2000", "3./2000", "0.", "9/9"]
+PROCESSES = [
+    *REGISTERED, *REGISTERED[:3] * 4, None, None, " 1/2000", "02-2000", "3./2000", "0.", "9/9"
+]
 PERSONS = [None, -5, *range(1, 25), 2**62]
 CODES = [None, 1, 1, 2, 3, 99]
 DAYS = [None, date(1960, 1, 1), date(1999, 12, 31), date(2000, 1, 1), date(2030, 1, 1)]
@@ -44,8 +46,12 @@ def awkward_tables(seed):
     }
     features = [row for layer in layers.values() for row in layer]
     for original in random.sample(features, 40):
-        random.choice(features).update({name: original[name] for name in random.sample(list(area), 3)})
-        random.choice(features).update(process_id=original["process_id"], shape=_turned(original["shape"]))
+        random.choice(features).update(
+            {name: original[name] for name in random.sample(list(area), 3)}
+        )
+        random.choice(features).update(
+            process_id=original["process_id"], shape=_turned(original["shape"])
+        )
     for row, odd in zip(layers["leased_areas"], [math.nan, math.nan, math.inf]):
         row.update(process_id="4/2000", area_ha=odd, shape=blobs[-1])
 
@@ -70,7 +76,9 @@ def awkward_tables(seed):
         recorded_at=MOMENTS,
         remark=[None, "", 'a "b",\nc'],
     )
-    lists = ("event", "phase", "regional_office", "filing_office", "substance", "substance_use", "card")
+    lists = (
+        "event", "phase", "regional_office", "filing_office", "substance", "substance_use", "card"
+    )
     return layers | {
         "process_registry": registry,
         "process_events": events + random.choices(events, k=60),
@@ -89,7 +97,9 @@ def awkward_tables(seed):
         "code_lists": [
             row | {"list_name": name}
             for name in lists
-            for row in keyed("code_id", [1, 2, 3, 7], code_label=[None, "a", "B", "é"], reference_date=DAYS)
+            for row in keyed(
+                "code_id", [1, 2, 3, 7], code_label=[None, "a", "B", "é"], reference_date=DAYS
+            )
         ],
         "snapshot_runs": _runs(random, registry, events),
     }
@@ -109,7 +119,9 @@ def _shape_pool(random):
     square = shapes.known("square")
     unreadable = [None, b"", b"\x07junk", square[:-3], b"\x01\x01\x00\x00\x00" + bytes(16)]
     return unreadable + [
-        shapes.write(_placed(random, shape), random.choice("<<>"), random.choice([None, None, 4674]))
+        shapes.write(
+            _placed(random, shape), random.choice("<<>"), random.choice([None, None, 4674])
+        )
         for shape in known + drawn + simple
     ]
 
@@ -117,7 +129,9 @@ def _shape_pool(random):
 def _turned(blob):
     """The same outline, with its rings reversed."""
     shape = shapes.read(blob)
-    return shape and shapes.write(shape._replace(polygons=[[r[::-1] for r in p] for p in shape.polygons]))
+    return shape and shapes.write(
+        shape._replace(polygons=[[r[::-1] for r in p] for p in shape.polygons])
+    )
 
 
 def _municipalities(random):
@@ -132,17 +146,25 @@ def _municipalities(random):
         None,
     ]
     return [
-        {"municipality_id": number, "state_code": random.choice(["QA", "QB", "qa", None]), "shape": outline}
+        {
+            "municipality_id": number,
+            "state_code": random.choice(["QA", "QB", "qa", None]),
+            "shape": outline,
+        }
         for number, outline in enumerate(outlines)
     ]
 
 
 def _runs(random, registry, events):
-    texts = [None, "see paper file", "POLYGON ((0 0,1 1", "polygon  z((0 0 1,2 0 1,2 2 -0.0,0 0 1)) "]
+    texts = [
+        None, "see paper file", "POLYGON ((0 0,1 1", "polygon  z((0 0 1,2 0 1,2 2 -0.0,0 0 1)) "
+    ]
     texts += [text for text, *_ in shapes.KNOWN.values()][:: 4]
 
     def layers():
-        content = {"process_id": PROCESSES[:4] + [None], "area_ha": [None, 1.5, 1.5], "shape": texts}
+        content = {
+            "process_id": PROCESSES[:4] + [None], "area_ha": [None, 1.5, 1.5], "shape": texts
+        }
         areas = {
             name: [
                 {"fid": fid} | {column: random.choice(pool) for column, pool in content.items()}
@@ -150,7 +172,9 @@ def _runs(random, registry, events):
             ]
             for name in AREA_LAYERS
         }
-        return areas | {"process_registry": random.sample(registry, 30), "process_events": events[:5] * 2}
+        return areas | {
+            "process_registry": random.sample(registry, 30), "process_events": events[:5] * 2
+        }
 
     first, second = layers(), layers()
     payloads = [

@@ -21,7 +21,9 @@ class Jts:
         return self._reader.read(blob)
 
     def line(self, vertices):
-        return self._text_reader.read(f"LINESTRING({','.join(f'{x!r} {y!r}' for x, y in vertices)})")
+        return self._text_reader.read(
+            f"LINESTRING({','.join(f'{x!r} {y!r}' for x, y in vertices)})"
+        )
 
     def plain(self, geometry):
         return shapes.read(bytes(self._writer.write(geometry)))

@@ -80,7 +80,13 @@ def with_fates(features, registry):
     allowed, seen, judged = live(registry) | {None}, set(), []
     for feature in features:
         is_copy = content(feature) in seen and None not in content(feature)
-        fate = "purged" if feature["process_id"] not in allowed else "deduplicated" if is_copy else "kept"
+        fate = (
+            "purged"
+            if feature["process_id"] not in allowed
+            else "deduplicated"
+            if is_copy
+            else "kept"
+        )
         seen.add(content(feature))
         judged.append(feature | {"fate": fate})
     return judged
@@ -104,7 +110,9 @@ def _measured(row, jts):
 def features(folder, jts):
     """All features of a folder with their ``fate``, ``reason``, ``surface`` and ``bounds``."""
     merged = merge({name: read_rows(folder, name) for name in AREA_LAYERS})
-    return [_measured(row, jts) for row in with_fates(merged, read_rows(folder, "process_registry"))]
+    return [
+        _measured(row, jts) for row in with_fates(merged, read_rows(folder, "process_registry"))
+    ]
 
 
 def mapped(folder, jts):
@@ -143,7 +151,10 @@ def texts(payload, layer):
 
 def typed(payload, layer):
     return [
-        {c: READERS[kind](text) if text else None for (c, kind), text in zip(LAYERS[layer].items(), row)}
+        {
+            c: READERS[kind](text) if text else None
+            for (c, kind), text in zip(LAYERS[layer].items(), row)
+        }
         for row in texts(payload, layer)
     ]
 
@@ -174,16 +185,20 @@ def verdict(payload):
         "bad_row": has_bad_row,
         "bad_key": has_bad_key,
     }
-    faults = ((name, layer) for name, fails in checks.items() for layer in sorted(LAYERS) if fails(layer))
+    faults = (
+        (name, layer) for name, fails in checks.items() for layer in sorted(LAYERS) if fails(layer)
+    )
     return next(faults, ("sound", None))
 
 
 def downloaded(run):
-    return run["http_status"] is not None and run["http_status"] < 300 and run["payload"] is not None
+    return (
+        run["http_status"] is not None and run["http_status"] < 300 and run["payload"] is not None
+    )
 
 
 def replay(runs):
-    """The runs in order, with their ``outcome``, the ``previous`` load and what is shown afterwards."""
+    """The runs in order, with their ``outcome``, the ``previous`` load and what is then shown."""
     last_load, last_good, handled = {}, {}, []
     for run in sorted(runs, key=lambda run: (run["started_at"], run["run_id"])):
         source, previous = run["source_id"], last_load.get(run["source_id"])

@@ -26,7 +26,9 @@ def polygon(*rings):
 
 
 def parse_text(text):
-    match = re.fullmatch(r"\s*(MULTI)?POLYGON\s*(ZM|Z|M|)\s*(EMPTY|\(.*\))\s*", (text or "").upper())
+    match = re.fullmatch(
+        r"\s*(MULTI)?POLYGON\s*(ZM|Z|M|)\s*(EMPTY|\(.*\))\s*", (text or "").upper()
+    )
     if not match:
         return None
     vertices = re.sub(r"[^(),]*\d[^(),]*", lambda found: json.dumps(found[0]), match[3])
@@ -94,7 +96,11 @@ def read(blob):
         if kinds.index(kind):
             return Plain([shape([3]).polygons[0] for _ in range(count)], True, extra)
         vertex = f"{order}{2 + len(extra)}d"
-        return Plain([[[take(vertex) for _ in range(*take(f"{order}I"))] for _ in range(count)]], False, extra)
+        return Plain(
+            [[[take(vertex) for _ in range(*take(f"{order}I"))] for _ in range(count)]],
+            False,
+            extra,
+        )
 
     try:
         found = shape([3, 6])
@@ -104,7 +110,9 @@ def read(blob):
 
 
 def map_vertices(shape, change):
-    return shape._replace(polygons=[[list(map(change, r)) for r in rings] for rings in shape.polygons])
+    return shape._replace(
+        polygons=[[list(map(change, r)) for r in rings] for rings in shape.polygons]
+    )
 
 
 def canonical(shape, flat=False):
@@ -140,7 +148,7 @@ def random_shape(random, size=6):
     return Plain(polygons, len(polygons) > 1 or random.random() < 0.3)
 
 
-# Name: text, reason for being invalid, and after repair the area, polygons and whether lines remain.
+# Text, reason for being invalid, and after repair the area, polygons and whether lines remain.
 KNOWN = {
     "square": ("POLYGON((0 0,2 0,2 2,0 2,0 0))", None, 4, 1, False),
     "rotated": ("POLYGON((2 0,2 2,0 2,0 0,2 0))", None, 4, 1, False),
@@ -176,7 +184,9 @@ KNOWN = {
     ),
     "spike": ("POLYGON((0 0,2 0,2 2,3 3,2 2,0 2,0 0))", "Self-intersection", 4, 1, True),
     "flat": ("POLYGON((0 0,1 0,2 0,0 0))", "Self-intersection", 0, 0, True),
-    "self_touch": ("POLYGON((0 0,2 0,1 1,3 1,2 0,4 0,4 4,0 4,0 0))", "Self-intersection", 15, 1, False),
+    "self_touch": (
+        "POLYGON((0 0,2 0,1 1,3 1,2 0,4 0,4 4,0 4,0 0))", "Self-intersection", 15, 1, False
+    ),
     "hole_outside": (
         "POLYGON((0 0,2 0,2 2,0 2,0 0),(3 3,4 3,4 4,3 4,3 3))",
         "Hole lies outside shell", 5, 2, False,

@@ -19,7 +19,9 @@ def _message(blob):
     numbers = _varints(stream)
     for tag in numbers:
         value = next(numbers)
-        fields.setdefault(tag >> 3, []).append(bytes(islice(stream, value)) if tag & 7 == 2 else value)
+        fields.setdefault(tag >> 3, []).append(
+            bytes(islice(stream, value)) if tag & 7 == 2 else value
+        )
     return fields
 
 

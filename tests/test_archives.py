@@ -25,13 +25,27 @@ def flipped(payload, text):
     return payload.replace(text, text.swapcase(), 1)
 
 
-STORED = pack([("notes.txt", b"old note"), *members(), ("notes.txt", b"new note")], zipfile.ZIP_STORED)
+STORED = pack(
+    [("notes.txt", b"old note"), *members(), ("notes.txt", b"new note")], zipfile.ZIP_STORED
+)
 VERDICTS = [
     (pack(members()), "sound", None),
     (STORED, "sound", None),
-    (pack([("holders.csv", b"junk"), *members(), ("a..b/..c", b""), ("more/", b"")]), "sound", None),
-    (pack(members(holders=b"x,tax_id,holder_kind,holder_name,person_id\r\n,,,,\r\n")), "sound", None),
-    (with_holders(b'1,"a ""b"",\r\nc",' + b"k" * 300_000 + b",last line without an end"), "sound", None),
+    (
+        pack([("holders.csv", b"junk"), *members(), ("a..b/..c", b""), ("more/", b"")]),
+        "sound",
+        None,
+    ),
+    (
+        pack(members(holders=b"x,tax_id,holder_kind,holder_name,person_id\r\n,,,,\r\n")),
+        "sound",
+        None,
+    ),
+    (
+        with_holders(b'1,"a ""b"",\r\nc",' + b"k" * 300_000 + b",last line without an end"),
+        "sound",
+        None,
+    ),
     (with_value("active_areas", fid=-(2**63), area_ha="-1.5e3", shape="see paper"), "sound", None),
     (b"", "corrupt", None),
     (STORED[:-1], "corrupt", None),
@@ -40,8 +54,16 @@ VERDICTS = [
     (pack([("/etc/x", b"")]), "unsafe_name", None),
     (pack([*members(), ("a/../../", b"")]), "unsafe_name", None),
     (pack([]), "missing_layer", "active_areas"),
-    (pack([*members(holders=None, active_areas=b"x"), ("Holders.csv", HOLDERS)]), "missing_layer", "holders"),
-    (pack(members(process_events=b"", holders=HOLDERS + b"x\n")), "missing_column", "process_events"),
+    (
+        pack([*members(holders=None, active_areas=b"x"), ("Holders.csv", HOLDERS)]),
+        "missing_layer",
+        "holders",
+    ),
+    (
+        pack(members(process_events=b"", holders=HOLDERS + b"x\n")),
+        "missing_column",
+        "process_events",
+    ),
     (pack(members(holders=b" " + HOLDERS)), "missing_column", "holders"),
     (with_holders(b"1,a,b\n"), "bad_row", "holders"),
     (with_holders(b"1,a,b,c,d\n"), "bad_row", "holders"),
@@ -56,14 +78,20 @@ VERDICTS = [
     (with_value("process_events", event_ts="2024-01-31"), "bad_row", "process_events"),
     (pack(members(active_areas=[{}], holders=[{"person_id": "x"}])), "bad_row", "holders"),
     (with_value("process_registry", process_id="1/2000"), "bad_key", "process_registry"),
-    (pack(members(leased_areas=[{"fid": "7"}, {"fid": "07"}], process_registry=[{}])), "bad_key", "leased_areas"),
+    (
+        pack(members(leased_areas=[{"fid": "7"}, {"fid": "07"}], process_registry=[{}])),
+        "bad_key",
+        "leased_areas",
+    ),
 ]
 
 
 def test_each_kind_of_fault_gets_its_verdict_and_is_quarantined(spark, tmp_path):
     runs = frame(spark, "snapshot_runs", [run(n, case[0]) for n, case in enumerate(VERDICTS)])
     stored = ingest.validate_archives(runs, Store(spark, tmp_path))
-    expected = [(n, 1, verdict, layer, payload) for n, (payload, verdict, layer) in enumerate(VERDICTS)]
+    expected = [
+        (n, 1, verdict, layer, payload) for n, (payload, verdict, layer) in enumerate(VERDICTS)
+    ]
     assert_same_rows(stored["verdicts"], [row[:-1] for row in expected])
     assert_same_rows(stored["quarantine"], [row for row in expected if row[2] != "sound"])
 
@@ -93,8 +121,12 @@ def test_expansion(spark, folder, tmp_path):
 
 def test_the_last_member_of_a_name_counts_and_folders_do_not(spark, tmp_path):
     payload = pack([("é/A.txt", b"old"), ("é/", b""), ("é/A.txt", b"new"), ("é/a.txt", b"")])
-    stored = ingest.expand_archives(frame(spark, "snapshot_runs", [run(1, payload)]), Store(spark, tmp_path))
-    assert_same_rows(stored["members"].select("member_name", "content"), [("é/A.txt", b"new"), ("é/a.txt", b"")])
+    stored = ingest.expand_archives(
+        frame(spark, "snapshot_runs", [run(1, payload)]), Store(spark, tmp_path)
+    )
+    assert_same_rows(
+        stored["members"].select("member_name", "content"), [("é/A.txt", b"new"), ("é/a.txt", b"")]
+    )
 
 
 def test_shapes_from_text(spark, folder):
@@ -102,14 +134,23 @@ def test_shapes_from_text(spark, folder):
     for load in plain.loads(folder):
         for f in plain.archive_features(load["payload"]):
             status = "ok" if f["plain"] else "unreadable" if f["shape"] else "missing"
-            expected.append((load["run_id"], *f["key"], status, f["plain"] and shapes.canonical(f["plain"]).hex()))
+            expected.append(
+                (
+                    load["run_id"],
+                    *f["key"],
+                    status,
+                    f["plain"] and shapes.canonical(f["plain"]).hex(),
+                )
+            )
     assert_same_rows(geometry.geometry_from_text(spark, folder), expected)
 
 
 def test_ingest_stores_the_newest_good_archive_of_each_source(spark, folder, tmp_path):
     summary = tuples(snapshots.layer_ingest(spark, folder, tmp_path))
     release = Store(spark, tmp_path).current()
-    newest = {r["source_id"]: r["last_good"] for r in plain.replay(read_rows(folder, "snapshot_runs"))}
+    newest = {
+        r["source_id"]: r["last_good"] for r in plain.replay(read_rows(folder, "snapshot_runs"))
+    }
     expected = []
     for layer in LAYERS:
         stored = []
@@ -120,7 +161,9 @@ def test_ingest_stores_the_newest_good_archive_of_each_source(spark, folder, tmp
             stored += [(good["source_id"], good["run_id"], *row.values()) for row in rows]
             cells = [value for row in rows for value in row.values()]
             characters = sum(len(value) for value in cells if isinstance(value, str))
-            expected.append((good["source_id"], layer, good["run_id"], len(rows), cells.count(None), characters))
+            expected.append(
+                (good["source_id"], layer, good["run_id"], len(rows), cells.count(None), characters)
+            )
         assert_same_rows(ledger.published(release, layer), stored)
     assert_same_rows(summary, expected)
 
@@ -128,10 +171,19 @@ def test_ingest_stores_the_newest_good_archive_of_each_source(spark, folder, tmp
 def test_a_reload_replaces_only_its_own_source_and_never_with_older_data(spark, tmp_path):
     def load(*runs):
         release = ingest.ingest_layers(frame(spark, "snapshot_runs", runs), Store(spark, tmp_path))
-        return sorted(tuples(ledger.published(release, "active_areas").select("source_id", "process_id")))
+        return sorted(
+            tuples(ledger.published(release, "active_areas").select("source_id", "process_id"))
+        )
 
-    first = [run(n, export(process), source_id=n, day=5) for n, process in enumerate("abcd", start=1)]
+    first = [
+        run(n, export(process), source_id=n, day=5) for n, process in enumerate("abcd", start=1)
+    ]
     assert load(*first) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
-    later = [run(6, export("e"), 1), run(7, export(), 2), run(8, b"junk", 3), run(9, export("f"), 4, day=1)]
+    later = [
+        run(6, export("e"), 1),
+        run(7, export(), 2),
+        run(8, b"junk", 3),
+        run(9, export("f"), 4, day=1),
+    ]
     assert load(*later) == [(1, "e"), (3, "c"), (4, "d")]
     assert tuples(Store(spark, tmp_path).current()["refused"]) == [(8, 3, "corrupt", None)]

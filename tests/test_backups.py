@@ -11,7 +11,7 @@ from tests.support import plain
 from tests.support.archives import run
 from tests.support.tables import assert_same_rows, frame, read_rows, tuples
 
-# Payload, whether the run was interrupted; then previous success, changed and the run with the bytes.
+# Payload and whether the run was cut off; then previous success, changed and who holds the bytes.
 HISTORY = [
     (b"v1", False, None, True, 1),
     (b"v1", False, 1, False, 1),
@@ -22,18 +22,26 @@ HISTORY = [
     (b"v3", True, 6, True, 7),
     (b"v1", False, 6, False, 6),
 ]
-RUNS = [run(n, payload, day=1, interrupted=cut) for n, (payload, cut, *_) in enumerate(HISTORY, start=1)]
+RUNS = [
+    run(n, payload, day=1, interrupted=cut) for n, (payload, cut, *_) in enumerate(HISTORY, start=1)
+]
 
 
 def back_up(spark, root, *batches):
-    return [backups.back_up(frame(spark, "snapshot_runs", runs), Store(spark, root)) for runs in batches][-1]
+    return [
+        backups.back_up(frame(spark, "snapshot_runs", runs), Store(spark, root)) for runs in batches
+    ][-1]
 
 
 def restored(release):
-    return backups.restore(backups.trace_pointers(release), release["payloads"].select("run_id", "payload"))
+    return backups.restore(
+        backups.trace_pointers(release), release["payloads"].select("run_id", "payload")
+    )
 
 
-@pytest.mark.parametrize("batches", [[RUNS], [RUNS[:2], RUNS[:7], RUNS]], ids=["at once", "in steps"])
+@pytest.mark.parametrize(
+    "batches", [[RUNS], [RUNS[:2], RUNS[:7], RUNS]], ids=["at once", "in steps"]
+)
 def test_only_changed_bytes_are_stored_and_failures_are_no_baseline(spark, tmp_path, batches):
     release = back_up(spark, tmp_path, *batches)
     assert_same_rows(
@@ -51,7 +59,9 @@ def test_runs_that_arrive_out_of_order_can_all_be_restored(spark, tmp_path):
     release = back_up(spark, tmp_path, *batches)
     expected = [(1, 1, b"a"), (2, 2, b"b"), (3, 1, b"a"), (4, 1, b"a")]
     assert_same_rows(restored(release).select("run_id", "payload_run_id", "payload"), expected)
-    assert_same_rows(release["manifest"].select("run_id", "payload_run_id"), [row[:2] for row in expected])
+    assert_same_rows(
+        release["manifest"].select("run_id", "payload_run_id"), [row[:2] for row in expected]
+    )
 
 
 def test_pointers_to_lost_bytes_are_reported(spark, tmp_path):
@@ -63,22 +73,38 @@ def test_pointers_to_lost_bytes_are_reported(spark, tmp_path):
 
 def test_a_daily_copy_is_replaced_only_by_a_later_download_of_that_source_and_day(spark, tmp_path):
     def keep(*runs):
-        copies = backups.keep_daily_copies(frame(spark, "snapshot_runs", runs), Store(spark, tmp_path))
+        copies = backups.keep_daily_copies(
+            frame(spark, "snapshot_runs", runs), Store(spark, tmp_path)
+        )
         return sorted(tuples(copies.select("source_id", "day", "payload")))
 
     keep(run(5, b"a", 1, day=2), run(6, b"b", 2, day=2), run(7, b"c", 1, day=3))
-    later = [run(8, b"", 1, day=2), run(1, b"earlier", 2, day=2), run(9, b"error", 1, day=3, status=500)]
+    later = [
+        run(8, b"", 1, day=2), run(1, b"earlier", 2, day=2), run(9, b"error", 1, day=3, status=500)
+    ]
     assert keep(*later) == [(1, "02", b""), (1, "03", b"c"), (2, "02", b"b")]
 
 
 def test_every_landed_file_is_fingerprinted_and_nothing_else(spark, awkward, tmp_path):
     root, runs = tmp_path / "landing é 100%", read_rows(awkward, "snapshot_runs")
     landing.land_snapshots(frame(spark, "snapshot_runs", runs), root)
-    for stray in ("readme.txt", "1/7.zip", "1/2024/13/01/7.zip", "1/2024/01/11/notes.zip", "1/2024/01/11/x/7.zip"):
+    for stray in (
+        "readme.txt",
+        "1/7.zip",
+        "1/2024/13/01/7.zip",
+        "1/2024/01/11/notes.zip",
+        "1/2024/01/11/x/7.zip",
+    ):
         (root / stray).parent.mkdir(parents=True, exist_ok=True)
         (root / stray).write_text("not a snapshot")
     expected = [
-        (r["run_id"], r["source_id"], r["started_at"].date(), len(r["payload"]), plain.sha256(r["payload"]))
+        (
+            r["run_id"],
+            r["source_id"],
+            r["started_at"].date(),
+            len(r["payload"]),
+            plain.sha256(r["payload"]),
+        )
         for r in filter(plain.downloaded, runs)
     ]
     assert 0 in [row[3] for row in expected]
@@ -92,7 +118,9 @@ def test_every_landed_file_is_fingerprinted_and_nothing_else(spark, awkward, tmp
 def test_landed_files_serve_as_runs(spark, tmp_path):
     landing.land_snapshots(frame(spark, "snapshot_runs", [run(9, b"x", source_id=3)]), tmp_path)
     ((run_id, source_id, started_at, *rest),) = tuples(landing.landed_runs(spark, tmp_path))
-    assert (run_id, source_id, started_at.date(), *rest) == (9, 3, date(2024, 1, 9), 200, False, b"x")
+    assert (run_id, source_id, started_at.date(), *rest) == (
+        9, 3, date(2024, 1, 9), 200, False, b"x"
+    )
 
 
 def test_a_missing_landing_folder_is_named(spark, tmp_path):

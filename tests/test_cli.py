@@ -23,7 +23,9 @@ def command(spark, capsys):
 
 
 def test_rebuild_then_upkeep_then_show(command, awkward, tmp_path):
-    assert "release 1: active_areas" in command("rebuild", awkward, tmp_path, "--date", "2024-06-30")
+    assert "release 1: active_areas" in command(
+        "rebuild", awkward, tmp_path, "--date", "2024-06-30"
+    )
     assert "release 2" in command("cluster", tmp_path)
     assert "release 3" in command("compact", tmp_path, "code_lists")
     assert command("show", tmp_path, "code_lists", "--rows", 100).count("2024-06-30") == 2
@@ -40,7 +42,9 @@ def test_push_to_a_database(command, spark, tmp_path):
 
 def test_refresh_from_landed_files_shows_the_newest_load(command, spark, awkward, tmp_path):
     landing, store = tmp_path / "landing", tmp_path / "store"
-    land_snapshots(frame(spark, "snapshot_runs", [run(1, export("1/1990")), run(2, export("2/2020"))]), landing)
+    land_snapshots(
+        frame(spark, "snapshot_runs", [run(1, export("1/1990")), run(2, export("2/2020"))]), landing
+    )
     command("refresh", awkward, store, "--landing", landing)
     shown = command("show", store, "cadastre_mart")
     assert "2/2020" in shown and "1/1990" not in shown

@@ -24,7 +24,10 @@ GRAPHS = {
 def test_connected_components(scattered, name):
     links = GRAPHS[name]
     found = tuples(connected_components(scattered.createDataFrame(links, "a bigint, b bigint")))
-    members = {name: sorted(n for n, _ in rows) for name, rows in plain.grouped(found, lambda r: r[1]).items()}
+    members = {
+        name: sorted(n for n, _ in rows)
+        for name, rows in plain.grouped(found, lambda r: r[1]).items()
+    }
     assert all(name in nodes for name, nodes in members.items())
     nodes = {node for link in links for node in link}
     assert {node: members[name] for node, name in found} == plain.components(nodes, links)
@@ -33,8 +36,12 @@ def test_connected_components(scattered, name):
 def test_chains_of_any_length_end_or_are_found_to_loop(spark):
     pointers = {n: n - 1 for n in range(1, 300)} | {0: None, 400: 999, 401: 400, 500: 500, 501: 500}
     pointers |= {600 + n: 600 + (n + 1) % 64 for n in range(64)}
-    found = follow_chains(spark.createDataFrame(list(pointers.items()), "node bigint, target bigint"))
-    expected = [(n, 0, n, "rooted") for n in range(300)] + [(400, 400, 0, "broken"), (401, 400, 1, "broken")]
+    found = follow_chains(
+        spark.createDataFrame(list(pointers.items()), "node bigint, target bigint")
+    )
+    expected = [(n, 0, n, "rooted") for n in range(300)] + [
+        (400, 400, 0, "broken"), (401, 400, 1, "broken")
+    ]
     assert_same_rows(found, expected + [(n, None, None, "cycle") for n in pointers if n >= 500])
 
 
@@ -53,7 +60,12 @@ def test_holder_networks(spark, folder):
     assert_same_rows(
         histories.holder_networks(spark, folder),
         [
-            (person, network[0], len(network), len({process for holder, process in ties if holder in network}))
+            (
+                person,
+                network[0],
+                len(network),
+                len({process for holder, process in ties if holder in network}),
+            )
             for person, network in plain.components(dict(ties), linked_by(ties)).items()
         ],
     )
@@ -63,7 +75,9 @@ def test_identity_resolution(spark, folder):
     holders, ties = read_rows(folder, "holders"), []
     for row in holders:
         letters = unicodedata.normalize("NFD", row["holder_name"] or "")
-        name = b" ".join("".join(c for c in letters if not unicodedata.combining(c)).lower().encode().split())
+        name = b" ".join(
+            "".join(c for c in letters if not unicodedata.combining(c)).lower().encode().split()
+        )
         digits = re.sub("[^0-9]", "", row["tax_id"] or "")
         ties += [(row["person_id"], key) for key in (name, digits.strip("0") and digits) if key]
     entities = plain.components([row["person_id"] for row in holders], linked_by(ties))

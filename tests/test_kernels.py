@@ -47,7 +47,9 @@ def skewed(shape, random):
 @st.composite
 def any_shapes(draw):
     extra, multi = draw(st.sampled_from(["", "Z", "M", "ZM"])), draw(st.booleans())
-    rings = st.lists(st.lists(st.tuples(*[st.floats()] * (2 + len(extra))), min_size=1, max_size=5), max_size=3)
+    rings = st.lists(
+        st.lists(st.tuples(*[st.floats()] * (2 + len(extra))), min_size=1, max_size=5), max_size=3
+    )
     return shapes.Plain(draw(st.lists(rings, max_size=3)) if multi else [draw(rings)], multi, extra)
 
 
@@ -83,7 +85,15 @@ def test_damaged_bytes_never_raise(position, noise):
         struct.pack("<BIII", 1, 3, 2**32 - 1, 2**32 - 1),
         b"\x02" + SQUARE[1:],
     ],
-    ids=["point", "line", "collection", "mixed dimensions", "no such layout", "huge counts", "no such order"],
+    ids=[
+        "point",
+        "line",
+        "collection",
+        "mixed dimensions",
+        "no such layout",
+        "huge counts",
+        "no such order",
+    ],
 )
 def test_other_bytes_are_not_claim_shapes(blob):
     assert from_wkb(blob, POLYGONAL) is None
@@ -134,7 +144,9 @@ def test_known_shapes(name, jts):
 
 def test_a_touch_is_told_from_a_near_miss_without_tolerance():
     def hole_reaching(y):
-        return from_wkb(shapes.polygon([(0, 0), (9, 3), (0, 9), (0, 0)], [(3, y), (3, 3), (2, 3), (3, y)]))
+        return from_wkb(
+            shapes.polygon([(0, 0), (9, 3), (0, 9), (0, 0)], [(3, y), (3, 3), (2, 3), (3, y)])
+        )
 
     heights = [math.nextafter(1, 2), 1, math.nextafter(1, 0)]
     assert invalid_reasons([hole_reaching(y) for y in heights]) == [None, None, "Self-intersection"]
@@ -164,14 +176,18 @@ def test_repairs_agree_with_jts_on_random_shapes(jts):
 
 def test_repairs_are_valid_when_edges_nearly_coincide(jts):
     random = Random(3)
-    repaired = faces.repair(decode([skewed(shapes.random_shape(random), random) for _ in range(2_000)]))
+    repaired = faces.repair(
+        decode([skewed(shapes.random_shape(random), random) for _ in range(2_000)])
+    )
     assert not any(invalid_reasons(repaired))
     assert all(jts.read(to_wkb(shape)).isValid() for shape in repaired)
 
 
 def test_unions_and_clips_agree_with_jts(jts):
     random = Random(4)
-    repaired = faces.repair(decode([skewed(shapes.random_shape(random), random) for _ in range(600)]))
+    repaired = faces.repair(
+        decode([skewed(shapes.random_shape(random), random) for _ in range(600)])
+    )
     surfaces = faces.union(Rings.of(repaired).oriented())
     groups = [surfaces[start : start + 6] for start in range(0, len(surfaces), 6)]
     merged = faces.union(Rings.of([Shape(COLLECTION, 0, group) for group in groups]).oriented())

@@ -44,7 +44,9 @@ def test_tile_counts(spark, jts, folder):
         x0, y0, x1, y1 = (math.floor(value / (2_000 * 4**level)) for value in f["bounds"])
         for x, y in product(range(x0, x1 + 1), range(y0, y1 + 1)):
             in_tile.setdefault((level, x, y), []).append(f)
-    expected = [(*tile, len(features), process_count(features)) for tile, features in in_tile.items()]
+    expected = [
+        (*tile, len(features), process_count(features)) for tile, features in in_tile.items()
+    ]
     assert_same_rows(maps.map_tile_counts(spark, folder), expected)
 
 
@@ -62,10 +64,16 @@ def test_geojson_export(spark, jts, folder, tmp_path):
         for line in map(json.loads, path.read_bytes().splitlines()):
             f = kept.pop((int(path.parent.name[-1]), line["properties"]["fid"]))
             assert line["type"] == "Feature" and len(line["properties"]) == 4
-            assert (line["geometry"] and line["geometry"]["type"]) == (f["surface"] and "MultiPolygon")
+            assert (line["geometry"] and line["geometry"]["type"]) == (
+                f["surface"] and "MultiPolygon"
+            )
             if f["surface"] and not f["reason"]:
-                written = {tuple(v) for rings in line["geometry"]["coordinates"] for r in rings for v in r}
-                assert written == {vertex for ring in shapes.flat_rings(f["plain"]) for vertex in ring}
+                written = {
+                    tuple(v) for rings in line["geometry"]["coordinates"] for r in rings for v in r
+                }
+                assert written == {
+                    vertex for ring in shapes.flat_rings(f["plain"]) for vertex in ring
+                }
     assert not kept
 
 
@@ -88,7 +96,9 @@ def douglas_peucker_size(ring, tolerance):
     if distances.max() <= tolerance:
         return 2
     worst = distances.argmax()
-    return sum(douglas_peucker_size(half, tolerance) for half in (ring[: worst + 1], ring[worst:])) - 1
+    return sum(
+        douglas_peucker_size(half, tolerance) for half in (ring[: worst + 1], ring[worst:])
+    ) - 1
 
 
 def test_simplify(spark, jts, folder, tmp_path):
@@ -124,11 +134,14 @@ def test_vector_tiles_draw_every_feature_at_every_level(spark, jts, folder):
         assert sum(int(properties["claims"]) for properties, _ in marks) == row["feature_count"]
 
         def in_metres(pixel):
-            return (row["tile_x"] + pixel[0] / 4096) * side, (row["tile_y"] + 1 - pixel[1] / 4096) * side
+            return (
+                (row["tile_x"] + pixel[0] / 4096) * side,
+                (row["tile_y"] + 1 - pixel[1] / 4096) * side,
+            )
 
         for properties, mark in marks:
             key = int(properties["layer_no"]), int(properties["fid"])
-            assert properties["process_id"] == (features[key]["process_id"] or "")
+            assert properties.get("process_id") == features[key]["process_id"]
             is_polygon = isinstance(mark, shapes.Plain)
             for pixel in sum(shapes.flat_rings(mark), []) if is_polygon else [mark]:
                 assert all(-32 <= value <= 4096 + 32 for value in pixel)
@@ -150,10 +163,16 @@ def test_vector_tiles_draw_every_feature_at_every_level(spark, jts, folder):
 
 def test_a_crowded_tile_is_split_into_parts_without_losing_features(spark, awkward):
     def marks(rows):
-        found = [(r["tile_level"], r["tile_x"], r["tile_y"], m) for r in rows for m in decode_tile(r["tile"])]
+        found = [
+            (r["tile_level"], r["tile_x"], r["tile_y"], m)
+            for r in rows
+            for m in decode_tile(r["tile"])
+        ]
         return sorted(map(repr, found))
 
     cleaned = cleaning.clean(TableFolder(spark, awkward))
-    whole, split = dicts(tiles.vector_tiles(cleaned)), dicts(tiles.vector_tiles(cleaned, part_bytes=500))
+    whole, split = (
+        dicts(tiles.vector_tiles(cleaned)), dicts(tiles.vector_tiles(cleaned, part_bytes=500))
+    )
     assert {row["part_no"] for row in whole} == {0} and len(split) > len(whole)
     assert marks(split) == marks(whole)

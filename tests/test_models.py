@@ -18,13 +18,20 @@ def test_inactive_processes_score_higher(spark, samples, tmp_path):
     registry = read_rows(samples / "sf0.01", "process_registry")
     rows = tuples(models.inactive_claim_model(spark, samples / "sf0.01", tmp_path))
     live = plain.live(registry)
-    assert_same_rows([row[:3] for row in rows], [(p, p not in live, is_held_out(p)) for p in plain.records(registry)])
+    assert_same_rows(
+        [row[:3] for row in rows],
+        [(p, p not in live, is_held_out(p)) for p in plain.records(registry)],
+    )
     assert all(0 <= row[3] <= 1 for row in rows)
-    inactive, active = (np.array([r[3] for r in rows if r[1:3] == (label, True)]) for label in (True, False))
+    inactive, active = (
+        np.array([r[3] for r in rows if r[1:3] == (label, True)]) for label in (True, False)
+    )
     area = (np.sign(inactive[:, None] - active).mean() + 1) / 2
     assert area >= 0.75
     release = Store(spark, tmp_path).current()
-    assert tuples(release["activity_quality"]) == [(len(inactive) + len(active), pytest.approx(area, abs=0.01))]
+    assert tuples(release["activity_quality"]) == [
+        (len(inactive) + len(active), pytest.approx(area, abs=0.01))
+    ]
     assert LogisticRegressionModel.load(release.notes["activity_model"]).numClasses == 2
 
 
@@ -34,25 +41,43 @@ def test_uses_are_mostly_predicted_right_and_known_ones_are_kept(spark, samples,
     assert_same_rows(
         [row[:4] for row in rows],
         [
-            (*pair, min({link["use_id"] for link in same} - {None}, default=None), is_held_out(pair[0]))
-            for pair, same in plain.grouped(links, lambda r: (r["process_id"], r["substance_id"])).items()
+            (
+                *pair,
+                min({link["use_id"] for link in same} - {None}, default=None),
+                is_held_out(pair[0]),
+            )
+            for pair, same in plain.grouped(
+                links, lambda r: (r["process_id"], r["substance_id"])
+            ).items()
             if None not in pair
         ],
     )
     assert {row[4] for row in rows} <= {row[2] for row in rows if not row[3]} - {None}
-    hits = [known == predicted for *_, known, held_out, predicted in rows if held_out and known is not None]
+    hits = [
+        known == predicted
+        for *_, known, held_out, predicted in rows
+        if held_out and known is not None
+    ]
     assert np.mean(hits) >= 0.6
     release = Store(spark, tmp_path).current()
     assert tuples(release["use_accuracy"]) == [(len(hits), pytest.approx(np.mean(hits)))]
     filled = release["filled_substances"]
-    untouched = [r for r in links if r["use_id"] is not None or None in (r["process_id"], r["substance_id"])]
-    assert_same_rows(filled.filter("NOT use_is_imputed").drop("use_is_imputed"), [r.values() for r in untouched])
-    assert filled.filter("use_is_imputed AND use_id IS NOT NULL").count() == len(links) - len(untouched)
+    untouched = [
+        r for r in links if r["use_id"] is not None or None in (r["process_id"], r["substance_id"])
+    ]
+    assert_same_rows(
+        filled.filter("NOT use_is_imputed").drop("use_is_imputed"), [r.values() for r in untouched]
+    )
+    assert filled.filter(
+        "use_is_imputed AND use_id IS NOT NULL"
+    ).count() == len(links) - len(untouched)
 
 
 def test_held_out_answers_change_no_prediction(spark, awkward, tmp_path):
     def altered(table, **values):
-        return [r | values if is_held_out(r["process_id"]) else r for r in read_rows(awkward, table)]
+        return [
+            r | values if is_held_out(r["process_id"]) else r for r in read_rows(awkward, table)
+        ]
 
     other = write_tables(
         tmp_path,
@@ -60,34 +85,55 @@ def test_held_out_answers_change_no_prediction(spark, awkward, tmp_path):
         process_substances=altered("process_substances", use_id=77),
         process_events=read_rows(awkward, "process_events"),
     )
-    for plan, answer in [(models.inactive_claim_model, "is_inactive"), (models.substance_use_imputation, "known_use_id")]:
+    for plan, answer in [
+        (models.inactive_claim_model, "is_inactive"),
+        (models.substance_use_imputation, "known_use_id"),
+    ]:
         before, after = plan(spark, awkward), plan(spark, other)
-        assert not before.select("process_id", answer).exceptAll(after.select("process_id", answer)).isEmpty()
+        assert (
+            not before.select("process_id", answer)
+            .exceptAll(after.select("process_id", answer))
+            .isEmpty()
+        )
         assert_same_rows(after.drop(answer), tuples(before.drop(answer)))
 
 
 @pytest.mark.parametrize("flag", ["S", "N"])
 def test_a_registry_with_one_kind_of_process_still_gets_scores(spark, tmp_path, flag):
-    registry = [{"fid": n, "process_id": str(n), "active_flag": flag, "request_type_id": 1} for n in range(9)]
-    rows = tuples(models.inactive_claim_model(spark, write_tables(tmp_path, process_registry=registry)))
+    registry = [
+        {"fid": n, "process_id": str(n), "active_flag": flag, "request_type_id": 1}
+        for n in range(9)
+    ]
+    rows = tuples(
+        models.inactive_claim_model(spark, write_tables(tmp_path, process_registry=registry))
+    )
     assert [round(row[3]) for row in rows] == [flag == "N"] * 9
 
 
 def test_regions_have_settled_centres(spark, jts, folder, tmp_path):
     rows = tuples(models.mining_region_clusters(spark, folder, tmp_path))
     boxes = [(*f["key"], *f["bounds"]) for f in plain.mapped(folder, jts)]
-    assert_same_rows([row[:4] for row in rows], [(n, f, (a + c) / 2, (b + d) / 2) for n, f, a, b, c, d in boxes])
+    assert_same_rows(
+        [row[:4] for row in rows], [(n, f, (a + c) / 2, (b + d) / 2) for n, f, a, b, c, d in boxes]
+    )
     stored = tuples(Store(spark, tmp_path).current()["region_centres"])
     assert {row[4:] for row in rows} == {row[:3] for row in stored}
     assert len({row[0] for row in stored} & set(range(8))) == len(stored)
-    points, own = np.array([complex(*row[2:4]) for row in rows]), np.array([complex(*row[5:]) for row in rows])
+    points, own = (
+        np.array([complex(*row[2:4]) for row in rows]),
+        np.array([complex(*row[5:]) for row in rows]),
+    )
     assert abs(points - own) == pytest.approx(abs(points[:, None] - np.unique(own)).min(axis=1))
     cost = (abs(points - own) ** 2).sum()
-    assert sum(points[own == centre].var() * (own == centre).sum() for centre in np.unique(own)) >= 0.99 * cost
+    assert sum(
+        points[own == centre].var() * (own == centre).sum() for centre in np.unique(own)
+    ) >= 0.99 * cost
     assert cost <= points.var() * len(points) / 4
 
 
 def test_fewer_places_than_regions(spark, tmp_path):
     features = [{"fid": n, "shape": shapes.polygon(shapes.box(0.1, 0.1, 0.4))} for n in range(7)]
-    rows = tuples(models.mining_region_clusters(spark, write_tables(tmp_path, active_areas=features)))
+    rows = tuples(
+        models.mining_region_clusters(spark, write_tables(tmp_path, active_areas=features))
+    )
     assert_same_rows([row[2:] for row in rows], [(0.3, 0.3, 0, 0.3, 0.3)] * 7)

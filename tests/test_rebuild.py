@@ -16,7 +16,9 @@ from tests.support.tables import assert_same_rows, dicts, read_rows, run_sql, tu
 
 
 def test_active_map_mart(spark, jts, folder):
-    labels = {(r["list_name"], r["code_id"]): r["code_label"] for r in read_rows(folder, "code_lists")}
+    labels = {
+        (r["list_name"], r["code_id"]): r["code_label"] for r in read_rows(folder, "code_lists")
+    }
     names = {row["person_id"]: row["holder_name"] for row in read_rows(folder, "holders")}
     records = plain.records(read_rows(folder, "process_registry"))
     links, substances, events = (
@@ -29,8 +31,14 @@ def test_active_map_mart(spark, jts, folder):
         return "; ".join(values) if values else None
 
     def details(process):
-        current = [r for r in links[process] if r["link_kind"] == "holder" and r["end_date"] is None]
-        timed = [(e["event_ts"], e["event_id"], e["event_type_id"]) for e in events[process] if e["event_ts"]]
+        current = [
+            r for r in links[process] if r["link_kind"] == "holder" and r["end_date"] is None
+        ]
+        timed = [
+            (e["event_ts"], e["event_id"], e["event_type_id"])
+            for e in events[process]
+            if e["event_ts"]
+        ]
         last_ts, _, last_type = max(timed, default=(None, None, None))
         return (
             labels.get(("phase", records.get(process, {}).get("phase_id"))),
@@ -80,9 +88,13 @@ def test_a_failed_rebuild_leaves_the_last_one_and_a_repeat_gives_the_same(spark,
 
     with pytest.raises(MissingColumnsError, match="holders.*tax_id"):
         rebuild.rebuild(tables | {"holders": tables["holders"].drop("tax_id")}, store)
-    failing = tables["municipalities"].withColumn("state_code", F.raise_error("disk gone").cast("string"))
+    failing = tables["municipalities"].withColumn(
+        "state_code", F.raise_error("disk gone").cast("string")
+    )
     with pytest.raises(Exception, match="disk gone"):
-        rebuild.rebuild(tables | {"municipalities": failing, "holders": tables["holders"].limit(1)}, store)
+        rebuild.rebuild(
+            tables | {"municipalities": failing, "holders": tables["holders"].limit(1)}, store
+        )
     assert store.current().number == 1
     assert_same_rows(rebuild.table_totals(store.current()), before)
 
@@ -96,10 +108,14 @@ def test_stamping_updates_the_stored_cards_and_nothing_else(spark, awkward, tmp_
     for day in (date(2024, 5, 5), date(2024, 3, 3), date(2024, 3, 3)):
         dashboard.reference_date_stamp(spark, awkward, tmp_path, day)
     expected = [
-        row | {"reference_date": day} if row["list_name"] == "card" and row["code_id"] in (1, 7) else row
+        row | {"reference_date": day}
+        if row["list_name"] == "card" and row["code_id"] in (1, 7)
+        else row
         for row in read_rows(awkward, "code_lists")
     ]
-    assert_same_rows(Store(spark, tmp_path).current()["code_lists"], [row.values() for row in expected])
+    assert_same_rows(
+        Store(spark, tmp_path).current()["code_lists"], [row.values() for row in expected]
+    )
 
 
 def test_the_stamp_defaults_to_today(spark, awkward):

@@ -34,8 +34,18 @@ def expected_outcomes(folder):
     rows = []
     for r in plain.replay(read_rows(folder, "snapshot_runs")):
         shown = r["shown"] and (r["shown"]["run_id"], r["last_good"]["started_at"].date())
-        loaded = r["outcome"] == "loaded" and (len(plain.archive_features(r["payload"])), len(kept(r)))
-        rows.append((r["run_id"], r["source_id"], r["outcome"], *(shown or [None] * 2), *(loaded or [None] * 2)))
+        loaded = (
+            r["outcome"] == "loaded" and (len(plain.archive_features(r["payload"])), len(kept(r)))
+        )
+        rows.append(
+            (
+                r["run_id"],
+                r["source_id"],
+                r["outcome"],
+                *(shown or [None] * 2),
+                *(loaded or [None] * 2),
+            )
+        )
     return rows
 
 
@@ -45,9 +55,14 @@ def test_outcomes_archives_and_cards(spark, folder, tmp_path):
     assert release.number == 1
     assert_same_rows(
         release["archives"].select("run_id", "sha256", "payload", "month"),
-        [(r["run_id"], plain.sha256(r["payload"]), r["payload"], f"{r['started_at']:%m}") for r in plain.loads(folder)],
+        [
+            (r["run_id"], plain.sha256(r["payload"]), r["payload"], f"{r['started_at']:%m}")
+            for r in plain.loads(folder)
+        ],
     )
-    newest = {r["source_id"]: r["last_good"] for r in plain.replay(read_rows(folder, "snapshot_runs"))}
+    newest = {
+        r["source_id"]: r["last_good"] for r in plain.replay(read_rows(folder, "snapshot_runs"))
+    }
     assert_same_rows(
         release["cards"].filter("code_id = 7").select("source_id", "reference_date"),
         [(source, good["started_at"].date()) for source, good in newest.items() if good],
@@ -60,9 +75,15 @@ def test_a_source_shows_what_a_rebuild_of_its_own_layers_would(spark, awkward, t
     busiest = ledger.published(release, "clean_features").agg(F.mode("source_id")).first()[0]
 
     def own(name):
-        return ledger.published(release, name).filter(F.col("source_id") == busiest).drop("source_id", "run_id")
-
-    alone = rebuild.rebuild(dict(shared) | {name: own(name) for name in LAYERS}, Store(spark, tmp_path / "one"))
+        return (
+            ledger.published(release, name)
+            .filter(F.col("source_id") == busiest)
+            .drop("source_id", "run_id")
+        )
+
+    alone = rebuild.rebuild(
+        dict(shared) | {name: own(name) for name in LAYERS}, Store(spark, tmp_path / "one")
+    )
     for name in ("clean_features", *rebuild.MARTS):
         assert not alone[name].isEmpty()
         assert_same_rows(own(name), tuples(alone[name]))
@@ -100,7 +121,9 @@ def test_late_runs_are_recorded_but_replace_nothing(spark, tmp_path, monkeypatch
     ]
     for runs in arrivals:
         release = refresh.refresh(frame(spark, "snapshot_runs", runs), store)
-    outcomes = [outcome for _, outcome in sorted(tuples(release["manifest"].select("run_id", "outcome")))]
+    outcomes = [
+        outcome for _, outcome in sorted(tuples(release["manifest"].select("run_id", "outcome")))
+    ]
     assert outcomes == ["loaded", "superseded", "superseded", "rejected", "loaded", "unchanged"]
     assert tuples(refresh.source_summary(release)) == [
         (1, 6, 5, 6, 5, date(2024, 1, 6), plain.sha256(export("new")), 1, 1.0)
@@ -116,7 +139,9 @@ def test_layer_diff(spark, folder):
             new = Counter(plain.texts(load["payload"], layer))
             old = Counter(plain.texts(previous["payload"], layer) if previous else [])
             counts = (new - old).total(), (old - new).total(), (new & old).total()
-            expected.append((load["run_id"], layer, load["source_id"], previous and previous["run_id"], *counts))
+            expected.append(
+                (load["run_id"], layer, load["source_id"], previous and previous["run_id"], *counts)
+            )
     assert_same_rows(snapshots.snapshot_layer_diff(spark, folder), expected)
 
 
@@ -124,21 +149,27 @@ def test_layer_diff(spark, folder):
 def test_change_feed(spark, folder, tmp_path, at_once):
     expected = []
     for load in plain.loads(folder):
-        before, after = (plain.grouped(kept(side), "process_id") for side in (load["previous"], load))
+        before, after = (
+            plain.grouped(kept(side), "process_id") for side in (load["previous"], load)
+        )
         for process in {*before, *after} - {None}:
             old, new = before[process], after[process]
             if Counter(map(plain.content, old)) != Counter(map(plain.content, new)):
                 kind = "added" if not old else "removed" if not new else "changed"
                 areas = (plain.total(f["area_ha"] for f in side) for side in (old, new))
-                expected.append((load["run_id"], process, load["source_id"], kind, len(old), len(new), *areas))
+                expected.append(
+                    (load["run_id"], process, load["source_id"], kind, len(old), len(new), *areas)
+                )
     if at_once:
         assert_same_rows(snapshots.map_change_feed(spark, folder), expected)
     else:
-        assert_same_rows(in_steps(tracking.update_change_feed, spark, folder, tmp_path)["feed"], expected)
+        assert_same_rows(
+            in_steps(tracking.update_change_feed, spark, folder, tmp_path)["feed"], expected
+        )
 
 
 def state_changes(folder):
-    """For each source and process, the loads in which its state changed, with the new state or None."""
+    """Per source and process, the loads in which its state changed, with the new state or None."""
 
     def states(load):
         records = plain.records(plain.typed(load["payload"], "process_registry")) if load else {}
@@ -158,15 +189,25 @@ def test_current_registry(spark, folder, tmp_path):
     for key, changes in state_changes(folder).items():
         (first, _), (last, final) = changes[0], changes[-1]
         values = final or changes[-2][1]
-        expected.append((*key, *values, final is None, first["run_id"], last["run_id"], len(changes)))
-    assert_same_rows(in_steps(tracking.update_registry, spark, folder, tmp_path)["registry"], expected)
+        expected.append(
+            (*key, *values, final is None, first["run_id"], last["run_id"], len(changes))
+        )
+    assert_same_rows(
+        in_steps(tracking.update_registry, spark, folder, tmp_path)["registry"], expected
+    )
 
 
 def test_registry_history(spark, folder, tmp_path):
     expected = []
     for key, changes in state_changes(folder).items():
         for (load, state), (later, next_state) in zip(changes, [*changes[1:], (None, None)]):
-            end = (later["started_at"], "changed" if next_state else "removed") if later else (None, None)
+            end = (
+                (later["started_at"], "changed" if next_state else "removed")
+                if later
+                else (None, None)
+            )
             if state:
                 expected.append((*key, load["run_id"], *state, load["started_at"], *end))
-    assert_same_rows(in_steps(tracking.update_history, spark, folder, tmp_path)["history"], expected)
+    assert_same_rows(
+        in_steps(tracking.update_history, spark, folder, tmp_path)["history"], expected
+    )

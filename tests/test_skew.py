@@ -48,32 +48,51 @@ def test_a_hot_key_spans_several_slices_and_files(scattered):
 
 
 def test_top_rows_are_picked_before_the_shuffle(scattered):
-    assert "Partial" in final_plan(top_per_group(with_hot_key(scattered), ["key"], ["id"], 3, "rank"))
+    assert "Partial" in final_plan(
+        top_per_group(with_hot_key(scattered), ["key"], ["id"], 3, "rank")
+    )
 
 
 def test_running_values_carry_across_slices(scattered):
     random = Random(1)
-    rows = [(random.choice(["hot"] * 6 + ["a", "z", None]), n, n if n % 211 == 5 else None) for n in range(900)]
+    rows = [
+        (random.choice(["hot"] * 6 + ["a", "z", None]), n, n if n % 211 == 5 else None)
+        for n in range(900)
+    ]
     timeline = Timeline(["key"], ["n"])
     sliced = timeline.slice(scattered.createDataFrame(rows, "key string, n int, value int"))
-    found = timeline.sum_before(timeline.last_before(sliced, last=F.col("value")), sum=F.col("value"))
+    found = timeline.sum_before(
+        timeline.last_before(sliced, last=F.col("value")), sum=F.col("value")
+    )
     expected = []
     for same in plain.grouped(rows, lambda row: row[0]).values():
         values = [None, *(value for *_, value in same)]
-        lasts, sums = accumulate(values, lambda old, new: new or old), accumulate(v or 0 for v in values)
+        lasts, sums = (
+            accumulate(values, lambda old, new: new or old), accumulate(v or 0 for v in values)
+        )
         expected += [(*row, last, total) for row, last, total in zip(same, lasts, sums)]
     assert_same_rows(found.drop(SLICE), expected)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["union_layers", "snapshot_intake", "event_transition_times", "holder_at_event", "top_holders_by_state"],
+    [
+        "union_layers",
+        "snapshot_intake",
+        "event_transition_times",
+        "holder_at_event",
+        "top_holders_by_state",
+    ],
 )
 def test_order_dependent_queries_ignore_partitioning(scattered, awkward, name):
-    assert_same_rows(all_plans()[name](scattered, awkward), run_sql(awkward, sql.statement(name))[1])
+    assert_same_rows(
+        all_plans()[name](scattered, awkward), run_sql(awkward, sql.statement(name))[1]
+    )
 
 
 def test_cleaning_decodes_once_mends_once_and_never_gathers(scattered, awkward):
-    plan = final_plan(cleaning.clean(TableFolder(scattered, awkward)).filter(cleaning.has_surface()))
+    plan = final_plan(
+        cleaning.clean(TableFolder(scattered, awkward)).filter(cleaning.has_surface())
+    )
     assert plan.count("ArrowEvalPython") == 2
     assert not any(word in plan for word in ("SinglePartition", "SortAggregate", "Window"))

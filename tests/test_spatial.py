@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from claimbook.operators import cleaning, dissolve, overlay
+from claimbook.operators import cleaning, dissolve, footprints
 from claimbook.operators.spatial import near_pairs
 from claimbook.plans import spatial
 from claimbook.schemas import BOUNDS
@@ -22,7 +22,9 @@ HECTARE = 10_000
 @cache
 def overlaps(folder, jts):
     pairs = ((f, m) for m in plain.municipalities(folder, jts) for f in plain.mapped(folder, jts))
-    shared = ((f, m, jts.shared_area(f["surface"], m["surface"])) for f, m in pairs if plain.near(f, m))
+    shared = (
+        (f, m, jts.shared_area(f["surface"], m["surface"])) for f, m in pairs if plain.near(f, m)
+    )
     return [(f, m, area / HECTARE) for f, m, area in shared if area > 1 + 1e-7]
 
 
@@ -36,14 +38,29 @@ def test_boxes_of_any_size_are_paired_exactly_once(spark, reach):
     random = Random(1)
 
     def boxes():
-        corners = [(random.randint(-20, 20) * 16.0, random.randint(-20, 20) * 16.0) for _ in range(150)]
+        corners = [
+            (random.randint(-20, 20) * 16.0, random.randint(-20, 20) * 16.0) for _ in range(150)
+        ]
         sizes = [0, 0.5, 16, 16, 64, 100, 5_000, 1e12]
-        return [(n, x, y, x + random.choice(sizes), y + random.choice(sizes)) for n, (x, y) in enumerate(corners)]
+        return [
+            (n, x, y, x + random.choice(sizes), y + random.choice(sizes))
+            for n, (x, y) in enumerate(corners)
+        ]
 
     left, right = boxes(), boxes()
-    found = near_pairs(spark.createDataFrame(left, ["l", *BOUNDS]), spark.createDataFrame(right, ["r", *BOUNDS]), reach)
+    found = near_pairs(
+        spark.createDataFrame(left, ["l", *BOUNDS]),
+        spark.createDataFrame(right, ["r", *BOUNDS]),
+        reach,
+    )
     assert_same_rows(
-        found, [(a[0], b[0]) for a in left for b in right if plain.near({"bounds": a[1:]}, {"bounds": b[1:]}, reach)]
+        found,
+        [
+            (a[0], b[0])
+            for a in left
+            for b in right
+            if plain.near({"bounds": a[1:]}, {"bounds": b[1:]}, reach)
+        ],
     )
 
 
@@ -52,7 +69,17 @@ def test_municipality_overlay(spark, jts, folder):
     for f, m, area in overlaps(folder, jts):
         share = area / f["surface_ha"]
         declared = None if f["area_ha"] is None else f["area_ha"] * share
-        expected.append((*f["key"], m["municipality_id"], f["process_id"], m["state_code"], area, share, declared))
+        expected.append(
+            (
+                *f["key"],
+                m["municipality_id"],
+                f["process_id"],
+                m["state_code"],
+                area,
+                share,
+                declared,
+            )
+        )
     assert_same_rows(spatial.municipality_overlay(spark, folder), expected)
 
 
@@ -67,7 +94,12 @@ def test_municipality_links(spark, jts, folder):
     }
     assert_same_rows(
         spatial.municipality_link_audit(spark, folder),
-        [(p, m, status) for status, links in statuses.items() for p, m in links if p in mapped and m is not None],
+        [
+            (p, m, status)
+            for status, links in statuses.items()
+            for p, m in links
+            if p in mapped and m is not None
+        ],
     )
 
 
@@ -77,19 +109,25 @@ def test_municipality_coverage(spark, jts, folder):
     for m in plain.municipalities(folder, jts):
         claims = [f["surface"] for f, *_ in inside[m["municipality_id"]]]
         claimed = jts.shared_area(jts.union(claims), m["surface"]) / HECTARE if claims else 0.0
-        areas = (m["surface_ha"], claimed, claimed / m["surface_ha"]) if m["surface"] else [None] * 3
+        areas = (
+            (m["surface_ha"], claimed, claimed / m["surface_ha"]) if m["surface"] else [None] * 3
+        )
         expected.append((m["municipality_id"], len(claims), *areas))
     assert_same_rows(spatial.municipality_coverage(spark, folder), expected)
 
 
 def test_claim_overlaps(spark, jts, folder):
     expected = []
-    for a, b in combinations([f for f in plain.mapped(folder, jts) if f["process_id"] is not None], 2):
+    for a, b in combinations(
+        [f for f in plain.mapped(folder, jts) if f["process_id"] is not None], 2
+    ):
         if a["process_id"] != b["process_id"] and plain.near(a, b):
             area = jts.shared_area(a["surface"], b["surface"]) / HECTARE
             share = area / min(a["surface_ha"], b["surface_ha"])
             if area * HECTARE > 1 + 1e-7:
-                expected.append((*a["key"], *b["key"], a["process_id"], b["process_id"], area, share))
+                expected.append(
+                    (*a["key"], *b["key"], a["process_id"], b["process_id"], area, share)
+                )
     assert_same_rows(spatial.claim_overlaps(spark, folder), expected)
 
 
@@ -113,13 +151,24 @@ def test_lease_containment(spark, jts, folder):
 
 def test_footprints(spark, jts, folder, tmp_path):
     measures = tuples(spatial.process_footprints(spark, folder, tmp_path))
-    stored = plain.grouped(tuples(Store(spark, tmp_path).current()["footprints"]), lambda row: row[0])
+    stored = plain.grouped(
+        tuples(Store(spark, tmp_path).current()["footprints"]), lambda row: row[0]
+    )
     expected = []
     for process, features in plain.grouped(plain.mapped(folder, jts), "process_id").items():
         if process is not None:
             ground = jts.union(f["surface"] for f in features)
             area, centre = ground.getArea(), ground.getCentroid()
-            expected.append((process, len(features), area / HECTARE, *jts.bounds(ground), centre.getX(), centre.getY()))
+            expected.append(
+                (
+                    process,
+                    len(features),
+                    area / HECTARE,
+                    *jts.bounds(ground),
+                    centre.getX(),
+                    centre.getY(),
+                )
+            )
             ((_, part_no, shape),) = stored[process]
             assert part_no == 0 and jts.read(shape).isValid()
             assert jts.read(shape).getArea() == pytest.approx(area)
@@ -132,8 +181,10 @@ def test_a_pile_is_merged_in_steps_and_an_oversized_footprint_is_split(spark, jt
     pile = [shapes.box(7 * n - 200, 5 * n - 200, 300) for n in range(60)]
     rings = pile + [shapes.box(900 * n, 5_000, 100) for n in range(30)]
     rows = [row | {"process_id": "p"} for row in layer(*rings)]
-    ground = overlay.process_ground(cleaning.mend_shapes(frame(spark, "active_areas", rows)))
-    parts = [jts.read(shape) for *_, shape in tuples(overlay.footprint_shapes(ground, row_bytes=2_000))]
+    ground = footprints.process_ground(cleaning.mend_shapes(frame(spark, "active_areas", rows)))
+    parts = [
+        jts.read(shape) for *_, shape in tuples(footprints.outlines(ground, row_bytes=2_000))
+    ]
     assert len(parts) > 1 and sum(part.getNumGeometries() for part in parts) == 31
     assert jts.union(parts).equalsTopo(jts.union(jts.read(row["shape"]) for row in rows))
 
@@ -148,9 +199,17 @@ def test_nearest_claims(spark, jts, folder, radius, count):
 
     expected = []
     for area in layers[1]:
-        others = [c for c in layers[0] if area["process_id"] is None or c["process_id"] != area["process_id"]]
-        ranked = sorted((distance(area, c), c["fid"]) for c in others if plain.near(area, c, radius + 1))
-        expected += [(area["fid"], n, fid, d) for n, (d, fid) in enumerate(ranked[:count], 1) if d <= radius]
+        others = [
+            c
+            for c in layers[0]
+            if area["process_id"] is None or c["process_id"] != area["process_id"]
+        ]
+        ranked = sorted(
+            (distance(area, c), c["fid"]) for c in others if plain.near(area, c, radius + 1)
+        )
+        expected += [
+            (area["fid"], n, fid, d) for n, (d, fid) in enumerate(ranked[:count], 1) if d <= radius
+        ]
     assert_same_rows(spatial.nearest_active_claims(spark, folder, radius, count), expected)
 
 
@@ -162,8 +221,12 @@ def test_copies_of_the_own_process_do_not_crowd_out_other_claims(spark, tmp_path
             {"fid": fid, "process_id": process, "active_flag": "S", "request_type_id": 1}
             for fid, process in enumerate(["own", "other"])
         ],
-        active_areas=[r | {"process_id": p} for r, p in zip(layer(*[shapes.box(0, 0, 10)] * 14), owners)],
-        available_areas=[row | {"process_id": "own"} for row in layer(shapes.box(5_010.0004, 0, 10))],
+        active_areas=[
+            r | {"process_id": p} for r, p in zip(layer(*[shapes.box(0, 0, 10)] * 14), owners)
+        ],
+        available_areas=[
+            row | {"process_id": "own"} for row in layer(shapes.box(5_010.0004, 0, 10))
+        ],
     )
     expected = [(0, 1, 10, 5_000.0), (0, 2, 11, 5_000.0), (0, 3, 12, 5_000.0)]
     assert_same_rows(spatial.nearest_active_claims(spark, folder), expected)
@@ -186,7 +249,10 @@ def test_contiguous_blocks(spark, jts, folder):
 
 
 def test_blocks_join_across_tiles_corners_and_hairline_gaps(spark, tmp_path):
-    circle = [(9e4 + 2e4 * math.cos(n / 500 * math.pi), 2e4 * math.sin(n / 500 * math.pi)) for n in range(1_000)]
+    circle = [
+        (9e4 + 2e4 * math.cos(n / 500 * math.pi), 2e4 * math.sin(n / 500 * math.pi))
+        for n in range(1_000)
+    ]
     features = layer(
         shapes.box(-10.002, 0, 10),
         shapes.box(0.002, 0, 10),

@@ -28,8 +28,12 @@ def test_distinct_values(spark, folder):
         rows = read_rows(folder, table)
         for column in LAYERS[table].keys() - {"shape"}:
             values = [row[column] for row in rows]
-            expected[table, column] = (len(values), values.count(None), roughly(len(set(values) - {None})))
-    assert {row[:2]: row[2:] for row in tuples(statistics.approx_distinct_statistics(spark, folder))} == expected
+            expected[table, column] = (
+                len(values), values.count(None), roughly(len(set(values) - {None}))
+            )
+    assert {
+        row[:2]: row[2:] for row in tuples(statistics.approx_distinct_statistics(spark, folder))
+    } == expected
 
 
 def test_area_percentiles(spark, folder):
@@ -42,19 +46,27 @@ def test_area_percentiles(spark, folder):
         assert bounds == sorted(bounds) and (bounds[0], bounds[100]) == (min(values), max(values))
         for percentile, bound in enumerate(bounds):
             assert bound in values
-            assert sum(value < bound for value in values) <= (percentile + 0.5) / 100 * len(values) + 1
-            assert sum(value <= bound for value in values) >= (percentile - 0.5) / 100 * len(values) - 1
+            assert (
+                sum(value < bound for value in values) <= (percentile + 0.5) / 100 * len(values) + 1
+            )
+            assert sum(value <= bound for value in values) >= (
+                percentile - 0.5
+            ) / 100 * len(values) - 1
 
 
 def test_frequent_keys(spark, folder):
     found = {row[:3]: row[3:] for row in tuples(statistics.approx_frequent_keys(spark, folder))}
     for table, columns in statistics.KEY_COLUMNS.items():
         for column in columns:
-            counts = Counter(str(row[column]) for row in read_rows(folder, table) if row[column] is not None)
+            counts = Counter(
+                str(row[column]) for row in read_rows(folder, table) if row[column] is not None
+            )
             size = counts.total()
             for value, count in counts.items():
                 if listed := found.pop((table, column, value), None):
-                    assert count >= size / 200 and listed == (size, pytest.approx(count, abs=size / 200))
+                    assert count >= size / 200 and listed == (
+                        size, pytest.approx(count, abs=size / 200)
+                    )
                 else:
                     assert count < size / 100
     assert not found
@@ -66,10 +78,18 @@ def test_processes_by_period(spark, folder, tmp_path):
         if event["process_id"] is not None and (moment := event["event_ts"]):
             for period in (f"{moment:%Y-%m}", f"{moment:%Y}", "all"):
                 periods.setdefault(period, []).append(event["process_id"])
-    found = {row[0]: row[1:] for row in tuples(statistics.approx_processes_by_period(spark, folder, tmp_path))}
+    found = {
+        row[0]: row[1:]
+        for row in tuples(statistics.approx_processes_by_period(spark, folder, tmp_path))
+    }
     assert found == {name: (len(ids), roughly(len(set(ids)))) for name, ids in periods.items()}
-    sketches, ids = Store(spark, tmp_path).current()["monthly_process_sketches"], periods["2001"] + periods["2002"]
-    assert tuples(processes_between(sketches, "2001-01", "2002-12")) == [(len(ids), roughly(len(set(ids))))]
+    sketches, ids = (
+        Store(spark, tmp_path).current()["monthly_process_sketches"],
+        periods["2001"] + periods["2002"],
+    )
+    assert tuples(processes_between(sketches, "2001-01", "2002-12")) == [
+        (len(ids), roughly(len(set(ids))))
+    ]
 
 
 def test_sketches_hold_up_beyond_their_exact_range(spark):
@@ -79,7 +99,9 @@ def test_sketches_hold_up_beyond_their_exact_range(spark):
         "TIMESTAMP_NTZ '2020-01-01' AS event_ts",
     )
     tables = {"process_municipalities": rows}
-    assert [row[-1] for row in tuples(distinct_estimates(tables, tables))] == [roughly(396_001), roughly(100_000)]
+    assert [row[-1] for row in tuples(distinct_estimates(tables, tables))] == [
+        roughly(396_001), roughly(100_000)
+    ]
     frequent = tuples(frequent_values(tables, {"process_municipalities": ["process_id"]}, 0.01))
     assert [row[2:] for row in frequent] == [("hot", 400_000, pytest.approx(4_000, abs=1_000))]
     once, twice = (

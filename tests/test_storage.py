@@ -87,7 +87,9 @@ def test_a_reload_keeps_the_definition_and_a_refusal_keeps_the_rows(spark, store
     views.define_table(store, "Areas", "FID bigint, AreaHA double")
     fed_by = {"FID": "fid", "AreaHA": "area"}
     views.reload_table(store, "Areas", spark.sql("SELECT 1 AS fid, 1 AS area"), fed_by)
-    views.reload_table(store, "Areas", spark.sql("SELECT 'x' AS extra, 5 AS area, 2 AS fid"), fed_by)
+    views.reload_table(
+        store, "Areas", spark.sql("SELECT 'x' AS extra, 5 AS area, 2 AS fid"), fed_by
+    )
     views.define_table(store, "Areas", "FID bigint, AreaHA double")
     with pytest.raises(MissingColumnsError, match="Areas lacks required columns: area$"):
         views.reload_table(store, "Areas", spark.sql("SELECT 3 AS fid, 3 AS size"), fed_by)
@@ -98,14 +100,18 @@ def test_a_reload_keeps_the_definition_and_a_refusal_keeps_the_rows(spark, store
 def test_one_failed_refresh_keeps_its_old_version_and_blocks_no_other(spark, store):
     views.refresh_views(store, {"one": "SELECT 1 AS n", "two": lambda: spark.range(2, 3).toDF("n")})
     with pytest.raises(ExceptionGroup) as raised:
-        views.refresh_views(store, {"one": "SELECT int(raise_error('no')) AS n", "two": "SELECT 20 AS n"})
+        views.refresh_views(
+            store, {"one": "SELECT int(raise_error('no')) AS n", "two": "SELECT 20 AS n"}
+        )
     assert [error.__notes__ for error in raised.value.exceptions] == [["while refreshing one"]]
     views.register_views(store)
     assert tuples(spark.sql("SELECT n FROM one UNION ALL SELECT n FROM two")) == [(1,), (20,)]
 
 
 def test_compaction_changes_files_but_no_row(spark, store):
-    rows = spark.range(30_000, numPartitions=40).selectExpr("id", "sha2(string(id), 256) AS text", "id % 2 AS half")
+    rows = spark.range(30_000, numPartitions=40).selectExpr(
+        "id", "sha2(string(id), 256) AS text", "id % 2 AS half"
+    )
     before = store.replace("t", rows, ["half"])
     after = upkeep.compact(store, "t", target_bytes=400_000)
     sizes = [size for _, size in tuples(upkeep.data_files(after))]
@@ -121,8 +127,13 @@ def test_clustering_leaves_files_with_separate_key_ranges(scattered, awkward, st
 
     def layout(release, name):
         key = "person_id" if name == "holders" else "process_id"
-        files = [pq.read_table(path, columns=[key])[key].to_pylist() for path in release[name].inputFiles()]
-        filled = list(filter(None, ([value for value in keys if value is not None] for keys in files)))
+        files = [
+            pq.read_table(path, columns=[key])[key].to_pylist()
+            for path in release[name].inputFiles()
+        ]
+        filled = list(
+            filter(None, ([value for value in keys if value is not None] for keys in files))
+        )
         assert release is unordered or all(keys == sorted(keys) for keys in filled)
         overlapping = sum(min(a) < max(b) and min(b) < max(a) for a, b in combinations(filled, 2))
         keys, ends = sum(files, []), (str(end(sum(filled, []))) for end in (min, max))
@@ -144,10 +155,19 @@ def test_text_exports_are_typed_strictly(spark, tmp_path, file_format):
         lines = "\n".join(json.dumps(dict.fromkeys(columns) | row) for row in rows).encode()
         content = csv_bytes(columns, rows) if file_format == "csv" else lines
         (tmp_path / f"available_areas.{file_format}").write_bytes(content)
-        return tuples(TableFolder(spark, tmp_path, file_format)["available_areas"].select(*LAYERS["available_areas"]))
-
-    rows = [{"fid": 1, "area_ha": 2.5, "process_id": ' a,"b"\n', "shape": shapes.KNOWN["square"][0]}, {"fid": 2, "shape": "?"}]
-    assert read(*rows) == [(1, None, 2.5, ' a,"b"\n', shapes.known("square")), (2, None, None, None, b"?")]
+        return tuples(
+            TableFolder(spark, tmp_path, file_format)["available_areas"].select(
+                *LAYERS["available_areas"]
+            )
+        )
+
+    rows = [
+        {"fid": 1, "area_ha": 2.5, "process_id": ' a,"b"\n', "shape": shapes.KNOWN["square"][0]},
+        {"fid": 2, "shape": "?"},
+    ]
+    assert read(*rows) == [
+        (1, None, 2.5, ' a,"b"\n', shapes.known("square")), (2, None, None, None, b"?")
+    ]
     with pytest.raises(Exception, match="available_areas.auction_round is no int: 1.5"):
         read({"fid": 1, "auction_round": 1.5})
 
@@ -157,7 +177,13 @@ def test_database_round_trip(spark, folder):
     assert_same_rows(
         database.jdbc_roundtrip(spark, folder),
         [
-            (*f["key"], f["process_id"], f["area_ha"], plain.sha256(f["shape"]), len(registry[f["process_id"]]))
+            (
+                *f["key"],
+                f["process_id"],
+                f["area_ha"],
+                plain.sha256(f["shape"]),
+                len(registry[f["process_id"]]),
+            )
             for f in plain.merge({name: read_rows(folder, name) for name in AREA_LAYERS})
         ],
     )
@@ -168,12 +194,16 @@ def test_database_loads_keep_definitions_and_stop_at_the_first_failure(spark):
     jdbc.replace_tables(target, {"First": spark.range(9), "Last": spark.range(2)})
     with pytest.raises(Exception, match="Absent"):
         narrower = spark.sql("SELECT 'x' AS extra, 5 AS id")
-        jdbc.replace_tables(target, {"First": narrower, "Absent": spark.range(1), "Last": spark.range(7)})
+        jdbc.replace_tables(
+            target, {"First": narrower, "Absent": spark.range(1), "Last": spark.range(7)}
+        )
     first, last = (jdbc.read_table(spark, target, name, "id") for name in ("First", "Last"))
     assert (first.dtypes, tuples(first), last.count()) == ([("id", "bigint")], [(5,)], 2)
 
 
 def test_a_connection_never_shows_its_password():
     # The host and password are made up for the test.
-    target = jdbc.Database("jdbc:postgresql://db.invalid/x?password=sesame", "s", {"password": "sesame"})
+    target = jdbc.Database(
+        "jdbc:postgresql://db.invalid/x?password=sesame", "s", {"password": "sesame"}
+    )
     assert "sesame" not in f"{target} {target!r}"

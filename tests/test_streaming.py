@@ -1,6 +1,7 @@
 """Streams end up with the batch results, whatever the order, repeats, restarts and crashes."""
 
 from datetime import timedelta
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -35,9 +36,14 @@ def stream(spark, awkward, tmp_path, monkeypatch):
                 rows = read_rows(awkward, name)
                 Random(1).shuffle(rows)
                 (inbox / name).mkdir(parents=True, exist_ok=True)
-                pq.write_table(arrow_table(name, rows[number::3] + rows[:10]), inbox / name / f"{number}.parquet")
+                pq.write_table(
+                    arrow_table(name, rows[number::3] + rows[:10]),
+                    inbox / name / f"{number}.parquet",
+                )
             if crash:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+                with monkeypatch.context() as patch, pytest.raises(
+                    StreamingQueryException, match="power cut"
+                ):
                     patch.setattr(Draft, "publish", crash)
                     start(Inbox(spark, inbox), store).awaitTermination()
             start(Inbox(spark, inbox), store).awaitTermination()
@@ -49,14 +55,22 @@ def stream(spark, awkward, tmp_path, monkeypatch):
 
 def test_clean_features(spark, jts, awkward, stream):
     registry = TableFolder(spark, awkward)["process_registry"]
-    release = stream(lambda inbox, store: features.keep_clean_features(inbox, registry, store), *AREA_LAYERS)
+    release = stream(partial(features.keep_clean_features, registry=registry), *AREA_LAYERS)
     everything = plain.features(awkward, jts)
     copies = plain.grouped((f for f in everything if f["fate"] == "deduplicated"), plain.content)
     assert copies
     assert_same_rows(
-        release["clean_features"].select("layer_no", "fid", "process_id", "area_ha", "copies", "surface_ha"),
+        release["clean_features"].select(
+            "layer_no", "fid", "process_id", "area_ha", "copies", "surface_ha"
+        ),
         [
-            (*f["key"], f["process_id"], f["area_ha"], 1 + len(copies[plain.content(f)]), f["surface_ha"])
+            (
+                *f["key"],
+                f["process_id"],
+                f["area_ha"],
+                1 + len(copies[plain.content(f)]),
+                f["surface_ha"],
+            )
             for f in plain.only_kept(everything)
         ],
     )
@@ -72,7 +86,11 @@ def test_quarantine(jts, awkward, stream):
     assert_same_rows(
         release["quarantined"].select("layer_no", "fid", "shape", "finding"),
         [
-            (*f["key"], f["shape"], "no_surface" if f["plain"] else "missing" if f["shape"] is None else "unreadable")
+            (
+                *f["key"],
+                f["shape"],
+                "no_surface" if f["plain"] else "missing" if f["shape"] is None else "unreadable",
+            )
             for f in everything
             if not f["surface"]
         ],
@@ -80,12 +98,18 @@ def test_quarantine(jts, awkward, stream):
 
 
 def single_events(folder):
-    return list({event["event_id"]: event for event in read_rows(folder, "process_events")}.values())
+    return list(
+        {event["event_id"]: event for event in read_rows(folder, "process_events")}.values()
+    )
 
 
 def test_monthly_counts(awkward, stream):
-    countable = [e for e in single_events(awkward) if e["event_ts"] and e["event_type_id"] is not None]
-    months = plain.grouped(countable, lambda e: (e["event_ts"].date().replace(day=1), e["event_type_id"]))
+    countable = [
+        e for e in single_events(awkward) if e["event_ts"] and e["event_type_id"] is not None
+    ]
+    months = plain.grouped(
+        countable, lambda e: (e["event_ts"].date().replace(day=1), e["event_type_id"])
+    )
 
     def is_late(event):
         return (event["recorded_at"] or event["event_ts"]) - event["event_ts"] > timedelta(days=30)
@@ -105,25 +129,35 @@ def test_incomplete_events_are_set_aside(awkward, stream):
 
 def test_process_status(spark, awkward, stream):
     code_lists = TableFolder(spark, awkward)["code_lists"]
-    release = stream(lambda inbox, store: events.keep_process_status(inbox, code_lists, store), "process_events")
-    labels = {r["code_id"]: r["code_label"] for r in read_rows(awkward, "code_lists") if r["list_name"] == "event"}
+    release = stream(partial(events.keep_process_status, code_lists=code_lists), "process_events")
+    labels = {
+        r["code_id"]: r["code_label"]
+        for r in read_rows(awkward, "code_lists")
+        if r["list_name"] == "event"
+    }
     timed = [e for e in single_events(awkward) if e["event_ts"] and e["process_id"] is not None]
     expected = []
     for process, rows in plain.grouped(timed, "process_id").items():
         ordered = sorted((e["event_ts"], e["event_id"], e["event_type_id"]) for e in rows)
         last_ts, last_id, last_type = ordered[-1]
-        expected.append((process, ordered[0][0], last_id, last_ts, last_type, labels.get(last_type)))
+        expected.append(
+            (process, ordered[0][0], last_id, last_ts, last_type, labels.get(last_type))
+        )
     assert_same_rows(release["process_status"], expected)
 
 
 def test_snapshots(awkward, stream):
     release = stream(snapshots.keep_sources_published, "snapshot_runs")
     expected = []
-    for source, runs in plain.grouped(plain.replay(read_rows(awkward, "snapshot_runs")), "source_id").items():
+    for source, runs in plain.grouped(
+        plain.replay(read_rows(awkward, "snapshot_runs")), "source_id"
+    ).items():
         shown = [None] * 5
         if good := runs[-1]["last_good"]:
             kept = plain.only_kept(plain.archive_features(good["payload"]))
             shown = [good["run_id"], good["started_at"].date(), plain.sha256(good["payload"])]
             shown += [len(kept), plain.total(f["area_ha"] for f in kept)]
-        expected.append((source, len(runs), sum(r["outcome"] in ("loaded", "unchanged") for r in runs), *shown))
+        expected.append(
+            (source, len(runs), sum(r["outcome"] in ("loaded", "unchanged") for r in runs), *shown)
+        )
     assert_same_rows(source_summary(release).drop("published_run_id"), expected)
