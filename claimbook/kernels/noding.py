@@ -85,9 +85,8 @@ def _snap_round(edges: Edges, grid: np.ndarray) -> Edges:
     owner, centre = np.r_[row, row, row[cut]], np.r_[a, b, at]
     order = np.lexsort((centre, owner))
     hot = order[run_starts(owner[order], centre[order])]
-    edge, cell = np.sort(
-        near_pairs(np.r_[row, owner[hot]], np.r_[a, centre[hot]], np.r_[b, centre[hot]]), axis=0
-    )
+    blocks = near_pairs(np.r_[row, owner[hot]], np.r_[a, centre[hot]], np.r_[b, centre[hot]])
+    edge, cell = np.sort(np.hstack(list(blocks)), axis=0)
     mixed = (edge < len(row)) & (cell >= len(row))
     edge, centre = edge[mixed], centre[hot[cell[mixed] - len(row)]]
     # An edge passes a cell if it runs between two opposite corners; only the lower left one counts.

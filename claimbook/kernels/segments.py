@@ -1,5 +1,6 @@
 """Exact tests on arrays of straight segments from points ``a`` to points ``b``."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +8,9 @@ import numpy as np
 # A floating-point determinant this close to zero, relative to its terms, may have the wrong sign.
 ROUNDING_MARGIN = 4 * np.finfo(float).eps
 
+# In a spiky shape nearly all edges are near each other. This bounds the pairs held at once.
+PAIRS_PER_STEP = 200_000
+
 
 def as_points(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Pair two arrays into values that compare by the first and then by the second."""
@@ -51,8 +55,11 @@ def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return sign
 
 
-def near_pairs(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of segments in one group whose boxes meet, by a sweep along X within bands of Y."""
+def near_pairs(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs of segments in one group whose boxes meet, as two rows and a block at a time.
+
+    They are found by a sweep along X within bands of Y.
+    """
     left, right = np.minimum(a.real, b.real), np.maximum(a.real, b.real)
     low, high = np.minimum(a.imag, b.imag), np.maximum(a.imag, b.imag)
     height = 8 * (np.bincount(group, high - low) / np.bincount(group).clip(1))
@@ -63,11 +70,14 @@ def near_pairs(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndar
     segment, band = segment[order], band[order]
     lane = run_starts(group[segment], band).cumsum()
     reach = as_points(lane, left[segment]).searchsorted(as_points(lane, right[segment]), "right")
-    here, there = spread(np.arange(1, len(segment) + 1), reach)
-    i, j = segment[here], segment[there]
-    once = band[here] == np.maximum(first_band[i], first_band[j])
-    meet = once & (low[i] <= high[j]) & (low[j] <= high[i])
-    return i[meet], j[meet]
+    position = np.arange(len(segment))
+    step = (reach - position).cumsum() // PAIRS_PER_STEP
+    for block in np.split(position, np.flatnonzero(np.diff(step)) + 1):
+        owner, there = spread(block + 1, reach[block])
+        i, j = segment[block[owner]], segment[there]
+        once = band[there] == np.maximum(first_band[i], first_band[j])
+        meet = once & (low[i] <= high[j]) & (low[j] <= high[i])
+        yield np.array([i[meet], j[meet]])
 
 
 class Contacts(NamedTuple):
@@ -80,14 +90,18 @@ class Contacts(NamedTuple):
 
 
 def contacts(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> Contacts:
-    i, j = near_pairs(group, a, b)
+    blocks = (_contacts_among(a, b, *pairs) for pairs in near_pairs(group, a, b))
+    return Contacts(*map(np.hstack, zip(*blocks)))
+
+
+def _contacts_among(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> Contacts:
     host, guest = np.concatenate([i, i, j, j]), np.concatenate([j, j, i, i])
     point = np.concatenate([a[j], b[j], a[i], b[i]])
     side = turn(a[host], b[host], point)
     sides = side.reshape(4, -1)
     crosses = (sides[0] * sides[1] < 0) & (sides[2] * sides[3] < 0)
     host, guest, point = (column[side == 0] for column in (host, guest, point))
-    within = (np.minimum(a, b)[host] <= point) & (point <= np.maximum(a, b)[host])
+    within = (np.minimum(a[host], b[host]) <= point) & (point <= np.maximum(a[host], b[host]))
     return Contacts(np.array([i[crosses], j[crosses]]), host[within], guest[within], point[within])
 
 

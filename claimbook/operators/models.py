@@ -20,6 +20,9 @@ TRAIT_BUCKETS = 4_096
 # Years are grouped into bands of this length.
 YEARS_PER_BAND = 4
 
+# How hard coefficients are pulled towards zero, counted in examples; it fades as the data grows.
+PRIOR_WEIGHT = 5
+
 # Region centres are settled once moving them would lower the cost by less than this share.
 SETTLED_GAIN = 0.002
 
@@ -52,29 +55,27 @@ def activity_examples(registry: DataFrame, events: DataFrame) -> DataFrame:
         "events": "floor(log2(event_count))",
     }
     words = ", ".join(f"concat_ws(' ', '{name}', {value})" for name, value in traits.items())
-    examples = processes(registry).join(history, "process_id", "left").select(
-        "process_id",
-        (~F.col("is_live")).alias("is_inactive"),
-        held_out().alias("held_out"),
-        F.expr(
-            f"concat(array({words}), coalesce(transform(event_types, t -> 'had ' || t), array()))"
-        ).alias("traits"),
-    )
-    hashing = HashingTF(
-        inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS, binary=True
+    had = "coalesce(transform(event_types, kind -> 'had ' || kind), array())"
+    examples = (
+        processes(registry)
+        .join(history, "process_id", "left")
+        .selectExpr(
+            "process_id", "NOT is_live AS is_inactive", f"array({words}) || {had} AS traits"
+        )
+        .withColumn("held_out", held_out())
     )
-    return hashing.transform(examples).drop("traits")
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS)
+    return hashing.setBinary(True).transform(examples).drop("traits")
 
 
 def train_activity_model(examples: DataFrame, path: str) -> bool:
     """Fit a logistic regression and save it at the new ``path``; False without examples."""
-    training = examples.filter("NOT held_out").selectExpr(
-        "features", "double(is_inactive) AS label"
-    )
+    label = F.col("is_inactive").cast("double").alias("label")
+    training = examples.filter("NOT held_out").select("features", label)
     size = training.count()
     if size:
         regression = LogisticRegression(
-            family="binomial", regParam=5 / size, standardization=False, maxIter=25
+            family="binomial", regParam=PRIOR_WEIGHT / size, standardization=False, maxIter=25
         )
         regression.fit(training).save(path)
     return size > 0
@@ -106,10 +107,12 @@ def predict_uses(links: DataFrame, registry: DataFrame) -> DataFrame:
     or failing that of all. The model is a few tables of counts, so it needs no pass over the data
     beyond one aggregation, and any number of minerals and uses is fine.
     """
-    pairs = links.dropna(subset=["process_id", "substance_id"]).groupBy(
-        "process_id", "substance_id"
+    pairs = (
+        links.dropna(subset=["process_id", "substance_id"])
+        .groupBy("process_id", "substance_id")
+        .agg(F.min("use_id").alias("known_use_id"))
+        .withColumn("held_out", held_out())
     )
-    pairs = pairs.agg(F.min("use_id").alias("known_use_id")).withColumn("held_out", held_out())
     placed = lookup(pairs, processes(registry).select("process_id", "phase_id"), ["process_id"])
     seen = (
         placed.filter("known_use_id IS NOT NULL AND NOT held_out")
@@ -122,9 +125,8 @@ def predict_uses(links: DataFrame, registry: DataFrame) -> DataFrame:
         winner = F.min(F.struct(-F.col("votes"), "known_use_id")).getField("known_use_id")
         return votes.groupBy(*context).agg(winner.alias(name))
 
-    for name, context in {
-        "in_phase": ["substance_id", "phase_id"], "of_mineral": ["substance_id"]
-    }.items():
+    contexts = {"in_phase": ["substance_id", "phase_id"], "of_mineral": ["substance_id"]}
+    for name, context in contexts.items():
         placed = lookup(placed, commonest(name, *context), context)
     prediction = F.coalesce("in_phase", "of_mineral", commonest("of_all").scalar())
     return placed.select(*pairs.columns, prediction.alias("predicted_use_id"))

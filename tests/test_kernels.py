@@ -6,7 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimbook.kernels import faces, thinning
@@ -26,6 +26,9 @@ from claimbook.kernels.validity import REASONS, invalid_reasons
 from tests.support import plain, shapes
 
 SQUARE = shapes.known("square")
+ANY_NUMBER = st.floats()
+# Repair needs the difference of any two finite ordinates to be finite too.
+NO_OVERFLOW = st.floats(-1e300, 1e300) | st.sampled_from([math.nan, math.inf, -math.inf])
 
 
 def decode(drawn):
@@ -45,10 +48,10 @@ def skewed(shape, random):
 
 
 @st.composite
-def any_shapes(draw):
+def any_shapes(draw, ordinates=ANY_NUMBER):
     extra, multi = draw(st.sampled_from(["", "Z", "M", "ZM"])), draw(st.booleans())
     rings = st.lists(
-        st.lists(st.tuples(*[st.floats()] * (2 + len(extra))), min_size=1, max_size=5), max_size=3
+        st.lists(st.tuples(*[ordinates] * (2 + len(extra))), min_size=1, max_size=5), max_size=3
     )
     return shapes.Plain(draw(st.lists(rings, max_size=3)) if multi else [draw(rings)], multi, extra)
 
@@ -183,6 +186,21 @@ def test_repairs_are_valid_when_edges_nearly_coincide(jts):
     assert all(jts.read(to_wkb(shape)).isValid() for shape in repaired)
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@settings(deadline=None)
+@given(st.lists(any_shapes(NO_OVERFLOW), max_size=3))
+def test_any_readable_shape_can_be_made_valid(drawn):
+    assert not any(invalid_reasons(faces.repair(decode(drawn))))
+
+
+def test_a_shape_of_thousands_of_long_spikes_is_judged_in_blocks():
+    tips = np.exp(2j * np.pi * np.arange(3_000) / 3_000) * np.tile([50_000, 100], 1_500)
+    star = [(tip.real, tip.imag) for tip in [*tips, tips[0]]]
+    bent = [*star[:1_000], star[1_004], *star[1_001:]]
+    batch = [from_wkb(shapes.polygon(ring)) for ring in (star, bent)]
+    assert invalid_reasons(batch) == [None, "Self-intersection"]
+
+
 def test_unions_and_clips_agree_with_jts(jts):
     random = Random(4)
     repaired = faces.repair(

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,16 @@ def test_rebuild_publishes_all_tables_as_one_release(spark, jts, folder, tmp_pat
     assert_same_rows(totals, expected)
 
 
+def test_published_tables_are_fit_for_lookup_by_process(scattered, awkward, tmp_path):
+    release = rebuild.rebuild(TableFolder(scattered, awkward), Store(scattered, tmp_path))
+    for name in ("clean_features", *rebuild.MARTS):
+        paths = sorted(release[name].inputFiles())
+        ids = [
+            p for path in paths for p in pq.read_table(path)["process_id"].drop_null().to_pylist()
+        ]
+        assert len(paths) > 1 and ids == sorted(ids)
+
+
 def test_a_failed_rebuild_leaves_the_last_one_and_a_repeat_gives_the_same(spark, awkward, tmp_path):
     store, tables = Store(spark, tmp_path), dict(TableFolder(spark, awkward))
     before = tuples(rebuild.table_totals(rebuild.rebuild(tables, store, date(2024, 1, 1))))
