@@ -1,4 +1,4 @@
-"""Plane geometry on edges, as built-in expressions.
+"""Surfaces as nested arrays of edges, which built-in expressions can work on.
 
 An *edge* is a struct ``(x1, y1, x2, y2)`` with the surface on its left. A *box* is any struct with
 the four bounds. A *run* is a box with a few consecutive ``edges``, and a *surface* is a box with
@@ -43,11 +43,11 @@ def mass_of(surface: Column) -> Column:
     """
 
     def add(sums: Column, edge: Column) -> Column:
-        area = _side(edge, surface.min_x, surface.min_y) / 2
+        x1, y1 = edge.x1 - surface.min_x, edge.y1 - surface.min_y
+        x2, y2 = edge.x2 - surface.min_x, edge.y2 - surface.min_y
+        area = (x1 * y2 - x2 * y1) / 2
         return _named(
-            area=sums.area + area,
-            x=sums.x + area * (edge.x1 + edge.x2 - 2 * surface.min_x) / 3,
-            y=sums.y + area * (edge.y1 + edge.y2 - 2 * surface.min_y) / 3,
+            area=sums.area + area, x=sums.x + area * (x1 + x2) / 3, y=sums.y + area * (y1 + y2) / 3
         )
 
     def finish(sums: Column) -> Column:
@@ -75,32 +75,5 @@ def boxes_meet(a: Column, b: Column, reach: float = 0.0, axes: str = "xy") -> Co
     )
 
 
-def has_run_inside(inner: Column, outer: Column) -> Column:
-    """Whether one surface has a run that fits in the other's bounds and starts on its ground."""
-
-    def is_inside(run: Column) -> Column:
-        fits_x = (outer.min_x <= run.min_x) & (run.max_x <= outer.max_x)
-        fits_y = (outer.min_y <= run.min_y) & (run.max_y <= outer.max_y)
-        return fits_x & fits_y & _covers(outer, run.edges[0].x1, run.edges[0].y1)
-
-    return F.exists(inner.runs, is_inside)
-
-
-def _covers(surface: Column, x: Column, y: Column) -> Column:
-    """Whether an odd number of the surface's edges pass below a point."""
-
-    def flip_if_below(odd: Column, edge: Column) -> Column:
-        passes = (edge.x1 <= x) != (edge.x2 <= x)
-        return odd != (passes & ((_side(edge, x, y) > 0) == (edge.x1 < edge.x2)))
-
-    runs = F.filter(surface.runs, lambda run: x.between(run.min_x, run.max_x) & (run.min_y <= y))
-    return F.aggregate(F.flatten(runs.edges), F.lit(False), flip_if_below)
-
-
-def _side(edge: Column, x: Column, y: Column) -> Column:
-    """Twice the area between an edge and a point: positive on its left, negative on its right."""
-    return (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
-
-
 def _named(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -8,6 +8,7 @@ from claimbook.kernels.rings import Rings
 from claimbook.kernels.segments import (
     as_points,
     contacts,
+    following,
     near_pairs,
     run_starts,
     turn,
@@ -35,10 +36,8 @@ def cut_edges(rings: Rings, grid: float = 0.0) -> Edges:
     edges, and in the rare shape where that makes them meet others, all are moved onto the finest
     grid that its coordinates allow.
     """
-    points = rings.points
-    edges = Edges(
-        rings.row[rings.ring], points, points[rings.following()], np.ones_like(rings.ring)
-    )
+    ends = rings.points[following(rings.ring)]
+    edges = Edges(rings.row[rings.ring], rings.points, ends, np.ones_like(rings.ring))
     if grid:
         return _snap_round(edges, np.full(rings.row_count, grid))
     edges = _distinct(edges)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from claimbook.kernels.encoding import POLYGON, Shape
-from claimbook.kernels.segments import as_points, run_starts, turn
+from claimbook.kernels.segments import as_points, following, run_starts, turn
 
 
 class Rings(NamedTuple):
@@ -53,25 +53,18 @@ class Rings(NamedTuple):
         starts = run_starts(self.ring)
         return np.flatnonzero(starts), np.flatnonzero(np.roll(starts, -1))
 
-    def following(self) -> np.ndarray:
-        """The position of the next vertex around the ring, for every vertex."""
-        first, last = self.ends()
-        following = np.arange(1, len(self.points) + 1)
-        following[last] = first
-        return following
-
     def corners(self) -> "Rings":
         """These rings without their closing vertices and consecutive repeats."""
-        return self.keep(self.points != self.points[self.following()])
+        return self.keep(self.points != self.points[following(self.ring)])
 
     def counter_clockwise(self) -> np.ndarray:
         """Whether each simple ring turns left at its least corner; exact even for slivers."""
         corners = self.corners()
-        points, following = corners.points, corners.following()
+        points, ahead = corners.points, following(corners.ring)
         first, last = corners.ends()
         least = np.minimum.reduceat(points, first).repeat(last - first + 1)
-        before = np.flatnonzero(points[following] == least)
-        after = following[following[before]]
+        before = np.flatnonzero(points[ahead] == least)
+        after = ahead[ahead[before]]
         result = np.zeros(len(self.row), bool)
         result[corners.ring[before]] = turn(points[before], least[before], points[after]) > 0
         return result
@@ -87,7 +80,7 @@ class Rings(NamedTuple):
     def areas(self) -> np.ndarray:
         """The area of every valid shape."""
         local = self.points - self.points[self.ends()[0]][self.ring]
-        wedges = (local.conj() * local[self.following()]).imag / 2
+        wedges = (local.conj() * local[following(self.ring)]).imag / 2
         enclosed = np.abs(np.bincount(self.ring, wedges, len(self.row)))
         return np.bincount(self.row, np.where(self.is_shell, enclosed, -enclosed), self.row_count)
 
@@ -107,14 +100,14 @@ class Rings(NamedTuple):
         """Cut each shape's rings to its box (Sutherland-Hodgman); they may retrace its sides."""
         rings = self
         for side, limits in enumerate(boxes):
-            axis, following = side % 2, rings.following()
+            axis, ahead = side % 2, following(rings.ring)
             xy = np.column_stack([rings.points.real, rings.points.imag])
             limit = limits[rings.row[rings.ring]]
             margin = xy[:, axis] - limit if side < 2 else limit - xy[:, axis]
-            crosses = np.sign(margin) * np.sign(margin[following]) < 0
+            crosses = np.sign(margin) * np.sign(margin[ahead]) < 0
             # Measuring from the inner end gives both rings along a shared edge the same cut.
-            inner = np.where(margin > 0, np.arange(len(xy)), following)[crosses]
-            outer = np.where(margin > 0, following, np.arange(len(xy)))[crosses]
+            inner = np.where(margin > 0, np.arange(len(xy)), ahead)[crosses]
+            outer = np.where(margin > 0, ahead, np.arange(len(xy)))[crosses]
             share = margin[inner] / (margin[inner] - margin[outer])
             cuts = xy.copy()
             cuts[crosses] = xy[inner] + share[:, None] * (xy[outer] - xy[inner])

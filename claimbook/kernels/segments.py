@@ -24,6 +24,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def following(loop: np.ndarray) -> np.ndarray:
+    """The next position within each run of equal values, going round from its last to its first."""
+    starts = run_starts(loop)
+    after = np.arange(1, len(loop) + 1)
+    after[np.roll(starts, -1)] = np.flatnonzero(starts)
+    return after
+
+
 def spread(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every ``i`` paired with every value from ``start[i]`` up to ``stop[i]``."""
     size = stop - start

@@ -7,7 +7,7 @@ import numpy as np
 from claimbook.kernels.encoding import LINE, POLYGONAL, Shape
 from claimbook.kernels.graph import least_connected
 from claimbook.kernels.rings import Rings
-from claimbook.kernels.segments import contacts, surrounding, turn
+from claimbook.kernels.segments import contacts, following, surrounding, turn
 
 # Why a shape is invalid. The first that applies is reported.
 REASONS = (
@@ -63,9 +63,9 @@ def _vertex_faults(rings: Rings) -> Faults:
 
 def _topology_faults(closed: Rings) -> Faults:
     rings = closed.corners()
-    ring, following = rings.ring, rings.following()
-    a, b, before = rings.points, rings.points[following], np.empty_like(rings.points)
-    before[following] = a
+    ring, ahead = rings.ring, following(rings.ring)
+    a, b, before = rings.points, rings.points[ahead], np.empty_like(rings.points)
+    before[ahead] = a
     crossing, host, guest, point = contacts(rings.row[ring], a, b)
     yield CROSSING, ring[crossing[0]]
 

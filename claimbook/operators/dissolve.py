@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions import shapes
-from claimbook.operators.skew import fill_cores, lookup
+from claimbook.functions.scalars import total
+from claimbook.operators.skew import lookup
 from claimbook.operators.spatial import TILE, in_tiles
 from claimbook.schemas import BOUNDS
 from claimbook.storage.folders import checkpoint, checkpoint_and_measure, scratch_table
@@ -16,7 +17,10 @@ from claimbook.storage.folders import checkpoint, checkpoint_and_measure, scratc
 TILE_METRES = 8_192.0
 
 # About this many shapes are merged in one step.
-FAN_IN = 64
+FAN_IN = 32
+
+# Merging costs far more per byte than Spark assumes when it sizes tasks, so they are sized here.
+SHAPES_PER_TASK = 50_000
 
 # Stitching joins this many tiles along each axis per pass. An odd number centres every grid on the
 # same tile, so no line is a seam in all of them.
@@ -57,35 +61,38 @@ def dissolve(surfaces: DataFrame, keys: Sequence[str], side: float = TILE_METRES
     cell = [*keys, *TILE]
     parts = scratch_table(clip_to_tiles(surfaces.select(*keys, "shape", *BOUNDS), side), "tiles")
     crowds, found = checkpoint_and_measure(
-        parts.groupBy(*cell).agg(F.count("*").alias("crowd")).filter(F.col("crowd") > FAN_IN),
-        largest=F.max("crowd"),
+        parts.groupBy(*cell).agg(F.count("*").alias("crowd")),
+        shapes=total("crowd"),
+        largest=F.zeroifnull(F.max("crowd")),
     )
-    few = parts
-    if found["largest"]:
-        few = _thin_out(lookup(parts, crowds, cell), cell, found["largest"])
-    return _merge(fill_cores(_bundle(few, cell), parts))
+    if found["largest"] > FAN_IN:
+        marked = lookup(parts, crowds.filter(F.col("crowd") > FAN_IN), cell)
+        parts = _thin_out(marked, cell, found["largest"], found["shapes"])
+    return _merge(parts, cell, found["shapes"])
 
 
-def _thin_out(parts: DataFrame, cell: list[str], largest_crowd: int) -> DataFrame:
+def _thin_out(parts: DataFrame, cell: list[str], largest_crowd: int, shape_count: int) -> DataFrame:
     """Merge within the cells that have a ``crowd`` until none has more than ``FAN_IN`` shapes."""
-    parts = parts.withColumn("lot", F.xxhash64("shape"))
+    parts = scratch_table(parts.withColumn("lot", F.xxhash64("shape")), "crowds")
     widths = takewhile(lambda width: width < largest_crowd, (FAN_IN**depth for depth in count(1)))
     merged = parts.drop("crowd").limit(0)
     for width in sorted(widths, reverse=True):
         joining = parts.filter(F.col("crowd").between(width + 1, width * FAN_IN)).drop("crowd")
         dealt = merged.unionByName(joining).withColumn("lot", F.pmod("lot", F.lit(width)))
-        merged = checkpoint(_merge(_bundle(dealt, [*cell, "lot"])))
+        merged = checkpoint(_merge(dealt, [*cell, "lot"], shape_count))
     return merged.unionByName(parts.filter("crowd IS NULL").drop("crowd"))
 
 
-def _bundle(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+def _merge(rows: DataFrame, group: Sequence[str], shape_count: int) -> DataFrame:
     """Copies of a shape collapse before the shuffle, however many there are."""
-    return rows.groupBy(*group).agg(F.collect_set("shape").alias("bundle"))
-
-
-def _merge(bundles: DataFrame) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     merged = shapes.union(F.expr("if(size(bundle) > 1, bundle, NULL)"))
-    return bundles.withColumn("shape", F.coalesce(merged, F.get("bundle", 0))).drop("bundle")
+    return (
+        rows.groupBy(*group)
+        .agg(F.collect_set("shape").alias("bundle"))
+        .repartition(max(cores, shape_count // SHAPES_PER_TASK), F.xxhash64(*group))
+        .select(*group, F.coalesce(merged, F.get("bundle", 0)).alias("shape"))
+    )
 
 
 def single_polygons(rows: DataFrame) -> DataFrame:
@@ -115,5 +122,6 @@ def stitch(dissolved: DataFrame, keys: Sequence[str], side: float = TILE_METRES)
             return reduce(DataFrame.unionByName, finished)
         half = STITCH_GROWTH // 2
         larger = {axis: F.floor((F.col(axis) + half) / STITCH_GROWTH) for axis in TILE}
-        dissolved = _merge(_bundle(polygons.filter(~clear).withColumns(larger), [*keys, *TILE]))
+        cut = polygons.filter(~clear).withColumns(larger)
+        dissolved = _merge(cut, [*keys, *TILE], found["cut"])
         side, offset = side * STITCH_GROWTH, offset + side * half

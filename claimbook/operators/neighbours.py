@@ -37,9 +37,9 @@ def nearest_active_claims(features: DataFrame, radius: float, count: int) -> Dat
     results = []
     for step in SEARCH_STEPS:
         reach = step * radius + 10**-DISTANCE_DECIMALS
-        pairs = spatial.surface_pairs(searching, ["area"], claims, ["claim"], reach, others)
+        pairs = spatial.surface_pairs(searching, ["area"], claims, ["claim"], reach)
         found = (
-            spatial.distances(pairs, ["area", "claim"], reach)
+            spatial.distances(pairs.filter(others), ["area", "claim"], reach)
             .selectExpr(
                 "area.fid AS available_fid",
                 "claim.fid AS active_fid",

@@ -104,24 +104,18 @@ def municipality_coverage(features: DataFrame, municipalities: DataFrame) -> Dat
 def claim_overlaps(features: DataFrame) -> DataFrame:
     """Each pair of features of different processes that share ground, the lower key first.
 
-    Features of one process with the same shape are measured as one, and never against each other.
+    Features of one process are never compared, and those with the same shape are measured as one.
     """
-    claim = F.struct("process_id", digest("shape").alias("outline"))
-    named = features.filter("process_id IS NOT NULL").withColumn("claim", claim)
-    distinct = named.select("claim", *BOUNDS, "runs").dropDuplicates(["claim"])
-    distinct = scratch_table(distinct, "claims")
-    pairs = spatial.surface_pairs(
-        distinct.withColumnRenamed("claim", "one"),
-        ["one"],
-        distinct.withColumnRenamed("claim", "other"),
-        ["other"],
-        where="one.process_id < other.process_id",
-    )
-    overlaps = _overlaps(pairs, ["one", "other"])
-    member = F.struct(*FEATURE_KEY, "process_id", "surface_ha")
-    for side in ("one", "other"):
-        members = named.select(F.col("claim").alias(side), member.alias(f"{side}_feature"))
-        overlaps = lookup(overlaps, members, [side], "inner")
+    claim = ["process_id", "outline"]
+    one, other = ["one_process", "one_outline"], ["other_process", "other_outline"]
+    named = features.filter("process_id IS NOT NULL").withColumn("outline", digest("shape"))
+    distinct = scratch_table(named.select(*claim, *BOUNDS, "runs").dropDuplicates(claim), "claims")
+    left, right = (distinct.withColumnsRenamed(dict(zip(claim, keys))) for keys in (one, other))
+    pairs = spatial.surface_pairs(left, one, right, other, owners=("one_process", "other_process"))
+    overlaps = _overlaps(pairs, [*one, *other])
+    members = named.select(*claim, F.struct(*FEATURE_KEY, "process_id", "surface_ha"))
+    overlaps = lookup(overlaps, members.toDF(*one, "one_feature"), one, "inner")
+    overlaps = lookup(overlaps, members.toDF(*other, "other_feature"), other, "inner")
     return overlaps.selectExpr(
         "least(one_feature, other_feature) AS a",
         "greatest(one_feature, other_feature) AS b",

@@ -3,6 +3,9 @@
 A measure on a pair of surfaces is a sum or a minimum over pairs of their edges (see
 ``claimbook.functions.edges``). Comparing runs of edges first skips most of those in detailed
 shapes, and the rest are aggregated as they are generated, so they are never stored or shuffled.
+
+The measures use generators and no higher-order functions on purpose. Those would end the generated
+code right after the join, where Spark would buffer a detailed shape once per neighbour.
 """
 
 from collections.abc import Sequence
@@ -49,7 +52,9 @@ def in_tiles(rows: DataFrame, side: Column | float, margin: Column | float = 0.0
     return rows
 
 
-def near_pairs(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFrame:
+def near_pairs(
+    left: DataFrame, right: DataFrame, reach: float = 0.0, owners: tuple[str, str] | None = None
+) -> DataFrame:
     """Each pair of a left and a right row whose bounds come within ``reach``, once.
 
     A box is at home on the level of the grid whose cells are just large enough for it, where it
@@ -57,7 +62,10 @@ def near_pairs(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFra
     level. So a huge shape is not copied into thousands of small cells, and small shapes are not all
     compared inside a large one.
 
-    Both inputs are read twice and should be stored. Their other columns must have distinct names.
+    ``owners`` names a column on each side. Only pairs whose left owner is the lesser are then
+    formed, and the rows of one owner are not even compared, however many lie in one place.
+
+    Both inputs are read repeatedly and should be stored. Their other columns need distinct names.
     """
     widened = {side: F.col(side) + (reach if "max" in side else -reach) for side in BOUNDS}
     home = F.expr(f"ceil(log({GRID_GROWTH}, greatest(max_x - min_x, max_y - min_y, 1)))")
@@ -79,18 +87,32 @@ def near_pairs(left: DataFrame, right: DataFrame, reach: float = 0.0) -> DataFra
             .drop("home", *BOUNDS)
         )
 
+    left, right = in_cells(left, "a"), in_cells(right, "b")
+    met = _join_across_owners(left, right, cell, *owners) if owners else left.join(right, cell)
     # Of the cells that a pair shares, the one with the least corner of their overlap reports it.
     a, b = F.col("box_a"), F.col("box_b")
     return (
-        in_cells(left, "a")
-        .join(in_cells(right, "b"), cell)
-        .filter(edges.boxes_meet(a, b))
+        met.filter(edges.boxes_meet(a, b))
         .filter(F.floor(F.greatest(a.min_x, b.min_x) / cell_side) == F.col("tile_x"))
         .filter(F.floor(F.greatest(a.min_y, b.min_y) / cell_side) == F.col("tile_y"))
         .drop(*cell, "box_a", "box_b")
     )
 
 
+def _join_across_owners(
+    left: DataFrame, right: DataFrame, cell: list[str], left_owner: str, right_owner: str
+) -> DataFrame:
+    """A left row first meets one box per owner in its cell, and then the rows of those it may."""
+    extent = [F.expr(f"{side[:3]}(box_b.{side}) AS {side}") for side in BOUNDS]
+    holdings = right.groupBy(*cell, right_owner).agg(F.struct(*extent).alias("extent"))
+    wanted = (
+        lookup(left, holdings, cell, "inner")
+        .filter(F.col(left_owner) < F.col(right_owner))
+        .filter(edges.boxes_meet(F.col("box_a"), F.col("extent")))
+    )
+    return wanted.drop("extent").join(right, [*cell, right_owner])
+
+
 def attach(pairs: DataFrame, name: str, surfaces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each pair, as struct ``name``, the surface that its ``keys`` identify."""
     return lookup(pairs, surfaces.select(*keys, surface_struct(name)), keys)
@@ -102,14 +124,15 @@ def surface_pairs(
     right: DataFrame,
     right_keys: Sequence[str],
     reach: float = 0.0,
-    where: str = "true",
+    owners: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """The ``near_pairs`` of stored surfaces whose keys meet ``where``, as ``a`` and ``b``.
+    """The keys of the ``near_pairs`` of stored surfaces, with the two as ``a`` and ``b``.
 
     Only keys and bounds go through the grid. Edges are fetched for the pairs that are left.
     """
-    pairs = near_pairs(left.select(*left_keys, *BOUNDS), right.select(*right_keys, *BOUNDS), reach)
-    return attach(attach(pairs.filter(where), "a", left, left_keys), "b", right, right_keys)
+    boxes = left.select(*left_keys, *BOUNDS), right.select(*right_keys, *BOUNDS)
+    pairs = near_pairs(*boxes, reach, owners)
+    return attach(attach(pairs, "a", left, left_keys), "b", right, right_keys)
 
 
 def shared_areas(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -123,7 +146,7 @@ def shared_areas(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         (gap_west * gap_west + gap_east * gap_east) / abs(gap_west - gap_east),
         abs(gap_west + gap_east)) / 2"""
     return (
-        _edge_pairs(pairs, keys, 0.0, "x")
+        _edge_pairs(pairs, keys, reach=0.0)
         .filter("west < east")
         .selectExpr("*", "a_dy / a_dx AS a_slope", "b_dy / b_dx AS b_slope")
         .selectExpr(
@@ -141,34 +164,37 @@ def shared_areas(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def distances(pairs: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
     """The shortest ``distance`` between ``a`` and ``b`` per ``keys``, if it is at most ``reach``.
 
-    It is that between their outlines, or 0 if one lies inside the other.
+    It is 0 if two edges cross, or if one surface winds around a vertex of the other: more of its
+    edges pass below that vertex eastwards than westwards. Otherwise it is that from some vertex to
+    some edge, and every vertex is the start of an edge.
     """
-    # For a nested pair, a single run is compared with itself, which gives 0 at once.
-    a, b = F.col("a"), F.col("b")
-    one_run = a.withField("runs", F.slice(a.runs, 1, 1))
-    pairs = pairs.withColumn("nested", edges.has_run_inside(a, b) | edges.has_run_inside(b, a))
-    if_nested = F.when(F.col("nested"), one_run)
-    pairs = pairs.withColumns({"a": if_nested.otherwise(a), "b": if_nested.otherwise(b)})
-    # Edges that don't cross are nearest at an end of one, and every end starts the next edge.
     return (
-        _edge_pairs(pairs, keys, reach, "xy")
+        _edge_pairs(pairs, keys, reach)
         .selectExpr(
             "*",
-            "a_dx * dy - a_dy * dx AS side_of_a",
-            "b_dy * dx - b_dx * dy AS side_of_b",
+            "a_dx * dy - a_dy * dx AS left_of_a",
+            "b_dy * dx - b_dx * dy AS left_of_b",
             "a_dx * b_dy - a_dy * b_dx AS turn",
+            "int(a_x1 <= b_x1) - int(a_x2 <= b_x1) AS a_passes",
+            "int(b_x1 <= a_x1) - int(b_x2 <= a_x1) AS b_passes",
             f"{_clamped('dx * a_dx + dy * a_dy', 'a_dx * a_dx + a_dy * a_dy')} AS along_a",
             f"{_clamped('-dx * b_dx - dy * b_dy', 'b_dx * b_dx + b_dy * b_dy')} AS along_b",
         )
         .selectExpr(
             *keys,
-            """west <= east AND south <= north AND side_of_a * (side_of_a + turn) < 0
-               AND side_of_b * (side_of_b - turn) < 0 AS crossing""",
+            """west <= east AND south <= north AND left_of_a * (left_of_a + turn) < 0
+               AND left_of_b * (left_of_b - turn) < 0 AS crossing""",
+            """if(a_passes * left_of_a > 0, a_passes, 0)
+               + if(b_passes * left_of_b > 0, b_passes, 0) AS winding""",
             "pow(dx - along_a * a_dx, 2) + pow(dy - along_a * a_dy, 2) AS to_a",
             "pow(dx + along_b * b_dx, 2) + pow(dy + along_b * b_dy, 2) AS to_b",
         )
         .groupBy(*keys)
-        .agg(F.expr("sqrt(min(if(crossing, 0, least(to_a, to_b))))").alias("distance"))
+        .agg(
+            F.expr("bool_or(crossing) OR sum(winding) > 0").alias("overlapping"),
+            F.expr("sqrt(min(least(to_a, to_b)))").alias("gap"),
+        )
+        .selectExpr(*keys, "if(overlapping, 0, gap) AS distance")
         .filter(F.col("distance") <= reach)
     )
 
@@ -177,8 +203,8 @@ def _clamped(part: str, whole: str) -> str:
     return f"least(greatest(try_divide({part}, {whole}), 0), 1)"
 
 
-def _edge_pairs(pairs: DataFrame, keys: Sequence[str], reach: float, axes: str) -> DataFrame:
-    """A row per edge of ``a`` and edge of ``b``, from runs within ``reach`` along ``axes``.
+def _edge_pairs(pairs: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+    """A row per edge of ``a`` and edge of ``b`` that come within ``reach`` along X.
 
     ``a_dx`` and ``a_dy`` lead along the first edge, ``b_dx`` and ``b_dy`` along the second, and
     ``dx`` and ``dy`` from the start of the first to that of the second. ``west``, ``east``,
@@ -186,15 +212,17 @@ def _edge_pairs(pairs: DataFrame, keys: Sequence[str], reach: float, axes: str)
     """
     return (
         pairs.selectExpr(*keys, "b", "explode(a.runs) AS run_a")
-        .filter(edges.boxes_meet(F.col("run_a"), F.col("b"), reach, axes))
+        .filter(edges.boxes_meet(F.col("run_a"), F.col("b"), reach, "x"))
         .selectExpr(*keys, "run_a", "explode(b.runs) AS run_b")
-        .filter(edges.boxes_meet(F.col("run_a"), F.col("run_b"), reach, axes))
+        .filter(edges.boxes_meet(F.col("run_a"), F.col("run_b"), reach, "x"))
         .selectExpr(*keys, "run_b", "inline(run_a.edges) AS (a_x1, a_y1, a_x2, a_y2)")
         .selectExpr("*", "inline(run_b.edges) AS (b_x1, b_y1, b_x2, b_y2)")
         .selectExpr(
             *keys,
             "a_x1",
+            "a_x2",
             "b_x1",
+            "b_x2",
             "a_x2 - a_x1 AS a_dx",
             "a_y2 - a_y1 AS a_dy",
             "b_x2 - b_x1 AS b_dx",
@@ -206,4 +234,5 @@ def _edge_pairs(pairs: DataFrame, keys: Sequence[str], reach: float, axes: str)
             "greatest(least(a_y1, a_y2), least(b_y1, b_y2)) AS south",
             "least(greatest(a_y1, a_y2), greatest(b_y1, b_y2)) AS north",
         )
+        .filter(F.col("west") - F.col("east") <= reach)
     )

@@ -219,6 +219,12 @@ def test_unions_and_clips_agree_with_jts(jts):
         assert inside == pytest.approx(jts.shared_area(expected, frame), abs=0.01)
 
 
+def test_a_union_keeps_no_vertices_on_straight_stretches():
+    strip = [from_wkb(shapes.polygon(shapes.box(x, 0, 10))) for x in range(50)]
+    (merged,) = faces.union(Rings.of([Shape(COLLECTION, 0, strip)]).oriented())
+    assert shapes.read(to_wkb(merged)).polygons == [[shapes.box(0, 0, 59, 10)]]
+
+
 def test_snapping_to_a_coarse_grid_gives_valid_shapes_on_that_grid():
     random = Random(5)
     repaired = faces.repair(decode([shapes.random_shape(random, 25) for _ in range(3_000)]))

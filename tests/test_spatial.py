@@ -8,8 +8,8 @@ from random import Random
 
 import pytest
 
-from claimbook.operators import cleaning, dissolve, footprints
-from claimbook.operators.spatial import near_pairs
+from claimbook.operators import cleaning, dissolve, footprints, overlay
+from claimbook.operators.spatial import distances, near_pairs, surface_pairs
 from claimbook.plans import spatial
 from claimbook.schemas import BOUNDS
 from claimbook.storage.store import Store
@@ -232,6 +232,15 @@ def test_copies_of_the_own_process_do_not_crowd_out_other_claims(spark, tmp_path
     assert_same_rows(spatial.nearest_active_claims(spark, folder), expected)
 
 
+def test_a_detailed_shape_with_very_many_neighbours_is_not_copied_for_each(spark):
+    circle = [(5e4 * math.cos(n / 3_000), 5e4 * math.sin(n / 3_000)) for n in range(18_800)]
+    dots = [shapes.box(400 * (n % 150) - 3e4, 400 * (n // 150) - 3e4, 10) for n in range(15_000)]
+    large = overlay.raw_surfaces(frame(spark, "active_areas", layer([*circle, circle[0]])))
+    small = overlay.raw_surfaces(frame(spark, "active_areas", layer(*dots)))
+    pairs = surface_pairs(large.withColumnRenamed("fid", "circle"), ["circle"], small, ["fid"])
+    assert tuples(distances(pairs, ["fid"], 1.0).groupBy("distance").count()) == [(0.0, 15_000)]
+
+
 def test_contiguous_blocks(spark, jts, folder):
     features = {f["key"]: f for f in plain.mapped(folder, jts)}
     links = [
