@@ -94,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.landing:
-        return landed_runs(spark, options.landing)
+        handled = Store(spark, options.store).current().get("manifest")
+        return landed_runs(spark, options.landing, handled)
     return TableFolder(spark, options.input)["snapshot_runs"]
 
 

@@ -20,7 +20,7 @@ def validate_archives(runs: DataFrame, store: Store) -> Release:
     """Publish ``verdicts`` on all downloads, and the unsound archives in ``quarantine``."""
     log = checkpoint(run_log(runs.filter(is_downloaded())))
     judged = loads.open_archives(runs, log, layers=()).runs
-    draft = store.draft()
+    draft = store.draft("validation")
     verdicts = draft.replace(
         "verdicts", judged.select("run_id", "source_id", "verdict", "layer_name")
     )
@@ -58,7 +58,7 @@ def ingest_layers(runs: DataFrame, store: Store) -> Release:
     The nine layers and ``unreadable_shapes`` are tables of loads, read with ``ledger.published``.
     ``refused`` says why newer archives were passed over.
     """
-    draft, log = store.draft(), run_log(runs)
+    draft, log = store.draft("ingest"), run_log(runs)
     if "sources" in draft.base:
         held = draft.base["sources"].select("source_id", F.struct(*RUN_ORDER).alias("held"))
         newer = F.isnull("held") | (F.struct(*RUN_ORDER) > F.col("held"))

@@ -36,7 +36,7 @@ def refresh(runs: DataFrame, store: Store, shared: Tables | None = None) -> Rele
 
 def prepare(runs: DataFrame, store: Store, shared: Tables | None = None) -> Draft:
     """Do all the work of ``refresh`` but leave it unpublished, as for a trial run."""
-    draft = store.draft()
+    draft = store.draft("refresh")
     decided = ledger.decide_new_runs(runs, draft.base, LAYERS)
     if decided is None:
         return draft

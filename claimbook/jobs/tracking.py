@@ -36,7 +36,7 @@ def _track(
     is_present: str,
     apply: Callable[[DataFrame, DataFrame | None], DataFrame],
 ) -> Release:
-    draft = store.draft()
+    draft = store.draft(table)
     decided = ledger.decide_new_runs(runs, draft.base, ["process_registry"])
     if decided is None:
         return draft.base
@@ -53,7 +53,7 @@ def _track(
 
 def update_change_feed(runs: DataFrame, store: Store) -> Release:
     """Append to ``feed`` the processes that each new load adds, removes or alters on the map."""
-    draft = store.draft()
+    draft = store.draft("feed")
     decided = ledger.decide_new_runs(runs, draft.base, ["process_registry", *AREA_LAYERS])
     if decided is None:
         return draft.base

@@ -102,7 +102,8 @@ def decide(
     # A success that wasn't opened repeats the published bytes.
     verdict = F.when(F.col("succeeded"), F.coalesce("verdict", F.lit(archives.SOUND)))
     judged = log.join(verdicts, "run_id", "left").withColumn("verdict", verdict)
-    return opened._replace(runs=checkpoint(_outcomes(judged.withColumn("setback", _setback()))))
+    outcomes = _outcomes(judged.withColumn("setback", _setback()))
+    return opened._replace(runs=scratch_table(outcomes, "outcomes"))
 
 
 def _from_first_difference(successes: DataFrame) -> DataFrame:
@@ -172,6 +173,5 @@ def open_newest(runs: DataFrame, log: DataFrame) -> Loads:
     refused = judged.filter(unsound).selectExpr("source_id", "run_id AS refused_run_id")
     others = lookup(successes, refused, ["source_id"], "inner").filter("run_id != refused_run_id")
     older = open_archives(runs, others.drop("refused_run_id"))
-    return Loads(
-        checkpoint(judged.unionByName(older.runs)), newest.records.unionByName(older.records)
-    )
+    judged = scratch_table(judged.unionByName(older.runs), "verdicts")
+    return Loads(judged, newest.records.unionByName(older.records))

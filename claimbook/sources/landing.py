@@ -105,11 +105,13 @@ def list_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """``list_snapshots`` with each file's bytes as ``payload``."""
-    listing, found = checkpoint_and_measure(
-        list_snapshots(spark, folder), cost=F.sum(F.col("size_bytes") + OPENING_BYTES)
-    )
+def read_snapshots(spark: SparkSession, folder: str, handled: DataFrame | None = None) -> DataFrame:
+    """``list_snapshots`` with each file's bytes as ``payload``, leaving ``handled`` runs unread."""
+    listing = list_snapshots(spark, folder)
+    if handled is not None:
+        listing = listing.join(handled, "run_id", "anti")
+    cost = F.sum(F.col("size_bytes") + OPENING_BYTES)
+    listing, found = checkpoint_and_measure(listing, cost=cost)
     tasks = max(spark.sparkContext.defaultParallelism, (found["cost"] or 0) // BYTES_PER_TASK)
     uri = Location(spark, folder).uri()
 
@@ -140,9 +142,9 @@ def fingerprint_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return prints
 
 
-def landed_runs(spark: SparkSession, folder: str) -> DataFrame:
+def landed_runs(spark: SparkSession, folder: str, handled: DataFrame | None = None) -> DataFrame:
     """The snapshot files as successful runs, for the jobs that take ``snapshot_runs``."""
-    return read_snapshots(spark, folder).selectExpr(
+    return read_snapshots(spark, folder, handled).selectExpr(
         "run_id",
         "source_id",
         "cast(snapshot_date AS timestamp_ntz) AS started_at",

@@ -39,8 +39,11 @@ def back_up(runs: DataFrame, store: Store) -> Release:
     An unchanged run only gets a pointer to its source's previous success. Payloads are kept by
     run, so a second run on one day can't destroy bytes that a pointer needs.
     """
-    draft = store.draft()
-    decisions = detect_changes(unrecorded(runs, draft.base), draft.base.get("manifest"))
+    draft = store.draft("backup")
+    new_runs = unrecorded(runs, draft.base)
+    if "manifest" in draft.base and new_runs.isEmpty():
+        return draft.base
+    decisions = detect_changes(new_runs, draft.base.get("manifest"))
     pointer = F.when(~F.col("changed"), F.col("previous_run_id"))
     recorded = draft.append("manifest", decisions.withColumn("points_to_run_id", pointer))
     changed = recorded.filter("changed").select("source_id", *RUN_ORDER, "sha256")

@@ -87,7 +87,7 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Data
 
 
 def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for wide results whose readers each need only a part."""
+    """Like ``checkpoint``, but as Parquet: readers can skip columns and joins know its size."""
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
     frame.write.parquet(path)

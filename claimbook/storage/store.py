@@ -81,8 +81,16 @@ class Store:
     def release(self, number: int) -> Release:
         return Release(self, number, **json.loads(self._release_file(number).read_text()))
 
-    def draft(self) -> "Draft":
-        return Draft(self, self.current())
+    def draft(self, job: str | None = None) -> "Draft":
+        """Begin the next release.
+
+        A job that remembers its progress in the store gives its name, and so can't mistake another
+        job's records for its own.
+        """
+        base = self.current()
+        if job and base.notes.get("job", job) != job:
+            raise ValueError(f"{self.root} belongs to the {base.notes['job']} job, not to {job}")
+        return Draft(self, base, {"job": job} if job else {})
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``frame`` as the whole of one table, and return the table as stored."""
@@ -150,8 +158,9 @@ class Store:
 class Draft:
     """Writes that no reader sees until ``publish``. Each returns the rows it wrote, as stored."""
 
-    def __init__(self, store: Store, base: Release):
+    def __init__(self, store: Store, base: Release, notes: dict | None = None):
         self.store, self.base = store, base
+        self._notes = notes or {}
         self._changes: dict[str, dict] = {}
 
     def replace(
@@ -193,7 +202,9 @@ class Draft:
 
     def publish(self, **notes: int | str | None) -> Release:
         """Make all the writes visible at once. A draft without writes adds no release."""
-        return self.store.commit(self.base, self._changes, notes) if self._changes else self.base
+        if not self._changes:
+            return self.base
+        return self.store.commit(self.base, self._changes, self._notes | notes)
 
     def _new_part(self) -> str:
         """An id that sorts after those of all published folders."""

@@ -1,9 +1,10 @@
 """Backups by pointer and by day, and the landing folder."""
 
-from datetime import date
+from datetime import datetime
 
 import pytest
 
+from claimbook.jobs.refresh import refresh
 from claimbook.sources import landing
 from claimbook.storage import backups
 from claimbook.storage.store import Store
@@ -54,6 +55,13 @@ def test_only_changed_bytes_are_stored_and_failures_are_no_baseline(spark, tmp_p
     assert_same_rows(restored(release).select("run_id", "payload"), successes)
 
 
+def test_a_repeat_adds_nothing_and_another_job_is_turned_away(spark, tmp_path):
+    release = back_up(spark, tmp_path, RUNS, RUNS)
+    assert release.number == 1
+    with pytest.raises(ValueError, match="belongs to the backup job, not to refresh"):
+        refresh(frame(spark, "snapshot_runs", RUNS), release.store)
+
+
 def test_runs_that_arrive_out_of_order_can_all_be_restored(spark, tmp_path):
     batches = [[run(1, b"a"), run(3, b"a")], [run(2, b"b"), run(4, b"a")]]
     release = back_up(spark, tmp_path, *batches)
@@ -117,10 +125,9 @@ def test_every_landed_file_is_fingerprinted_and_nothing_else(spark, awkward, tmp
 
 def test_landed_files_serve_as_runs(spark, tmp_path):
     landing.land_snapshots(frame(spark, "snapshot_runs", [run(9, b"x", source_id=3)]), tmp_path)
-    ((run_id, source_id, started_at, *rest),) = tuples(landing.landed_runs(spark, tmp_path))
-    assert (run_id, source_id, started_at.date(), *rest) == (
-        9, 3, date(2024, 1, 9), 200, False, b"x"
-    )
+    expected = (9, 3, datetime(2024, 1, 9), 200, False, b"x")
+    assert tuples(landing.landed_runs(spark, tmp_path)) == [expected]
+    assert landing.landed_runs(spark, tmp_path, spark.sql("SELECT 9L AS run_id")).isEmpty()
 
 
 def test_a_missing_landing_folder_is_named(spark, tmp_path):
