@@ -19,10 +19,10 @@ from claimbook.storage.store import Release, Store
 def validate_archives(runs: DataFrame, store: Store) -> Release:
     """Publish ``verdicts`` on all downloads, and the unsound archives in ``quarantine``."""
     log = checkpoint(run_log(runs.filter(is_downloaded())))
-    judged = loads.open_archives(runs, log, layers=()).runs
+    checked = loads.open_archives(runs, log, layers=()).runs
     draft = store.draft("validation")
     verdicts = draft.replace(
-        "verdicts", judged.select("run_id", "source_id", "verdict", "layer_name")
+        "verdicts", checked.select("run_id", "source_id", "verdict", "layer_name")
     )
     unsound = verdicts.filter(F.col("verdict") != SOUND)
     draft.replace("quarantine", unsound.join(runs.select("run_id", "payload"), "run_id"))

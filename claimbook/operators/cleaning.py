@@ -1,6 +1,6 @@
 """From the three area layers to the clean table: merge, purge, deduplicate, repair and flatten.
 
-The order matters. Duplicates are judged on the shapes as delivered, so features that only become
+The order matters. Duplicates are found among the shapes as delivered, so features that only become
 equal through repair or flattening both stay. Declared areas are never recomputed.
 """
 

@@ -62,7 +62,7 @@ class Loads(NamedTuple):
 
 
 def open_archives(runs: DataFrame, wanted: DataFrame, layers: Collection[str] = LAYERS) -> Loads:
-    """Judge the archives of the ``wanted`` rows of a run log; keep the records of ``layers``."""
+    """Check the archives of the ``wanted`` rows of a run log; keep the records of ``layers``."""
     firsts = wanted.groupBy("sha256").agg(F.min("run_id").alias("archive_id"))
     payloads = fill_cores(runs.selectExpr("run_id AS archive_id", "payload"))
     kept = F.col("layer_name").isin(list(layers))
@@ -101,8 +101,8 @@ def decide(
     verdicts = opened.runs.select("run_id", "archive_id", "verdict", "layer_name")
     # A success that wasn't opened repeats the published bytes.
     verdict = F.when(F.col("succeeded"), F.coalesce("verdict", F.lit(archives.SOUND)))
-    judged = log.join(verdicts, "run_id", "left").withColumn("verdict", verdict)
-    outcomes = _outcomes(judged.withColumn("setback", _setback()))
+    checked = log.join(verdicts, "run_id", "left").withColumn("verdict", verdict)
+    outcomes = _outcomes(checked.withColumn("setback", _setback()))
     return opened._replace(runs=scratch_table(outcomes, "outcomes"))
 
 
@@ -127,9 +127,9 @@ def _setback() -> Column:
     )
 
 
-def _outcomes(judged: DataFrame) -> DataFrame:
+def _outcomes(checked: DataFrame) -> DataFrame:
     compared = SOURCE_HISTORY.last_before(
-        SOURCE_HISTORY.slice(judged),
+        SOURCE_HISTORY.slice(checked),
         last_good=F.expr("if(setback IS NULL, struct(started_at, sha256), NULL)"),
     )
     same = "sha256 = coalesce(last_good.sha256, baseline.sha256)"
@@ -167,11 +167,11 @@ def open_newest(runs: DataFrame, log: DataFrame) -> Loads:
     successes = log.filter("succeeded")
     newest = open_archives(runs, checkpoint(latest_runs(successes)))
     unsound = F.col("verdict") != archives.SOUND
-    judged, found = checkpoint_and_measure(newest.runs, unsound=F.count_if(unsound))
+    checked, found = checkpoint_and_measure(newest.runs, unsound=F.count_if(unsound))
     if not found["unsound"]:
-        return newest._replace(runs=judged)
-    refused = judged.filter(unsound).selectExpr("source_id", "run_id AS refused_run_id")
+        return newest._replace(runs=checked)
+    refused = checked.filter(unsound).selectExpr("source_id", "run_id AS refused_run_id")
     others = lookup(successes, refused, ["source_id"], "inner").filter("run_id != refused_run_id")
     older = open_archives(runs, others.drop("refused_run_id"))
-    judged = scratch_table(judged.unionByName(older.runs), "verdicts")
-    return Loads(judged, newest.records.unionByName(older.records))
+    checked = scratch_table(checked.unionByName(older.runs), "verdicts")
+    return Loads(checked, newest.records.unionByName(older.records))

@@ -1,4 +1,4 @@
-"""The history of polls of each source, judged by the bytes alone: archives are not opened here.
+"""The history of polls of each source, going by the bytes alone: archives are not opened here.
 
 A run is *downloaded* if it got a body with a status below 300, and it *succeeded* if it was also
 not interrupted. It is *changed* unless the source's last success brought the same bytes.

@@ -66,7 +66,9 @@ class Timeline:
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add the slice number. Range bounds come from a sample, so the result is checkpointed."""
         ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+        sliced = checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+        # If there is just one slice, a constant lets the optimizer drop the carry altogether.
+        return sliced if sliced.rdd.getNumPartitions() > 1 else sliced.withColumn(SLICE, F.lit(0))
 
     def last_before(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the value's last non-null occurrence in earlier rows of the key."""
@@ -113,7 +115,7 @@ class Timeline:
                 F.struct(*carried).alias("carried"),
                 F.row_number().over(slices).alias("nth_slice"),
             )
-            .filter("nth_slice > 1")
+            .filter(f"{SLICE} > 0 AND nth_slice > 1")
         )
         return (
             sliced.withColumns(

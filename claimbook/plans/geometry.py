@@ -19,7 +19,7 @@ WITH readable AS (
   SELECT layer_no, shape IS NULL AS missing,
          if(shape_is_polygonal(shape), shape_normalize(shape), NULL) AS shape
   FROM {features}
-), judged AS (
+), checked AS (
   SELECT *, zeroifnull(shape_ndims(shape)) AS ndims,
          CASE WHEN missing THEN 'missing' WHEN shape IS NULL THEN 'unreadable'
               ELSE coalesce(shape_invalid_reason(shape), 'valid') END AS quality
@@ -28,7 +28,7 @@ WITH readable AS (
   SELECT layer_no, ndims, quality,
          coalesce(shape_force_2d(shape_repair(if(quality = 'valid' AND ndims = 2, NULL, shape))),
                   shape) AS shape
-  FROM judged
+  FROM checked
 )
 SELECT layer_no, ndims, quality, count(*) AS feature_count,
        zeroifnull(sum(shape_area(shape))) / {hectare} AS surface_ha,
@@ -65,8 +65,8 @@ def geometry_from_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def geometry_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each shape is valid and why not; null for those that can't be read."""
-    judged = _features(spark, folder).withColumn("reason", shapes.invalid_reason("shape"))
-    return judged.selectExpr(
+    checked = _features(spark, folder).withColumn("reason", shapes.invalid_reason("shape"))
+    return checked.selectExpr(
         *FEATURE_KEY, "process_id", "nvl2(shape, reason IS NULL, NULL) AS is_valid", "reason"
     )
 

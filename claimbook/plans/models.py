@@ -1,4 +1,4 @@
-"""Predictions and clusters, each stored with what is needed to judge it."""
+"""Predictions and clusters, each stored with what is needed to assess it."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -77,7 +77,7 @@ def content(feature):
 
 
 def with_fates(features, registry):
-    allowed, seen, judged = live(registry) | {None}, set(), []
+    allowed, seen, checked = live(registry) | {None}, set(), []
     for feature in features:
         is_copy = content(feature) in seen and None not in content(feature)
         fate = (
@@ -88,8 +88,8 @@ def with_fates(features, registry):
             else "kept"
         )
         seen.add(content(feature))
-        judged.append(feature | {"fate": fate})
-    return judged
+        checked.append(feature | {"fate": fate})
+    return checked
 
 
 def only_kept(features):

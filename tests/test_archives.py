@@ -1,4 +1,4 @@
-"""Opening, judging and loading archives. The damaged files here are made up for the tests."""
+"""Opening, checking and loading archives. The damaged files here are made up for the tests."""
 
 import zipfile
 

@@ -193,7 +193,7 @@ def test_any_readable_shape_can_be_made_valid(drawn):
     assert not any(invalid_reasons(faces.repair(decode(drawn))))
 
 
-def test_a_shape_of_thousands_of_long_spikes_is_judged_in_blocks():
+def test_a_shape_of_thousands_of_long_spikes_is_checked_in_blocks():
     tips = np.exp(2j * np.pi * np.arange(3_000) / 3_000) * np.tile([50_000, 100], 1_500)
     star = [(tip.real, tip.imag) for tip in [*tips, tips[0]]]
     bent = [*star[:1_000], star[1_004], *star[1_001:]]

@@ -90,6 +90,15 @@ def test_order_dependent_queries_ignore_partitioning(scattered, awkward, name):
     )
 
 
+@pytest.mark.parametrize("name", ["surrogate_ids", "holder_at_event", "holder_networks"])
+def test_results_are_the_same_after_all_shuffle_files_are_lost(scattered, awkward, name):
+    result = all_plans()[name](scattered, awkward)
+    before = result.collect()
+    environment = scattered._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def test_cleaning_decodes_once_mends_once_and_never_gathers(scattered, awkward):
     plan = final_plan(
         cleaning.clean(TableFolder(scattered, awkward)).filter(cleaning.has_surface())

@@ -135,7 +135,7 @@ def test_lease_containment(spark, jts, folder):
     layers = plain.grouped(plain.features(folder, jts), lambda f: f["key"][0])
     claims = plain.grouped((f for f in layers[0] if f["surface"]), "process_id") | {None: []}
 
-    def judge(lease):
+    def verdict(lease):
         ground = [f["surface"] for f in claims[lease["lessor_process_id"]]]
         if not lease["surface"] or not ground:
             return "no_lessor" if lease["surface"] else "no_surface", None
@@ -145,7 +145,7 @@ def test_lease_containment(spark, jts, folder):
 
     assert_same_rows(
         spatial.lease_containment_audit(spark, folder),
-        [(lease["fid"], lease["lessor_process_id"], *judge(lease)) for lease in layers[2]],
+        [(lease["fid"], lease["lessor_process_id"], *verdict(lease)) for lease in layers[2]],
     )
 
 
