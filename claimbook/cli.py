@@ -31,6 +31,7 @@ RUN_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print the release, lines or rows that it gives."""
     options = _parser().parse_args(argv)
     result = options.command(session_builder().getOrCreate(), options)
     if isinstance(result, Release):

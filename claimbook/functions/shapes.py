@@ -74,10 +74,12 @@ def arrow_function(result: pa.DataType) -> Callable[[Callable], Callable[..., Co
 
 
 def decoded(blobs: pa.Array) -> list[Shape | None]:
+    """The shapes of a batch, with None for null and unreadable ones."""
     return [from_wkb(blob) for blob in blobs.to_pylist()]
 
 
 def encoded(shapes: list[Shape | None], flat: bool = False) -> pa.Array:
+    """The canonical bytes of a batch of shapes."""
     return pa.array([to_wkb(shape, flat) for shape in shapes], pa.binary())
 
 

@@ -11,19 +11,20 @@ from claimbook.operators import cleaning, loads
 from claimbook.operators.runs import RUN_ORDER, is_downloaded, latest_runs, run_log
 from claimbook.operators.skew import fill_cores, lookup
 from claimbook.schemas import LAYERS
+from claimbook.session import concurrently
 from claimbook.sources.archives import SOUND, expand_members
 from claimbook.storage.folders import checkpoint, scratch_table
 from claimbook.storage.store import Release, Store
 
+_VERDICT = ("run_id", "source_id", "verdict", "layer_name")
+
 
 def validate_archives(runs: DataFrame, store: Store) -> Release:
     """Publish ``verdicts`` on all downloads, and the unsound archives in ``quarantine``."""
     log = checkpoint(run_log(runs.filter(is_downloaded())))
     checked = loads.open_archives(runs, log, layers=()).runs
     draft = store.draft("validation")
-    verdicts = draft.replace(
-        "verdicts", checked.select("run_id", "source_id", "verdict", "layer_name")
-    )
+    verdicts = draft.replace("verdicts", checked.select(*_VERDICT))
     unsound = verdicts.filter(F.col("verdict") != SOUND)
     draft.replace("quarantine", unsound.join(runs.select("run_id", "payload"), "run_id"))
     return draft.publish()
@@ -46,9 +47,8 @@ def expand_archives(runs: DataFrame, store: Store) -> Release:
     )
     draft.replace("members", members)
     error = F.format_string("the archive of run %d is refused: %s", "run_id", "fault")
-    draft.replace(
-        "refused", rows.filter("fault IS NOT NULL").select("run_id", "fault", error.alias("error"))
-    )
+    refused = rows.filter("fault IS NOT NULL").select("run_id", "fault", error.alias("error"))
+    draft.replace("refused", refused)
     return draft.publish()
 
 
@@ -65,14 +65,16 @@ def ingest_layers(runs: DataFrame, store: Store) -> Release:
         log = lookup(log, held, ["source_id"]).filter(newer).drop("held")
     opened = loads.open_newest(runs, checkpoint(log))
     sound = F.col("verdict") == SOUND
-    newest = opened._replace(runs=checkpoint(latest_runs(opened.runs.filter(sound))))
+    newest = opened._replace(runs=scratch_table(latest_runs(opened.runs.filter(sound)), "newest"))
     tables = {name: newest.layer(name) for name in LAYERS}
     tables["unreadable_shapes"] = cleaning.unreadable_features(newest.features())
-    draft.append_all(tables)
-    refused = opened.runs.filter(~sound).select("run_id", "source_id", "verdict", "layer_name")
-    draft.upsert("refused", refused, ["run_id"])
     states = newest.runs.selectExpr("source_id", *RUN_ORDER, "sha256", "run_id AS published_run_id")
-    draft.upsert("sources", states, ["source_id"])
+    concurrently(
+        store.spark,
+        lambda: draft.append_all(tables),
+        lambda: draft.upsert("sources", states, ["source_id"]),
+        lambda: draft.upsert("refused", opened.runs.filter(~sound).select(*_VERDICT), ["run_id"]),
+    )
     return ledger.shed_old_loads(draft.publish(), tables)
 
 

@@ -39,6 +39,7 @@ def cleaning_tables(
 def mart_tables(
     tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
+    """The three marts by name, each laid out for lookup by process."""
     return {
         "cadastre_mart": for_lookup(marts.cadastre_mart(tables, cleaned, scope), scope),
         "process_event_mart": for_lookup(marts.process_event_mart(tables, scope), scope),

@@ -17,6 +17,8 @@ from claimbook.kernels.segments import (
 
 
 class Edges(NamedTuple):
+    """The edges of a batch of shapes, each with its shape's position in the batch."""
+
     row: np.ndarray
     a: np.ndarray
     b: np.ndarray

@@ -98,6 +98,7 @@ class Contacts(NamedTuple):
 
 
 def contacts(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> Contacts:
+    """Find all crossings and touches among the segments of each group."""
     blocks = (_contacts_among(a, b, *pairs) for pairs in near_pairs(group, a, b))
     return Contacts(*map(np.hstack, zip(*blocks)))
 

@@ -15,6 +15,7 @@ LATE_AFTER_DAYS = 30
 
 
 def distinct_events(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each event once."""
     return events.select(*scope, *LAYERS["process_events"]).distinct()
 
 

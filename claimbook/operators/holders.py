@@ -24,6 +24,7 @@ def holdings(links: DataFrame) -> DataFrame:
 
 
 def open_holdings(links: DataFrame) -> DataFrame:
+    """The ``holdings`` without an end date."""
     return holdings(links).filter("end_date IS NULL")
 
 

@@ -173,5 +173,5 @@ def open_newest(runs: DataFrame, log: DataFrame) -> Loads:
     refused = checked.filter(unsound).selectExpr("source_id", "run_id AS refused_run_id")
     others = lookup(successes, refused, ["source_id"], "inner").filter("run_id != refused_run_id")
     older = open_archives(runs, others.drop("refused_run_id"))
-    checked = scratch_table(checked.unionByName(older.runs), "verdicts")
+    checked = checked.unionByName(checkpoint(older.runs))
     return Loads(checked, newest.records.unionByName(older.records))

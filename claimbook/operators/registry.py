@@ -31,6 +31,7 @@ def is_active() -> Column:
 
 
 def active_rows(registry: DataFrame) -> DataFrame:
+    """The rows flagged as active; the filter reaches the scan."""
     return registry.filter(F.col("active_flag") == ACTIVE_FLAG)
 
 
@@ -45,6 +46,7 @@ def active_processes(registry: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 def live_processes(registry: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The key of each live process, once."""
     return active_processes(registry, scope).filter("untyped_rows = 0").drop("untyped_rows")
 
 

@@ -21,4 +21,5 @@ def with_shared_terms(query: str) -> str:
 
 
 def statement(name: str) -> str:
+    """The complete statement for the query of this name."""
     return with_shared_terms(_text(name))

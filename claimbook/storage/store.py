@@ -7,6 +7,7 @@ Nothing is ever overwritten or deleted, so a reader keeps a complete version for
 """
 
 import json
+import logging
 import re
 import threading
 import uuid
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from claimbook.session import for_each
 from claimbook.storage.folders import Location, scratch_folder
 
+log = logging.getLogger(__name__)
+
 PART = "store_part"
 
 # An upserted table is rewritten whole once this many writes would have to be merged to read it.
@@ -116,6 +119,7 @@ class Store:
         """The folders that none of the last ``keep`` releases needs, for an operator to remove.
 
         Folders begun since the oldest of them are left out, as a job may still be writing there.
+        Streams that share a store overtake each other, so ask only while those are stopped.
         """
         if keep < 1:
             raise ValueError("the current release must be kept")
@@ -149,7 +153,8 @@ class Store:
                     raise ConcurrentWriteError(f"{name} changed in {self.root} during this job")
             content = {"entries": latest.entries | changes, "notes": latest.notes | notes}
             self._release_file(latest.number + 1).create_text(json.dumps(content))
-            return Release(self, latest.number + 1, **content)
+        log.info("published release %d of %s: %s", latest.number + 1, self.root, sorted(changes))
+        return Release(self, latest.number + 1, **content)
 
     def _release_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_releases/{number:010d}.json")

@@ -29,6 +29,7 @@ def in_key_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def lookup_key(table: DataFrame) -> str | None:
+    """The column that a table is looked up by, if it has one."""
     return next((key for key in LOOKUP_KEYS if key in table.columns), None)
 
 

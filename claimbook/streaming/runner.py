@@ -18,20 +18,23 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog is worked off in batches of this size. Spark doesn't split skewed joins in a stream with
+# state, so this also bounds what one hot key can send to one task.
+BYTES_PER_BATCH = 2 << 30
+
 
 class Inbox(TableFolder):
     """Streams of the files that arrive anywhere under ``<folder>/<table name>/``."""
 
-    def __init__(self, spark: SparkSession, folder: str, bytes_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH):
         super().__init__(spark, folder)
         self.bytes_per_batch = bytes_per_batch
 
     def _read(self, name: str) -> DataFrame:
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-        if self.bytes_per_batch:
-            options["maxBytesPerTrigger"] = self.bytes_per_batch
-        reader = self.spark.readStream.schema(ddl(name)).options(**options)
+        reader = self.spark.readStream.schema(ddl(name)).options(
+            recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=self.bytes_per_batch
+        )
         return reader.parquet(f"{self.folder}/{name}")
 
 
@@ -51,7 +54,10 @@ def start(
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = Store(batch.sparkSession, store.root).draft()
-        if number <= draft.base.notes.get(name, -1):
+        published = draft.base.notes.get(name, -1)
+        if number < published:
+            raise RuntimeError(f"the checkpoint of {name} is behind {store.root}; use a new store")
+        if number == published:
             # The batch must still run in full, or its state would not be saved.
             batch.write.format("noop").mode("append").save()
             return

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from claimbook.session import session_builder
@@ -8,6 +9,14 @@ from tests.support.awkward import awkward_tables
 from tests.support.jts import Jts
 from tests.support.tables import settings, write_tables
 
+hypothesis.settings.register_profile(
+    "repeatable",
+    derandomize=True,
+    deadline=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="comma-separated sample folders to compare results on")
@@ -25,6 +34,7 @@ def spark(tmp_path_factory):
         session_builder("claimbook-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from functools import partial
 from random import Random
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
@@ -146,6 +147,20 @@ def test_process_status(spark, awkward, stream):
     assert_same_rows(release["process_status"], expected)
 
 
+def test_a_backlog_is_split_into_batches_and_a_lost_checkpoint_is_noticed(spark, awkward, tmp_path):
+    rows, store = read_rows(awkward, "process_events"), Store(spark, tmp_path / "store")
+    (tmp_path / "process_events").mkdir()
+    for n in range(3):
+        pq.write_table(arrow_table("process_events", rows[n::3]), tmp_path / f"process_events/{n}")
+    inbox = Inbox(spark, tmp_path, bytes_per_batch=1)
+    events.set_aside_incomplete(inbox, store).awaitTermination()
+    assert store.current().notes == {"incomplete_events": 2}
+
+    copytree(store.root, tmp_path / "copy", ignore=ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="checkpoint of incomplete_events is behind"):
+        events.set_aside_incomplete(inbox, Store(spark, tmp_path / "copy")).awaitTermination()
+
+
 def test_snapshots(awkward, stream):
     release = stream(snapshots.keep_sources_published, "snapshot_runs")
     expected = []
