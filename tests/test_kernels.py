@@ -224,6 +224,12 @@ def test_a_union_keeps_no_vertices_on_straight_stretches():
     assert shapes.read(to_wkb(merged)).polygons == [[shapes.box(0, 0, 59, 10)]]
 
 
+def test_a_repair_keeps_every_boundary_marker():
+    ring = [(0, 0), (1, 0), (2, 0), (2, 2), (0, 2)]
+    (repaired,) = faces.repair([from_wkb(shapes.polygon(ring))])
+    assert to_wkb(repaired) == shapes.polygon([*ring, ring[0]])
+
+
 def test_snapping_to_a_coarse_grid_gives_valid_shapes_on_that_grid():
     random = Random(5)
     repaired = faces.repair(decode([shapes.random_shape(random, 25) for _ in range(3_000)]))
