@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimbook.storage.folders import checkpoint
+from claimbook.storage.folders import checkpoint, scratch_table
 
 SLICE = "slice_no"
 
@@ -52,6 +52,36 @@ def fill_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if splits < cores else rows
 
 
+def in_order(rows: DataFrame, order: Sequence[Column | str], serial: str) -> DataFrame:
+    """Add a ``serial`` that grows with ``order``, with gaps. Store the result before using it.
+
+    Range bounds come from a sample, so the numbers differ each time that they are computed.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.withColumn(serial, F.monotonically_increasing_id())
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
+    """Add each row's ``number`` in ``order``, from 0 without gaps, shuffling the rows once.
+
+    Rows are counted within sorted ranges, and each range adds the sizes of those before it. Those
+    offsets are one row per partition.
+    """
+    serials = in_order(rows, order, number).withColumn(SLICE, F.spark_partition_id())
+    serials = scratch_table(serials, "numbered")
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        serials.groupBy(SLICE)
+        .agg(F.count("*").alias("size"), F.min(number).alias("start"))
+        .select(SLICE, (F.zeroifnull(F.sum("size").over(earlier)) - F.col("start")).alias("shift"))
+    )
+    return (
+        serials.join(F.broadcast(offsets), SLICE)
+        .withColumn(number, F.col(number) + F.col("shift"))
+        .drop(*offsets.columns)
+    )
+
+
 class Timeline:
     """Running values over the ordered rows of each key, without a window over a whole key.
 

@@ -87,8 +87,33 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Data
 
 
 def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers can skip columns and joins know its size."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    """Like ``checkpoint``, but as Parquet: readers can skip columns and joins know its size.
+
+    The files are removed when the application ends.
+    """
+    return Scratch(frame.sparkSession, purpose).table(frame)
+
+
+class Scratch:
+    """A new folder of intermediate tables in the shared scratch space.
+
+    It is removed at the end of its ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Location(spark, scratch_folder(spark, purpose))
+        self._folder.make_folder()
+        self._folder._files.deleteOnExit(self._folder._path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder._files.delete(self._folder._path, True)
+        self._folder._files.cancelDeleteOnExit(self._folder._path)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once, and read it from files that survive the loss of executors."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
