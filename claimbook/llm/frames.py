@@ -5,18 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimbook.session import default_settings
 from claimbook.storage.folders import Scratch
 
-# Once a step's result is a table, nothing reads its shuffle files again.
-DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # Once a step's result is a table, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join needn't sort if every partition of one side measures this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     """Room for the steps of an operator, which leaves neither tables nor shuffle files behind."""
-    with default_settings(spark, DROP_SHUFFLE_FILES), Scratch(spark, purpose) as scratch:
+    with default_settings(spark, STEP_SETTINGS), Scratch(spark, purpose) as scratch:
         yield scratch
 
 
@@ -41,24 +46,26 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(holder, record).withColumns({n: F.col(holder)[n] for n in names})
 
 
-def document_key(id_column: str, text_column: str) -> Column:
-    """A ``document`` struct that is never null, joins with ``=`` and sorts by id, nulls last."""
-    return F.struct(
-        F.isnull(id_column).alias("unnamed"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("text_hash"),
-    ).alias("document")
+def document_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
+    """A ``document`` struct that is never null, joins with ``=`` and sorts by id, nulls last.
+
+    Its fields are nullable, as in stored tables. Else a join with one would cast and reshuffle it.
+    """
+    id_type = docs.select(id_column).schema[0].dataType
+    fields = StructType().add("unnamed", "boolean").add("id", id_type).add("text_hash", "long")
+    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(text_column))
+    return key.cast(fields).alias("document")
 
 
 def distinct_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each ``document`` once, with its ``text``, and partitioned by document."""
-    keyed = docs.select(document_key(id_column, text_column), whole_text(text_column).alias("text"))
-    return keyed.groupBy("document").agg(F.first("text").alias("text"))
+    key, text = document_key(docs, id_column, text_column), F.col(text_column).alias("text")
+    return docs.select(key, text).groupBy("document").agg(F.first("text").alias("text"))
 
 
 def packed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each row's ``document`` key, and all its columns in the struct ``row``, safe from clashes."""
-    return docs.select(document_key(id_column, text_column), F.struct("*").alias("row"))
+    return docs.select(document_key(docs, id_column, text_column), F.struct("*").alias("row"))
 
 
 def unpacked(rows: DataFrame, values: dict[str, Column]) -> DataFrame:

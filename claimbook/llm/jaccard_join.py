@@ -121,7 +121,7 @@ def _sketched(
     sketch = sliced_function(lambda: forest.sketch, SKETCH)
     rows = scratch.table(
         docs.select(
-            document_key(id_column, text_column),
+            document_key(docs, id_column, text_column),
             F.octet_length(text_column).alias("bytes"),
             F.when(F.isnotnull(text_column), sketch(whole_text(text_column))).alias("sketch"),
         ).select("document", "bytes", "sketch.*")
@@ -166,7 +166,7 @@ def _tiles(texts: DataFrame, nodes: DataFrame, block_bytes: int, scratch: Scratc
         .withColumn("other", F.explode("others"))
         .withColumn("tile", F.sort_array(F.array("block", "other")))
         .withColumns({"left": F.expr("block = tile[0]"), "right": F.expr("block = tile[1]")})
-        .select("tile", "left", "right", "node", "copies", "text")
+        .select("tile", "left", "right", "node", "copies", whole_text("text").alias("text"))
     )
 
 

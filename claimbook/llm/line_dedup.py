@@ -69,7 +69,7 @@ def repeated_lines(texts: DataFrame, similarity: float) -> DataFrame:
             .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
             .withColumn("form", F.monotonically_increasing_id())
         )
-        candidates = scratch.table(_candidates(forms, texts))
+        candidates = _candidates(forms, texts, scratch)
         groups = _connect(candidates, similarity, scratch)
         keepers = groups.groupBy("group").agg(F.min("first").alias("keeper"))
         outdone = lookup(groups, keepers, ["group"], "inner").filter("first != keeper")
@@ -100,12 +100,12 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _candidates(forms: DataFrame, texts: DataFrame) -> DataFrame:
+def _candidates(forms: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The forms that share ``buckets`` with others, each with its normalised ``line``."""
     postings = forms.select("form", F.explode(simhash.buckets()).alias("bucket")).dropna()
-    shared = postings.groupBy("bucket").count().filter("count > 1")
+    shared = scratch.table(postings.groupBy("bucket").count().filter("count > 1"))
     met = lookup(postings, shared, ["bucket"], "left_semi")
-    wanted = (
+    wanted = scratch.table(
         forms.join(met.groupBy("form").agg(F.collect_list("bucket").alias("buckets")), "form")
         .withColumn("blocks", F.struct(*simhash.BLOCKS))
         .groupBy(F.col("first.document").alias("document"))
@@ -118,7 +118,7 @@ def _candidates(forms: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     found = texts.join(wanted, "document").select(F.inline_outer(bind(_lines(texts.text), picked)))
-    return found.withColumn("size", F.length("line"))
+    return scratch.table(found.withColumn("size", F.length("line")))
 
 
 def _connect(candidates: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:

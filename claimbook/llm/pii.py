@@ -47,7 +47,8 @@ def pseudonymize(
     with workspace(docs.sparkSession, "pii") as scratch:
         detect = sliced_function(lambda: partial(_entities, key), _ENTITIES)
         found = docs.select(
-            document_key(id_column, text_column), detect(whole_text(text_column)).alias("found")
+            document_key(docs, id_column, text_column),
+            detect(whole_text(text_column)).alias("found"),
         )
         mentions = scratch.table(found.select("document", F.inline("found")))
         redrawn = _redrawn(mentions.drop("document").distinct(), key, scratch)

@@ -23,6 +23,7 @@ QUORUM = 4
 # seat, so repeating it adds no votes.
 SEATS = 16
 LANES = 4
+TALLIES = BLOCK_BITS // LANES
 FIRST_SEATS = 0x0001_0001_0001_0001
 
 
@@ -32,12 +33,12 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     A block has its value in the low 32 bits, and the next bit is set if it had a quorum.
     """
     grams = F.greatest(F.length("bytes") - GRAM_BYTES + 1, F.lit(1))
-    votes = F.shiftrightunsigned("gram", 32) * grams < (VOTERS * len(BLOCKS) << 32)
     ballots = (
         rows.select(*keys, F.col(text).cast("binary").alias("bytes"))
+        .withColumn("bar", F.ceil((VOTERS * len(BLOCKS) << 32) / grams))
         .withColumn("start", F.explode(F.sequence(F.lit(1), grams)))
         .withColumn("gram", F.xxhash64(F.substr("bytes", "start", F.lit(GRAM_BYTES))))
-        .withColumn("votes", votes)
+        .withColumn("votes", F.shiftrightunsigned("gram", 32) < F.col("bar"))
         # The first n-gram keeps the row in the result, even if none of its n-grams votes.
         .filter("votes OR start = 1")
         .selectExpr(
@@ -47,7 +48,7 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
             "xxhash64(gram) AS ballot",
         )
     )
-    blocks = ballots.groupBy(*keys, "block_no").agg(_majority().alias("block"))
+    blocks = ballots.groupBy(*keys, "block_no").agg(*_tallies()).withColumn("block", _majority())
     return blocks.groupBy(*keys).agg(
         *(F.expr(f"max(if(block_no = {n}, block, 0))").alias(name) for n, name in enumerate(BLOCKS))
     )
@@ -67,16 +68,21 @@ def differing_bits(a: str, b: str) -> Column:
     return F.expr(" + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in BLOCKS))
 
 
-def _majority() -> Column:
-    voters = "bit_count(nvl(bit_or(shiftleft(1, seat)), 0))"
-    tallies = [
-        f"nvl(bit_or(shiftleft(shiftright(ballot, {shift}) & {FIRST_SEATS}, seat)), 0)"
-        for shift in range(BLOCK_BITS // LANES)
+def _tallies() -> list[Column]:
+    """Aggregates: the number of ``voters``, and the seats that voted for each bit."""
+    marks = [f"shiftleft(shiftright(ballot, {n}) & {FIRST_SEATS}, seat)" for n in range(TALLIES)]
+    return [
+        F.expr("bit_count(nvl(bit_or(shiftleft(1, seat)), 0)) AS voters"),
+        *(F.expr(f"nvl(bit_or({mark}), 0) AS tally_{n}") for n, mark in enumerate(marks)),
     ]
+
+
+def _majority() -> Column:
+    """A step of its own: inside the aggregate, its code is too long for the JVM to compile."""
     bits = [
-        f"bit_count(shiftright({tally}, {SEATS * lane}) & {2**SEATS - 1}) > shiftright({voters}, 1)"
-        for tally in tallies
+        f"bit_count(shiftright(tally_{n}, {SEATS * lane}) & {2**SEATS - 1}) > shiftright(voters, 1)"
+        for n in range(TALLIES)
         for lane in range(LANES)
     ]
-    bits.append(f"{voters} >= {QUORUM}")
-    return F.expr(" | ".join(f"shiftleft(bigint({bit}), {n})" for n, bit in enumerate(bits)))
+    bits.append(f"voters >= {QUORUM}")
+    return F.expr(" | ".join(f"if({bit}, {1 << n}L, 0L)" for n, bit in enumerate(bits)))
