@@ -9,6 +9,7 @@ its ends come from the ``tokenizers`` library, which sees each distinct word of
 import heapq
 import json
 import re
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.llm.batches import SPACE, cut, offsets, sliced_function, text_bytes
-from claimbook.llm.frames import whole_text
+from claimbook.llm.frames import whole_text, with_fields
 
 ENCODE_BYTES = 4 << 20
 DECODE_TOKENS = 1 << 20
@@ -216,7 +217,22 @@ def decoded_text(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every row, repeated or not, without a shuffle."""
-    encoded = docs.withColumn("token_ids", token_ids(text_column, vocabulary))
+    return _counted(docs.withColumn("token_ids", token_ids(text_column, vocabulary)))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """``tokenize``, and add the ``decoded`` text of the ids while they are still in the task."""
+    result = pa.struct({"token_ids": pa.list_(pa.int32()), "decoded": pa.string()})
+
+    def both_ways(encoder: Encoder, texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], fields=list(result))
+
+    both = sliced_function(lambda: partial(both_ways, Encoder(vocabulary)), result, ENCODE_BYTES)
+    return _counted(with_fields(docs, both(whole_text(text_column)), result.names))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -161,11 +161,10 @@ def token_digests(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    tokens = vocabulary(tokenizer_folder)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return bpe.tokenize(docs, tokens).select(
+    return bpe.round_trip(docs, vocabulary(tokenizer_folder)).select(
         "doc_id",
         "n_tokens",
         F.expr("sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256"),
-        F.sha2(bpe.decoded_text("token_ids", tokens), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
