@@ -110,6 +110,9 @@ def _alphabet(character: str, hexadecimal: bool) -> str:
     if character.isascii() or script_of(character) == "LATIN":
         letters = string.ascii_uppercase if character.isupper() else string.ascii_lowercase
         return letters[:6] if hexadecimal else letters
+    if script_of(character) in SOUNDS:
+        letters = "".join(SOUNDS[script_of(character)])
+        return letters.upper() if character.isupper() else letters
 
     def kind_of(other: str) -> tuple[str, str]:
         return script_of(other), unicodedata.category(other)

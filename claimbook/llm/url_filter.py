@@ -19,8 +19,11 @@ GRAM_SIZES = (3, 4, 5)
 WEIGHTS = 1 << 15
 
 # Resilient gradient descent: a weight's step grows while its gradient keeps its sign.
-FIRST_STEP, STEP_GROWTH, STEP_CUT = 0.3, 1.3, 0.5
-PENALTY = 2e-5
+FIRST_STEP, STEP_GROWTH, STEP_CUT = 0.1, 1.3, 0.5
+PENALTY = 0.5
+
+# A URL with more features than this has them scaled down, or hash collisions alone would block it.
+USUAL_FEATURES = 256
 
 # Topics of the sites that the starter labels block, and of those that they allow.
 BLOCKED_TOPICS = """
@@ -91,7 +94,11 @@ def starter_labels(spark: SparkSession) -> DataFrame:
         "http://m.{0}-online.example.com/fr/{1}/",
         "https://blog.free-{0}.example.net/es/{1}",
         "http://my{0}.test/index.php",
+        "https://{0}24.example.com/shop/{1}",
         "https://site{1}.example.org/{0}/page",
+        "http://www.example.net/{1}/top-{0}.html",
+        "https://example.com/tag/{0}",
+        "http://home.test/{0}-offers/{1}",
     )
     topics = dict.fromkeys(BLOCKED_TOPICS, 1) | dict.fromkeys(ALLOWED_TOPICS, 0)
     rows = [
@@ -120,10 +127,9 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 100_000, steps: int = 20)
     with Scratch(labelled.sparkSession, "url-model") as scratch:
         slots = bind(url_parts("url"), url_features).alias("slots")
         examples = scratch.table(picked.select("blocked", slots))
-        rows = examples.count()
-        for _ in range(steps if rows else 0):
+        for _ in range(0 if examples.isEmpty() else steps):
             for slot, total in _gradient(examples, weights).collect():
-                slope = total / rows + (PENALTY * weights[slot] if slot else 0)
+                slope = total + (PENALTY * weights[slot] if slot else 0)
                 last = moves.get(slot, -math.copysign(FIRST_STEP, slope))
                 moves[slot] = last * (STEP_GROWTH if last * slope < 0 else -STEP_CUT)
                 weights[slot] += moves[slot]
@@ -166,12 +172,19 @@ def _gradient(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
         examples.withColumn("error", _probability(F.col("slots"), weights) - F.col("blocked"))
         .withColumn("slot", F.explode(F.array_append("slots", 0)))
         .groupBy("slot")
-        .agg(F.expr("sum(error / if(slot = 0, 1, sqrt(size(slots))))"))
+        .agg(F.sum(F.col("error") * F.when(F.col("slot") > 0, _value("slots")).otherwise(1)))
     )
 
 
+def _value(slots: Column | str) -> Column:
+    return F.least(USUAL_FEATURES / F.size(slots), F.lit(1.0))
+
+
 def _probability(slots: Column, weights: Sequence[float]) -> Column:
-    """The logistic function of the weights of the slots, whose vector is scaled to length 1."""
-    table = F.split(F.lit(",".join(f"{weight:g}" for weight in weights)), ",").cast("array<double>")
-    total = F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + table[slot])
-    return 1 / (1 + F.exp(-weights[0] - total / F.sqrt(F.size(slots))))
+    def total(table: Column) -> Column:
+        return F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + table[slot])
+
+    # One literal text is far quicker to build and to plan than thousands of numbers.
+    listed = F.split(F.lit(",".join(f"{weight:g}" for weight in weights)), ",")
+    log_odds = weights[0] + bind(listed.cast("array<double>"), total) * _value(slots)
+    return 1 / (1 + F.exp(-log_odds))
