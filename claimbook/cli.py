@@ -8,13 +8,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook.jobs import ingest, ledger, rebuild, refresh, tracking
+from claimbook.jobs import ingest, ledger, rebuild, refresh, restore, tracking
 from claimbook.plans import all_plans
 from claimbook.session import session_builder
 from claimbook.sources import jdbc
 from claimbook.sources.landing import landed_runs
 from claimbook.sources.tables import TableFolder
 from claimbook.storage import backups, upkeep
+from claimbook.storage.folders import scratch_table
 from claimbook.storage.store import Release, Store
 from claimbook.streaming import events, features, snapshots
 from claimbook.streaming.runner import Inbox
@@ -22,11 +23,13 @@ from claimbook.streaming.runner import Inbox
 # The jobs that take snapshot runs and a store, and nothing else.
 RUN_JOBS = {
     "backup": backups.back_up,
+    "archive": refresh.archive_runs,
     "validate": ingest.validate_archives,
     "ingest": ingest.ingest_layers,
     "registry": tracking.update_registry,
     "history": tracking.update_history,
     "feed": tracking.update_change_feed,
+    "defects": tracking.update_defects,
 }
 
 
@@ -67,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in on_runs:
         subparser.add_argument("--landing", help="read snapshot files instead of the table of runs")
 
+    past = add("restore", _restore, "backup", "input", "store")
+    past.add_argument("--date", type=date.fromisoformat, help="the day to restore; default today")
+
     stream = add("stream", _stream)
     stream.add_argument("kind", choices=["snapshots", "features", "events"])
     for folder in ("inbox", "input", "store"):
@@ -74,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch every '1 minute', say")
 
     add("cluster", _cluster, "store")
+    add("prune", _prune, "store", purpose=ledger.prune_old_loads)
     compact = add("compact", _compact, "store", "table")
     compact.add_argument("--file-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
 
@@ -96,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.landing:
         handled = Store(spark, options.store).current().get("manifest")
-        return landed_runs(spark, options.landing, handled)
+        return scratch_table(landed_runs(spark, options.landing, handled), "runs")
     return TableFolder(spark, options.input)["snapshot_runs"]
 
 
@@ -112,6 +119,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> Release:
     return refresh.refresh(_runs(spark, options), Store(spark, options.store), shared)
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> Release:
+    """Publish the cadastre of a past day from a backup; the input folder has the fixed tables."""
+    backup, shared = Store(spark, options.backup).current(), TableFolder(spark, options.input)
+    return restore.restore_as_of(backup, Store(spark, options.store), shared, options.date)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> Release:
     return RUN_JOBS[options.name](_runs(spark, options), Store(spark, options.store))
 
@@ -144,6 +157,10 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> Release:
     return upkeep.cluster_tables(Store(spark, options.store))
 
 
+def _prune(spark: SparkSession, options: argparse.Namespace) -> Release:
+    return ledger.prune_old_loads(Store(spark, options.store))
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> Release:
     """Rewrite one table of a store into fewer, larger files."""
     store = Store(spark, options.store)

@@ -29,6 +29,12 @@ from claimbook.schemas import BOUNDS
 # Working on shapes takes some fifty times their size in memory, so this many bytes go at a time.
 SLICE_BYTES = 512 << 10
 
+# With a character per byte: the little-endian header of a polygon with one ring, and then doubles
+# that are neither -0.0 nor have the exponent of NaN and the infinities.
+_PLAIN_POLYGON = (
+    r"(?s)\A\x01\x03\x00{3}\x01\x00{3}.{4}(?:(?!\x00{7}\x80|.{6}[\xF0-\xFF][\x7F\xFF]).{8})*+\z"
+)
+
 _RINGS = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
 _BOUNDS = dict.fromkeys(BOUNDS, pa.float64())
 _PIECE = pa.struct({"shape": pa.binary(), **_BOUNDS})
@@ -83,10 +89,29 @@ def encoded(shapes: list[Shape | None], flat: bool = False) -> pa.Array:
     return pa.array([to_wkb(shape, flat) for shape in shapes], pa.binary())
 
 
-@arrow_function(pa.binary())
-def canonical(blobs: pa.Array) -> pa.Array:
+def canonical(shape: Column | str) -> Column:
     """One encoding for a polygon or multipolygon in any WKB dialect; null for anything else."""
-    return encoded([from_wkb(blob, POLYGONAL) for blob in blobs.to_pylist()])
+    shape = F.col(shape) if isinstance(shape, str) else shape
+    changed = _reencoded(F.when(~is_plain_polygon(shape), shape))
+    return F.when(changed.isNull(), shape).when(F.octet_length(changed) > 0, changed)
+
+
+def is_plain_polygon(shape: Column) -> Column:
+    """Whether a shape is a flat polygon of one ring that is certainly canonical, as most are."""
+    count = F.concat(*(F.substring(shape, position, 1) for position in (13, 12, 11, 10)))
+    whole = F.octet_length(shape) == 13 + 16 * F.conv(F.hex(count), 16, 10).cast("bigint")
+    return F.coalesce(whole & F.decode(shape, "ISO-8859-1").rlike(_PLAIN_POLYGON), F.lit(False))
+
+
+@arrow_function(pa.binary())
+def _reencoded(blobs: pa.Array) -> pa.Array:
+    """The canonical bytes: empty for an unreadable shape, and null if it has them already."""
+
+    def replacement(blob: bytes) -> bytes | None:
+        result = to_wkb(from_wkb(blob, POLYGONAL))
+        return None if result == blob else result or b""
+
+    return pa.array([blob and replacement(blob) for blob in blobs.to_pylist()], pa.binary())
 
 
 @arrow_function(pa.binary())

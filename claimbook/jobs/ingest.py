@@ -1,19 +1,18 @@
 """Taking archives in without cleaning them: validating, expanding, and loading the nine layers."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.scalars import digest
 from claimbook.jobs import ledger
 from claimbook.operators import cleaning, loads
-from claimbook.operators.runs import RUN_ORDER, is_downloaded, latest_runs, run_log
+from claimbook.operators.runs import RUN_ORDER, fetch, is_downloaded, latest_runs, run_log
 from claimbook.operators.skew import fill_cores, lookup
 from claimbook.schemas import LAYERS
 from claimbook.session import concurrently
 from claimbook.sources.archives import SOUND, expand_members
-from claimbook.storage.folders import checkpoint, scratch_table
+from claimbook.storage.folders import Scratch, checkpoint, checkpoint_and_measure
 from claimbook.storage.store import Release, Store
 
 _VERDICT = ("run_id", "source_id", "verdict", "layer_name")
@@ -21,34 +20,35 @@ _VERDICT = ("run_id", "source_id", "verdict", "layer_name")
 
 def validate_archives(runs: DataFrame, store: Store) -> Release:
     """Publish ``verdicts`` on all downloads, and the unsound archives in ``quarantine``."""
-    log = checkpoint(run_log(runs.filter(is_downloaded())))
-    checked = loads.open_archives(runs, log, layers=()).runs
-    draft = store.draft("validation")
-    verdicts = draft.replace("verdicts", checked.select(*_VERDICT))
-    unsound = verdicts.filter(F.col("verdict") != SOUND)
-    draft.replace("quarantine", unsound.join(runs.select("run_id", "payload"), "run_id"))
+    draft, log = store.draft("validation"), checkpoint(run_log(runs.filter(is_downloaded())))
+    with Scratch(store.spark, "validation") as scratch:
+        checked = loads.open_archives(runs, log, (), scratch).runs
+        verdicts = draft.replace("verdicts", checked.select(*_VERDICT))
+    unsound = fetch(runs.select("run_id", "payload"), verdicts.filter(F.col("verdict") != SOUND))
+    draft.replace("quarantine", unsound.select(*_VERDICT, "payload"))
     return draft.publish()
 
 
 def expand_archives(runs: DataFrame, store: Store) -> Release:
     """Publish the ``members`` of all downloads, and in ``refused`` why some could not be opened.
 
-    Members become rows rather than files, so no member name can lead outside the store.
+    Their bytes are rows of ``contents``, in pieces by ``offset``. So a member can be of any size,
+    and its name can't lead outside the store.
     """
     payloads = runs.filter(is_downloaded()).selectExpr("run_id AS archive_id", "payload")
     rows = expand_members(fill_cores(payloads)).withColumnRenamed("archive_id", "run_id")
-    rows, draft = scratch_table(rows, "members"), store.draft()
-    members = rows.filter("fault IS NULL").select(
-        "run_id",
-        "member_name",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        digest("content").alias("sha256"),
-        "content",
-    )
-    draft.replace("members", members)
+    draft, member = store.draft(), ["run_id", "member_name"]
+    size = (F.col("offset") + F.octet_length("content")).alias("size_bytes")
     error = F.format_string("the archive of run %d is refused: %s", "run_id", "fault")
-    refused = rows.filter("fault IS NOT NULL").select("run_id", "fault", error.alias("error"))
-    draft.replace("refused", refused)
+    with Scratch(store.spark, "members") as scratch:
+        rows = scratch.table(rows).withColumn("error", error)
+        draft.replace_all(
+            {
+                "members": rows.filter("sha256 IS NOT NULL").select(*member, size, "sha256"),
+                "contents": rows.filter("fault IS NULL").select(*member, "offset", "content"),
+                "refused": rows.filter("fault IS NOT NULL").select("run_id", "fault", "error"),
+            }
+        )
     return draft.publish()
 
 
@@ -56,26 +56,41 @@ def ingest_layers(runs: DataFrame, store: Store) -> Release:
     """Load each source's newest good archive, unless the store has that or a newer one.
 
     The nine layers and ``unreadable_shapes`` are tables of loads, read with ``ledger.published``.
-    ``refused`` says why newer archives were passed over.
+    ``refused`` says why newer archives were passed over. With nothing new there is no new release.
     """
-    draft, log = store.draft("ingest"), run_log(runs)
-    if "sources" in draft.base:
-        held = draft.base["sources"].select("source_id", F.struct(*RUN_ORDER).alias("held"))
-        newer = F.isnull("held") | (F.struct(*RUN_ORDER) > F.col("held"))
-        log = lookup(log, held, ["source_id"]).filter(newer).drop("held")
-    opened = loads.open_newest(runs, checkpoint(log))
-    sound = F.col("verdict") == SOUND
-    newest = opened._replace(runs=scratch_table(latest_runs(opened.runs.filter(sound)), "newest"))
-    tables = {name: newest.layer(name) for name in LAYERS}
-    tables["unreadable_shapes"] = cleaning.unreadable_features(newest.features())
-    states = newest.runs.selectExpr("source_id", *RUN_ORDER, "sha256", "run_id AS published_run_id")
-    concurrently(
-        store.spark,
-        lambda: draft.append_all(tables),
-        lambda: draft.upsert("sources", states, ["source_id"]),
-        lambda: draft.upsert("refused", opened.runs.filter(~sound).select(*_VERDICT), ["run_id"]),
-    )
-    return ledger.shed_old_loads(draft.publish(), tables)
+    draft = store.draft("ingest")
+    is_first = "sources" not in draft.base
+    log = run_log(runs if is_first else _unexamined(runs, draft.base))
+    log, found = checkpoint_and_measure(log, successes=F.count_if("succeeded"))
+    if not (found["successes"] or is_first):
+        return draft.base
+    with Scratch(store.spark, "ingest") as scratch:
+        opened, sound, steps = loads.open_newest(runs, log, scratch), F.col("verdict") == SOUND, []
+        any_sound, any_unsound = opened.runs.agg(F.bool_or(sound), F.bool_or(~sound)).first()
+        if any_sound or is_first:
+            newest = opened._replace(runs=scratch.table(latest_runs(opened.runs.filter(sound))))
+            unreadable = cleaning.unreadable_features(newest.features())
+            states = newest.runs.select("source_id", *RUN_ORDER, "sha256")
+            states = states.withColumn("published_run_id", F.col("run_id"))
+            steps += [
+                partial(ledger.append_layers, draft, newest),
+                partial(draft.append, "unreadable_shapes", unreadable),
+                partial(draft.upsert, "sources", states, ["source_id"]),
+            ]
+        if any_unsound or is_first:
+            refused = opened.runs.filter(~sound).select(*_VERDICT)
+            steps.append(partial(draft.upsert, "refused", refused, ["run_id"]))
+        concurrently(store.spark, *steps)
+    return draft.publish()
+
+
+def _unexamined(runs: DataFrame, base: Release) -> DataFrame:
+    """The runs that are newer than their source's load, and haven't been refused."""
+    position = F.struct(*RUN_ORDER)
+    held = base["sources"].select("source_id", position.alias("held"))
+    newer = lookup(runs.select("source_id", *RUN_ORDER), held, ["source_id"])
+    newer = newer.filter(F.isnull("held") | (position > F.col("held"))).select("run_id")
+    return fetch(runs, checkpoint(newer.join(base["refused"], "run_id", "anti")))
 
 
 def layer_summary(release: Release) -> DataFrame:

@@ -8,35 +8,52 @@ job that stops anywhere has recorded nothing, and one that is given old runs aga
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from claimbook.jobs.rebuild import lookup_orders
 from claimbook.operators import loads
+from claimbook.operators.loads import LOAD_SCOPE, Loads
 from claimbook.operators.runs import run_log
-from claimbook.operators.skew import lookup
+from claimbook.operators.skew import in_key_order, lookup
+from claimbook.schemas import LAYERS
 from claimbook.session import concurrently
 from claimbook.storage.backups import unrecorded
-from claimbook.storage.folders import checkpoint_and_measure
-from claimbook.storage.store import Draft, Release
+from claimbook.storage.folders import Scratch
+from claimbook.storage.store import Draft, Release, Store
+from claimbook.storage.upkeep import LOOKUP_KEYS, lookup_layout
 
-# A table of loads sheds the superseded ones once it has been appended to this many times.
-MAX_APPENDS = 16
+# The layers, cleaned features and marts hold rows per load, each load's in the order of a key.
+LOAD_ORDERS = lookup_orders(LOAD_SCOPE)
 
 
-def decide_new_runs(runs: DataFrame, base: Release, layers: Collection[str]) -> loads.Loads | None:
+def decide_new_runs(
+    runs: DataFrame, base: Release, layers: Collection[str], scratch: Scratch
+) -> Loads | None:
     """The outcomes and records of the runs not yet in the manifest; None if all are."""
-    log, found = checkpoint_and_measure(run_log(unrecorded(runs, base)), runs=F.count("*"))
-    if not found["runs"] and "manifest" in base:
+    new_runs = unrecorded(runs, base)
+    if new_runs is None:
         return None
-    return loads.decide(runs, log, layers, base.get("sources"))
+    return loads.decide(runs, run_log(new_runs), layers, base.get("sources"), scratch)
 
 
-def record(draft: Draft, outcomes: DataFrame) -> None:
-    """Add the outcomes to the manifest, and move on the sources that had a good run."""
-    concurrently(
-        draft.store.spark,
-        lambda: draft.append("manifest", outcomes.drop("archive_id")),
-        lambda: draft.upsert("sources", loads.source_states(outcomes), ["source_id"]),
-    )
+def calls_for(draft: Draft, decided: Loads, *outcomes: str) -> bool:
+    """Whether a step for these outcomes has work. The first start creates all tables regardless."""
+    return "manifest" not in draft.base or not decided.outcomes.isdisjoint(outcomes)
+
+
+def record(draft: Draft, decided: Loads) -> None:
+    """Add the runs to the manifest, and move on the sources that had a good one."""
+    steps = [lambda: draft.append("manifest", decided.runs.drop("archive_id"))]
+    if calls_for(draft, decided, "loaded", "unchanged"):
+        states = loads.source_states(decided.runs)
+        steps.append(lambda: draft.upsert("sources", states, ["source_id"]))
+    concurrently(draft.store.spark, *steps)
+
+
+def append_layers(draft: Draft, loaded: Loads) -> dict[str, DataFrame]:
+    """Append the nine layers of these loads in lookup order, with one join, shuffle and write."""
+    rows = in_key_order(loaded.all_layers(), "layer_name", *LOAD_SCOPE, *LOOKUP_KEYS)
+    columns = {name: [*LOAD_SCOPE, *own] for name, own in LAYERS.items()}
+    return draft.append_split(rows, "layer_name", columns, LOAD_ORDERS)
 
 
 def of_shown_loads(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -50,9 +67,18 @@ def published(release: Release, name: str) -> DataFrame:
     return of_shown_loads(table, release["sources"]).select(*table.columns)
 
 
-def shed_old_loads(release: Release, names: Collection[str]) -> Release:
-    """Rewrite the tables that have gathered many appends with their published rows only."""
-    crowded = [n for n in names if n in release and len(release.entries[n]["parts"]) >= MAX_APPENDS]
-    draft = Draft(release.store, release)
-    draft.replace_all({name: published(release, name) for name in crowded})
+def published_layout(release: Release) -> DataFrame:
+    """Per source and ordered table, the published rows' key range and the files out of order."""
+    shown = release["sources"].selectExpr("source_id", "published_run_id AS run_id")
+    return lookup_layout({name: release[name] for name in LOAD_ORDERS if name in release}, shown)
+
+
+def prune_old_loads(store: Store) -> Release:
+    """Rewrite the layers, cleaned features and marts with only the loads that sources show.
+
+    No job does this by itself. What is published stays the same, and all findings are kept.
+    """
+    draft = store.draft()
+    held = {name: order for name, order in LOAD_ORDERS.items() if name in draft.base}
+    draft.replace_all({n: in_key_order(published(draft.base, n), *held[n]) for n in held}, held)
     return draft.publish()

@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 
 from claimbook.operators import audits, cleaning, marts
 from claimbook.operators.cards import stamp_cards
+from claimbook.operators.skew import in_key_order
 from claimbook.operators.statistics import column_profile
 from claimbook.schemas import LAYERS
 from claimbook.session import for_each
 from claimbook.sources.tables import Tables, conform, one_row_each
 from claimbook.storage.folders import scratch_table
 from claimbook.storage.store import Release, Store
-from claimbook.storage.upkeep import in_key_order, lookup_key
 
 MARTS = ("cadastre_mart", "process_event_mart", "active_map_mart")
 MAIN_TABLES = (*LAYERS, "audit_report", "clean_features", *MARTS)
 
 
-def for_lookup(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Lay out a table so that looking up one process reads few files."""
-    return in_key_order(rows, *scope, "process_id")
+def lookup_orders(scope: Sequence[str] = ()) -> dict[str, list[str]]:
+    """The key order of each layer, the cleaned features and each mart."""
+    names = (*LAYERS, "clean_features", *MARTS)
+    return {name: [*scope, "person_id" if name == "holders" else "process_id"] for name in names}
 
 
 def cleaning_tables(
     features: DataFrame, registry: DataFrame, scope: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """From features with canonical shapes, the clean table and the shapes that couldn't be read."""
-    kept = for_lookup(cleaning.kept_features(features, registry, scope), scope)
+    kept = in_key_order(cleaning.kept_features(features, registry, scope), *scope, "process_id")
     return {
         "clean_features": cleaning.mend_shapes(kept),
         "unreadable_shapes": cleaning.unreadable_features(features),
@@ -41,9 +42,9 @@ def mart_tables(
 ) -> dict[str, DataFrame]:
     """The three marts by name, each laid out for lookup by process."""
     return {
-        "cadastre_mart": for_lookup(marts.cadastre_mart(tables, cleaned, scope), scope),
-        "process_event_mart": for_lookup(marts.process_event_mart(tables, scope), scope),
-        "active_map_mart": for_lookup(marts.active_map_mart(tables, cleaned, scope), scope),
+        "cadastre_mart": marts.cadastre_mart(tables, cleaned, scope),
+        "process_event_mart": marts.process_event_mart(tables, scope),
+        "active_map_mart": marts.active_map_mart(tables, cleaned, scope),
     }
 
 
@@ -55,7 +56,7 @@ def decoded_features(tables: Tables) -> DataFrame:
 def rebuild_clean_features(tables: Tables, store: Store) -> Release:
     """Publish ``clean_features``, and in ``unreadable_shapes`` the bytes that could not be read."""
     draft, registry = store.draft(), tables["process_registry"]
-    draft.replace_all(cleaning_tables(decoded_features(tables), registry))
+    draft.replace_all(cleaning_tables(decoded_features(tables), registry), lookup_orders())
     return draft.publish()
 
 
@@ -63,15 +64,17 @@ def rebuild(tables: Tables, store: Store, run_date: date | None = None) -> Relea
     """Load, audit, clean, refresh the marts and stamp the cards; then publish all of it at once."""
     layers = for_each(store.spark, LAYERS, lambda name: conform(tables[name], name))
     draft, registry, features = store.draft(), layers["process_registry"], decoded_features(layers)
+    orders = lookup_orders()
     cleaned = draft.replace_all(
         {
             **cleaning_tables(features, registry),
             "audit_report": audits.audit_report(features, registry),
-            **{name: in_key_order(layer, lookup_key(layer)) for name, layer in layers.items()},
-        }
+            **{name: in_key_order(layer, *orders[name]) for name, layer in layers.items()},
+        },
+        orders,
     )["clean_features"]
     statistics = {"clean_features_statistics": column_profile(cleaned)}
-    draft.replace_all(mart_tables(tables, cleaned) | statistics)
+    draft.replace_all(mart_tables(tables, cleaned) | statistics, orders)
     draft.replace("code_lists", stamp_cards(tables["code_lists"], run_date))
     return draft.publish()
 

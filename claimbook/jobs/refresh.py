@@ -1,5 +1,6 @@
 """The gated refresh: load, audit, clean and publish each source's snapshot only if it changed."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,85 +8,116 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import total
 from claimbook.jobs import ledger
-from claimbook.jobs.rebuild import MARTS, cleaning_tables, mart_tables
+from claimbook.jobs.rebuild import cleaning_tables, mart_tables
 from claimbook.operators import audits
 from claimbook.operators.cards import source_cards
-from claimbook.operators.loads import LOAD_SCOPE, Loads, source_states
+from claimbook.operators.loads import LOAD_SCOPE, SOUND_OUTCOMES, Loads, source_states
 from claimbook.operators.runs import RUN_ORDER
 from claimbook.schemas import LAYERS
 from claimbook.session import concurrently
 from claimbook.sources.archives import SOUND
 from claimbook.sources.tables import Tables
 from claimbook.storage.backups import file_payloads
-from claimbook.storage.folders import checkpoint
+from claimbook.storage.folders import Scratch
 from claimbook.storage.store import Draft, Release, Store
 
-# The tables that hold rows per load; read them with ``ledger.published``.
-LOAD_TABLES = (*LAYERS, "audit_report", "unreadable_shapes", "clean_features", *MARTS)
+# The tables that hold rows per load; read each source's newest with ``ledger.published``.
+LOAD_TABLES = (*ledger.LOAD_ORDERS, "audit_report", "unreadable_shapes")
 
 _ARCHIVE = ("source_id", *RUN_ORDER, "sha256")
+_COUNTS = ("features_in", "features_kept")
 
 
 def refresh(runs: DataFrame, store: Store, shared: Tables | None = None) -> Release:
     """Handle the runs that the store hasn't seen, and publish the result as one release.
 
     ``shared`` has ``code_lists`` and ``municipalities``; without it there are no marts or cards.
+    If no run brings new content, only ``manifest``, ``sources`` and ``cards`` are written.
     """
-    return ledger.shed_old_loads(prepare(runs, store, shared).publish(), LOAD_TABLES)
+    return prepare(runs, store, shared).publish()
 
 
 def prepare(runs: DataFrame, store: Store, shared: Tables | None = None) -> Draft:
     """Do all the work of ``refresh`` but leave it unpublished, as for a trial run."""
     draft = store.draft("refresh")
-    decided = ledger.decide_new_runs(runs, draft.base, LAYERS)
-    if decided is None:
-        return draft
-    loaded, rejected = decided.loaded(), decided.where("outcome = 'rejected'")
-    stored, states, *_ = concurrently(
-        store.spark,
-        lambda: draft.append_all(_load_tables(loaded)),
-        lambda: checkpoint(source_states(decided.runs)),
-        lambda: file_payloads(draft, "archives", runs, loaded.runs.select(*_ARCHIVE)),
-        lambda: file_payloads(
-            draft, "quarantine", runs, rejected.runs.select(*_ARCHIVE, "verdict")
-        ),
-    )
-    outcomes = _with_counts(
-        decided.runs, features_in=loaded.features(), features_kept=stored["clean_features"]
-    )
-    steps = [partial(ledger.record, draft, outcomes)]
-    if shared is not None:
-        steps.append(partial(_refresh_dashboards, draft, stored, states, shared))
-    concurrently(store.spark, *steps)
+    with Scratch(store.spark, "refresh") as scratch:
+        decided = ledger.decide_new_runs(runs, draft.base, LAYERS, scratch)
+        if decided is None:
+            return draft
+        states, steps = source_states(decided.runs), _filing_steps(draft, runs, decided)
+        outcomes = decided.runs.withColumns(dict.fromkeys(_COUNTS, F.lit(None).cast("bigint")))
+        if ledger.calls_for(draft, decided, "loaded"):
+            loaded = decided.loaded()
+            stored, states, *_ = concurrently(
+                store.spark, partial(load, draft, loaded), partial(scratch.table, states), *steps
+            )
+            outcomes = _with_counts(decided.runs, loaded.features(), stored["clean_features"])
+            steps = [] if shared is None else [partial(build_marts, draft, stored, states, shared)]
+        if shared is not None and ledger.calls_for(draft, decided, "loaded", "unchanged"):
+            steps.append(partial(stamp_sources, draft, states, shared))
+        steps.append(partial(ledger.record, draft, decided._replace(runs=outcomes)))
+        concurrently(store.spark, *steps)
     return draft
 
 
-def _load_tables(loaded: Loads) -> dict[str, DataFrame]:
-    layers, features = {name: loaded.layer(name) for name in LAYERS}, loaded.features()
-    return {
-        **cleaning_tables(features, layers["process_registry"], LOAD_SCOPE),
-        "audit_report": audits.audit_report(features, layers["process_registry"], LOAD_SCOPE),
-        **layers,
+def archive_runs(runs: DataFrame, store: Store) -> Release:
+    """Keep only what a restore needs of a refresh: its manifest and its archives."""
+    draft = store.draft("archive")
+    with Scratch(store.spark, "archive") as scratch:
+        if decided := ledger.decide_new_runs(runs, draft.base, (), scratch):
+            steps = _filing_steps(draft, runs, decided)
+            concurrently(store.spark, partial(ledger.record, draft, decided), *steps)
+    return draft.publish()
+
+
+def load(draft: Draft, loaded: Loads) -> dict[str, DataFrame]:
+    """Append the layers, findings and cleaned features of these loads, and give them as stored."""
+    features, registry = loaded.features(), loaded.layer("process_registry")
+    derived = cleaning_tables(features, registry, LOAD_SCOPE)
+    derived["audit_report"] = audits.audit_report(features, registry, LOAD_SCOPE)
+    layers, others = concurrently(
+        draft.store.spark,
+        partial(ledger.append_layers, draft, loaded),
+        partial(draft.append_all, derived, ledger.LOAD_ORDERS),
+    )
+    return layers | others
+
+
+def build_marts(draft: Draft, stored: Tables, states: DataFrame, shared: Tables) -> None:
+    """Append the marts of those ``stored`` loads that the sources will show."""
+    newest = {name: ledger.of_shown_loads(table, states) for name, table in stored.items()}
+    tables = newest | {name: shared[name] for name in ("code_lists", "municipalities")}
+    draft.append_all(mart_tables(tables, tables["clean_features"], LOAD_SCOPE), ledger.LOAD_ORDERS)
+
+
+def stamp_sources(draft: Draft, states: DataFrame, shared: Tables) -> None:
+    """Give the cards of these sources their reference date."""
+    draft.upsert("cards", source_cards(shared["code_lists"], states), ["source_id", "code_id"])
+
+
+def _filing_steps(draft: Draft, runs: DataFrame, decided: Loads) -> list[Callable]:
+    """Backing up new sound bytes, those of late runs too, and setting unsound ones aside."""
+    filings = {
+        "archives": (("loaded", "superseded"), _ARCHIVE),
+        "quarantine": (("rejected",), (*_ARCHIVE, "verdict")),
     }
+    opened, steps = decided.runs.filter("archive_id IS NOT NULL"), []
+    for table, (outcomes, columns) in filings.items():
+        if ledger.calls_for(draft, decided, *outcomes):
+            chosen = opened.filter(F.col("outcome").isin(*outcomes)).select(*columns)
+            steps.append(partial(file_payloads, draft, table, runs, chosen))
+    return steps
 
 
-def _with_counts(outcomes: DataFrame, **tables: DataFrame) -> DataFrame:
-    """Add, under each name, how many rows of that table each loaded run has."""
-    for name, rows in tables.items():
+def _with_counts(outcomes: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Add how many features each loaded run has before and after cleaning."""
+    for name, rows in zip(_COUNTS, tables):
         outcomes = outcomes.join(rows.groupBy("run_id").count(), "run_id", "left").selectExpr(
             *outcomes.columns, f"if(outcome = 'loaded', zeroifnull(count), NULL) AS {name}"
         )
     return outcomes
 
 
-def _refresh_dashboards(draft: Draft, stored: Tables, states: DataFrame, shared: Tables) -> None:
-    """Build the marts of each source's newest load, and stamp the cards of every source checked."""
-    newest = {name: ledger.of_shown_loads(table, states) for name, table in stored.items()}
-    tables = newest | {name: shared[name] for name in ("code_lists", "municipalities")}
-    draft.append_all(mart_tables(tables, tables["clean_features"], LOAD_SCOPE))
-    draft.upsert("cards", source_cards(shared["code_lists"], states), ["source_id", "code_id"])
-
-
 def source_summary(release: Release) -> DataFrame:
     """Per source, its recorded runs and what it shows; nulls if it never had a good run."""
     runs = release["manifest"].groupBy("source_id").agg(
@@ -107,3 +139,30 @@ def source_summary(release: Release) -> DataFrame:
             "nvl2(run_id, zeroifnull(area), NULL) AS area_ha",
         )
     )
+
+
+def start_summary(before: Release, after: Release) -> DataFrame:
+    """Per source, how its date moved between two releases, and its new pointers and failures."""
+    is_new, outcome = F.isnull("was_known"), F.col("outcome")
+    added = (
+        after["manifest"]
+        .join(before["manifest"].selectExpr("run_id", "true AS was_known"), "run_id", "left")
+        .groupBy("source_id")
+        .agg(
+            F.count_if(is_new & (outcome == "unchanged")).alias("pointers_added"),
+            F.count_if(is_new & ~outcome.isin(*SOUND_OUTCOMES)).alias("failures_added"),
+        )
+    )
+    old = before["sources"].selectExpr("source_id", "reference_date AS date_before")
+    return (
+        added.join(old, "source_id", "left")
+        .join(after["sources"], "source_id", "left")
+        .selectExpr(
+            "source_id",
+            "published_run_id",
+            "date_before",
+            "reference_date AS date_after",
+            "pointers_added",
+            "failures_added",
+        )
+    )

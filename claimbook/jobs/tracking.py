@@ -1,67 +1,163 @@
-"""Keeping what full reloads would overwrite: the current registry, its history and a change feed.
+"""Keeping what full reloads would overwrite: the registry, its history, map changes and defects.
 
-Each job has a store of its own and only opens the runs that are new to it. The first new load of a
-source is compared with what the store holds, not with an old archive.
+Each job has a store of its own and only opens the runs that are new to it. What it needs of an
+archive is kept in ``contents``, once for each of a source's ``versions``. A new load is compared
+with that, and a source that gets a run late is replayed from it, so the order in which runs arrive
+doesn't change the result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimbook.jobs import ledger
-from claimbook.operators import changes, cleaning
-from claimbook.operators.loads import LOAD_SCOPE
+from claimbook.operators import changes, cleaning, defects, loads
+from claimbook.operators.loads import LOAD_SCOPE, Loads
+from claimbook.operators.runs import fetch
 from claimbook.operators.skew import lookup
 from claimbook.schemas import AREA_LAYERS
-from claimbook.storage.store import Release, Store
+from claimbook.storage.folders import Scratch, checkpoint
+from claimbook.storage.store import Draft, Release, Store
+from claimbook.storage.upkeep import delete_rows
+
+REGISTRY_LAYERS = ("process_registry",)
+MAP_LAYERS = (*REGISTRY_LAYERS, *AREA_LAYERS)
+
+_VERSION = ["source_id", "sha256"]
+
+
+class Step(NamedTuple):
+    """The ``loaded`` runs to apply, with the ``contents`` of each and of the load before it.
+
+    ``replayed`` has the sources, if there are any, whose loads are all among them.
+    """
+
+    draft: Draft
+    loaded: DataFrame
+    contents: DataFrame
+    replayed: DataFrame | None
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The rows of a table that the loads build on."""
+        table = self.draft.base.get(name)
+        if table is None or self.replayed is None:
+            return table
+        return lookup(table, self.replayed, ["source_id"], "anti")
+
+    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Insert or replace rows. A replayed source keeps no others."""
+        removed = None
+        if self.replayed is not None:
+            rows = checkpoint(rows)
+            old = lookup(self.draft.base[name], self.replayed, ["source_id"], "semi")
+            removed = old.select(*key).subtract(rows.select(*key))
+        self.draft.upsert(name, rows, key, removed)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows. A replayed source keeps no others."""
+        if self.replayed is not None:
+            delete_rows(self.draft, name, self.replayed)
+        self.draft.append(name, rows)
 
 
 def update_registry(runs: DataFrame, store: Store) -> Release:
     """Merge new loads into ``registry``: one row per process ever seen, with deletes marked."""
-    key = changes.PROCESS_KEY
-    return _track(runs, store, "registry", key, "NOT is_deleted", changes.merge_changes)
+
+    def apply(step: Step) -> None:
+        found = changes.registry_changes(step.contents, step.loaded)
+        merged = changes.merge_changes(found, step.stored("registry"))
+        step.upsert("registry", merged, changes.PROCESS_KEY)
+
+    return _track(runs, store.draft("registry"), REGISTRY_LAYERS, changes.registry_states, apply)
 
 
 def update_history(runs: DataFrame, store: Store) -> Release:
     """Extend ``history``: one row per process and stretch of loads in which it had one state."""
-    key = [*changes.PROCESS_KEY, "from_run_id"]
-    return _track(runs, store, "history", key, "end_cause IS NULL", changes.extend_history)
+
+    def apply(step: Step) -> None:
+        found = changes.registry_changes(step.contents, step.loaded)
+        extended = changes.extend_history(found, step.stored("history"))
+        step.upsert("history", extended, [*changes.PROCESS_KEY, "from_run_id"])
+
+    return _track(runs, store.draft("history"), REGISTRY_LAYERS, changes.registry_states, apply)
+
+
+def update_change_feed(runs: DataFrame, store: Store) -> Release:
+    """Append to ``feed`` the processes that each new load adds, removes or alters on the map."""
+
+    def extract(new: Loads) -> DataFrame:
+        registry = new.layer("process_registry")
+        return changes.map_content(cleaning.kept_features(new.features(), registry, LOAD_SCOPE))
+
+    def apply(step: Step) -> None:
+        step.append("feed", changes.map_changes(step.contents, step.loaded))
+
+    return _track(runs, store.draft("feed"), MAP_LAYERS, extract, apply)
+
+
+def update_defects(runs: DataFrame, store: Store) -> Release:
+    """Keep the ``findings`` of every load, and in ``defects`` how long each of them lasted."""
+
+    def apply(step: Step) -> None:
+        own = lookup(step.contents, step.loaded.select("run_id"), ["run_id"], "semi")
+        step.append("findings", own.filter("check_name IS NOT NULL"))
+        followed = defects.follow_defects(step.contents, step.loaded, step.stored("defects"))
+        step.upsert("defects", followed, [*defects.DEFECT_KEY, "opened_run_id"])
+
+    return _track(runs, store.draft("defects"), MAP_LAYERS, defects.audit_loads, apply)
 
 
 def _track(
     runs: DataFrame,
-    store: Store,
-    table: str,
-    key: list[str],
-    is_present: str,
-    apply: Callable[[DataFrame, DataFrame | None], DataFrame],
+    draft: Draft,
+    layers: Collection[str],
+    extract: Callable[[Loads], DataFrame],
+    apply: Callable[[Step], None],
 ) -> Release:
-    draft = store.draft(table)
-    decided = ledger.decide_new_runs(runs, draft.base, ["process_registry"])
-    if decided is None:
-        return draft.base
-    loaded, stored = decided.loaded(), draft.base.get(table)
-    states = changes.registry_states(loaded)
-    if stored is not None:
-        shown = draft.base["sources"].selectExpr("source_id", "published_run_id AS run_id")
-        before = lookup(stored.filter(is_present), shown, ["source_id"])
-        states = states.unionByName(before.select(*states.columns))
-    draft.upsert(table, apply(changes.registry_changes(states, loaded.runs), stored), key)
-    ledger.record(draft, decided.runs)
+    with Scratch(draft.store.spark, "tracking") as scratch:
+        decided = ledger.decide_new_runs(runs, draft.base, layers, scratch)
+        if decided is None:
+            return draft.base
+        if ledger.calls_for(draft, decided, "loaded", "superseded"):
+            _keep_new_versions(draft, decided, extract)
+            replayed = None
+            if "superseded" in decided.outcomes:
+                decided, replayed = _replay_late_sources(draft, decided, scratch)
+            loaded = decided.loaded().runs
+            apply(Step(draft, loaded, _contents_around(draft, loaded), replayed))
+        ledger.record(draft, decided)
     return draft.publish()
 
 
-def update_change_feed(runs: DataFrame, store: Store) -> Release:
-    """Append to ``feed`` the processes that each new load adds, removes or alters on the map."""
-    draft = store.draft("feed")
-    decided = ledger.decide_new_runs(runs, draft.base, ["process_registry", *AREA_LAYERS])
-    if decided is None:
-        return draft.base
-    loaded = decided.loaded()
-    kept = cleaning.kept_features(loaded.features(), loaded.layer("process_registry"), LOAD_SCOPE)
-    content = draft.append("content", changes.map_content(kept))
-    if "content" in draft.base:
-        content = content.unionByName(draft.base["content"])
-    draft.append("feed", changes.map_changes(content, loaded.runs))
-    ledger.record(draft, decided.runs)
-    return ledger.shed_old_loads(draft.publish(), ["content"])
+def _keep_new_versions(draft: Draft, decided: Loads, extract: Callable[[Loads], DataFrame]) -> None:
+    """Store the contents of each sound archive that is new to its source, under one of its runs."""
+    opened = decided.runs.filter("archive_id IS NOT NULL AND outcome != 'rejected'")
+    new = opened.groupBy(*_VERSION).agg(F.min("run_id").alias("run_id"))
+    if "versions" in draft.base:
+        new = new.join(draft.base["versions"], _VERSION, "anti")
+    holders = opened.join(draft.append("versions", new), "run_id", "semi")
+    draft.append("contents", extract(decided._replace(runs=holders)))
+
+
+def _replay_late_sources(draft: Draft, decided: Loads, scratch: Scratch) -> tuple[Loads, DataFrame]:
+    """Take the sources with a late run out of the manifest, and decide on all their runs anew."""
+    late = scratch.table(decided.where("outcome = 'superseded'").runs[["source_id"]].distinct())
+    known = draft.base["manifest"].unionByName(decided.runs.drop("archive_id"))
+    again = loads.replay(lookup(known, late, ["source_id"], "semi"))
+    outcomes = scratch.table(again.unionByName(lookup(decided.runs, late, ["source_id"], "anti")))
+    delete_rows(draft, "manifest", late)
+    return Loads(outcomes, decided.records, decided.outcomes | {"loaded"}), late
+
+
+def _contents_around(draft: Draft, loaded: DataFrame) -> DataFrame:
+    """The stored contents of these loads and those before them, under each one's ``run_id``."""
+    needed = loaded.selectExpr(*_VERSION, "run_id AS load_id")
+    if "sources" in draft.base:
+        shown = draft.base["sources"].selectExpr(*_VERSION, "published_run_id AS load_id")
+        before = shown.join(loaded.selectExpr("previous_load_id AS load_id"), "load_id", "semi")
+        needed = needed.unionByName(before).distinct()
+    places = lookup(needed, draft.table("versions"), _VERSION, "inner").select("run_id", "load_id")
+    rows = fetch(draft.table("contents"), checkpoint(places))
+    return rows.withColumn("run_id", F.col("load_id")).drop("load_id")

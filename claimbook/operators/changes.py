@@ -21,7 +21,7 @@ PROCESS_KEY = ["source_id", "process_id"]
 STATE = ("active_flag", "request_type_id", "phase_id")
 
 
-def _old_and_new(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+def old_and_new(rows: DataFrame, loaded: DataFrame) -> DataFrame:
     """Relabel rows of run ``run_id`` with each load that they are compared in; add ``is_new``."""
     sides = loaded.selectExpr(
         "stack(2, run_id, true, previous_load_id, false) AS (rows_of, is_new)",
@@ -32,7 +32,8 @@ def _old_and_new(rows: DataFrame, loaded: DataFrame) -> DataFrame:
     return lookup(rows, sides, ["rows_of"], "inner")
 
 
-def _tally() -> list[Column]:
+def tally() -> list[Column]:
+    """Aggregates over ``old_and_new`` rows: how many there were ``before`` and ``after``."""
     return [F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")]
 
 
@@ -40,9 +41,9 @@ def layer_diff(loads: Loads) -> DataFrame:
     """Per load and layer, the records added, removed and unchanged, by the text of their fields."""
     records = loads.records_of(*LAYERS).select("run_id", "layer_name", "fields")
     counts = (
-        _old_and_new(records.withColumn("fields", digest(F.to_json("fields"))), loads.runs)
+        old_and_new(records.withColumn("fields", digest(F.to_json("fields"))), loads.runs)
         .groupBy("run_id", "layer_name", "fields")
-        .agg(*_tally())
+        .agg(*tally())
         .groupBy("run_id", "layer_name")
         .agg(
             F.sum("before").alias("before"),
@@ -75,9 +76,9 @@ def map_changes(content: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per load, the processes whose ``map_content`` appeared, went or changed."""
     sides = ("before", "after")
     return (
-        _old_and_new(content, loaded)
+        old_and_new(content, loaded)
         .groupBy(*LOAD_SCOPE, "process_id", "area_ha", "shape_sha256")
-        .agg(*_tally())
+        .agg(*tally())
         .groupBy(*LOAD_SCOPE, "process_id")
         .agg(
             F.expr("bool_or(before != after)").alias("differs"),
@@ -110,7 +111,7 @@ def registry_changes(states: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per load, the processes whose ``state`` differs from before; it is null if they are gone."""
     state, is_new = F.struct(*STATE), F.col("is_new")
     return (
-        _old_and_new(states, loaded)
+        old_and_new(states, loaded)
         .groupBy(*PROCESS_KEY, *RUN_ORDER)
         .agg(
             F.max(F.when(is_new, state)).alias("state"), F.max(F.when(~is_new, state)).alias("old")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimbook.functions import shapes
 from claimbook.functions.scalars import total
 from claimbook.operators.registry import live_processes
-from claimbook.operators.skew import Timeline, fill_cores, lookup
+from claimbook.operators.skew import fill_cores, lookup, numbered
 from claimbook.schemas import (
     AREA_LAYERS,
     BOUNDS,
@@ -27,6 +27,9 @@ from claimbook.storage.folders import scratch_table
 # Features that agree in these columns are copies of each other.
 CONTENT = ("process_id", "area_ha", "shape")
 
+# The columns of the registry that say which processes are live.
+REGISTRY_COLUMNS = ("process_id", "active_flag", "request_type_id")
+
 # The object ids of a layer start at a multiple of this.
 IDS_PER_LAYER = 2**48
 
@@ -43,10 +46,11 @@ def merge_layers(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
 
 def number_features(features: DataFrame) -> DataFrame:
     """Add a repeatable ``object_id`` that grows with (layer_no, fid), whatever values fid takes."""
-    order = Timeline(["layer_no"], ["fid"])
-    ranked = order.sum_before(order.slice(features), earlier_features=F.lit(1))
-    object_id = F.col("layer_no") * IDS_PER_LAYER + F.col("earlier_features") + 1
-    return ranked.select(object_id.alias("object_id"), *features.columns)
+    ranked = numbered(features, FEATURE_KEY, "number")
+    # One row for each of the three layers.
+    starts = F.broadcast(ranked.groupBy("layer_no").agg(F.min("number").alias("first")))
+    object_id = f"layer_no * {IDS_PER_LAYER} + number - first + 1 AS object_id"
+    return ranked.join(starts, "layer_no").selectExpr(object_id, *features.columns)
 
 
 def read_shapes(
@@ -81,7 +85,7 @@ def unreadable_features(features: DataFrame) -> DataFrame:
 
 def mark_inactive(features: DataFrame, registry: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``inactive``: the feature names a process, and that process isn't live."""
-    require_columns(registry, ("process_id", "active_flag", "request_type_id"), "process_registry")
+    require_columns(registry, REGISTRY_COLUMNS, "process_registry")
     live = live_processes(registry, scope).withColumn("is_live", F.lit(True))
     return lookup(features, live, [*scope, "process_id"]).select(
         *features.columns, F.expr("process_id IS NOT NULL AND is_live IS NULL").alias("inactive")

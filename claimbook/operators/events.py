@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.operators.skew import Timeline, lookup
-from claimbook.schemas import LAYERS
 
 SECONDS_PER_DAY = 86_400
 
@@ -14,11 +13,6 @@ SECONDS_PER_DAY = 86_400
 LATE_AFTER_DAYS = 30
 
 
-def distinct_events(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each event once."""
-    return events.select(*scope, *LAYERS["process_events"]).distinct()
-
-
 def process_status(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The first time and the latest event of each process. Also works on a stream."""
     latest = F.max(F.struct("event_ts", "event_id", "event_type_id"))

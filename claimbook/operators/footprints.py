@@ -7,12 +7,11 @@ from claimbook.functions import edges, shapes
 from claimbook.operators import spatial
 from claimbook.operators.cleaning import has_surface
 from claimbook.operators.dissolve import dissolve, stitch
-from claimbook.operators.skew import in_parts
 from claimbook.schemas import BOUNDS, SQUARE_METRES_PER_HECTARE
 from claimbook.storage.folders import checkpoint
 
-# A footprint with more bytes than this continues in further rows, since a row must fit in memory.
-ROW_BYTES = 64 << 20
+# Spark can't hold a larger value in a row.
+MAX_VALUE_BYTES = 2**31 - 2**16
 
 
 def process_ground(cleaned: DataFrame) -> DataFrame:
@@ -58,11 +57,10 @@ def measures(cleaned: DataFrame, ground: DataFrame) -> DataFrame:
     )
 
 
-def outlines(ground: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
-    """Each process's ground as one valid multipolygon: part 0, unless it outgrows a row."""
-    polygons = stitch(ground, ["process_id"])
-    return (
-        in_parts(polygons, ["process_id"], F.octet_length("shape"), row_bytes)
-        .groupBy("process_id", "part_no")
-        .agg(shapes.gather_polygons("shape").alias("shape"))
-    )
+def outlines(ground: DataFrame) -> DataFrame:
+    """Each process's ground as one valid multipolygon. One that no row can hold fails the job."""
+    by_process = stitch(ground, ["process_id"]).groupBy("process_id")
+    sizes = by_process.agg(F.sum(F.octet_length("shape")).alias("size"))
+    if outsize := sizes.filter(F.col("size") > MAX_VALUE_BYTES).first():
+        raise ValueError("the footprint of process {} is too large: {} bytes".format(*outsize))
+    return by_process.agg(shapes.gather_polygons("shape").alias("shape"))

@@ -12,6 +12,9 @@ from claimbook.kernels.graph import least_connected
 from claimbook.operators.skew import lookup
 from claimbook.storage.folders import checkpoint_and_measure
 
+# A task merges at most about this many links in one go, however large its partition is.
+LINKS_AT_ONCE = 2_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the bigint pairs ``(a, b)`` a ``component``: one of its members.
@@ -27,10 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         memberships = (
             links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
             .hint("rebalance", "a")
+            .sortWithinPartitions("a")
             .selectExpr("a", "b", f"xxhash64({seed}, a) AS lot_a", f"xxhash64({seed}, b) AS lot_b")
             .mapInArrow(_groups_in_task, "node bigint, name bigint")
         )
-        # A node has at most one group per task.
+        # A node has at most one group for each time that a task holds some of its links.
         names, found = checkpoint_and_measure(
             memberships.groupBy("node").agg(F.collect_set("name").alias("names")),
             shared_nodes=F.count_if(F.size("names") > 1),
@@ -43,8 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _groups_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = list(batches)
-    if held:
+    for held in _armfuls(batches):
         a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
         nodes, first, position = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_lot = np.r_[lot_a, lot_b][first].argsort(kind="stable")
@@ -52,6 +55,17 @@ def _groups_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"node": nodes[by_lot], "name": nodes[by_lot][root]})
 
 
+def _armfuls(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LINKS_AT_ONCE:
+            yield held
+            held = []
+    if held:
+        yield held
+
+
 def _rename_components(later: DataFrame, earlier: DataFrame) -> DataFrame:
     merged = later.selectExpr("node AS component", "component AS merged")
     return lookup(earlier, merged, ["component"]).selectExpr(

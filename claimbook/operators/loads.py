@@ -6,28 +6,36 @@ however many sources brought them.
 """
 
 from collections.abc import Collection
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.operators.runs import RUN_ORDER, SOURCE_HISTORY, latest_runs
-from claimbook.operators.skew import fill_cores, lookup
+from claimbook.operators.runs import RUN_ORDER, SOURCE_HISTORY, fetch, latest_runs
+from claimbook.operators.skew import fill_cores, lookup, top_per_group
 from claimbook.schemas import AREA_LAYERS, LAYERS
 from claimbook.sources import archives
-from claimbook.storage.folders import checkpoint, checkpoint_and_measure, scratch_table
+from claimbook.storage.folders import Scratch, checkpoint_and_measure
 
 # The columns that tell apart the rows of different loads.
 LOAD_SCOPE = ("source_id", "run_id")
 
+# The outcomes of runs whose archive is sound.
+SOUND_OUTCOMES = ("loaded", "unchanged", "superseded")
+
 _BASELINE = "struct<started_at: timestamp_ntz, run_id: bigint, sha256: string, load: bigint>"
 
 
 class Loads(NamedTuple):
-    """Runs with the ``verdict`` on their archive, and the records of those archives."""
+    """Runs with the ``verdict`` on their archive, and the records of those archives.
+
+    After ``decide``, ``outcomes`` says which of them occur, so that a job can skip needless steps.
+    """
 
     runs: DataFrame
     records: DataFrame
+    outcomes: frozenset[str] = frozenset()
 
     def where(self, condition: str) -> "Loads":
         return self._replace(runs=self.runs.filter(condition))
@@ -46,6 +54,16 @@ class Loads(NamedTuple):
         columns = [column if column == "shape" else typed[column] for column in typed]
         return self.records_of(name).select(*LOAD_SCOPE, *columns)
 
+    def all_layers(self) -> DataFrame:
+        """The rows of every ``layer`` with their ``layer_name``; other layers' columns are null."""
+        names = dict.fromkeys(column for columns in LAYERS.values() for column in columns)
+        typed = [
+            archives.shared_column([layer for layer in LAYERS if name in LAYERS[layer]], name)
+            for name in names
+            if name != "shape"
+        ]
+        return self.records_of(*LAYERS).select("layer_name", *LOAD_SCOPE, *typed, "shape")
+
     def features(self) -> DataFrame:
         """The merged area layers, in the form that ``cleaning.read_shapes`` gives."""
         text = archives.shared_column(AREA_LAYERS, "shape")
@@ -61,21 +79,31 @@ class Loads(NamedTuple):
         )
 
 
-def open_archives(runs: DataFrame, wanted: DataFrame, layers: Collection[str] = LAYERS) -> Loads:
-    """Check the archives of the ``wanted`` rows of a run log; keep the records of ``layers``."""
+def open_archives(
+    runs: DataFrame,
+    wanted: DataFrame,
+    layers: Collection[str] = LAYERS,
+    scratch: Scratch | None = None,
+) -> Loads:
+    """Check the archives of the ``wanted`` rows of a stored log; keep the records of ``layers``."""
+    scratch = scratch or Scratch(runs.sparkSession, "records")
     firsts = wanted.groupBy("sha256").agg(F.min("run_id").alias("archive_id"))
-    payloads = fill_cores(runs.selectExpr("run_id AS archive_id", "payload"))
+    payloads = fetch(runs.select("run_id", "payload"), firsts.selectExpr("archive_id AS run_id"))
+    # Sorted files let the reader of one layer skip the others.
+    records = _records(fill_cores(payloads, runs), layers).sortWithinPartitions("layer_name")
+    records = scratch.table(records)
+    verdicts = firsts.join(archives.first_faults(records), "archive_id", "left")
+    return Loads(lookup(wanted, verdicts.fillna({"verdict": archives.SOUND}), ["sha256"]), records)
+
+
+def _records(runs: DataFrame, layers: Collection[str]) -> DataFrame:
     kept = F.col("layer_name").isin(list(layers))
     with_shapes = any(layer in AREA_LAYERS for layer in layers)
-    records = (
-        archives.read_records(payloads.join(firsts, "archive_id", "semi"), with_shapes)
+    return (
+        archives.read_records(runs.selectExpr("run_id AS archive_id", "payload"), with_shapes)
         .filter(kept | F.isnotnull("fault") | F.col("layer_name").isin(archives.KEYED_LAYERS))
         .withColumn("fields", F.when(kept, F.col("fields")))
     )
-    # Sorted files let the reader of one layer skip the others.
-    records = scratch_table(records.sortWithinPartitions("layer_name"), "records")
-    verdicts = firsts.join(archives.first_faults(records), "archive_id", "left")
-    return Loads(lookup(wanted, verdicts.fillna({"verdict": archives.SOUND}), ["sha256"]), records)
 
 
 def decide(
@@ -83,36 +111,50 @@ def decide(
     log: DataFrame,
     layers: Collection[str] = LAYERS,
     sources: DataFrame | None = None,
+    scratch: Scratch | None = None,
 ) -> Loads:
-    """Give each run in the stored ``log`` its ``outcome`` and what its source shows afterwards.
+    """Give each run in the ``log`` its ``outcome`` and what its source shows afterwards.
 
     ``sources`` is ``source_states`` of earlier runs. A sound run that is older than its source's
-    state there is 'superseded': it is recorded, but can't replace newer data.
+    state there is 'superseded': it is recorded, but can't replace newer data. The bytes that a
+    source shows are known to be sound, and are unpacked again only if they return after others.
     """
-    if sources is None:
-        log = log.withColumn("baseline", F.lit(None).cast(_BASELINE))
-        unseen = log.filter("succeeded")
+    scratch = scratch or Scratch(runs.sparkSession, "loads")
+    differs = F.expr("succeeded AND sha256 IS DISTINCT FROM baseline.sha256")
+    log, found = checkpoint_and_measure(_with_baseline(log, sources), differing=F.count_if(differs))
+    if found["differing"]:
+        opened = open_archives(runs, log.filter(differs), layers, scratch)
+        verdicts = opened.runs.select("run_id", "archive_id", "verdict", "layer_name")
+        checked, records = log.join(verdicts, "run_id", "left"), opened.records
     else:
-        baseline = F.struct("started_at", "run_id", "sha256", "published_run_id").cast(_BASELINE)
-        baselines = sources.select("source_id", baseline.alias("baseline"))
-        log = checkpoint(lookup(log, baselines, ["source_id"]))
-        unseen = _from_first_difference(log.filter("succeeded"))
-    opened = open_archives(runs, unseen, layers)
-    verdicts = opened.runs.select("run_id", "archive_id", "verdict", "layer_name")
-    # A success that wasn't opened repeats the published bytes.
+        blanks = ("bigint(NULL) archive_id", "string(NULL) verdict", "string(NULL) layer_name")
+        checked, records = log.selectExpr("*", *blanks), _records(runs.limit(0), layers)
     verdict = F.when(F.col("succeeded"), F.coalesce("verdict", F.lit(archives.SOUND)))
-    checked = log.join(verdicts, "run_id", "left").withColumn("verdict", verdict)
-    outcomes = _outcomes(checked.withColumn("setback", _setback()))
-    return opened._replace(runs=scratch_table(outcomes, "outcomes"))
+    checked = checked.withColumn("verdict", verdict).withColumn("setback", _setback())
+    outcomes = scratch.table(_outcomes(checked))
+
+    returns = F.expr("outcome = 'loaded' AND archive_id IS NULL")
+    occurring, returning = outcomes.agg(F.collect_set("outcome"), F.count_if(returns)).first()
+    if returning:
+        unopened = outcomes.filter(returns).drop("archive_id", "verdict", "layer_name")
+        again = open_archives(runs, unopened, layers, scratch)
+        outcomes = scratch.table(outcomes.filter(~returns).unionByName(again.runs))
+        records = records.unionByName(again.records)
+    return Loads(outcomes, records, frozenset(occurring))
 
 
-def _from_first_difference(successes: DataFrame) -> DataFrame:
-    """Leave out the runs that only repeat the published bytes, which are known to be sound."""
-    position = F.struct(*RUN_ORDER)
-    differing = successes.filter("sha256 IS DISTINCT FROM baseline.sha256")
-    first = differing.groupBy("source_id").agg(F.min(position).alias("first_difference"))
-    of_changed_sources = lookup(successes, first, ["source_id"], "inner")
-    return of_changed_sources.filter(position >= F.col("first_difference"))
+def replay(recorded: DataFrame) -> DataFrame:
+    """The manifest rows of whole sources, as they would be had their runs arrived in order."""
+    setback = F.when(~F.col("outcome").isin(*SOUND_OUTCOMES), F.col("outcome"))
+    known = recorded.withColumns({"setback": setback, "archive_id": F.lit(None).cast("bigint")})
+    return _outcomes(_with_baseline(known, None))
+
+
+def _with_baseline(log: DataFrame, sources: DataFrame | None) -> DataFrame:
+    if sources is None:
+        return log.withColumn("baseline", F.lit(None).cast(_BASELINE))
+    baseline = F.struct("started_at", "run_id", "sha256", "published_run_id").cast(_BASELINE)
+    return lookup(log, sources.select("source_id", baseline.alias("baseline")), ["source_id"])
 
 
 def _setback() -> Column:
@@ -162,16 +204,21 @@ def source_states(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def open_newest(runs: DataFrame, log: DataFrame) -> Loads:
-    """Open each source's newest success, and its older ones only if that is unsound."""
-    successes = log.filter("succeeded")
-    newest = open_archives(runs, checkpoint(latest_runs(successes)))
-    unsound = F.col("verdict") != archives.SOUND
-    checked, found = checkpoint_and_measure(newest.runs, unsound=F.count_if(unsound))
-    if not found["unsound"]:
-        return newest._replace(runs=checked)
-    refused = checked.filter(unsound).selectExpr("source_id", "run_id AS refused_run_id")
-    others = lookup(successes, refused, ["source_id"], "inner").filter("run_id != refused_run_id")
-    older = open_archives(runs, others.drop("refused_run_id"))
-    checked = checked.unionByName(checkpoint(older.runs))
-    return Loads(checked, newest.records.unionByName(older.records))
+def open_newest(runs: DataFrame, log: DataFrame, scratch: Scratch) -> Loads:
+    """Open each source's successes in the stored ``log`` from the newest back to a sound one.
+
+    Every step opens twice as many as all the steps before it, so the steps are few, and a source
+    has at most three times as many archives opened as it needed.
+    """
+    newest_first = [F.desc(column) for column in RUN_ORDER]
+    waiting, steps, depth = log.filter("succeeded"), [], 0
+    while True:
+        ranked = top_per_group(waiting, ["source_id"], newest_first, 2 * depth or 1, "age")
+        wanted, found = checkpoint_and_measure(ranked.drop("age"), runs=F.count("*"))
+        if steps and not found["runs"]:
+            return Loads(*(reduce(DataFrame.unionByName, frames) for frames in zip(*steps)))
+        opened = open_archives(runs, wanted, scratch=scratch)
+        checked = scratch.table(opened.runs)
+        settled = checked.filter(F.col("verdict") == archives.SOUND).select("source_id").distinct()
+        waiting = lookup(waiting, settled, ["source_id"], "anti").join(checked, "run_id", "anti")
+        steps, depth = [*steps, (checked, opened.records)], 3 * depth or 1

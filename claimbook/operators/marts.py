@@ -1,7 +1,7 @@
 """The three tables behind the dashboard's charts and map.
 
 Links and events are reduced to one row per process before they meet anything else, so they never
-multiply areas or features.
+multiply areas or features. Each mart comes in the order of its process ids, fit for lookups.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import sorted_list, total
-from claimbook.operators.events import distinct_events, process_status
+from claimbook.operators.events import process_status
 from claimbook.operators.holders import current_holders, open_holdings
-from claimbook.operators.registry import processes, with_label
-from claimbook.operators.skew import lookup
-from claimbook.schemas import BOUNDS, FEATURE_KEY
+from claimbook.operators.registry import labels_of, processes, with_label
+from claimbook.operators.skew import broadcast_if_small, in_key_order, lookup, lookup_in_key_order
+from claimbook.schemas import BOUNDS, FEATURE_KEY, LAYERS
 from claimbook.sources.tables import Tables
 
 
@@ -45,7 +45,6 @@ def cadastre_mart(tables: Tables, kept: DataFrame, scope: Sequence[str] = ()) ->
     substances = distinct_links(tables["process_substances"], "substance_id", scope)
     mart = _side_by_side(
         key,
-        "left",
         processes(tables["process_registry"], scope),
         process_areas(kept, scope),
         holders.groupBy(*key).agg(F.count("*").alias("holder_count")),
@@ -60,7 +59,7 @@ def cadastre_mart(tables: Tables, kept: DataFrame, scope: Sequence[str] = ()) ->
     for name in code_lists:
         mart = with_label(mart, tables["code_lists"], name, f"{name}_id")
     amounts = ("feature_count", "area_ha", "holder_count", "substance_count", "municipality_count")
-    return mart.selectExpr(
+    return in_key_order(mart, *key).selectExpr(
         *key,
         "is_live",
         "year(filed_at) AS filed_year",
@@ -71,14 +70,19 @@ def cadastre_mart(tables: Tables, kept: DataFrame, scope: Sequence[str] = ()) ->
 
 
 def process_event_mart(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per event, with its label and the state of its process."""
+    """One row per event, with its label and the state of its process.
+
+    Events are shuffled to meet their process and to get into order. That brings copies together, so
+    dropping them takes no further shuffle.
+    """
     key, code_lists = [*scope, "process_id"], tables["code_lists"]
     states = with_label(
         processes(tables["process_registry"], scope), code_lists, "phase", "phase_id"
     )
-    events = distinct_events(tables["process_events"], scope)
-    events = with_label(events, code_lists, "event", "event_type_id")
-    return lookup(events, states.select(*key, "is_live", "phase_label"), key).selectExpr(
+    labels = broadcast_if_small(labels_of(code_lists, "event", "event_type_id"))
+    events = tables["process_events"].select(*scope, *LAYERS["process_events"])
+    events = lookup(events, labels, ["event_type_id"])
+    mart = lookup(events, states.select(*key, "is_live", "phase_label"), key).selectExpr(
         *scope,
         "event_id",
         "process_id",
@@ -90,23 +94,30 @@ def process_event_mart(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
         "is_live IS TRUE AS is_live",
         "phase_label",
     )
+    order = [*key, "event_id"]
+    return mart.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
 
 
 def active_map_mart(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per cleaned feature, with its process's phase, holders, minerals and last event."""
+    """One row per cleaned feature, with its process's phase, holders, minerals and last event.
+
+    ``cleaned`` should be stored. Holders are looked up only for the processes that are on the map.
+    """
     key, code_lists = [*scope, "process_id"], tables["code_lists"]
+    mapped = cleaned.select(*key).distinct()
     phases = with_label(
         processes(tables["process_registry"], scope), code_lists, "phase", "phase_id"
     )
     names = tables["holders"].select(*scope, "person_id", "holder_name")
-    holders = lookup(open_holdings(tables["process_holders"]), names, [*scope, "person_id"])
+    holdings = lookup(open_holdings(tables["process_holders"]), mapped, key, "semi")
+    holders = lookup(holdings, names, [*scope, "person_id"])
     minerals = with_label(tables["process_substances"], code_lists, "substance", "substance_id")
     minerals = with_label(minerals, code_lists, "substance_use", "use_id", "use_label")
     status = process_status(tables["process_events"], scope)
     status = with_label(status, code_lists, "event", "last_event_type_id", "last_event_label")
     details = _side_by_side(
         key,
-        "full",
+        mapped,
         phases.select(*key, "phase_label"),
         holders.groupBy(*key).agg(sorted_list("holder_name").alias("holder_names")),
         minerals.groupBy(*key).agg(
@@ -115,7 +126,7 @@ def active_map_mart(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = (
         ),
         status.select(*key, "last_event_ts", "last_event_label"),
     )
-    return lookup(cleaned, details, key).select(
+    return lookup_in_key_order(cleaned, details, key, FEATURE_KEY).select(
         *scope,
         *FEATURE_KEY,
         "process_id",
@@ -127,6 +138,6 @@ def active_map_mart(tables: Tables, cleaned: DataFrame, scope: Sequence[str] = (
     )
 
 
-def _side_by_side(key: list[str], how: str, *frames: DataFrame) -> DataFrame:
-    """Join frames that each have one row per key, and so cannot be skewed."""
-    return reduce(lambda left, right: left.join(right, key, how), frames)
+def _side_by_side(key: list[str], *frames: DataFrame) -> DataFrame:
+    """Add the other frames to the first. Each has one row per key, so none can be skewed."""
+    return reduce(lambda left, right: left.join(right, key, "left"), frames)

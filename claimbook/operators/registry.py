@@ -63,14 +63,20 @@ def processes(registry: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_label(
-    rows: DataFrame, code_lists: DataFrame, list_name: str, code: str, label: str | None = None
+def labels_of(
+    code_lists: DataFrame, list_name: str, code: str, label: str | None = None
 ) -> DataFrame:
-    """Add the label that a list gives to column ``code``, by default as ``<list_name>_label``."""
-    labels = code_lists.filter(F.col("list_name") == list_name).selectExpr(
+    """One list as the columns ``code`` and ``label``, which is by default ``<list_name>_label``."""
+    return code_lists.filter(F.col("list_name") == list_name).selectExpr(
         f"code_id AS {code}", f"code_label AS {label or list_name + '_label'}"
     )
-    return lookup(rows, labels, [code])
+
+
+def with_label(
+    rows: DataFrame, code_lists: DataFrame, list_name: str, code: str, label: str | None = None
+) -> DataFrame:
+    """Add the label that a list gives to column ``code``."""
+    return lookup(rows, labels_of(code_lists, list_name, code, label), [code])
 
 
 def conflicts(registry: DataFrame) -> DataFrame:

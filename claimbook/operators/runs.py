@@ -7,6 +7,7 @@ not interrupted. It is *changed* unless the source's last success brought the sa
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ SOURCE_HISTORY = Timeline(["source_id"], RUN_ORDER)
 # Polls are due on Tuesday, Thursday and Saturday; Monday is 0.
 POLLING_WEEKDAYS = (1, 3, 5)
 
+# Up to this many narrow rows are broadcast to fetch their runs, which are read in so many ranges.
+MAX_BROADCAST_RUNS = 200_000
+ID_RANGES = 32
+
 
 def is_downloaded() -> Column:
     return F.expr("(http_status < 300) IS TRUE AND payload IS NOT NULL")
@@ -38,6 +43,24 @@ def run_log(runs: DataFrame) -> DataFrame:
     )
 
 
+def fetch(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join a table with bulky rows, such as payloads, to the narrow rows ``wanted`` by ``run_id``.
+
+    The ranges of the wanted ids are pushed down to the scan, so the cost follows their number
+    rather than the length of the history. If they are too many to broadcast, only the rows within
+    their span are shuffled. ``wanted`` is read twice.
+    """
+    ids = wanted.select("run_id").limit(MAX_BROADCAST_RUNS + 1).toArrow()["run_id"].to_numpy()
+    if len(ids) > MAX_BROADCAST_RUNS:
+        ranges = [wanted.agg(F.min("run_id"), F.max("run_id")).first()]
+    else:
+        wanted, ids = F.broadcast(wanted), np.unique(ids)
+        widest_gaps = np.diff(ids.astype(float)).argsort()[1 - ID_RANGES :]
+        ranges = [own for own in np.split(ids, np.sort(widest_gaps) + 1) if len(own)]
+    within = " OR ".join(f"run_id >= {own[0]}L AND run_id <= {own[-1]}L" for own in ranges)
+    return table.filter(within or "false").join(wanted, "run_id")
+
+
 def latest_runs(runs: DataFrame, keys: Sequence[str] = ("source_id",)) -> DataFrame:
     """The last of the given runs for each value of ``keys``."""
     latest = F.max_by(F.struct(*runs.columns), F.struct(*RUN_ORDER)).alias("latest")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimbook.storage.folders import checkpoint, scratch_table
 
 SLICE = "slice_no"
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,6 +24,54 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, [*keys, "key_echo"], how).drop("key_echo")
 
 
+def salted_semi_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """The stored ``rows`` whose keys are in ``table``, where adaptive execution can't split keys.
+
+    Rows are salted by their ``identity`` columns. The table isn't copied for every salt: it only
+    meets the distinct pairs of key and salt that occur.
+    """
+    salted = _with_salt(rows, identity)
+    found = salted.select(*keys, "salt").distinct().join(table, list(keys), "semi")
+    return salted.join(found, [*keys, "salt"], "semi").select(*rows.columns)
+
+
+def lookup_in_key_order(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """``lookup`` and then ``in_key_order``, shuffling the stored ``rows`` only once.
+
+    A row of the table, which may be large, isn't copied onto its matches until after that shuffle.
+    It travels ahead of each salted group of them, so at most once per partition.
+    """
+    salted, group = _with_salt(rows, identity), [*keys, "salt"]
+    values = F.struct(*(column for column in table.columns if column not in keys))
+    heralds = lookup(salted.select(*group).distinct(), table, keys, "inner")
+    heralds = heralds.select(*group, values.alias("found"))
+    so_far = Window.partitionBy(*group).orderBy("is_row").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        salted.unionByName(heralds, allowMissingColumns=True)
+        .withColumn("is_row", F.isnull("found"))
+        .repartitionByRange(*group)
+        .withColumn("found", F.first("found").over(so_far))
+        .filter("is_row")
+        .select(*rows.columns, "found.*")
+        .sortWithinPartitions(*keys)
+    )
+
+
+def _with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(partitions)))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if it measures small. Otherwise it is shuffled as usual."""
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -34,12 +83,12 @@ def top_per_group(
     return rows.withColumn(rank, position).filter(F.col(rank) <= count)
 
 
-def in_parts(rows: DataFrame, keys: Sequence[str], size: Column, limit: int) -> DataFrame:
-    """Add ``part_no``, dealing the distinct rows of each group into parts of about ``limit``."""
-    parts = rows.groupBy(*keys).agg(F.ceil(F.sum(size) / limit).alias("part_count"))
-    part_no = F.pmod(F.xxhash64(*rows.columns), F.coalesce("part_count", F.lit(1)))
-    dealt = lookup(rows, parts.filter("part_count > 1"), keys)
-    return dealt.select(*rows.columns, part_no.cast("int").alias("part_no"))
+def in_key_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Arrange rows so that each written file covers its own range of keys, in order.
+
+    The partition that a row comes from breaks ties, which lets a hot key continue over many files.
+    """
+    return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
 
 
 def fill_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimbook.functions import vector_tiles as mvt
 from claimbook.operators.dissolve import clip_to_tiles, tile_box
 from claimbook.operators.maps import at_every_level, tile_side
-from claimbook.operators.skew import fill_cores, in_parts
+from claimbook.operators.skew import fill_cores
 from claimbook.operators.spatial import TILE
 from claimbook.schemas import BOUNDS, FEATURE_KEY
 from claimbook.storage.folders import scratch_table
@@ -22,25 +22,19 @@ MARGIN_PIXELS = 32
 # A feature whose bounds are narrower and lower than this many pixels is drawn as a dot.
 DOT_PIXELS = 8
 
-# A tile with more bytes of features than this is written in several parts, each a valid tile.
-PART_BYTES = 8 << 20
-BYTES_PER_MARK = 64
-
 _ADDRESS = ["tile_level", *TILE]
 
 
-def vector_tiles(cleaned: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """One row per level, tile and part, with the encoded ``tile`` and what is drawn in it."""
+def vector_tiles(cleaned: DataFrame) -> DataFrame:
+    """One row per level and tile, with the whole encoded ``tile`` and what is drawn in it."""
     features = scratch_table(cleaned.select(*FEATURE_KEY, "process_id", "shape", *BOUNDS), "clean")
     levels = at_every_level(fill_cores(features))
     polygons = scratch_table(_polygons(levels), "polygons")
     undrawn = levels.join(polygons, ["tile_level", *FEATURE_KEY], "anti")
     marks = polygons.unionByName(_dots(undrawn), allowMissingColumns=True)
-    size = F.zeroifnull(F.octet_length("commands")) + BYTES_PER_MARK
     properties = F.struct(*FEATURE_KEY, "process_id", "claims").alias("properties")
     return (
-        in_parts(marks, _ADDRESS, size, part_bytes)
-        .groupBy(*_ADDRESS, "part_no")
+        marks.groupBy(*_ADDRESS)
         .agg(
             F.sum("claims").alias("feature_count"),
             F.count("commands").alias("polygon_count"),

@@ -11,19 +11,13 @@ from claimbook.sources.tables import TableFolder
 from claimbook.storage.folders import scratch_table
 from claimbook.storage.store import Store
 
-# The day on which the export was last checked, unless the caller gives another; None means today.
-LAST_CHECKED = date(2024, 2, 3)
-
 
 def _publish_mart(name: str, mart: DataFrame, output: str | None) -> DataFrame:
-    return Store.at(mart.sparkSession, output, "marts").replace(name, rebuild.for_lookup(mart))
+    return Store.at(mart.sparkSession, output, "marts").replace(name, mart)
 
 
 def full_rebuild(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    run_date: date | None = LAST_CHECKED,
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Rebuild and publish everything from one export, and total each published table."""
     release = rebuild.rebuild(
@@ -55,9 +49,9 @@ def active_map_mart(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def reference_date_stamp(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = LAST_CHECKED
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Stamp the cards in the stored code lists, which start as a copy of the folder's."""
+    """Stamp the stored cards, which start as a copy of the folder's, by default with today."""
     store = Store.at(spark, output, "cards")
     stored = store.current()
     code_lists = (stored if "code_lists" in stored else TableFolder(spark, folder))["code_lists"]

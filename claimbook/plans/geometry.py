@@ -11,7 +11,6 @@ from claimbook.operators.runs import run_log
 from claimbook.operators.skew import fill_cores
 from claimbook.schemas import AREA_LAYERS, FEATURE_KEY, SQUARE_METRES_PER_HECTARE
 from claimbook.sources.tables import TableFolder
-from claimbook.storage.folders import checkpoint
 
 # A Python function sees every row even under a condition, so it is the argument that is masked.
 SHAPE_PROFILE = """
@@ -59,7 +58,7 @@ def geometry_normalize(spark: SparkSession, folder: str) -> DataFrame:
 def geometry_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text shapes of every loaded archive in the canonical encoding, or why they have none."""
     runs = TableFolder(spark, folder)["snapshot_runs"]
-    loaded = loads.decide(runs, checkpoint(run_log(runs)), AREA_LAYERS).loaded()
+    loaded = loads.decide(runs, run_log(runs), AREA_LAYERS).loaded()
     return _encodings(loaded.features(), "run_id")
 
 

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.functions.scalars import digest
-from claimbook.jobs import ingest, refresh, tracking
+from claimbook.jobs import ingest, ledger, refresh, restore, tracking
 from claimbook.operators import changes, loads, runs
+from claimbook.operators.skew import lookup
+from claimbook.schemas import FEATURE_KEY
 from claimbook.sources.tables import TableFolder
 from claimbook.storage import backups
 from claimbook.storage.folders import checkpoint
@@ -73,7 +75,7 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 def archive_expand(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the members of every downloaded archive, and list them with their sizes and digests."""
     stored = ingest.expand_archives(_runs(spark, folder), Store.at(spark, output, "members"))
-    return stored["members"].drop("content")
+    return stored["members"]
 
 
 def archive_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -108,7 +110,7 @@ def gated_refresh(spark: SparkSession, folder: str, output: str | None = None) -
 def snapshot_layer_diff(spark: SparkSession, folder: str) -> DataFrame:
     """How many records of each layer every load added, removed and left alone."""
     polls = _runs(spark, folder)
-    return changes.layer_diff(loads.decide(polls, checkpoint(runs.run_log(polls))).loaded())
+    return changes.layer_diff(loads.decide(polls, runs.run_log(polls)).loaded())
 
 
 def map_change_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -116,3 +118,28 @@ def map_change_feed(spark: SparkSession, folder: str, output: str | None = None)
     return (
         tracking.update_change_feed(_runs(spark, folder), Store.at(spark, output, "feed"))["feed"]
     )
+
+
+def defect_tracking(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each load's findings, and follow every defect from its first load to its end."""
+    store = Store.at(spark, output, "defects")
+    return tracking.update_defects(_runs(spark, folder), store)["defects"]
+
+
+def point_in_time_restore(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Back up the runs, restore the cadastre of a day from that alone, and give its features."""
+    tables = TableFolder(spark, folder)
+    backup = refresh.archive_runs(tables["snapshot_runs"], Store.at(spark, None, "archives"))
+    release = restore.restore_as_of(backup, Store.at(spark, output, "restored"), tables, as_of)
+    dates = release["sources"].select("source_id", "reference_date")
+    return lookup(ledger.published(release, "clean_features"), dates, ["source_id"]).selectExpr(
+        "source_id",
+        *FEATURE_KEY,
+        "run_id AS restored_run_id",
+        "reference_date",
+        "process_id",
+        "area_ha",
+        "surface_ha",
+    )

@@ -1,5 +1,6 @@
 """What the queries return, stated in DuckDB SQL over views named like the tables."""
 
+from datetime import date
 from importlib.resources import files
 
 SHARED = "shared_terms"
@@ -20,6 +21,7 @@ def with_shared_terms(query: str) -> str:
     return f"{_text(SHARED)}SELECT * FROM (\n{query}\n)"
 
 
-def statement(name: str) -> str:
-    """The complete statement for the query of this name."""
-    return with_shared_terms(_text(name))
+def statement(name: str, today: date | None = None) -> str:
+    """The complete statement for the query of this name, as of a given day or the current one."""
+    query = _text(name).replace("current_date", f"DATE '{today}'") if today else _text(name)
+    return with_shared_terms(query)

@@ -5,6 +5,7 @@ checked by Spark, on the records of all archives at once.
 """
 
 import csv
+import hashlib
 import io
 import lzma
 import zipfile
@@ -48,8 +49,12 @@ SizedRows = Iterator[tuple[int, tuple]]
 
 
 def expand_members(archives: DataFrame) -> DataFrame:
-    """One row per file in each ``(archive_id, payload)``, or one row with the archive's fault."""
-    return _unpack(archives, _member_rows, "member_name string, content binary, fault string")
+    """The files in each ``(archive_id, payload)`` in pieces, or one row with the archive's fault.
+
+    A piece is the ``content`` from an ``offset`` on, and each file's last has its ``sha256``.
+    """
+    columns = "member_name string, offset bigint, content binary, sha256 string, fault string"
+    return _unpack(archives, _member_rows, columns)
 
 
 def read_records(archives: DataFrame, with_shapes: bool = True) -> DataFrame:
@@ -129,45 +134,66 @@ def _unpack(archives: DataFrame, unpacker: Callable[[bytes], SizedRows], columns
     return archives.select("archive_id", "payload").mapInArrow(unpack_partition, schema)
 
 
-def _open(payload: bytes) -> tuple[zipfile.ZipFile | None, str | None]:
-    """The archive, if every member unpacks and has a safe name; otherwise its fault."""
+def _verify(archive: zipfile.ZipFile, members: Iterable[zipfile.ZipInfo]) -> str | None:
+    """Unpack these members, raising if one is corrupt. Then 'unsafe_name' if any name at all is."""
+    for member in members:
+        with archive.open(member) as stream:
+            _drain(stream)
+    unsafe = any(name.startswith("/") or ".." in name.split("/") for name in archive.namelist())
+    return "unsafe_name" if unsafe else None
+
+
+def _drain(stream: io.IOBase) -> None:
+    """Reaching the end of a member is what checks its checksum."""
+    while stream.read(BATCH_BYTES):
+        pass
+
+
+def _member_rows(payload: bytes) -> SizedRows:
+    """Nothing is given out before all is verified, so an archive too large to hold is reread."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(payload))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(BATCH_BYTES):
-                    pass
+        files = [m for m in {m.filename: m for m in archive.infolist()}.values() if not m.is_dir()]
+        pieces, unread = _pieces(archive, files), set(archive.infolist())
+        if sum(member.file_size for member in files) <= BATCH_BYTES:
+            pieces, unread = list(pieces), unread - set(files)
+        fault = _verify(archive, unread)
     except _UNZIP_ERRORS:
-        return None, "corrupt"
-    if any(name.startswith("/") or ".." in name.split("/") for name in archive.namelist()):
-        return None, "unsafe_name"
-    return archive, None
+        fault = "corrupt"
+    yield from [(0, (None, None, None, None, fault))] if fault else pieces
 
 
-def _member_rows(payload: bytes) -> SizedRows:
-    archive, fault = _open(payload)
-    if fault:
-        yield 0, (None, None, fault)
-        return
-    for name, member in {member.filename: member for member in archive.infolist()}.items():
-        if not member.is_dir():
-            yield member.file_size, (name, archive.read(member), None)
+def _pieces(archive: zipfile.ZipFile, files: list[zipfile.ZipInfo]) -> SizedRows:
+    for member in files:
+        with archive.open(member) as stream:
+            offset, digest, sha256 = 0, hashlib.sha256(), None
+            while not sha256:
+                piece = stream.read(BATCH_BYTES)
+                digest.update(piece)
+                sha256 = None if stream.peek() else digest.hexdigest()
+                yield len(piece), (member.filename, offset, piece, sha256, None)
+                offset += len(piece)
 
 
 def _record_rows(payload: bytes, with_shapes: bool) -> SizedRows:
-    archive, fault = _open(payload)
-    if fault:
-        yield _fault_row(None, fault)
-        return
+    """Each member is unpacked once. A fault that shows late overrules the records before it."""
     csv.field_size_limit(MAX_FIELD_CHARS)
-    names = set(archive.namelist())
-    for layer in LAYERS:
-        if f"{layer}.csv" not in names:
-            yield _fault_row(layer, "missing_layer")
-            continue
-        member = archive.open(f"{layer}.csv")
-        with io.TextIOWrapper(member, "utf-8", "surrogateescape", newline="\n") as lines:
-            yield from _layer_rows(layer, csv.reader(lines, strict=True), with_shapes)
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(payload))
+        named = {member.filename: member for member in archive.infolist()}
+        layers = {layer: named.get(f"{layer}.csv") for layer in LAYERS}
+        if fault := _verify(archive, set(archive.infolist()) - set(layers.values())):
+            yield _fault_row(None, fault)
+        for layer, member in layers.items():
+            if member is None:
+                yield _fault_row(layer, "missing_layer")
+                continue
+            stream = archive.open(member)
+            with io.TextIOWrapper(stream, "utf-8", "surrogateescape", newline="\n") as lines:
+                yield from _layer_rows(layer, csv.reader(lines, strict=True), with_shapes)
+                _drain(stream)
+    except _UNZIP_ERRORS:
+        yield _fault_row(None, "corrupt")
 
 
 def _layer_rows(layer: str, records: Iterator[list[str]], with_shapes: bool) -> SizedRows:

@@ -9,27 +9,32 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import date_folders
 from claimbook.operators.graphs import follow_chains
-from claimbook.operators.runs import RUN_ORDER, detect_changes, is_downloaded, latest_runs
+from claimbook.operators.runs import RUN_ORDER, detect_changes, fetch, is_downloaded, latest_runs
 from claimbook.operators.skew import lookup
+from claimbook.storage.folders import checkpoint, checkpoint_and_measure
 from claimbook.storage.store import Draft, Release, Store
+from claimbook.storage.upkeep import delete_rows
 
 DATE_FOLDERS = ("year", "month", "day")
 
 
-def unrecorded(runs: DataFrame, release: Release) -> DataFrame:
-    """The runs that the release's manifest doesn't have yet."""
-    return runs.join(release["manifest"], "run_id", "anti") if "manifest" in release else runs
+def unrecorded(runs: DataFrame, release: Release) -> DataFrame | None:
+    """The runs that the release's manifest doesn't have yet, found by their ids; None if none."""
+    if "manifest" not in release:
+        return runs
+    new = runs.select("run_id").join(release["manifest"], "run_id", "anti")
+    new, found = checkpoint_and_measure(new, runs=F.count("*"))
+    return fetch(runs, new) if found["runs"] else None
 
 
 def file_payloads(draft: Draft, table: str, runs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Append the ``chosen`` rows of a run log to a table, with their payloads and by date."""
-    rows = runs.select("run_id", "payload").join(chosen, "run_id")
-    dated = rows.withColumns(date_folders("started_at"))
-    return draft.append(table, _by_day(dated), DATE_FOLDERS)
+    return draft.append(table, _by_day(runs, chosen), DATE_FOLDERS)
 
 
-def _by_day(dated: DataFrame) -> DataFrame:
+def _by_day(runs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Few, large files per day, in which one source's rows are together."""
+    dated = fetch(runs.select("run_id", "payload"), chosen).withColumns(date_folders("started_at"))
     return dated.hint("rebalance", *DATE_FOLDERS).sortWithinPartitions(*DATE_FOLDERS, "source_id")
 
 
@@ -41,7 +46,7 @@ def back_up(runs: DataFrame, store: Store) -> Release:
     """
     draft = store.draft("backup")
     new_runs = unrecorded(runs, draft.base)
-    if "manifest" in draft.base and new_runs.isEmpty():
+    if new_runs is None:
         return draft.base
     decisions = detect_changes(new_runs, draft.base.get("manifest"))
     pointer = F.when(~F.col("changed"), F.col("previous_run_id"))
@@ -71,14 +76,21 @@ def restore(traced: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def keep_daily_copies(runs: DataFrame, store: Store) -> DataFrame:
-    """Keep the latest download of each source and day in ``daily_copies``, and return them."""
-    draft, key = store.draft(), ["source_id", *DATE_FOLDERS]
+    """Keep the latest download of each source and day in ``daily_copies``, and return them.
+
+    Only the files that hold a replaced copy are rewritten, so reading the table merges nothing.
+    """
+    draft, name, key = store.draft(), "daily_copies", ["source_id", *DATE_FOLDERS]
     downloads = runs.filter(is_downloaded()).withColumns(date_folders("started_at"))
-    contenders = downloads.select(*key, *RUN_ORDER)
-    if "daily_copies" in draft.base:
-        contenders = contenders.unionByName(draft.base["daily_copies"].select(*contenders.columns))
-    winners = downloads.join(latest_runs(contenders, key), "run_id", "semi")
-    draft.upsert(
-        "daily_copies", _by_day(winners.select(*key, *RUN_ORDER, "payload")), key, DATE_FOLDERS
-    )
-    return draft.publish()["daily_copies"]
+    winners = latest_runs(downloads.select(*key, *RUN_ORDER), key)
+    if name not in draft.base:
+        file_payloads(draft, name, runs, checkpoint(winners))
+        return draft.publish()[name]
+    position = F.struct(*RUN_ORDER)
+    contest = winners.join(draft.base[name].select(*key, position.alias("held")), key, "left")
+    newer = contest.filter(F.isnull("held") | (position > F.col("held")))
+    newer, found = checkpoint_and_measure(newer, copies=F.count("*"))
+    if found["copies"]:
+        delete_rows(draft, name, newer.select("held.run_id"))
+        draft.swap(name, (), _by_day(runs, newer.select(*winners.columns)))
+    return draft.publish()[name]

@@ -29,6 +29,10 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -12,23 +12,33 @@ import re
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import count
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimbook.operators.skew import in_key_order
 from claimbook.session import for_each
 from claimbook.storage.folders import Location, scratch_folder
 
 log = logging.getLogger(__name__)
 
 PART = "store_part"
+REMOVED = "store_removed"
 
 # An upserted table is rewritten whole once this many writes would have to be merged to read it.
 MAX_UPSERT_PARTS = 16
 
+# This many small appends in a row are merged into one, which changes no row.
+MAX_SMALL_PARTS = 16
+SMALL_PART_BYTES = 64 << 20
+
+# The ending of a part that stands in for some files of others, and so is never merged as a whole.
+PATCH = "-patch"
+
 _PUBLISHING = threading.Lock()
 
 
@@ -102,17 +112,25 @@ class Store:
         draft.publish()
         return stored
 
-    def read_entry(self, name: str, entry: dict) -> DataFrame:
-        """Read the folders that ``entry`` names. With a key, the newest row of each key counts."""
+    def read_entry(self, name: str, entry: dict, salvage: bool = False) -> DataFrame:
+        """Read the paths that ``entry`` names. With a key, the newest row of each key counts.
+
+        To ``salvage`` a table is to pass over files that are lost or unreadable instead of failing.
+        """
         schema, key, parts = StructType.fromJson(entry["schema"]), entry["key"], entry["parts"]
         columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add(PART, "string"))
-        rows = reader.option("basePath", f"{self.root}/{name}").parquet(
-            *(self.part_path(name, part) for part in parts)
-        )
+        reader = self.spark.read.schema(schema.add(REMOVED, "boolean").add(PART, "string"))
+        paths = [self.part_path(name, part) for part in parts]
+        if salvage:
+            reader = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+            paths = [path for path in paths if Location(self.spark, path).exists()]
+        if paths:
+            reader = reader.option("basePath", f"{self.root}/{name}")
+        rows = reader.parquet(*paths)
         if key and len(parts) > 1:
             values = [column for column in rows.columns if column not in key]
             rows = rows.groupBy(*key).agg(*(F.max_by(value, PART).alias(value) for value in values))
+            rows = rows.filter(F.isnull(REMOVED))
         return rows.select(*columns)
 
     def unused_folders(self, keep: int = 2) -> list[str]:
@@ -127,7 +145,7 @@ class Store:
         oldest = max(latest.number - keep + 1, 1)
         releases = [self.release(number) for number in range(oldest, latest.number + 1)]
         used = {
-            part
+            part.partition("/")[0]
             for release in releases
             for entry in release.entries.values()
             for part in entry["parts"]
@@ -161,46 +179,109 @@ class Store:
 
 
 class Draft:
-    """Writes that no reader sees until ``publish``. Each returns the rows it wrote, as stored."""
+    """Writes that no reader sees until ``publish``. Each returns the rows it wrote, as stored.
+
+    An ``order`` says that the rows come ``in_key_order`` of those columns, which rewrites keep.
+    """
 
     def __init__(self, store: Store, base: Release, notes: dict | None = None):
         self.store, self.base = store, base
         self._notes = notes or {}
         self._changes: dict[str, dict] = {}
 
+    def entry(self, name: str) -> dict:
+        """What the next release will say about a table."""
+        return {"order": [], "parts": []} | (self.base.entries | self._changes).get(name, {})
+
+    def table(self, name: str) -> DataFrame:
+        """A table as it will be published."""
+        return self.store.read_entry(name, self.entry(name))
+
     def replace(
         self,
         name: str,
         frame: DataFrame,
         partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
+        order: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``frame`` the whole table."""
-        return self._write(name, frame, partition_by, key, earlier_parts=[])
+        part = self._write(name, frame, partition_by)
+        return self._enter(name, _layout(frame, partition_by, key, order), [], part)
 
-    def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ) -> DataFrame:
         """Add ``frame`` to the table's rows."""
-        return self._write(name, frame, partition_by, (), self._published_parts(name))
+        part = self._write(name, frame, partition_by)
+        return self._add(name, _layout(frame, partition_by, (), order), part)
 
-    def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_all(
+        self, frames: Mapping[str, DataFrame], orders: Mapping[str, Sequence[str]] | None = None
+    ) -> dict[str, DataFrame]:
         """Replace several tables side by side."""
-        return for_each(self.store.spark, frames, lambda name: self.replace(name, frames[name]))
+        return self._side_by_side(self.replace, frames, orders or {})
 
-    def append_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def append_all(
+        self, frames: Mapping[str, DataFrame], orders: Mapping[str, Sequence[str]] | None = None
+    ) -> dict[str, DataFrame]:
         """Append to several tables side by side."""
-        return for_each(self.store.spark, frames, lambda name: self.append(name, frames[name]))
+        return self._side_by_side(self.append, frames, orders or {})
+
+    def append_split(
+        self,
+        frame: DataFrame,
+        by: str,
+        columns: Mapping[str, Sequence[str]],
+        orders: Mapping[str, Sequence[str]],
+    ) -> dict[str, DataFrame]:
+        """In one write, append each row to the table that its column ``by`` names."""
+        spark, part = self.store.spark, self._new_part()
+        written = Location(spark, self.store.part_path("_splits", part))
+        frame.write.partitionBy(by).parquet(written.path)
+
+        def adopt(name: str) -> DataFrame:
+            own = written / f"{by}={name}"
+            own.make_folder()
+            own.move_to(Location(spark, self.store.part_path(name, part)))
+            return self._add(name, _layout(frame.select(*columns[name]), order=orders[name]), part)
+
+        return for_each(spark, columns, adopt)
 
     def upsert(
-        self, name: str, frame: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()
+        self, name: str, frame: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> DataFrame:
-        """Insert or replace the rows of ``frame``, one per key, without rewriting the others."""
-        parts = self._published_parts(name)
-        written = self._write(name, frame, partition_by, key, parts)
-        if len(parts) + 1 >= MAX_UPSERT_PARTS:
-            merged = self.store.read_entry(name, self._changes.pop(name))
-            self.replace(name, merged, partition_by, key)
+        """Insert or replace the rows of ``frame``, one per key, without rewriting the others.
+
+        ``removed`` has other keys of the table, whose rows go.
+        """
+        layout, earlier = _layout(frame, key=key), self.entry(name)["parts"]
+        if removed is not None:
+            marks = removed.select(*key, F.lit(True).alias(REMOVED))
+            frame = marks.unionByName(frame, allowMissingColumns=True)
+        written = self._enter(name, layout, earlier, self._write(name, frame, ()))
+        if len(earlier) + 1 >= MAX_UPSERT_PARTS:
+            self.replace(name, self.table(name), key=key)
         return written
 
+    def swap(self, name: str, files: Collection[str], frame: DataFrame) -> DataFrame:
+        """Put ``frame`` in the place of some of a table's files, given from their part's id on."""
+        entry, gone = self.entry(name), set(files)
+        opened = {str(folder) for file in gone for folder in PurePosixPath(file).parents}
+
+        def remains(path: str) -> list[str]:
+            if path not in opened:
+                return [] if path in gone else [path]
+            names = Location(self.store.spark, self.store.part_path(name, path)).names()
+            return [p for own in names if own[0] not in "._" for p in remains(f"{path}/{own}")]
+
+        part = self._write(name, frame, entry["partition_by"], PATCH)
+        return self._enter(name, entry, [p for path in entry["parts"] for p in remains(path)], part)
+
     def new_folder(self, name: str) -> str:
         """An unused path in the store for something other than a table, such as a model."""
         return self.store.part_path(name, self._new_part())
@@ -211,31 +292,49 @@ class Draft:
             return self.base
         return self.store.commit(self.base, self._changes, self._notes | notes)
 
+    def _side_by_side(self, write, frames: Mapping[str, DataFrame], orders: Mapping) -> dict:
+        return for_each(
+            self.store.spark, frames, lambda n: write(n, frames[n], order=orders.get(n, ()))
+        )
+
     def _new_part(self) -> str:
         """An id that sorts after those of all published folders."""
         return f"{self.base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _published_parts(self, name: str) -> list[str]:
-        return self.base.entries[name]["parts"] if name in self.base else []
-
     def _write(
-        self,
-        name: str,
-        frame: DataFrame,
-        partition_by: Sequence[str],
-        key: Sequence[str],
-        earlier_parts: list[str],
-    ) -> DataFrame:
+        self, name: str, frame: DataFrame, partition_by: Sequence[str], ending: str = ""
+    ) -> str:
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"{name!r} is not a table name")
-        if name in self._changes:
-            raise ValueError(f"{name} was already written in this draft")
-        part = self._new_part()
+        part = self._new_part() + ending
         frame.write.partitionBy(*partition_by).parquet(self.store.part_path(name, part))
-        entry = {
-            "schema": frame.schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "key": list(key),
-        }
-        self._changes[name] = entry | {"parts": [*earlier_parts, part]}
-        return self.store.read_entry(name, entry | {"parts": [part]})
+        return part
+
+    def _enter(self, name: str, layout: dict, earlier: list[str], part: str) -> DataFrame:
+        self._changes[name] = layout | {"parts": [*earlier, part]}
+        return self.store.read_entry(name, layout | {"parts": [part]})
+
+    def _add(self, name: str, layout: dict, part: str) -> DataFrame:
+        written = self._enter(name, layout, self.entry(name)["parts"], part)
+        parts = self.entry(name)["parts"]
+        earlier, recent = parts[:-MAX_SMALL_PARTS], parts[-MAX_SMALL_PARTS:]
+
+        def is_small(path: str) -> bool:
+            folder = Location(self.store.spark, self.store.part_path(name, path))
+            return "/" not in path and not path.endswith(PATCH) and folder.size() < SMALL_PART_BYTES
+
+        if len(recent) == MAX_SMALL_PARTS and all(map(is_small, reversed(recent))):
+            rows = self.store.read_entry(name, layout | {"parts": recent})
+            rows = in_key_order(rows, *layout["order"]) if layout["order"] else rows
+            self._enter(name, layout, earlier, self._write(name, rows, layout["partition_by"]))
+        return written
+
+
+def _layout(
+    frame: DataFrame,
+    partition_by: Sequence[str] = (),
+    key: Sequence[str] = (),
+    order: Sequence[str] = (),
+) -> dict:
+    lists = {"partition_by": list(partition_by), "key": list(key), "order": list(order)}
+    return {"schema": frame.schema.jsonValue(), **lists}

@@ -1,18 +1,19 @@
 """File layout: what indexes and vacuuming are to a database, order and size are to Parquet."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import total
-from claimbook.operators.skew import Timeline
+from claimbook.operators.skew import Timeline, in_key_order, lookup
 from claimbook.session import for_each
 from claimbook.sources.tables import one_row_each
 from claimbook.storage.folders import checkpoint
-from claimbook.storage.store import Release, Store
+from claimbook.storage.store import PART, Draft, Release, Store
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -20,14 +21,6 @@ TARGET_FILE_BYTES = 128 << 20
 LOOKUP_KEYS = ("process_id", "person_id")
 
 
-def in_key_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Arrange rows so that each written file covers its own range of keys, in order.
-
-    The partition that a row comes from breaks ties, which lets a hot key continue over many files.
-    """
-    return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
-
-
 def lookup_key(table: DataFrame) -> str | None:
     """The column that a table is looked up by, if it has one."""
     return next((key for key in LOOKUP_KEYS if key in table.columns), None)
@@ -38,10 +31,11 @@ def cluster_tables(store: Store) -> Release:
     draft = store.draft()
 
     def rewrite(name: str) -> None:
-        table, entry = draft.base[name], draft.base.entries[name]
+        table, entry = draft.base[name], draft.entry(name)
         if key := lookup_key(table):
-            ordered = in_key_order(table, *entry["partition_by"], key)
-            draft.replace(name, ordered, entry["partition_by"], entry["key"])
+            order = entry["order"] or [key]
+            ordered = in_key_order(table, *entry["partition_by"], *order)
+            draft.replace(name, ordered, entry["partition_by"], entry["key"], order)
 
     for_each(store.spark, draft.base, rewrite)
     return draft.publish()
@@ -52,49 +46,72 @@ def key_layout(tables: Mapping[str, DataFrame], probes: Mapping[str, object]) ->
 
     ``probes`` gives a value for each key column; ``lookup_rows`` counts the rows that have it.
     """
+    names = one_row_each(next(iter(tables.values())).sparkSession, "table_name", tables)
+    return _describe_files(tables, names, probes).drop("unsorted_files")
+
+
+def lookup_layout(tables: Mapping[str, DataFrame], scopes: DataFrame) -> DataFrame:
+    """``key_layout`` of the rows that match each row of ``scopes``, with ``unsorted_files``."""
+    groups = scopes.withColumn("table_name", F.explode(F.lit(list(tables))))
+    return _describe_files(tables, groups, {}).drop("lookup_rows")
+
+
+def _describe_files(
+    tables: Mapping[str, DataFrame], groups: DataFrame, probes: Mapping[str, object]
+) -> DataFrame:
+    group = groups.columns
 
     def files_of(name: str, table: DataFrame) -> DataFrame:
         key = lookup_key(table)
         is_text = dict(table.dtypes)[key] == "string"
         # One type for the bounds of all tables, in which numbers still sort as numbers.
-        bound = "named_struct('number', bigint({}), 'text', string({}))"
-        return table.groupBy(F.lit(name).alias("table_name"), "_metadata.file_path").agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(key)).alias("null_keys"),
-            F.count_if(F.col(key) == probes[key]).alias("lookup_rows"),
-            *(
-                F.expr(f"nvl2({end}, {bound.format(0 if is_text else end, end)}, NULL) AS {alias}")
-                for end, alias in ((f"min({key})", "low"), (f"max({key})", "high"))
-            ),
+        bound = "nvl2({end}, named_struct('number', bigint({number}), 'text', string({end})), NULL)"
+        in_file = Window.partitionBy(*group, "file_path").orderBy("row_index")
+        return (
+            table.select("*", "_metadata.file_path", "_metadata.row_index")
+            .withColumn("table_name", F.lit(name))
+            .withColumn("falls", F.col(key) < F.max(key).over(in_file))
+            .groupBy(*group, "file_path")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(key)).alias("null_keys"),
+                F.count_if(F.col(key) == probes.get(key)).alias("lookup_rows"),
+                F.bool_or("falls").alias("unsorted"),
+                *(
+                    F.expr(bound.format(number=0 if is_text else end, end=end)).alias(side)
+                    for end, side in ((f"min({key})", "low"), (f"max({key})", "high"))
+                ),
+            )
         )
 
-    files = checkpoint(reduce(DataFrame.unionByName, (files_of(*item) for item in tables.items())))
-    names = one_row_each(files.sparkSession, "table_name", tables)
+    files = reduce(DataFrame.unionByName, (files_of(*item) for item in tables.items()))
+    files = checkpoint(files.join(groups, group, "semi"))
     return (
-        files.unionByName(_earlier_overlaps(files), allowMissingColumns=True)
-        .unionByName(names, allowMissingColumns=True)
-        .groupBy("table_name")
+        files.unionByName(_earlier_overlaps(files, group), allowMissingColumns=True)
+        .unionByName(groups, allowMissingColumns=True)
+        .groupBy(*group)
         .agg(
             total("row_count").alias("row_count"),
             total("null_keys").alias("null_keys"),
             F.min("low").getField("text").alias("min_key"),
             F.max("high").getField("text").alias("max_key"),
             total("lookup_rows").alias("lookup_rows"),
+            F.count_if("unsorted").alias("unsorted_files"),
             total("open_files").alias("overlapping_files"),
         )
     )
 
 
-def _earlier_overlaps(files: DataFrame) -> DataFrame:
+def _earlier_overlaps(files: DataFrame, group: Sequence[str]) -> DataFrame:
     """Sweep along the keys: each file overlaps those that are still open where it starts."""
     marks = files.filter("low IS NOT NULL").selectExpr(
-        "table_name",
+        *group,
         "file_path",
         "stack(2, low, int(low < high), high, if(low < high, -1, NULL)) AS (bound, step)",
     )
-    sweep = Timeline(["table_name"], ["bound", "step", "file_path"])
+    sweep = Timeline(group, ["bound", "step", "file_path"])
     counted = sweep.sum_before(sweep.slice(marks.dropna()), open_files=F.col("step"))
-    return counted.filter("step >= 0").select("table_name", "open_files")
+    return counted.filter("step >= 0").select(*group, "open_files")
 
 
 def data_files(table: DataFrame, *by: str) -> DataFrame:
@@ -103,15 +120,62 @@ def data_files(table: DataFrame, *by: str) -> DataFrame:
 
 
 def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Publish the same rows in files of about ``target_bytes``. The old files stay readable."""
+    """Merge the files below ``target_bytes`` within each partition, and return the table.
+
+    Several files become one or stay as they are, so their number never rises. Rows, their key order
+    and the old files are kept. Only the list of files comes to the driver, which has it anyway.
+    """
     draft = store.draft()
-    entry = draft.base.entries[name]
-    files = data_files(store.read_entry(name, entry | {"key": []}))
-    (stored_bytes,) = files.agg(total("file_size")).first()
-    file_count = max(1, math.ceil(stored_bytes / target_bytes))
-    rows = draft.base[name]
-    position = [*entry["partition_by"], F.spark_partition_id(), F.xxhash64(*rows.columns)]
-    packed = rows.repartitionByRange(file_count, *position)
-    compacted = draft.replace(name, packed, entry["partition_by"], entry["key"])
-    draft.publish()
-    return compacted
+    entry = draft.entry(name)
+    if entry["key"] and len(entry["parts"]) > 1:
+        # Which version of a row counts depends on its folder, so those must be settled first.
+        file_count = len(draft.table(name).inputFiles())
+        draft.replace(name, draft.table(name).coalesce(max(file_count, 1)), key=entry["key"])
+    files = (
+        draft.table(name)
+        .groupBy(F.struct(*entry["partition_by"]), "_metadata.file_path", "_metadata.file_size")
+        .agg(F.min(F.struct(*entry["order"])))
+        .toDF("partition", "path", "size", "first_key")
+        .orderBy("partition", "first_key", "path")
+    )
+    groups, open_in, filled = [], None, 0
+    for partition, path, size in files.drop("first_key").collect():
+        if size >= target_bytes:
+            # In key order, the files on its two sides would overlap it if they were merged.
+            open_in = None if entry["order"] else open_in
+        elif partition == open_in and filled < target_bytes:
+            groups[-1].append(path)
+            filled += size
+        else:
+            groups.append([path])
+            open_in, filled = partition, size
+    _rewrite_files(draft, name, [group for group in groups if len(group) > 1])
+    return draft.publish()[name]
+
+
+def delete_rows(draft: Draft, name: str, stale: DataFrame) -> None:
+    """Take the rows that match one of ``stale`` out of an appended table, rewriting their files."""
+    located = draft.table(name).select(*stale.columns, "_metadata.file_path").distinct()
+    files = lookup(located, stale, stale.columns, "semi").select("file_path").distinct()
+    _rewrite_files(draft, name, [[path] for (path,) in files.collect()], stale)
+
+
+def _rewrite_files(
+    draft: Draft, name: str, groups: list[list[str]], stale: DataFrame | None = None
+) -> None:
+    """Replace each group of a table's files by one file, without any ``stale`` rows."""
+    numbers = {path: number for number, group in enumerate(groups) for path in group}
+    if not numbers:
+        return
+    entry, files = draft.entry(name), [unquote(path).rpartition(f"/{PART}=")[2] for path in numbers]
+    rows = draft.store.read_entry(name, entry | {"parts": files, "key": []})
+    plan = pa.table({"store_file": list(numbers), "store_group": list(numbers.values())})
+    dealt = rows.withColumn("store_file", F.col("_metadata.file_path")).join(
+        F.broadcast(draft.store.spark.createDataFrame(plan)), "store_file", "left"
+    )
+    if stale is not None:
+        dealt = lookup(dealt, stale, stale.columns, "anti")
+    packed = dealt.repartitionById(len(groups), F.col("store_group").cast("int"))
+    order = [*entry["partition_by"], *entry["order"]]
+    packed = packed.sortWithinPartitions(*order) if order else packed
+    draft.swap(name, files, packed.select(*rows.columns))

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimbook.functions.scalars import digest
 from claimbook.operators import cleaning
-from claimbook.schemas import FEATURE_KEY
-from claimbook.storage.folders import checkpoint
+from claimbook.operators.registry import live_processes
+from claimbook.operators.skew import salted_semi_join
+from claimbook.schemas import FEATURE_KEY, require_columns
+from claimbook.storage.folders import checkpoint, scratch_table
 from claimbook.storage.store import Draft, Store
 from claimbook.streaming.runner import Inbox, start
 
@@ -23,11 +25,16 @@ def keep_clean_features(
 
     The stream's state is the same aggregate as in the batch job. A batch rewrites only the groups
     that it touches, so a first member that arrives last simply replaces the stored row.
+
+    A stream with state gets no adaptive execution. So shapes are decoded where they lie, spread by
+    feature, and the groups are purged afterwards by a salted join.
     """
-    active = cleaning.purge_inactive(_new_features(inbox), registry)
-    groups = cleaning.drop_duplicates(cleaning.read_shapes(active))
+    require_columns(registry, cleaning.REGISTRY_COLUMNS, "process_registry")
+    live = scratch_table(live_processes(registry), "live-processes")
+    groups = cleaning.drop_duplicates(cleaning.read_shapes(_new_features(inbox)))
 
-    def write(draft: Draft, changed: DataFrame) -> None:
+    def write(draft: Draft, batch: DataFrame) -> None:
+        changed = of_live_processes(checkpoint(batch), live)
         content = F.struct(*cleaning.CONTENT, cleaning.incomparable_key().alias("loner"))
         keyed = changed.withColumn("content_key", digest(F.to_json(content)))
         draft.upsert("clean_features", cleaning.mend_shapes(keyed), ["content_key"])
@@ -35,6 +42,13 @@ def keep_clean_features(
     return start(groups, store, "clean_features", write, interval)
 
 
+def of_live_processes(features: DataFrame, live: DataFrame) -> DataFrame:
+    """The stored features whose process is live. Those without one stay, and skip the join."""
+    named = features.filter("process_id IS NOT NULL")
+    kept = salted_semi_join(named, live, ["process_id"], FEATURE_KEY)
+    return kept.unionByName(features.filter("process_id IS NULL"))
+
+
 def sort_out_shapes(inbox: Inbox, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append features with a surface to ``accepted``, mended, and the rest to ``quarantined``."""
 

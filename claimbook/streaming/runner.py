@@ -18,8 +18,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A backlog is worked off in batches of this size. Spark doesn't split skewed joins in a stream with
-# state, so this also bounds what one hot key can send to one task.
+# A backlog is worked off in batches of this size.
 BYTES_PER_BATCH = 2 << 30
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimbook.jobs.refresh import refresh
 from claimbook.sources.tables import Tables
-from claimbook.storage.folders import scratch_table
+from claimbook.storage.folders import Scratch
 from claimbook.storage.store import Draft, Store
 from claimbook.streaming.runner import Inbox, start
 
@@ -20,6 +20,7 @@ def keep_sources_published(
     """
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        refresh(scratch_table(batch.dropDuplicates(["run_id"]), "runs"), draft.store, shared)
+        with Scratch(batch.sparkSession, "runs") as scratch:
+            refresh(scratch.table(batch.dropDuplicates(["run_id"])), draft.store, shared)
 
     return start(inbox["snapshot_runs"], store, "snapshot_runs", write, interval)

@@ -3,8 +3,10 @@
 import zipfile
 
 from claimbook.jobs import ingest, ledger
+from claimbook.operators import loads
 from claimbook.plans import geometry, snapshots
 from claimbook.schemas import LAYERS
+from claimbook.sources import archives
 from claimbook.storage.store import Store
 from tests.support import plain, shapes
 from tests.support.archives import export, members, pack, run
@@ -125,10 +127,50 @@ def test_the_last_member_of_a_name_counts_and_folders_do_not(spark, tmp_path):
         frame(spark, "snapshot_runs", [run(1, payload)]), Store(spark, tmp_path)
     )
     assert_same_rows(
-        stored["members"].select("member_name", "content"), [("é/A.txt", b"new"), ("é/a.txt", b"")]
+        stored["contents"].select("member_name", "content"), [("é/A.txt", b"new"), ("é/a.txt", b"")]
     )
 
 
+def test_a_large_member_is_stored_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "BATCH_BYTES", 4)
+    runs = frame(spark, "snapshot_runs", [run(1, pack([("a", b"12345678"), ("b", b"12345")]))])
+    stored = ingest.expand_archives(runs, Store(spark, tmp_path))
+    assert_same_rows(
+        stored["contents"].drop("run_id"),
+        [("a", 0, b"1234"), ("a", 4, b"5678"), ("b", 0, b"1234"), ("b", 4, b"5")],
+    )
+    assert_same_rows(
+        stored["members"].drop("run_id"),
+        [("a", 8, plain.sha256(b"12345678")), ("b", 5, plain.sha256(b"12345"))],
+    )
+
+
+def test_each_member_is_unpacked_once(monkeypatch):
+    contents, opened, unpack = [*members(), ("notes", b"")], [], zipfile.ZipFile.open
+    payload = pack(contents)
+    monkeypatch.setattr(
+        zipfile.ZipFile, "open", lambda file, own: opened.append(own.filename) or unpack(file, own)
+    )
+    assert not list(archives._record_rows(payload, True)) and list(archives._member_rows(payload))
+    assert sorted(opened) == sorted(name for name, _ in contents * 2)
+
+
+def test_ingest_walks_back_no_further_than_needed_and_then_rests(spark, tmp_path, monkeypatch):
+    opened, open_archives = [], loads.open_archives
+
+    def noting(runs, wanted, **options):
+        opened.extend(tuples(wanted.select("source_id")))
+        return open_archives(runs, wanted, **options)
+
+    monkeypatch.setattr(loads, "open_archives", noting)
+    runs = [run(n, export(f"p{n}")) for n in range(1, 101)] + [run(101, b"junk")]
+    runs += [run(200, export("deep"), 2)] + [run(n, b"junk %d" % n, 2) for n in range(201, 221)]
+    for _ in range(2):
+        release = ingest.ingest_layers(frame(spark, "snapshot_runs", runs), Store(spark, tmp_path))
+        assert release.number == 1 and sorted(opened) == [(1,)] * 3 + [(2,)] * 21
+    assert_same_rows(release["active_areas"].select("process_id"), [("p100",), ("deep",)])
+
+
 def test_shapes_from_text(spark, folder):
     expected = []
     for load in plain.loads(folder):

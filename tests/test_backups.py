@@ -11,6 +11,7 @@ from claimbook.storage.store import Store
 from tests.support import plain
 from tests.support.archives import run
 from tests.support.tables import assert_same_rows, frame, read_rows, tuples
+from tests.support.work import final_plan
 
 # Payload and whether the run was cut off; then previous success, changed and who holds the bytes.
 HISTORY = [
@@ -93,6 +94,20 @@ def test_a_daily_copy_is_replaced_only_by_a_later_download_of_that_source_and_da
     assert keep(*later) == [(1, "02", b""), (1, "03", b"c"), (2, "02", b"b")]
 
 
+def test_only_the_touched_days_are_rewritten_and_reading_shuffles_nothing(scattered, tmp_path):
+    def keep(*runs):
+        polls = frame(scattered, "snapshot_runs", runs)
+        return backups.keep_daily_copies(polls, Store(scattered, tmp_path))
+
+    before = keep(*(run(day, b"old", day=day) for day in (1, 2, 3)), run(4, b"other", 2, day=2))
+    after = keep(run(9, b"new", day=2))
+    changed = set(before.inputFiles()) ^ set(after.inputFiles())
+    assert changed and all("/day=02/" in path for path in changed)
+    assert "Exchange" not in final_plan(after)
+    assert_same_rows(after.select("run_id"), [(1,), (3,), (4,), (9,)])
+    assert keep(run(9, b"new", day=2)).inputFiles() == after.inputFiles()
+
+
 def test_every_landed_file_is_fingerprinted_and_nothing_else(spark, awkward, tmp_path):
     root, runs = tmp_path / "landing é 100%", read_rows(awkward, "snapshot_runs")
     landing.land_snapshots(frame(spark, "snapshot_runs", runs), root)

@@ -6,10 +6,11 @@ from random import Random
 
 import pytest
 
+from claimbook.operators import graphs
 from claimbook.operators.graphs import connected_components, follow_chains
 from claimbook.plans import histories
 from tests.support import plain
-from tests.support.tables import assert_same_rows, read_rows, tuples
+from tests.support.tables import assert_same_rows, read_rows, settings, tuples
 
 SHUFFLED = Random(1).sample(range(-(2**62), 2**62, 2**50), 1_500)
 GRAPHS = {
@@ -21,9 +22,11 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("name", GRAPHS)
-def test_connected_components(scattered, name):
+def test_connected_components(scattered, monkeypatch, name):
+    monkeypatch.setattr(graphs, "LINKS_AT_ONCE", 200)
     links = GRAPHS[name]
-    found = tuples(connected_components(scattered.createDataFrame(links, "a bigint, b bigint")))
+    with settings(scattered, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = tuples(connected_components(scattered.createDataFrame(links, "a bigint, b bigint")))
     members = {
         name: sorted(n for n, _ in rows)
         for name, rows in plain.grouped(found, lambda r: r[1]).items()

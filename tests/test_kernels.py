@@ -6,9 +6,10 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimbook.functions.shapes import canonical, is_plain_polygon
 from claimbook.kernels import faces, thinning
 from claimbook.kernels.encoding import (
     COLLECTION,
@@ -24,6 +25,7 @@ from claimbook.kernels.graph import least_connected
 from claimbook.kernels.rings import Rings
 from claimbook.kernels.validity import REASONS, invalid_reasons
 from tests.support import plain, shapes
+from tests.support.tables import tuples
 
 SQUARE = shapes.known("square")
 ANY_NUMBER = st.floats()
@@ -253,3 +255,29 @@ def test_least_connected(links):
     left, right = np.array(links, np.int64).reshape(-1, 2).T
     expected = plain.components(range(30), links)
     assert least_connected(30, left, right).tolist() == [expected[node][0] for node in range(30)]
+
+
+ONE_RING = st.lists(st.tuples(ANY_NUMBER, ANY_NUMBER), max_size=6).map(shapes.polygon)
+ANY_BYTES = st.one_of(
+    ONE_RING,
+    st.builds(lambda blob, tail: blob + tail, ONE_RING, st.binary(min_size=1, max_size=17)),
+    st.builds(lambda blob, size: blob[:size], ONE_RING, st.integers(0, 45)),
+    st.builds(shapes.write, any_shapes(), st.sampled_from("<>"), st.sampled_from([None, 4674])),
+)
+
+
+@settings(max_examples=8)
+@given(st.lists(ANY_BYTES, min_size=20, max_size=60))
+def test_the_fast_path_gives_the_bytes_that_decoding_would(spark, blobs):
+    endings = [struct.pack("<d", value) for value in (-0.0, math.nan, -math.nan, math.inf)]
+    blobs = [*blobs, *(SQUARE[:-8] + ending for ending in [*endings, b"\xff" * 8]), b"", None]
+    rows = spark.createDataFrame([(blob,) for blob in blobs], "shape binary")
+    found = tuples(rows.select(canonical("shape"), is_plain_polygon(rows.shape)))
+    for blob, (result, is_plain) in zip(blobs, found, strict=True):
+        assert result == to_wkb(from_wkb(blob, POLYGONAL)) and (result == blob or not is_plain)
+
+
+def test_ordinary_polygons_of_any_size_take_the_fast_path(spark):
+    detailed = shapes.polygon([(1e3 * math.cos(n), -1e3 * n - 1) for n in range(200_000)])
+    rows = spark.createDataFrame([(SQUARE,), (detailed,)], "shape binary")
+    assert tuples(rows.select(is_plain_polygon(rows.shape))) == [(True,)] * 2

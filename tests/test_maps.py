@@ -15,7 +15,7 @@ from claimbook.sources import geojson
 from claimbook.sources.tables import TableFolder
 from claimbook.storage.store import Store
 from tests.support import plain, shapes
-from tests.support.tables import assert_same_rows, dicts, tuples
+from tests.support.tables import assert_same_rows, dicts, frame, tuples
 from tests.support.vector_tiles import decode_tile
 
 
@@ -161,18 +161,14 @@ def test_vector_tiles_draw_every_feature_at_every_level(spark, jts, folder):
     assert len(drawn_area[0]) > dotted[0] and dotted[5] > len(drawn_area[5])
 
 
-def test_a_crowded_tile_is_split_into_parts_without_losing_features(spark, awkward):
-    def marks(rows):
-        found = [
-            (r["tile_level"], r["tile_x"], r["tile_y"], m)
-            for r in rows
-            for m in decode_tile(r["tile"])
-        ]
-        return sorted(map(repr, found))
-
-    cleaned = cleaning.clean(TableFolder(spark, awkward))
-    whole, split = (
-        dicts(tiles.vector_tiles(cleaned)), dicts(tiles.vector_tiles(cleaned, part_bytes=500))
-    )
-    assert {row["part_no"] for row in whole} == {0} and len(split) > len(whole)
-    assert marks(split) == marks(whole)
+def test_a_crowded_address_has_one_tile_with_all_its_features(scattered):
+    # Long ids make the features of the one tile weigh over ten megabytes.
+    pile = [
+        {"fid": n, "process_id": f"{n:04}" * 1_000, "shape": shapes.polygon(shapes.box(99, 99, 50))}
+        for n in range(3_000)
+    ]
+    cleaned = cleaning.mend_shapes(frame(scattered, "active_areas", pile))
+    rows = dicts(tiles.vector_tiles(cleaned.selectExpr("*", "0 AS layer_no")))
+    assert [row["feature_count"] for row in rows] == [3_000] * 6
+    finest = decode_tile(min(rows, key=lambda row: row["tile_level"])["tile"])
+    assert [int(properties["fid"]) for properties, _ in finest] == list(range(3_000))

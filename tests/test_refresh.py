@@ -2,19 +2,26 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from claimbook.jobs import ledger, rebuild, refresh, tracking
+from claimbook.operators import loads
+from claimbook.operators import runs as polling
 from claimbook.operators.changes import STATE
 from claimbook.plans import snapshots
 from claimbook.schemas import LAYERS
 from claimbook.sources.tables import TableFolder
+from claimbook.storage import upkeep
 from claimbook.storage.store import Store
 from tests.support import plain
-from tests.support.archives import export, run
-from tests.support.tables import assert_same_rows, frame, read_rows, tuples
+from tests.support.archives import export, members, pack, run
+from tests.support.tables import assert_same_rows, frame, read_rows, tuples, write_tables
+from tests.support.work import measured_work
 
 
 def kept(load):
@@ -111,8 +118,7 @@ def test_a_stop_before_publishing_shows_nothing_and_loses_nothing(spark, tmp_pat
     assert shown() == (2, 2, [("b",), ("c",)])
 
 
-def test_late_runs_are_recorded_but_replace_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ledger, "MAX_APPENDS", 3)
+def test_late_runs_are_recorded_but_replace_nothing(spark, tmp_path):
     store = Store(spark, tmp_path)
     arrivals = [
         [run(1, export("first")), run(5, export("new"))],
@@ -128,7 +134,74 @@ def test_late_runs_are_recorded_but_replace_nothing(spark, tmp_path, monkeypatch
     assert tuples(refresh.source_summary(release)) == [
         (1, 6, 5, 6, 5, date(2024, 1, 6), plain.sha256(export("new")), 1, 1.0)
     ]
-    assert tuples(release["clean_features"].select("process_id")) == [("new",)]
+    assert tuples(ledger.published(release, "clean_features").select("process_id")) == [("new",)]
+    assert tuples(ledger.prune_old_loads(store)["clean_features"][["process_id"]]) == [("new",)]
+
+
+def test_an_unchanged_poll_writes_three_small_tables_and_moves_no_payload(
+    scattered, awkward, tmp_path, monkeypatch
+):
+    bulky = [pack([*members(), ("filler", Random(n).randbytes(200_000))]) for n in range(3)]
+    handled = [run(n + 1, payload, source_id=n) for n, payload in enumerate(bulky)]
+    store, shared = Store(scattered, tmp_path / "store"), TableFolder(scattered, awkward)
+    before = refresh.refresh(frame(scattered, "snapshot_runs", handled), store, shared)
+    new = [run(8, bulky[1], source_id=1), run(9, None, source_id=2, status=None)]
+    polls = TableFolder(scattered, write_tables(tmp_path / "polls", snapshot_runs=handled + new))
+    monkeypatch.delattr(loads, "open_archives")
+    with measured_work(scattered) as work:
+        after = refresh.refresh(polls["snapshot_runs"], store, shared)
+    assert work.shuffled < 50_000 and work.jobs < 45
+    written = {name for name in after if after.entries[name] != before.entries[name]}
+    assert written == {"manifest", "sources", "cards"}
+    first, second, third, eighth = (date(2024, 1, day) for day in (1, 2, 3, 8))
+    assert_same_rows(
+        refresh.start_summary(before, after),
+        [(0, 1, first, first, 0, 0), (1, 2, second, eighth, 1, 0), (2, 3, third, third, 0, 1)],
+    )
+
+
+def test_twenty_starts_keep_all_findings_the_lookup_order_and_few_parts(spark, tmp_path):
+    store, scratch = Store(spark, tmp_path), Path(spark.conf.get("spark.checkpoint.dir"))
+    for day in range(1, 21):
+        payload = export("z", f"p{day:02}", "a", flag="S" if day > 1 else "N")
+        release = refresh.refresh(frame(spark, "snapshot_runs", [run(day, payload)]), store)
+    assert_same_rows(
+        release["audit_report"].select("run_id", "process_id"), [(1, "a"), (1, "p01"), (1, "z")]
+    )
+    assert [release[name].count() for name in ("archives", "clean_features")] == [20, 57]
+    assert max(len(entry["parts"]) for entry in release.entries.values()) < 8
+    layout = ledger.published_layout(release).filter("row_count > 0").drop("table_name")
+    assert tuples(layout) == [(1, 20, 3, 0, "a", "z", 0, 0)] * 3
+    merged = pq.read_table(min(release["active_areas"].inputFiles()), columns=["process_id"])
+    assert merged["process_id"].to_pylist()[:6] == ["a", "p01", "z", "a", "p02", "z"]
+    assert not list(scratch.glob("claimbook/refresh-*"))
+
+
+def test_every_load_and_every_rewrite_leaves_its_tables_in_key_order(scattered, awkward, tmp_path):
+    shared, store = TableFolder(scattered, awkward), Store(scattered, tmp_path)
+    release = refresh.refresh(shared["snapshot_runs"], store, shared)
+    loaded = tuples(ledger.published_layout(release))
+    assert len({row[2] for row in loaded}) == 13 and {row[-2:] for row in loaded} == {(0, 0)}
+    assert len(release["clean_features"].inputFiles()) > 4
+    ledger.prune_old_loads(store)
+    upkeep.compact(store, "clean_features", target_bytes=10_000)
+    assert_same_rows(ledger.published_layout(store.current()), loaded)
+
+
+def test_published_bytes_are_loaded_again_when_they_return_after_others(spark, tmp_path):
+    for runs in ([run(1, export("a"))], [run(2, export("b")), run(3, export("a"))]):
+        release = refresh.refresh(frame(spark, "snapshot_runs", runs), Store(spark, tmp_path))
+    shown = ledger.published(release, "clean_features")
+    assert tuples(shown.select("run_id", "process_id")) == [(3, "a")]
+
+
+@pytest.mark.parametrize("limit", [3, 1_000])
+def test_fetching_finds_runs_that_lie_far_apart(spark, monkeypatch, limit):
+    monkeypatch.setattr(polling, "MAX_BROADCAST_RUNS", limit)
+    ids = [-(2**63), *range(0, 400, 7), 2**63 - 1]
+    table = spark.createDataFrame([(n,) for n in {*ids, *range(400)}], "run_id long")
+    wanted = spark.createDataFrame([(n, "x") for n in ids], "run_id long, note string")
+    assert_same_rows(polling.fetch(table, wanted), [(n, "x") for n in ids])
 
 
 def test_layer_diff(spark, folder):

@@ -6,18 +6,22 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from claimbook.operators import cleaning
-from claimbook.operators.skew import SLICE, Timeline, lookup, top_per_group
+from claimbook.operators import cleaning, marts
+from claimbook.operators.skew import (
+    SLICE,
+    Timeline,
+    in_key_order,
+    lookup,
+    lookup_in_key_order,
+    top_per_group,
+)
 from claimbook.plans import all_plans, sql
 from claimbook.sources.tables import TableFolder
-from claimbook.storage.upkeep import in_key_order
+from claimbook.storage.folders import scratch_table
+from claimbook.streaming.features import of_live_processes
 from tests.support import plain
 from tests.support.tables import assert_same_rows, run_sql, settings, tuples
-
-
-def final_plan(result):
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support.work import final_plan, measured_work, shuffles_of
 
 
 def with_hot_key(spark):
@@ -105,3 +109,45 @@ def test_cleaning_decodes_once_mends_once_and_never_gathers(scattered, awkward):
     )
     assert plan.count("ArrowEvalPython") == 2
     assert not any(word in plan for word in ("SinglePartition", "SortAggregate", "Window"))
+
+
+def test_a_large_value_is_not_shuffled_once_for_each_row_of_its_key(scattered):
+    names = Random(1).randbytes(50_000).hex()
+    table = scattered.createDataFrame([(0, names), (1, None), (-5, "unused")], ["key", "names"])
+    with measured_work(scattered) as work:
+        found = lookup_in_key_order(with_hot_key(scattered), table, ["key"], ["id"])
+        rows = tuples(found.selectExpr("key", "octet_length(names)", "spark_partition_id()"))
+    assert work.shuffled < 5_000_000
+    assert [row[:2] for row in rows] == [(0, 100_000)] * 20_000 + [
+        (key, None) for key in range(60_000) if key % 3
+    ]
+    assert max(map(len, plain.grouped(rows, lambda row: row[2]).values())) < 13_000
+
+
+def test_a_stream_purges_a_hot_process_and_null_ids_in_many_tasks(scattered):
+    features = scattered.range(60_000, numPartitions=16).selectExpr(
+        "0 AS layer_no", "id AS fid", "element_at(array('hot', NULL, string(id)), int(id % 3) + 1)"
+    )
+    live = scattered.createDataFrame([("hot",), ("2",)], ["process_id"])
+    with settings(scattered, {"spark.sql.adaptive.enabled": "false"}):
+        kept = of_live_processes(features.toDF("layer_no", "fid", "process_id"), live)
+        tasks = [size for _, size in tuples(kept.groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) == 40_001 and max(tasks) < 8_000
+
+
+def test_events_are_deduplicated_in_the_shuffle_that_orders_them(scattered, awkward):
+    assert shuffles_of(marts.process_event_mart(TableFolder(scattered, awkward)), "remark") == 2
+
+
+def test_the_map_mart_starts_from_the_features_and_moves_them_once(scattered, awkward):
+    tables = TableFolder(scattered, awkward)
+    mart = marts.active_map_mart(tables, scratch_table(cleaning.clean(tables), "clean"))
+    assert shuffles_of(mart, "shape") == 1 and "FullOuter" not in final_plan(mart)
+
+
+def test_numbering_features_shuffles_their_shapes_once(scattered):
+    rows = [(fid % 3, fid, Random(fid).randbytes(10_000)) for fid in range(300)]
+    features = scattered.createDataFrame(rows, "layer_no int, fid long, shape binary")
+    with measured_work(scattered) as work:
+        assert len(tuples(cleaning.number_features(features))) == 300
+    assert 3_000_000 < work.shuffled < 3_500_000

@@ -119,6 +119,44 @@ def test_compaction_changes_files_but_no_row(spark, store):
     assert_same_rows(after, tuples(before))
 
 
+def test_compaction_leaves_large_files_alone_and_never_adds_any(spark, store):
+    def rows(count, files, half):
+        texts = spark.range(count, numPartitions=files).selectExpr("sha2(string(id), 256) AS text")
+        return texts.withColumn("half", F.lit(half))
+
+    draft = store.draft()
+    large = draft.append("t", rows(8_000, 4, "a b").union(rows(4_000, 2, "c%")), ["half"])
+    draft.append("t", rows(50, 5, "a b").union(rows(10, 1, "c%")), ["half"])
+    before = draft.publish()["t"]
+    after = upkeep.compact(store, "t", target_bytes=64_000)
+    assert set(large.inputFiles()) < set(after.inputFiles())
+    counts = upkeep.data_files(after, "half").groupBy("half").count()
+    assert_same_rows(counts, [("a b", 5), ("c%", 3)])
+    assert_same_rows(after, tuples(before))
+    upkeep.compact(store, "t", target_bytes=64_000)
+    assert store.current().number == 2 and not store.unused_folders(keep=1)
+
+
+def test_compaction_never_merges_across_a_large_file_of_an_ordered_table(spark, store):
+    text = "IF(id DIV 2000 = 2, sha2(string(id), 256), '') AS text"
+    draft = store.draft()
+    rows = spark.range(10_000, numPartitions=5).selectExpr("id AS person_id", text)
+    draft.replace("t", rows, order=["person_id"])
+    draft.publish()
+    after = upkeep.compact(store, "t", target_bytes=64_000)
+    assert len(after.inputFiles()) == 3
+    assert tuples(upkeep.key_layout({"t": after}, {})) == [("t", 10_000, 0, "0", "9999", 0, 0)]
+
+
+def test_removed_keys_stay_away_until_they_are_written_again(spark, store):
+    for written, removed in [(4, 0), (0, 2), (1, 0)]:
+        draft = store.draft()
+        draft.upsert("t", spark.range(written), ["id"], spark.range(removed))
+        release = draft.publish()
+    for table in (release["t"], upkeep.compact(store, "t")):
+        assert_same_rows(table, [(0,), (2,), (3,)])
+
+
 def test_clustering_leaves_files_with_separate_key_ranges(scattered, awkward, store):
     tables, probes = TableFolder(scattered, awkward), {"process_id": "1/2000", "person_id": 1}
     for name in LAYERS:
