@@ -1,7 +1,6 @@
 """The union of many surfaces, computed tile by tile so that no task sees a whole group."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions import shapes
 from claimbook.functions.scalars import total
+from claimbook.operators.graphs import connected_components
 from claimbook.operators.skew import lookup
 from claimbook.operators.spatial import TILE, in_tiles
 from claimbook.schemas import BOUNDS
@@ -22,10 +22,6 @@ FAN_IN = 32
 # Merging costs far more per byte than Spark assumes when it sizes tasks, so they are sized here.
 SHAPES_PER_TASK = 50_000
 
-# Stitching joins this many tiles along each axis per pass. An odd number centres every grid on the
-# same tile, so no line is a seam in all of them.
-STITCH_GROWTH = 63
-
 
 def tile_box(side: Column | float, margin: Column | float = 0.0) -> Column:
     """The widened bounds of a row's tile, as a struct."""
@@ -58,8 +54,12 @@ def dissolve(surfaces: DataFrame, keys: Sequence[str], side: float = TILE_METRES
     ``FAN_IN``, whose results are merged in turn, and each tile enters the tree at the depth that
     its own crowd needs. A shape that is alone in its tile is not touched.
     """
-    cell = [*keys, *TILE]
-    parts = scratch_table(clip_to_tiles(surfaces.select(*keys, "shape", *BOUNDS), side), "tiles")
+    parts = clip_to_tiles(surfaces.select(*keys, "shape", *BOUNDS), side)
+    return _merge_as_trees(parts, [*keys, *TILE])
+
+
+def _merge_as_trees(parts: DataFrame, cell: list[str]) -> DataFrame:
+    parts = scratch_table(parts.select(*cell, "shape"), "tiles")
     crowds, found = checkpoint_and_measure(
         parts.groupBy(*cell).agg(F.count("*").alias("crowd")),
         shapes=total("crowd"),
@@ -104,24 +104,34 @@ def single_polygons(rows: DataFrame) -> DataFrame:
 def stitch(dissolved: DataFrame, keys: Sequence[str], side: float = TILE_METRES) -> DataFrame:
     """Rejoin what ``dissolve`` cut along tile borders, giving one row per polygon.
 
-    A polygon that lies clear of its tile's border is finished. Only the others move on to the next,
-    larger tile, so the passes shrink quickly.
+    Polygons are linked if they reach the same stretch of a border from its two sides. Only those
+    that are connected by such links are merged, as trees, so the size of a group doesn't matter.
     """
-    finished, offset = [], 0.0
-    while True:
-        clear = F.expr(
-            " AND ".join(
-                f"min_{axis} > tile_{axis} * {side}D - {offset}D"
-                f" AND max_{axis} < (tile_{axis} + 1) * {side}D - {offset}D"
-                for axis in "xy"
-            )
+    polygons = single_polygons(dissolved).withColumn("node", F.monotonically_increasing_id())
+    polygons = scratch_table(polygons, "polygons")
+
+    def at_borders(end: str, beyond: int, name: str) -> DataFrame:
+        borders = ", ".join(
+            f"{end}_{axis} {'>=' if beyond else '<='} (tile_{axis} + {beyond}) * {side}D,"
+            f" '{axis}', tile_{axis} + {beyond}, tile_{along}, min_{along}, max_{along}"
+            for axis, along in ("xy", "yx")
         )
-        polygons, found = checkpoint_and_measure(single_polygons(dissolved), cut=F.count_if(~clear))
-        finished.append(polygons.filter(clear).drop(*TILE))
-        if not found["cut"]:
-            return reduce(DataFrame.unionByName, finished)
-        half = STITCH_GROWTH // 2
-        larger = {axis: F.floor((F.col(axis) + half) / STITCH_GROWTH) for axis in TILE}
-        cut = polygons.filter(~clear).withColumns(larger)
-        dissolved = _merge(cut, [*keys, *TILE], found["cut"])
-        side, offset = side * STITCH_GROWTH, offset + side * half
+        return (
+            polygons.selectExpr("*", f"stack(2, {borders}) AS (meets, axis, line, row, low, high)")
+            .filter("meets")
+            .selectExpr(*keys, "axis", "line", "row", f"struct(node, low, high) AS {name}")
+        )
+
+    links, found = checkpoint_and_measure(
+        at_borders("max", 1, "one")
+        .join(at_borders("min", 0, "other"), [*keys, "axis", "line", "row"])
+        .filter("one.low <= other.high AND other.low <= one.high")
+        .selectExpr("one.node AS a", "other.node AS b"),
+        links=F.count("*"),
+    )
+    if not found["links"]:
+        return polygons.select(*keys, "shape", *BOUNDS)
+    placed = polygons.join(checkpoint(connected_components(links)), "node", "left")
+    merged = _merge_as_trees(placed.filter("component IS NOT NULL"), [*keys, "component"])
+    rejoined = checkpoint(single_polygons(merged).drop("component"))
+    return rejoined.unionByName(placed.filter("component IS NULL").select(*rejoined.columns))

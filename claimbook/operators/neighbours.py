@@ -1,8 +1,6 @@
 """Which claims lie near one another: nearest neighbours and contiguous blocks."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import digest
@@ -14,7 +12,7 @@ from claimbook.operators.skew import lookup, top_per_group
 from claimbook.schemas import AREA_LAYERS, BOUNDS, FEATURE_KEY
 from claimbook.storage.folders import checkpoint, scratch_table
 
-# Shares of the radius that are searched in turn. An area stops searching once it has enough.
+# Shares of the radius that are probed in turn. An area stops probing once it has enough claims.
 SEARCH_STEPS = (0.1, 1.0)
 
 # Distances are rounded to this many decimals of a metre.
@@ -25,40 +23,53 @@ BLOCK_TILE_METRES = 4_096.0
 
 
 def nearest_active_claims(features: DataFrame, radius: float, count: int) -> DataFrame:
-    """For each available area, the ``count`` nearest claims in force of other processes."""
+    """For each available area, the ``count`` nearest claims in force of other processes.
+
+    No claim is nearer than its box. So an area first measures only the claims with the nearest
+    boxes, and the last of those is the one ``to_beat``. Then it measures those whose box could.
+    """
 
     def layer(name: str, role: str) -> DataFrame:
         rows = features.filter(F.col("layer_no") == AREA_LAYERS.index(name))
         return rows.withColumn(role, F.struct("fid", "process_id"))
 
-    searching = layer("available_areas", "area")
+    areas = layer("available_areas", "area")
     claims = scratch_table(_contenders(layer("active_areas", "claim"), count), "claims")
-    others = "(area.process_id = claim.process_id) IS NOT TRUE"
-    results = []
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        return top_per_group(pairs, ["area"], ["distance_m", "claim.fid"], count, "neighbour_rank")
+
+    def measured(pairs: DataFrame) -> DataFrame:
+        met = spatial.meet(pairs, areas, ["area"], claims, ["claim"])
+        found = spatial.distances(met, ["area", "claim"], radius + 10**-DISTANCE_DECIMALS)
+        found = found.withColumn("distance_m", F.round("distance", DISTANCE_DECIMALS))
+        return nearest(found.filter(F.col("distance_m") <= radius))
+
+    standing = F.struct("distance_m", "claim.fid")
+    nothing = F.lit(None).cast("struct<distance_m: double, fid: bigint>")
+    boxes = areas.select("area", *BOUNDS, nothing.alias("to_beat"))
     for step in SEARCH_STEPS:
-        reach = step * radius + 10**-DISTANCE_DECIMALS
-        pairs = spatial.surface_pairs(searching, ["area"], claims, ["claim"], reach)
-        found = (
-            spatial.distances(pairs.filter(others), ["area", "claim"], reach)
-            .selectExpr(
-                "area.fid AS available_fid",
-                "claim.fid AS active_fid",
-                f"round(distance, {DISTANCE_DECIMALS}) AS distance_m",
-            )
-            .filter(F.col("distance_m") <= step * radius)
-        )
-        nearest = top_per_group(
-            found, ["available_fid"], ["distance_m", "active_fid"], count, "neighbour_rank"
-        )
-        if step < 1:
-            nearest = checkpoint(nearest)
-            satisfied = nearest.filter(F.col("neighbour_rank") == count).select("available_fid")
-            nearest = nearest.join(satisfied, "available_fid")
-            searching = searching.join(satisfied.toDF("fid"), "fid", "anti")
-        results.append(
-            nearest.select("available_fid", "neighbour_rank", "active_fid", "distance_m")
-        )
-    return reduce(DataFrame.unionByName, results)
+        probes = nearest(_box_distances(boxes.filter("to_beat IS NULL"), claims, step * radius))
+        last = measured(probes).filter(F.col("neighbour_rank") == count)
+        boxes = boxes.join(last.select("area", standing.alias("last")), "area", "left")
+        boxes = checkpoint(boxes.withColumn("to_beat", F.coalesce("to_beat", "last")).drop("last"))
+    rivals = _box_distances(boxes, claims, F.coalesce("to_beat.distance_m", F.lit(radius)))
+    return measured(rivals.filter(F.isnull("to_beat") | (standing <= F.col("to_beat")))).selectExpr(
+        "area.fid AS available_fid", "neighbour_rank", "claim.fid AS active_fid", "distance_m"
+    )
+
+
+def _box_distances(areas: DataFrame, claims: DataFrame, reach: Column | float) -> DataFrame:
+    """The pairs of different processes within reach, with a lower bound of their ``distance_m``."""
+    left, right = areas.withColumn("box", F.struct(*BOUNDS)), claims.select("claim", *BOUNDS)
+    gaps = [f"greatest(box.min_{n} - box_b.max_{n}, box_b.min_{n} - box.max_{n}, 0)" for n in "xy"]
+    # A hair is taken off, so that rounding can't lift the bound above the distance.
+    least = F.round(F.hypot(*map(F.expr, gaps)) * (1 - 1e-9), DISTANCE_DECIMALS)
+    return (
+        spatial.pairs_in_cells(left, right, reach + 10**-DISTANCE_DECIMALS)
+        .filter("(area.process_id = claim.process_id) IS NOT TRUE")
+        .withColumn("distance_m", least)
+    )
 
 
 def _contenders(claims: DataFrame, count: int) -> DataFrame:

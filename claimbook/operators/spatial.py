@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from claimbook.functions import edges, shapes
 from claimbook.operators.skew import lookup
 from claimbook.schemas import BOUNDS
+from claimbook.storage.folders import scratch_table
 
 TILE = ["tile_x", "tile_y"]
 
 # The cells of each level of the search grid are this many times as wide as those of the one below.
 GRID_GROWTH = 4
 
+# A crowded cell is split into meetings of about this many surfaces from each side.
+MEETING_SIZE = 128
+
 # Areas are rounded to square millimetres, so that surfaces that only touch share exactly nothing.
 AREA_DECIMALS = 6
 
@@ -67,6 +71,16 @@ def near_pairs(
 
     Both inputs are read repeatedly and should be stored. Their other columns need distinct names.
     """
+    return pairs_in_cells(left, right, reach, owners).drop("cell", "box_b")
+
+
+def pairs_in_cells(
+    left: DataFrame,
+    right: DataFrame,
+    reach: Column | float = 0.0,
+    owners: tuple[str, str] | None = None,
+) -> DataFrame:
+    """``near_pairs``, with a hash of the grid ``cell`` that found each, and the right ``box_b``."""
     widened = {side: F.col(side) + (reach if "max" in side else -reach) for side in BOUNDS}
     home = F.expr(f"ceil(log({GRID_GROWTH}, greatest(max_x - min_x, max_y - min_y, 1)))")
     left = left.withColumns(widened).withColumn("home", home)
@@ -95,7 +109,8 @@ def near_pairs(
         met.filter(edges.boxes_meet(a, b))
         .filter(F.floor(F.greatest(a.min_x, b.min_x) / cell_side) == F.col("tile_x"))
         .filter(F.floor(F.greatest(a.min_y, b.min_y) / cell_side) == F.col("tile_y"))
-        .drop(*cell, "box_a", "box_b")
+        .withColumn("cell", F.xxhash64(*cell))
+        .drop(*cell, "box_a")
     )
 
 
@@ -131,8 +146,38 @@ def surface_pairs(
     Only keys and bounds go through the grid. Edges are fetched for the pairs that are left.
     """
     boxes = left.select(*left_keys, *BOUNDS), right.select(*right_keys, *BOUNDS)
-    pairs = near_pairs(*boxes, reach, owners)
-    return attach(attach(pairs, "a", left, left_keys), "b", right, right_keys)
+    return meet(pairs_in_cells(*boxes, reach, owners), left, left_keys, right, right_keys)
+
+
+def meet(
+    pairs: DataFrame,
+    left: DataFrame,
+    left_keys: Sequence[str],
+    right: DataFrame,
+    right_keys: Sequence[str],
+) -> DataFrame:
+    """The keys of some ``pairs_in_cells``, with their two surfaces as ``a`` and ``b``.
+
+    A surface is sent once to each cell in which it has partners, however many those are. The pairs
+    come together only in the join there, so a measure that follows runs in the same stage.
+    """
+    keys = F.struct(*left_keys).alias("key_a"), F.struct(*right_keys).alias("key_b")
+    pairs = scratch_table(pairs.select("cell", *keys), "pairs")
+    parts = [F.ceil(F.approx_count_distinct(F.xxhash64(f"key_{n}")) / MEETING_SIZE) for n in "ab"]
+    crowded = pairs.groupBy("cell").agg(F.array(*parts).alias("parts"))
+    part_a, part_b = (f"pmod(xxhash64(key_{name}), parts[{n}])" for n, name in enumerate("ab"))
+    pairs = lookup(pairs, crowded.filter("array_max(parts) > 1"), ["cell"]).selectExpr(
+        "key_a", "key_b", f"xxhash64(cell, {part_a}, {part_b}) AS meeting"
+    )
+
+    def sent(name: str, routes: DataFrame, surfaces: DataFrame, key: Column) -> DataFrame:
+        return lookup(routes, surfaces.select(key, surface_struct(name)), [f"key_{name}"], "inner")
+
+    invited = pairs.groupBy("meeting", "key_a").agg(F.collect_list("key_b").alias("partners"))
+    hosts = sent("a", invited, left, keys[0])
+    guests = sent("b", pairs.select("meeting", "key_b").distinct(), right, keys[1])
+    met = hosts.join(guests, "meeting").filter("array_contains(partners, key_b)")
+    return met.select("key_a.*", "key_b.*", "a", "b")
 
 
 def shared_areas(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,14 +7,16 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from claimbook.operators import cleaning, dissolve, footprints, overlay
+from claimbook.operators import cleaning, dissolve, footprints, neighbours, overlay
 from claimbook.operators.spatial import distances, near_pairs, surface_pairs
 from claimbook.plans import spatial
 from claimbook.schemas import BOUNDS
 from claimbook.storage.store import Store
 from tests.support import plain, shapes
 from tests.support.tables import assert_same_rows, frame, read_rows, tuples, write_tables
+from tests.support.work import measured_work
 
 HECTARE = 10_000
 
@@ -169,24 +171,43 @@ def test_footprints(spark, jts, folder, tmp_path):
                     centre.getY(),
                 )
             )
-            ((_, part_no, shape),) = stored[process]
-            assert part_no == 0 and jts.read(shape).isValid()
+            ((_, shape),) = stored[process]
+            assert jts.read(shape).isValid()
             assert jts.read(shape).getArea() == pytest.approx(area)
             assert jts.shared_area(jts.read(shape), ground) == pytest.approx(area)
     assert_same_rows(measures, expected)
 
 
-def test_a_pile_is_merged_in_steps_and_an_oversized_footprint_is_split(spark, jts, monkeypatch):
+def test_a_pile_is_merged_in_steps_into_one_footprint_or_not_at_all(spark, jts, monkeypatch):
     monkeypatch.setattr(dissolve, "FAN_IN", 3)
     pile = [shapes.box(7 * n - 200, 5 * n - 200, 300) for n in range(60)]
     rings = pile + [shapes.box(900 * n, 5_000, 100) for n in range(30)]
     rows = [row | {"process_id": "p"} for row in layer(*rings)]
     ground = footprints.process_ground(cleaning.mend_shapes(frame(spark, "active_areas", rows)))
-    parts = [
-        jts.read(shape) for *_, shape in tuples(footprints.outlines(ground, row_bytes=2_000))
-    ]
-    assert len(parts) > 1 and sum(part.getNumGeometries() for part in parts) == 31
-    assert jts.union(parts).equalsTopo(jts.union(jts.read(row["shape"]) for row in rows))
+    ((_, shape),) = tuples(footprints.outlines(ground))
+    assert jts.read(shape).getNumGeometries() == 31
+    assert jts.read(shape).equalsTopo(jts.union(jts.read(row["shape"]) for row in rows))
+    monkeypatch.setattr(footprints, "MAX_VALUE_BYTES", 2_000)
+    with pytest.raises(ValueError, match="the footprint of process p is too large"):
+        footprints.outlines(ground)
+
+
+def test_stitching_a_hot_process_merges_few_shapes_at_a_time(spark, jts, monkeypatch):
+    union = dissolve.shapes.union
+
+    def bounded(bundle):
+        too_many = F.size(bundle) > 2 * dissolve.FAN_IN
+        return union(F.when(too_many, F.raise_error("too many shapes")).otherwise(bundle))
+
+    monkeypatch.setattr(dissolve.shapes, "union", bounded)
+    crossing = [shapes.box(-5, 20 * n + 1, 10) for n in range(1_000)]
+    strip = [(9, -90), (1e6, -90), (1e6, -80), (9, -80), (9, -90)]
+    rings = [*crossing, strip, *(shapes.box(100, 20 * n, 10) for n in range(2_000))]
+    rows = [row | {"process_id": str(max(row["fid"], 1_000))} for row in layer(*rings)]
+    ground = footprints.process_ground(cleaning.mend_shapes(frame(spark, "active_areas", rows)))
+    outlines = dict(tuples(footprints.outlines(ground)))
+    hot = jts.read(outlines["1000"])
+    assert len(outlines) == 2_001 and hot.isValid() and hot.getNumGeometries() == 1_001
 
 
 @pytest.mark.parametrize("radius, count", [(5_000.0, 3), (700.0, 8)])
@@ -232,13 +253,33 @@ def test_copies_of_the_own_process_do_not_crowd_out_other_claims(spark, tmp_path
     assert_same_rows(spatial.nearest_active_claims(spark, folder), expected)
 
 
-def test_a_detailed_shape_with_very_many_neighbours_is_not_copied_for_each(spark):
+def test_a_detailed_shape_with_very_many_neighbours_is_not_copied_for_each(spark, scattered):
     circle = [(5e4 * math.cos(n / 3_000), 5e4 * math.sin(n / 3_000)) for n in range(18_800)]
     dots = [shapes.box(400 * (n % 150) - 3e4, 400 * (n // 150) - 3e4, 10) for n in range(15_000)]
     large = overlay.raw_surfaces(frame(spark, "active_areas", layer([*circle, circle[0]])))
     small = overlay.raw_surfaces(frame(spark, "active_areas", layer(*dots)))
-    pairs = surface_pairs(large.withColumnRenamed("fid", "circle"), ["circle"], small, ["fid"])
-    assert tuples(distances(pairs, ["fid"], 1.0).groupBy("distance").count()) == [(0.0, 15_000)]
+    with measured_work(scattered) as work:
+        pairs = surface_pairs(large.withColumnRenamed("fid", "circle"), ["circle"], small, ["fid"])
+        assert tuples(distances(pairs, ["fid"], 1.0).groupBy("distance").count()) == [(0.0, 15_000)]
+    one_copy = 32 * len(circle)
+    assert work.shuffled < one_copy * len(dots) / 100
+
+
+def test_in_a_pile_only_a_few_claims_are_measured_for_each_area(spark, tmp_path, monkeypatch):
+    measured, meet = [], neighbours.spatial.meet
+
+    def counting(pairs, *sides):
+        measured.append(pairs.count())
+        return meet(pairs, *sides)
+
+    monkeypatch.setattr(neighbours.spatial, "meet", counting)
+    pile = [shapes.box(n / 10, n / 7, 100) for n in range(300)]
+    areas = layer(*pile, shapes.box(2_129.9, 0, 100))
+    folder = write_tables(tmp_path, active_areas=layer(*pile), available_areas=areas)
+    expected = [(area, rank + 1, rank, 0.0) for area in range(300) for rank in range(3)]
+    expected += [(300, rank + 1, 299 - rank, 2_000 + rank / 10) for rank in range(3)]
+    assert_same_rows(spatial.nearest_active_claims(spark, folder), expected)
+    assert sum(measured) == 2 * len(expected)
 
 
 def test_contiguous_blocks(spark, jts, folder):
