@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from claimbook.llm import simhash
 from claimbook.llm.edit_distance import within_edits
-from claimbook.llm.frames import bind, distinct_texts, packed, unpacked, whole_text, workspace
+from claimbook.llm.frames import bind, packed, unpacked, workspace
 from claimbook.llm.groups import group_roots, root_of
 from claimbook.operators.skew import lookup
+from claimbook.session import default_settings
 from claimbook.storage.folders import Scratch, scratch_table
 
-# Lines are taken to be equal if their 64-bit hashes and their fingerprints both are.
-IDENTITY = ["digest", *simhash.BLOCKS]
+# Normalised lines are taken to be equal if these two 64-bit hashes of them are.
+DIGESTS = {"digest_a": "xxhash64(line)", "digest_b": "xxhash64(1, line)"}
 
 # Unrelated fingerprints differ in half of their bits. Beyond this many, lines aren't compared.
 MAX_DIFFERING_BITS = len(simhash.BLOCKS) * simhash.BLOCK_BITS // 3
@@ -47,37 +48,36 @@ def remove_repeated_lines(
     distance over the longer length is at least ``similarity``, and the more likely the closer they
     are, since their fingerprints have to meet first.
     """
-    repeats = repeated_lines(distinct_texts(docs, id_column, text_column), similarity)
-    rows = lookup(packed(docs, id_column, text_column), repeats, ["document"])
-    text, cut = F.col("row")[text_column], F.col("line_nos")
+    rows = packed(docs, id_column, text_column)
+    text = F.col("row")[text_column]
+    firsts = first_occurrences(rows.select("document", text.alias("text")), similarity)
 
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
-        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+    def shortened(lines: Column) -> Column:
+        def without(cut: Column) -> Column:
+            kept = F.transform(F.array_except(numbers, cut), lambda line_no: lines[line_no])
+            new_text = F.when(F.size(cut) > 0, F.array_join(kept, "\n")).otherwise(text)
+            return F.struct(new_text.alias("text"), F.size(cut).alias("cut"))
 
-    shortened = F.when(cut.isNull(), text).otherwise(bind(_lines(whole_text(text)), remaining))
-    return unpacked(rows, {text_column: shortened, "n_cut_lines": F.zeroifnull(F.array_size(cut))})
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        others = F.array_except(numbers, F.coalesce("line_nos", F.array()))
+        return bind(F.filter(others, lambda line_no: lines[line_no].rlike(r"\p{LD}")), without)
 
+    rows = lookup(rows, firsts, ["document"])
+    rows = rows.withColumn("new", bind(_lines(F.coalesce(text, F.lit(""))), shortened))
+    return unpacked(rows, {text_column: F.col("new.text"), "n_cut_lines": F.col("new.cut")})
 
-def repeated_lines(texts: DataFrame, similarity: float) -> DataFrame:
-    """For distinct rows of ``(document, text)``: each document's ``line_nos`` that have to go."""
+
+def first_occurrences(texts: DataFrame, similarity: float) -> DataFrame:
+    """For rows of ``(document, text)``: each document's ``line_nos`` that repeat no other."""
     with workspace(texts.sparkSession, "line-dedup") as scratch:
-        lines = scratch.table(line_fingerprints(texts))
-        place = F.struct("document", "line_no")
-        forms = scratch.table(
-            lines.groupBy(*IDENTITY)
-            .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-            .withColumn("form", F.monotonically_increasing_id())
-        )
-        candidates = _candidates(forms, texts, scratch)
-        groups = _connect(candidates, similarity, scratch)
-        keepers = groups.groupBy("group").agg(F.min("first").alias("keeper"))
-        outdone = lookup(groups, keepers, ["group"], "inner").filter("first != keeper")
-        copied = forms.filter("copies > 1").select(*IDENTITY, "first")
-        later = lookup(lines, copied, IDENTITY, "inner").filter(place != F.col("first"))
-        repeats = later.select("document", "line_no").union(outdone.select("first.*"))
-        repeats = repeats.groupBy("document").agg(F.collect_list("line_no").alias("line_nos"))
-        return scratch_table(repeats, "repeated-lines")
+        forms = line_forms(texts).withColumn("form", F.monotonically_increasing_id())
+        with default_settings(texts.sparkSession, simhash.SETTINGS):
+            forms = scratch.table(forms)
+        groups = scratch.table(_connect(_candidates(forms, texts, scratch), similarity, scratch))
+        keepers = groups.groupBy("group").agg(F.min("first").alias("first"))
+        # Every form's first line stays, unless it was a candidate and isn't its group's first.
+        firsts = forms.select("first.*").union(groups.select("first.*"))
+        return scratch_table(_toggled(firsts.union(keepers.select("first.*"))), "lines")
 
 
 def normalised(line: Column) -> Column:
@@ -85,26 +85,39 @@ def normalised(line: Column) -> Column:
     return F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), r"\P{LD}", "")
 
 
-def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """``document``, ``line_no``, ``digest`` and SimHash of each line with a letter or a digit."""
+def line_forms(texts: DataFrame) -> DataFrame:
+    """Each distinct, non-empty normalised line's ``first`` occurrence and SimHash."""
     lines = F.transform(_lines(F.col("text")), normalised)
-    numbered = (
+    distinct = (
         texts.select("document", F.posexplode_outer(lines).alias("line_no", "line"))
         .filter("line != ''")
-        .withColumn("digest", F.xxhash64("line"))
+        .groupBy(*(F.expr(digest).alias(name) for name, digest in DIGESTS.items()))
+        .agg(F.expr("min(struct(document, line_no)) AS first"), F.first("line").alias("line"))
+        .select(*DIGESTS, "first.document.*", "first.line_no", "line")
     )
-    return simhash.fingerprints(numbered, ["document", "line_no", "digest"], "line")
+    document = F.struct(*texts.select("document.*").columns).alias("document")
+    hashed = simhash.fingerprints(distinct, distinct.columns[:-1], "line")
+    return hashed.select(F.struct(document, "line_no").alias("first"), *simhash.BLOCKS)
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _toggled(lines: DataFrame) -> DataFrame:
+    """Each document's ``line_nos`` that are listed an odd number of times, gathered as bits."""
+    flipped = lines.groupBy("document", F.expr("shiftright(line_no, 6) AS word_no")).agg(
+        F.expr("bit_xor(shiftleft(1L, line_no & 63)) AS bits"), F.max("line_no").alias("last")
+    )
+    set_bits = F.expr("filter(sequence(64 * word_no, last), n -> getbit(bits, n & 63) = 1)")
+    return flipped.groupBy("document").agg(F.flatten(F.collect_list(set_bits)).alias("line_nos"))
+
+
 def _candidates(forms: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The forms that share ``buckets`` with others, each with its normalised ``line``."""
     postings = forms.select("form", F.explode(simhash.buckets()).alias("bucket")).dropna()
     shared = scratch.table(postings.groupBy("bucket").count().filter("count > 1"))
-    met = lookup(postings, shared, ["bucket"], "left_semi")
+    met = postings.join(shared, "bucket", "left_semi")
     wanted = scratch.table(
         forms.join(met.groupBy("form").agg(F.collect_list("bucket").alias("buckets")), "form")
         .withColumn("blocks", F.struct(*simhash.BLOCKS))
@@ -117,8 +130,9 @@ def _candidates(forms: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFra
             "wanted", lambda form: form.withField("line", normalised(lines[form.first.line_no]))
         )
 
-    found = texts.join(wanted, "document").select(F.inline_outer(bind(_lines(texts.text), picked)))
-    return scratch.table(found.withColumn("size", F.length("line")))
+    found = lookup(texts, wanted, ["document"], "inner")
+    found = found.select(F.inline_outer(bind(_lines(F.col("text")), picked)))
+    return scratch.table(found.dropDuplicates(["form"]).withColumn("size", F.length("line")))
 
 
 def _connect(candidates: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
