@@ -10,7 +10,7 @@ from claimbook.sources import jdbc
 from claimbook.sources.landing import land_snapshots
 from claimbook.storage.store import Store
 from tests.support.archives import export, run
-from tests.support.tables import arrow_table, frame, read_rows
+from tests.support.tables import arrow_table, frame, read_rows, write_tables
 
 
 @pytest.fixture
@@ -52,6 +52,17 @@ def test_refresh_from_landed_files_shows_the_newest_load(command, spark, awkward
         command("show", store, "nonsense")
 
 
+def test_archive_then_restore_then_prune(command, spark, awkward, tmp_path):
+    runs = [run(1, export("1/1990")), run(2, export("2/2020"))]
+    polls = write_tables(tmp_path / "polls", snapshot_runs=runs)
+    backup, store = tmp_path / "backup", tmp_path / "store"
+    assert "archives, manifest, quarantine, sources" in command("archive", polls, backup)
+    command("restore", backup, awkward, store, "--date", "2024-01-01")
+    assert "release 2" in command("prune", store)
+    shown = command("show", store, "cadastre_mart")
+    assert "1/1990" in shown and "2/2020" not in shown
+
+
 def test_backup_and_query(command, awkward, tmp_path):
     assert "manifest, payloads" in command("backup", awkward, tmp_path / "store")
     command("query", "geometry_dimensions", awkward, "--save", tmp_path / "saved")
