@@ -13,7 +13,7 @@ from claimbook.storage.store import Store
 
 
 def _publish_mart(name: str, mart: DataFrame, output: str | None) -> DataFrame:
-    return Store.at(mart.sparkSession, output, "marts").replace(name, mart)
+    return Store.at(mart.sparkSession, output, "marts").replace(name, mart, order=["process_id"])
 
 
 def full_rebuild(

@@ -105,10 +105,16 @@ class Store:
             raise ValueError(f"{self.root} belongs to the {base.notes['job']} job, not to {job}")
         return Draft(self, base, {"job": job} if job else {})
 
-    def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ) -> DataFrame:
         """Publish ``frame`` as the whole of one table, and return the table as stored."""
         draft = self.draft()
-        stored = draft.replace(name, frame, partition_by)
+        stored = draft.replace(name, frame, partition_by, order=order)
         draft.publish()
         return stored
 
