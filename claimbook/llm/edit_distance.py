@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from claimbook.llm.frames import bind
 
-PIECE = 24
-ANCHOR = 8
+PIECE_BYTES = 24
+ANCHOR_BYTES = 8
 
 
 def within_edits(a: Column, b: Column, limit: Column) -> Column:
@@ -14,11 +14,16 @@ def within_edits(a: Column, b: Column, limit: Column) -> Column:
 
     The full comparison takes quadratic time, so it runs only if a cheap bound can't settle it.
     """
-    return (
-        F.when(F.abs(F.length(a) - F.length(b)) > limit, False)
-        .when(_piecewise_edits(a, b, limit) <= limit, True)
-        .otherwise(_edits(a, b, limit).isNotNull())
-    )
+
+    def test(given: Column) -> Column:
+        return (
+            F.when(F.abs(F.length(a) - F.length(b)) > given["limit"], False)
+            .when(_piecewise_edits(given["a"], given["b"], given["limit"]) <= given["limit"], True)
+            .otherwise(_edits(a, b, given["limit"]).isNotNull())
+        )
+
+    in_bytes = a.cast("binary").alias("a"), b.cast("binary").alias("b")
+    return bind(F.struct(*in_bytes, limit.alias("limit")), test)
 
 
 def _edits(a: Column, b: Column, limit: Column) -> Column:
@@ -28,37 +33,35 @@ def _edits(a: Column, b: Column, limit: Column) -> Column:
 
 
 def _piecewise_edits(a: Column, b: Column, limit: Column) -> Column:
-    """An upper bound: cut both strings where they agree, and add up the distances of the pieces."""
-    stride = F.greatest(F.sqrt(F.length(a)).cast("int"), F.lit(PIECE))
+    """An upper bound: cut both strings where they agree, and add up the distances of the pieces.
+
+    It works on UTF-8 bytes, which can be cut in constant time and never need fewer edits.
+    """
 
     def progress(in_a: Column, in_b: Column, edits: Column) -> Column:
         return F.struct(in_a.alias("a"), in_b.alias("b"), edits.alias("edits"))
 
+    def spelled(*stretch: Column) -> Column:
+        return F.decode(F.substr(*stretch), "ISO-8859-1")
+
     def advance(done: Column, cut: Column) -> Column:
         span = cut - done["a"]
 
-        def realign(piece: Column, ahead: Column) -> Column:
-            return bind(
-                F.position(F.substr(a, cut, F.lit(ANCHOR)), ahead) - 1,
-                lambda skip: F.when(skip < 0, done).otherwise(
-                    progress(
-                        cut,
-                        done["b"] + skip,
-                        done["edits"] + _edits(piece, F.left(ahead, skip), limit),
-                    )
-                ),
-            )
-
-        def compare(pair: Column) -> Column:
-            in_step = progress(cut, done["b"] + span, done["edits"])
-            return F.when(pair[1].startswith(pair[0]), in_step).otherwise(realign(pair[0], pair[1]))
-
-        ahead = F.substr(b, done["b"], 2 * span + ANCHOR)
-        return bind(F.array(F.substr(a, done["a"], span), ahead), compare)
+        def realign(skip: Column) -> Column:
+            edits = _edits(spelled(a, done["a"], span), spelled(b, done["b"], skip), limit)
+            moved_on = progress(cut, done["b"] + skip, done["edits"] + edits)
+            return F.when(skip < 0, done).otherwise(moved_on)
+
+        anchor = spelled(a, cut, F.lit(ANCHOR_BYTES))
+        skip = F.position(anchor, spelled(b, done["b"], 2 * span + ANCHOR_BYTES)) - 1
+        return F.when(
+            F.substr(a, done["a"], span) == F.substr(b, done["b"], span),
+            progress(cut, done["b"] + span, done["edits"]),
+        ).otherwise(bind(skip, realign))
 
     return F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.length(a) - ANCHOR, F.lit(1)), stride),
+        F.sequence(F.lit(1), F.greatest(F.length(a) - ANCHOR_BYTES, F.lit(1)), F.lit(PIECE_BYTES)),
         progress(F.lit(1), F.lit(1), F.lit(0)),
         advance,
-        lambda done: done["edits"] + _edits(F.substr(a, done["a"]), F.substr(b, done["b"]), limit),
+        lambda done: done["edits"] + _edits(spelled(a, done["a"]), spelled(b, done["b"]), limit),
     )

@@ -15,8 +15,12 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A join needn't sort if every partition of one side measures this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The tables between steps are mostly hashes, which a dictionary doesn't shorten.
+    "parquet.enable.dictionary": "false",
 }
 
+FEW_ROWS = 50_000
+
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
@@ -25,6 +29,11 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
         yield scratch
 
 
+def in_few_files(frame: DataFrame, rows: int) -> DataFrame:
+    """Keep a step of about so many rows, if few, from writing a tiny file per partition."""
+    return frame.repartition(4) if rows < FEW_ROWS else frame
+
+
 def whole_text(text: Column | str) -> Column:
     """The text as valid UTF-8; empty if it is null."""
     column = F.col(text) if isinstance(text, str) else text
@@ -46,6 +55,30 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(holder, record).withColumns({n: F.col(holder)[n] for n in names})
 
 
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The ``max_rows`` distinct rows whose keys have the lowest hashes.
+
+    A cut on the hash comes first, so that about twice that many rows meet in the task that picks
+    them, instead of that many from every partition.
+    """
+    distinct, lot = rows.distinct(), F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    likely = distinct.filter(lot < (2 * max_rows + 100) / max(distinct.count(), 1))
+    return likely.orderBy(lot, *rows.columns).limit(max_rows)
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others, without shuffling them.
+
+    This thins out the large side of a join. The Bloom filter that it broadcasts has at most 2^20
+    words, however many keys are wanted. With tens of millions, it just lets more rows through.
+    """
+    word_no = F.shiftrightunsigned(F.xxhash64(key), 64 - 20)
+    bits = F.expr(f"shiftleft(1L, hash({key}) & 63) | shiftleft(1L, hash(1, {key}) & 63)")
+    sieve = wanted.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
+    passes = (F.col("word_no") == word_no) & (F.col("word").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def document_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
     """A ``document`` struct that is never null, joins with ``=`` and sorts by id, nulls last.
 

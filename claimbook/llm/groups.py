@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.llm.frames import in_few_files
 from claimbook.operators.skew import lookup
 from claimbook.storage.folders import Scratch
 
@@ -15,12 +16,12 @@ def group_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     are an aggregate and a join that can be split, so a node may have any number of links.
     """
     edges = links.filter("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    while not _are_stars(edges):
+    while unsettled := _count_unless_stars(edges):
         onward = _lowest(edges).withColumnRenamed("node", "root")
         edges = lookup(edges, onward, ["root"]).selectExpr("node", "nvl(lowest, root) AS root")
         joined = lookup(edges, _lowest(edges), ["node"], "inner")
         edges = joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-        edges = scratch.table(edges.distinct())
+        edges = scratch.table(in_few_files(edges.distinct(), unsettled))
     return edges
 
 
@@ -34,8 +35,12 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
-    tangled = ends.groupBy("node").agg(F.expr("any(has_root) AND count(*) > 1").alias("tangled"))
-    return not tangled.filter("tangled").count()
+def _count_unless_stars(edges: DataFrame) -> int:
+    """The number of edges, or 0 if every node that has a root has no other edge."""
+    return (
+        edges.selectExpr("stack(2, node, 1, root, 0) AS (node, upward)")
+        .groupBy("node")
+        .agg(F.sum("upward").alias("upward"), F.count("*").alias("degree"))
+        .selectExpr("if(any(upward > 0 AND degree > 1), sum(upward), 0)")
+        .first()[0]
+    )

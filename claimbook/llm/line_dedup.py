@@ -10,12 +10,14 @@
 Everything is a built-in function, a join or an aggregate.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.llm import simhash
 from claimbook.llm.edit_distance import within_edits
-from claimbook.llm.frames import bind, packed, unpacked, workspace
+from claimbook.llm.frames import bind, in_few_files, packed, sieved, unpacked, workspace
 from claimbook.llm.groups import group_roots, root_of
 from claimbook.operators.skew import lookup
 from claimbook.session import default_settings
@@ -70,19 +72,32 @@ def remove_repeated_lines(
 def first_occurrences(texts: DataFrame, similarity: float) -> DataFrame:
     """For rows of ``(document, text)``: each document's ``line_nos`` that repeat no other."""
     with workspace(texts.sparkSession, "line-dedup") as scratch:
-        forms = line_forms(texts).withColumn("form", F.monotonically_increasing_id())
+        numbered = line_forms(texts).withColumn("form", F.monotonically_increasing_id())
         with default_settings(texts.sparkSession, simhash.SETTINGS):
-            forms = scratch.table(forms)
-        groups = scratch.table(_connect(_candidates(forms, texts, scratch), similarity, scratch))
+            forms = scratch.table(numbered)
+            postings = forms.withColumn("bucket", F.explode(simhash.buckets()))
+            shared = scratch.table(postings.groupBy("bucket").count().dropna().filter("count > 1"))
+        members = sieved(postings, shared, "bucket").join(shared, "bucket", "left_semi")
+        blocks = F.struct(*simhash.BLOCKS).alias("blocks")
+        members = scratch.table(members.select("bucket", "form", "first", blocks))
+        candidates = scratch.table(_with_lines(members.select("form", "first"), texts))
+        groups = scratch.table(_connect(members, candidates, similarity, scratch))
         keepers = groups.groupBy("group").agg(F.min("first").alias("first"))
         # Every form's first line stays, unless it was a candidate and isn't its group's first.
-        firsts = forms.select("first.*").union(groups.select("first.*"))
-        return scratch_table(_toggled(firsts.union(keepers.select("first.*"))), "lines")
+        firsts = reduce(DataFrame.union, (t.select("first.*") for t in (forms, groups, keepers)))
+        return scratch_table(_toggled(firsts), "lines")
 
 
 def normalised(line: Column) -> Column:
     """Only the letters and digits of a line, in lower case."""
-    return F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), r"\P{LD}", "")
+    # Plain replacements are so much quicker that it pays to try them first.
+    bare = reduce(F.replace, map(F.lit, " .,"), F.lower(line))
+    return bind(
+        bare,
+        lambda own: F.when(own.rlike(r"\A\p{LD}*\z"), own).otherwise(
+            F.regexp_replace(own, r"\P{LD}", "")
+        ),
+    )
 
 
 def line_forms(texts: DataFrame) -> DataFrame:
@@ -106,54 +121,57 @@ def _lines(text: Column) -> Column:
 
 def _toggled(lines: DataFrame) -> DataFrame:
     """Each document's ``line_nos`` that are listed an odd number of times, gathered as bits."""
-    flipped = lines.groupBy("document", F.expr("shiftright(line_no, 6) AS word_no")).agg(
-        F.expr("bit_xor(shiftleft(1L, line_no & 63)) AS bits"), F.max("line_no").alias("last")
-    )
+    fields = lines.select("document.*").columns
     set_bits = F.expr("filter(sequence(64 * word_no, last), n -> getbit(bits, n & 63) = 1)")
-    return flipped.groupBy("document").agg(F.flatten(F.collect_list(set_bits)).alias("line_nos"))
-
-
-def _candidates(forms: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The forms that share ``buckets`` with others, each with its normalised ``line``."""
-    postings = forms.select("form", F.explode(simhash.buckets()).alias("bucket")).dropna()
-    shared = scratch.table(postings.groupBy("bucket").count().filter("count > 1"))
-    met = postings.join(shared, "bucket", "left_semi")
-    wanted = scratch.table(
-        forms.join(met.groupBy("form").agg(F.collect_list("bucket").alias("buckets")), "form")
-        .withColumn("blocks", F.struct(*simhash.BLOCKS))
-        .groupBy(F.col("first.document").alias("document"))
-        .agg(F.collect_list(F.struct("form", "first", "blocks", "buckets")).alias("wanted"))
+    return (
+        lines.selectExpr("document.*", "line_no", "shiftright(line_no, 6) AS word_no")
+        .repartition(*fields)
+        .groupBy(*fields, "word_no")
+        .agg(F.expr("bit_xor(shiftleft(1L, line_no & 63)) AS bits"), F.max("line_no").alias("last"))
+        .groupBy(*fields)
+        .agg(F.flatten(F.collect_list(set_bits)).alias("line_nos"))
+        .select(F.struct(*fields).alias("document"), "line_nos")
     )
 
-    def picked(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda form: form.withField("line", normalised(lines[form.first.line_no]))
-        )
 
-    found = lookup(texts, wanted, ["document"], "inner")
-    found = found.select(F.inline_outer(bind(_lines(F.col("text")), picked)))
-    return scratch.table(found.dropDuplicates(["form"]).withColumn("size", F.length("line")))
+def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each of these forms once, with the normalised ``line`` read from its ``first`` occurrence."""
+    lines = texts.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
+    lines = sieved(lines.selectExpr("struct(document, line_no) AS first", "line"), members, "first")
+    return (
+        lines.withColumn("line", normalised(F.col("line")))
+        .unionByName(members, allowMissingColumns=True)
+        .groupBy(F.xxhash64("first"), "first")
+        .agg(F.max("form").alias("form"), F.max("line").alias("line"))
+        .filter("form IS NOT NULL")
+        .select("form", "first", "line")
+    )
 
 
-def _connect(candidates: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+def _connect(
+    members: DataFrame, candidates: DataFrame, similarity: float, scratch: Scratch
+) -> DataFrame:
     """Each candidate's ``first`` occurrence and connected ``group``, without listing all pairs.
 
     The forms of a bucket are compared with one pivot, which usually connects them all. A bucket
     that still holds several groups gets many more pivots, and so on until every form has been one.
     Forms of one group are never compared, so the outcome is that of comparing all pairs.
     """
-    members = candidates.selectExpr(
-        "explode(buckets) AS bucket", "form", "blocks", "size", "form AS group"
-    )
-    groups = candidates.selectExpr("first", "form AS group")
-    pivots = 1
-    while (unsettled := scratch.table(_with_pivots(members, pivots))).count():
-        links = scratch.table(_verified(_pairs(unsettled, similarity), candidates))
-        roots = group_roots(links, scratch)
-        members = root_of(unsettled.filter("NOT is_pivot").select(members.columns), roots, "group")
-        groups = root_of(groups, roots, "group")
-        pivots *= PIVOT_GROWTH
-    return groups
+    members = members.selectExpr("bucket", "form", "blocks", "form AS group")
+    merged = members.selectExpr("form AS node", "form AS root").limit(0)
+    pivots, size = 1, members.count()
+    while True:
+        unsettled = scratch.table(in_few_files(_with_pivots(members, pivots), size))
+        size = unsettled.count()
+        if not size:
+            return root_of(candidates.selectExpr("first", "form AS group"), merged, "group")
+        members, pivots = unsettled.filter("NOT is_pivot")[members.columns], pivots * PIVOT_GROWTH
+        pairs = scratch.table(_pairs(unsettled))
+        if count := pairs.count():
+            links = in_few_files(_verified(pairs, candidates, similarity), count)
+            roots = group_roots(scratch.table(links), scratch)
+            members = root_of(members, roots, "group")
+            merged = root_of(merged, roots, "root").union(roots)
 
 
 def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
@@ -169,39 +187,39 @@ def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
     )
     return lookup(members, mixed, ["bucket"], "inner").selectExpr(
         *members.columns,
+        "forms",
         f"form = lowest OR pmod(xxhash64(form, {pivots}), forms) < {pivots - 1} AS is_pivot",
         f"ceil(forms / {PART_FORMS}) AS parts",
     )
 
 
-def _pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """Each pivot with the forms of other groups in its bucket that are close in size and bits."""
-    side = "struct(form, blocks, size, group, is_pivot)"
+def _pairs(members: DataFrame) -> DataFrame:
+    """Each pivot with the forms of other groups in its bucket whose fingerprints are close."""
+    side = "struct(form, blocks, group, is_pivot)"
     pivots = members.filter("is_pivot").selectExpr(
         "bucket", "explode(sequence(0, parts - 1)) AS part", f"{side} AS a"
     )
     others = members.selectExpr("bucket", "pmod(xxhash64(form), parts) AS part", f"{side} AS b")
-    limit = F.floor(F.greatest("a.size", "b.size") * (1 - similarity) + 1e-9).cast("int")
     return (
         others.join(pivots, ["bucket", "part"])
         .filter("a.group != b.group AND (a.form < b.form OR NOT b.is_pivot)")
-        .filter(F.abs(F.col("a.size") - F.col("b.size")) <= limit)
         .filter(simhash.differing_bits("a.blocks", "b.blocks") <= MAX_DIFFERING_BITS)
         .select(
             F.least("a.form", "b.form").alias("one"),
             F.greatest("a.form", "b.form").alias("other"),
             F.least("a.group", "b.group").alias("a"),
             F.greatest("a.group", "b.group").alias("b"),
-            limit.alias("limit"),
         )
         .distinct()
     )
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The groups ``(a, b)`` of the pairs whose lines are within their limit of edits."""
+def _verified(pairs: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+    """The groups ``(a, b)`` of the pairs whose lines have at least that edit similarity."""
+    needed = sieved(candidates, pairs.selectExpr("stack(2, one, other) AS form"), "form")
     for side in ("one", "other"):
-        lines = candidates.selectExpr(f"form AS {side}", f"line AS {side}_line")
+        lines = needed.selectExpr(f"form AS {side}", f"line AS {side}_line")
         pairs = lookup(pairs, lines, [side], "inner")
-    close = within_edits(F.col("one_line"), F.col("other_line"), F.col("limit"))
-    return pairs.filter(close).select("a", "b")
+    one, other = F.col("one_line"), F.col("other_line")
+    limit = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - similarity) + 1e-9)
+    return pairs.filter(within_edits(one, other, limit.cast("int"))).select("a", "b")

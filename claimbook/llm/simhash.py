@@ -26,9 +26,9 @@ LANES = 4
 TALLIES = BLOCK_BITS // LANES
 FIRST_SEATS = 0x0001_0001_0001_0001
 
-# There is a group for each text and block. If the keys are no structs, Spark keeps 2^19 of them
+# There is a group for each text and block. If the keys are no structs, Spark keeps 2^20 of them
 # in its quickest hash map.
-SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 def fingerprints(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
