@@ -26,7 +26,7 @@ PATTERNS = (
     ("ssn", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?![\w-])"),
     ("ipv4", r"(?<![\w.])((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.\d)"),
     ("ipv6", r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])"),
-    ("phone", r"(?<![\w+])\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?\d(?:\)?[ .-]?\d){6,11})(?!\w)"),
+    ("phone", r"(?<![\w+])\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?\d(?:\)?[ .-]?\d){6,11})(?!\w|[.-]\d)"),
     ("phone", r"(?<![\w+.-])(?:1[.-])?((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?![\w-])"),
     ("phone", r"(?<![\w+.-])(0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{3,4} ?\d{3,4})(?![\w-])"),
 )

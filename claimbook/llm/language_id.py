@@ -26,6 +26,9 @@ FEATURE_BITS = 14
 # Up to this many languages, every way to part them in two is a bit.
 EXHAUSTIVE_CODE_LIMIT = 6
 
+# Spark picks up to this many rows of a group in every task, so that a hot language arrives small.
+ROWS_PER_LANGUAGE = 1000
+
 # Feature vectors are dense, so only this many texts are held at a time.
 BATCH_ROWS = 128
 
@@ -89,13 +92,9 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def fit_language_model(
-    docs: DataFrame,
-    max_rows: int = 10_000,
-    rows_per_language: int = 1000,
-    label_column: str = "lang",
-    text_column: str = "text",
+    docs: DataFrame, max_rows: int = 10_000, label_column: str = "lang", text_column: str = "text"
 ) -> LanguageModel:
-    """Learn from distinct texts picked by hash: at most ``max_rows``, and so many per language.
+    """Learn from distinct texts picked by hash: at most ``max_rows``, and 1,000 per language.
 
     Rows without a label or without a letter are ignored.
     """
@@ -108,7 +107,7 @@ def fit_language_model(
     languages = sorted(row.label for row in labelled.select("label").distinct().head(max_rows + 1))
     if len(languages) > max_rows:
         raise ValueError(f"{max_rows} rows are too few for the languages in '{label_column}'")
-    quota = min(rows_per_language, max_rows // max(len(languages), 1))
+    quota = min(ROWS_PER_LANGUAGE, max_rows // max(len(languages), 1))
     picked = top_per_group(labelled.drop("text").distinct(), ["label"], ["lot"], quota, "rank")
     describe = sliced_function(lambda: _sparse_vectors, pa.binary(), rows=BATCH_ROWS)
     examples = (

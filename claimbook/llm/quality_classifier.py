@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimbook.llm import additive_model
 from claimbook.llm.additive_model import AdditiveModel
 from claimbook.llm.batches import SPACED_WORDS, Words, mix, offsets, sliced_function, text_bytes
-from claimbook.llm.frames import whole_text
+from claimbook.llm.frames import bounded_sample, whole_text
 
 # Each of these sets of bytes gives a feature: its share of a text's bytes.
 BYTE_CLASSES = {
@@ -74,13 +74,9 @@ def fit_quality_model(
     count once, and an id with both labels counts for both. Only the picked labels are broadcast,
     and only their features are collected.
     """
-    picked = (
-        labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
-        .filter("id IS NOT NULL AND double(label) IN (0, 1)")
-        .distinct()
-        .orderBy(F.xxhash64("id"), "label")
-        .limit(max_rows)
-    )
+    labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
+    usable = labels.filter("id IS NOT NULL AND double(label) IN (0, 1)")
+    picked = bounded_sample(usable, "id", max_rows)
     describe = sliced_function(lambda: _feature_lists, pa.list_(pa.float64()))
     examples = (
         docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbook.llm.frames import bind, whole_text, with_fields
+from claimbook.llm.frames import bind, bounded_sample, whole_text, with_fields
 from claimbook.storage.folders import Scratch
 
 GRAM_SIZES = (3, 4, 5)
@@ -116,13 +116,8 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 100_000, steps: int = 20)
     and harmless words can't outweigh bad ones. Repeated rows count once, and those with a null are
     ignored. Without rows all weights are 0, which allows everything.
     """
-    picked = (
-        labelled.selectExpr("url", "double(boolean(blocked)) AS blocked")
-        .dropna()
-        .distinct()
-        .orderBy(F.xxhash64("url"), "blocked")
-        .limit(max_rows)
-    )
+    usable = labelled.selectExpr("url", "double(boolean(blocked)) AS blocked").dropna()
+    picked = bounded_sample(usable, "url", max_rows)
     weights, moves = [0.0] * WEIGHTS, {}
     with Scratch(labelled.sparkSession, "url-model") as scratch:
         slots = bind(url_parts("url"), url_features).alias("slots")
