@@ -22,12 +22,15 @@ def command(spark, capsys):
     return call
 
 
-def test_rebuild_then_upkeep_then_show(command, awkward, tmp_path):
+def test_rebuild_then_upkeep_then_show(command, spark, awkward, tmp_path):
     assert "release 1: active_areas" in command(
         "rebuild", awkward, tmp_path, "--date", "2024-06-30"
     )
     assert "release 2" in command("cluster", tmp_path)
-    assert "release 3" in command("compact", tmp_path, "code_lists")
+    assert "release 2" in command("compact", tmp_path, "code_lists")
+    store = Store(spark, tmp_path)
+    store.replace("code_lists", store.current()["code_lists"].repartition(3))
+    assert "release 4" in command("compact", tmp_path, "code_lists")
     assert command("show", tmp_path, "code_lists", "--rows", 100).count("2024-06-30") == 2
     assert f"{tmp_path}/holders/store_part=0000000001-" in command("unused", tmp_path)
 
