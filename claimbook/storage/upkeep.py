@@ -123,7 +123,7 @@ def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> D
     """Merge the files below ``target_bytes`` within each partition, and return the table.
 
     Several files become one or stay as they are, so their number never rises. Rows, their key order
-    and the old files are kept. Only the list of files comes to the driver, which has it anyway.
+    and the old files are kept. Only the list of files is collected, which Spark holds anyway.
     """
     draft = store.draft()
     entry = draft.entry(name)
