@@ -106,9 +106,10 @@ def line_forms(texts: DataFrame) -> DataFrame:
     distinct = (
         texts.select("document", F.posexplode_outer(lines).alias("line_no", "line"))
         .filter("line != ''")
+        .select(F.struct("document.*", "line_no").alias("place"), "line")
         .groupBy(*(F.expr(digest).alias(name) for name, digest in DIGESTS.items()))
-        .agg(F.expr("min(struct(document, line_no)) AS first"), F.first("line").alias("line"))
-        .select(*DIGESTS, "first.document.*", "first.line_no", "line")
+        .agg(F.min("place").alias("first"), F.first("line").alias("line"))
+        .select(*DIGESTS, "first.*", "line")
     )
     document = F.struct(*texts.select("document.*").columns).alias("document")
     hashed = simhash.fingerprints(distinct, distinct.columns[:-1], "line")

@@ -37,19 +37,21 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     A block has its value in the low 32 bits, and the next bit is set if it had a quorum.
     """
     grams = F.greatest(F.length("bytes") - GRAM_BYTES + 1, F.lit(1))
+    # Values that can't be null, and a 32-bit hash, keep the loop over all n-grams short.
     ballots = (
-        rows.select(*keys, F.col(text).cast("binary").alias("bytes"))
-        .withColumn("bar", F.ceil((VOTERS * len(BLOCKS) << 32) / grams))
+        rows.select(*keys, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("bytes"))
+        .withColumn("bar", F.zeroifnull(F.ceil((VOTERS * len(BLOCKS) << 32) / grams) - 2**31))
         .withColumn("start", F.explode(F.sequence(F.lit(1), grams)))
-        .withColumn("gram", F.xxhash64(F.substr("bytes", "start", F.lit(GRAM_BYTES))))
-        .withColumn("votes", F.shiftrightunsigned("gram", 32) < F.col("bar"))
+        .withColumn("gram", F.hash(F.substr("bytes", "start", F.lit(GRAM_BYTES))))
         # The first n-gram keeps the row in the result, even if none of its n-grams votes.
-        .filter("votes OR start = 1")
+        .filter("gram < bar OR start = 1")
+        .withColumn("ballot", F.xxhash64("gram"))
         .selectExpr(
             *keys,
-            f"int(shiftright(gram, 4) & 65535) % {len(BLOCKS)} AS block_no",
-            f"if(votes, int(gram & {SEATS - 1}), NULL) AS seat",
-            "xxhash64(gram) AS ballot",
+            "ballot",
+            f"(shiftright(ballot, 24) & 255) % {len(BLOCKS)} AS block_no",
+            f"int(shiftright(ballot, 8) & {SEATS - 1}) AS seat",
+            f"if(gram < bar, {FIRST_SEATS}, 0) AS lanes",
         )
     )
     blocks = ballots.groupBy(*keys, "block_no").agg(*_tallies()).withColumn("block", _majority())
@@ -74,9 +76,9 @@ def differing_bits(a: str, b: str) -> Column:
 
 def _tallies() -> list[Column]:
     """Aggregates: the number of ``voters``, and the seats that voted for each bit."""
-    marks = [f"shiftleft(shiftright(ballot, {n}) & {FIRST_SEATS}, seat)" for n in range(TALLIES)]
+    marks = [f"shiftleft(shiftright(ballot, {n}) & lanes, seat)" for n in range(TALLIES)]
     return [
-        F.expr("bit_count(nvl(bit_or(shiftleft(1, seat)), 0)) AS voters"),
+        F.expr("bit_count(nvl(bit_or(shiftleft(lanes & 1, seat)), 0)) AS voters"),
         *(F.expr(f"nvl(bit_or({mark}), 0) AS tally_{n}") for n, mark in enumerate(marks)),
     ]
 
