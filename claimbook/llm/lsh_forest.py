@@ -2,7 +2,7 @@
 
 Each tree of the forest labels a text with a string of MinHash values. Texts with Jaccard similarity
 ``s`` share a prefix of ``d`` values with probability ``s ** d``, so the search starts with the
-longest prefixes and shortens them until enough of the similar pairs have been found.
+longest prefixes and shortens them until even a pair at the threshold is found surely enough.
 """
 
 import hashlib
@@ -61,10 +61,9 @@ class Forest(NamedTuple):
     def search(self, texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
         """The similar pairs among those that the matrix ``wanted`` marks: rows, columns, Jaccard.
 
-        Each shorter prefix brings new candidates, which are verified on their exact shingles. A
-        pair that was found with chance ``p`` stands for ``1 / p`` pairs, which gives the recall so
-        far. One more pair, right at the threshold, is always assumed, so that finding nothing is
-        no reason to stop.
+        Each shorter prefix brings new candidates, which are verified on their exact shingles. The
+        search ends before the shortest prefix only if no pair is waiting. So every pair has the
+        full recall, however many closer pairs there are around it.
         """
         words = self._words(texts)
         tries = Tries(self._labels(list(self._hashed_sets(words)), self.depth))
@@ -75,8 +74,7 @@ class Forest(NamedTuple):
             waiting &= ~candidates
             for row in np.flatnonzero(candidates.any(axis=1)):
                 jaccard[row, candidates[row]] = sets.jaccard(row, candidates[row])
-            found = np.r_[jaccard[jaccard >= self.similarity], self.similarity]
-            if not waiting.any() or 1 / np.mean(1 / self.chance(found, prefix)) >= self.recall:
+            if not waiting.any():
                 break
         similar = jaccard >= self.similarity
         return *np.nonzero(similar), jaccard[similar]

@@ -108,11 +108,20 @@ def test_prefixes_are_shortened_only_until_the_recall_is_reached(texts, monkeypa
     for recall in (0.9, 0.99, 0.999):
         forest = Forest(recall=recall, trees=16, depth=24)
         found = forest.search(pa.array(texts), wanted)[0]
-        assert len(found) >= (recall - 0.05) * total and searched[-1] > forest.shortest_prefix()
+        assert len(found) >= recall * total and searched[-1] == forest.shortest_prefix()
         stops.append(searched[-1])
     assert stops[0] > stops[1] > stops[2]
 
 
+def test_a_tight_group_does_not_end_the_search_for_a_borderline_member():
+    base = prose(0, 400)
+    group = [f"{base} ending{n}" for n in range(80)]
+    for seed in range(30):
+        texts = [*group, reworded(base, seed, 9)]
+        found = Forest().search(pa.array(texts), np.triu(np.ones((len(texts),) * 2, bool), 1))
+        assert list(zip(*found)) == all_links(texts)
+
+
 def test_an_unreachable_recall_is_refused(spark):
     with pytest.raises(ValueError, match="can't reach a recall"):
         jaccard_join.similarity_classes(documents(spark, []), Forest(trees=2))
