@@ -3,9 +3,11 @@
 1. Lines are normalised, and each gets a SimHash of its character n-grams.
 2. Equal normalised lines become one *form*, so that a common line is one row from then on.
 3. Two fingerprints that differ in fewer bits than they have blocks must agree on a whole block, by
-   the pigeonhole principle. So forms are joined on their blocks.
-4. Forms that share a block are linked if their edit similarity is high enough.
-5. Of all occurrences in a connected group of forms, the first stays.
+   the pigeonhole principle. So forms are joined on their blocks, which finds close copies.
+4. Short lines, and those with many edits, seldom agree on a block. So forms are also joined on the
+   stretches of text that edits leave intact.
+5. Forms that share a bucket of either kind are linked if their edit similarity is high enough.
+6. Of all occurrences in a connected group of forms, the first stays.
 
 Everything is a built-in function, a join or an aggregate.
 """
@@ -15,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.llm import simhash
+from claimbook.llm import simhash, stretches
 from claimbook.llm.edit_distance import within_edits
 from claimbook.llm.frames import bind, in_few_files, packed, sieved, unpacked, workspace
 from claimbook.llm.groups import group_roots, root_of
@@ -26,15 +28,15 @@ from claimbook.storage.folders import Scratch, scratch_table
 # Normalised lines are taken to be equal if these two 64-bit hashes of them are.
 DIGESTS = {"digest_a": "xxhash64(line)", "digest_b": "xxhash64(1, line)"}
 
-# Unrelated fingerprints differ in half of their bits. Beyond this many, lines aren't compared.
-MAX_DIFFERING_BITS = len(simhash.BLOCKS) * simhash.BLOCK_BITS // 3
-
 # Each pass over the unsettled buckets compares their forms with this many times more pivots.
 PIVOT_GROWTH = 32
 
 # A bucket is spread over tasks in parts of about this many forms.
 PART_FORMS = 256
 
+# Up to this many allowed edits, comparing two lines in full is quicker than trying a bound first.
+FEW_EDITS = 64
+
 
 def remove_repeated_lines(
     docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
@@ -46,9 +48,9 @@ def remove_repeated_lines(
     a null or empty text. A text whose lines all go becomes empty. Rows with the same id and text
     are one document and get the same result.
 
-    Equal lines are always found. Unequal ones are linked only if one minus their Levenshtein
-    distance over the longer length is at least ``similarity``, and the more likely the closer they
-    are, since their fingerprints have to meet first.
+    Lines are linked only if one minus their Levenshtein distance over the longer length is at least
+    ``similarity``. Equal lines are always found, as are similar ones of under 32 characters. Longer
+    ones have to share an n-gram or a block, which edits spread evenly over a line can prevent.
     """
     rows = packed(docs, id_column, text_column)
     text = F.col("row")[text_column]
@@ -73,19 +75,11 @@ def first_occurrences(texts: DataFrame, similarity: float) -> DataFrame:
     """For rows of ``(document, text)``: each document's ``line_nos`` that repeat no other."""
     with workspace(texts.sparkSession, "line-dedup") as scratch:
         numbered = line_forms(texts).withColumn("form", F.monotonically_increasing_id())
-        with default_settings(texts.sparkSession, simhash.SETTINGS):
-            forms = scratch.table(numbered)
-            postings = forms.withColumn("bucket", F.explode(simhash.buckets()))
-            shared = scratch.table(postings.groupBy("bucket").count().dropna().filter("count > 1"))
-        members = sieved(postings, shared, "bucket").join(shared, "bucket", "left_semi")
-        blocks = F.struct(*simhash.BLOCKS).alias("blocks")
-        members = scratch.table(members.select("bucket", "form", "first", blocks))
-        candidates = scratch.table(_with_lines(members.select("form", "first"), texts))
-        groups = scratch.table(_connect(members, candidates, similarity, scratch))
+        forms = scratch.table(numbered)
+        members = _members(forms, similarity, scratch)
+        groups = _connect(members, forms, similarity, scratch)
         keepers = groups.groupBy("group").agg(F.min("first").alias("first"))
-        # Every form's first line stays, unless it was a candidate and isn't its group's first.
-        firsts = reduce(DataFrame.union, (t.select("first.*") for t in (forms, groups, keepers)))
-        return scratch_table(_toggled(firsts), "lines")
+        return scratch_table(_gathered(keepers.select("first.*")), "lines")
 
 
 def normalised(line: Column) -> Column:
@@ -101,75 +95,85 @@ def normalised(line: Column) -> Column:
 
 
 def line_forms(texts: DataFrame) -> DataFrame:
-    """Each distinct, non-empty normalised line's ``first`` occurrence and SimHash."""
+    """Each distinct, non-empty normalised ``line`` and its ``first`` occurrence."""
     lines = F.transform(_lines(F.col("text")), normalised)
-    distinct = (
+    return (
         texts.select("document", F.posexplode_outer(lines).alias("line_no", "line"))
         .filter("line != ''")
-        .select(F.struct("document.*", "line_no").alias("place"), "line")
+        .select(F.struct("document", "line_no").alias("place"), "line")
         .groupBy(*(F.expr(digest).alias(name) for name, digest in DIGESTS.items()))
         .agg(F.min("place").alias("first"), F.first("line").alias("line"))
-        .select(*DIGESTS, "first.*", "line")
+        .select("first", "line")
     )
-    document = F.struct(*texts.select("document.*").columns).alias("document")
-    hashed = simhash.fingerprints(distinct, distinct.columns[:-1], "line")
-    return hashed.select(F.struct(document, "line_no").alias("first"), *simhash.BLOCKS)
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _toggled(lines: DataFrame) -> DataFrame:
-    """Each document's ``line_nos`` that are listed an odd number of times, gathered as bits."""
+def _gathered(lines: DataFrame) -> DataFrame:
+    """Each document's ``line_nos``, gathered as bits."""
     fields = lines.select("document.*").columns
     set_bits = F.expr("filter(sequence(64 * word_no, last), n -> getbit(bits, n & 63) = 1)")
     return (
         lines.selectExpr("document.*", "line_no", "shiftright(line_no, 6) AS word_no")
         .repartition(*fields)
         .groupBy(*fields, "word_no")
-        .agg(F.expr("bit_xor(shiftleft(1L, line_no & 63)) AS bits"), F.max("line_no").alias("last"))
+        .agg(F.expr("bit_or(shiftleft(1L, line_no & 63)) AS bits"), F.max("line_no").alias("last"))
         .groupBy(*fields)
         .agg(F.flatten(F.collect_list(set_bits)).alias("line_nos"))
         .select(F.struct(*fields).alias("document"), "line_nos")
     )
 
 
-def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each of these forms once, with the normalised ``line`` read from its ``first`` occurrence."""
-    lines = texts.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-    lines = sieved(lines.selectExpr("struct(document, line_no) AS first", "line"), members, "first")
-    return (
-        lines.withColumn("line", normalised(F.col("line")))
-        .unionByName(members, allowMissingColumns=True)
-        .groupBy(F.xxhash64("first"), "first")
-        .agg(F.max("form").alias("form"), F.max("line").alias("line"))
-        .filter("form IS NOT NULL")
-        .select("form", "first", "line")
+def _members(forms: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """The postings of all shared buckets, taken one kind at a time to keep the shuffles small."""
+    measured = forms.withColumn("length", F.length("line"))
+    hashed = simhash.fingerprints(measured, ["form", "length"], "line")
+    blocks = hashed.select(F.explode(simhash.buckets()).alias("bucket"), "form", "length").dropna()
+    with default_settings(forms.sparkSession, simhash.SETTINGS):
+        blocks = scratch.table(blocks).selectExpr("*", "int(NULL) AS start", "true AS is_owner")
+    kinds = [blocks, *stretches.postings(forms, similarity)]
+    return reduce(DataFrame.union, (_in_shared_buckets(postings, scratch) for postings in kinds))
+
+
+def _in_shared_buckets(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings of buckets that have several. A stretch that a line repeats has no ``start``."""
+    # Most buckets occur once, so counting them before the shuffle would only spill.
+    counts = postings.select("bucket").repartition("bucket").groupBy("bucket").count()
+    shared = scratch.table(counts.filter("count > 1").select("bucket"))
+    return scratch.table(
+        sieved(postings, shared, "bucket")
+        .join(shared, "bucket", "left_semi")
+        .groupBy("bucket", "form", "length")
+        .agg(
+            F.expr("if(min(start) = max(start), min(start), NULL) AS start"),
+            F.max("is_owner").alias("is_owner"),
+        )
     )
 
 
 def _connect(
-    members: DataFrame, candidates: DataFrame, similarity: float, scratch: Scratch
+    members: DataFrame, forms: DataFrame, similarity: float, scratch: Scratch
 ) -> DataFrame:
-    """Each candidate's ``first`` occurrence and connected ``group``, without listing all pairs.
+    """Each form's ``first`` occurrence and connected ``group``, without listing all pairs.
 
     The forms of a bucket are compared with one pivot, which usually connects them all. A bucket
     that still holds several groups gets many more pivots, and so on until every form has been one.
     Forms of one group are never compared, so the outcome is that of comparing all pairs.
     """
-    members = members.selectExpr("bucket", "form", "blocks", "form AS group")
+    members = members.withColumn("group", F.col("form"))
     merged = members.selectExpr("form AS node", "form AS root").limit(0)
     pivots, size = 1, members.count()
     while True:
         unsettled = scratch.table(in_few_files(_with_pivots(members, pivots), size))
         size = unsettled.count()
         if not size:
-            return root_of(candidates.selectExpr("first", "form AS group"), merged, "group")
+            return root_of(forms.selectExpr("first", "form AS group"), merged, "group")
         members, pivots = unsettled.filter("NOT is_pivot")[members.columns], pivots * PIVOT_GROWTH
-        pairs = scratch.table(_pairs(unsettled))
+        pairs = scratch.table(_pairs(unsettled, similarity))
         if count := pairs.count():
-            links = in_few_files(_verified(pairs, candidates, similarity), count)
+            links = in_few_files(_verified(pairs, forms, similarity), count)
             roots = group_roots(scratch.table(links), scratch)
             members = root_of(members, roots, "group")
             merged = root_of(merged, roots, "root").union(roots)
@@ -194,9 +198,9 @@ def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
     )
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """Each pivot with the forms of other groups in its bucket whose fingerprints are close."""
-    side = "struct(form, blocks, group, is_pivot)"
+def _pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Each pivot with the forms of other groups in its bucket that it can be lined up with."""
+    side = "struct(form, length, start, is_owner, group, is_pivot)"
     pivots = members.filter("is_pivot").selectExpr(
         "bucket", "explode(sequence(0, parts - 1)) AS part", f"{side} AS a"
     )
@@ -204,7 +208,7 @@ def _pairs(members: DataFrame) -> DataFrame:
     return (
         others.join(pivots, ["bucket", "part"])
         .filter("a.group != b.group AND (a.form < b.form OR NOT b.is_pivot)")
-        .filter(simhash.differing_bits("a.blocks", "b.blocks") <= MAX_DIFFERING_BITS)
+        .filter(stretches.can_align(F.col("a"), F.col("b"), similarity))
         .select(
             F.least("a.form", "b.form").alias("one"),
             F.greatest("a.form", "b.form").alias("other"),
@@ -215,12 +219,14 @@ def _pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:
     """The groups ``(a, b)`` of the pairs whose lines have at least that edit similarity."""
-    needed = sieved(candidates, pairs.selectExpr("stack(2, one, other) AS form"), "form")
+    needed = sieved(forms, pairs.selectExpr("stack(2, one, other) AS form"), "form")
     for side in ("one", "other"):
         lines = needed.selectExpr(f"form AS {side}", f"line AS {side}_line")
         pairs = lookup(pairs, lines, [side], "inner")
     one, other = F.col("one_line"), F.col("other_line")
-    limit = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - similarity) + 1e-9)
-    return pairs.filter(within_edits(one, other, limit.cast("int"))).select("a", "b")
+    limit = stretches.allowed_edits(F.greatest(F.length(one), F.length(other)), similarity)
+    in_full = F.call_function("levenshtein", one, other, limit) >= 0
+    similar = F.when(limit <= FEW_EDITS, in_full).otherwise(within_edits(one, other, limit))
+    return pairs.filter(similar).select("a", "b")

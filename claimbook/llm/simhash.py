@@ -69,11 +69,6 @@ def buckets() -> Column:
     return F.array(*keys)
 
 
-def differing_bits(a: str, b: str) -> Column:
-    """The Hamming distance between two structs of blocks."""
-    return F.expr(" + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in BLOCKS))
-
-
 def _tallies() -> list[Column]:
     """Aggregates: the number of ``voters``, and the seats that voted for each bit."""
     marks = [f"shiftleft(shiftright(ballot, {n}) & lanes, seat)" for n in range(TALLIES)]
