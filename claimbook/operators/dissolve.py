@@ -12,6 +12,7 @@ from claimbook.operators.graphs import connected_components
 from claimbook.operators.skew import lookup
 from claimbook.operators.spatial import TILE, in_tiles
 from claimbook.schemas import BOUNDS
+from claimbook.session import default_settings
 from claimbook.storage.folders import checkpoint, checkpoint_and_measure, scratch_table
 
 TILE_METRES = 8_192.0
@@ -59,19 +60,25 @@ def dissolve(surfaces: DataFrame, keys: Sequence[str], side: float = TILE_METRES
 
 
 def _merge_as_trees(parts: DataFrame, cell: list[str]) -> DataFrame:
-    parts = scratch_table(parts.select(*cell, "shape"), "tiles")
+    spark = parts.sparkSession
+    with default_settings(spark, shapes.BATCH_SETTINGS):
+        parts = scratch_table(parts.select(*cell, "shape"), "tiles")
+    size = F.sum(F.octet_length("shape"))
     crowds, found = checkpoint_and_measure(
-        parts.groupBy(*cell).agg(F.count("*").alias("crowd")),
+        parts.groupBy(*cell).agg(F.count("*").alias("crowd"), size.alias("size")),
         shapes=total("crowd"),
+        size=total("size"),
         largest=F.zeroifnull(F.max("crowd")),
     )
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, found["shapes"] // SHAPES_PER_TASK, found["size"] // shapes.BATCH_BYTES)
     if found["largest"] > FAN_IN:
-        marked = lookup(parts, crowds.filter(F.col("crowd") > FAN_IN), cell)
-        parts = _thin_out(marked, cell, found["largest"], found["shapes"])
-    return _merge(parts, cell, found["shapes"])
+        marked = lookup(parts, crowds.filter(F.col("crowd") > FAN_IN).drop("size"), cell)
+        parts = _thin_out(marked, cell, found["largest"], tasks)
+    return _merge(parts, cell, tasks)
 
 
-def _thin_out(parts: DataFrame, cell: list[str], largest_crowd: int, shape_count: int) -> DataFrame:
+def _thin_out(parts: DataFrame, cell: list[str], largest_crowd: int, tasks: int) -> DataFrame:
     """Merge within the cells that have a ``crowd`` until none has more than ``FAN_IN`` shapes."""
     parts = scratch_table(parts.withColumn("lot", F.xxhash64("shape")), "crowds")
     widths = takewhile(lambda width: width < largest_crowd, (FAN_IN**depth for depth in count(1)))
@@ -79,18 +86,17 @@ def _thin_out(parts: DataFrame, cell: list[str], largest_crowd: int, shape_count
     for width in sorted(widths, reverse=True):
         joining = parts.filter(F.col("crowd").between(width + 1, width * FAN_IN)).drop("crowd")
         dealt = merged.unionByName(joining).withColumn("lot", F.pmod("lot", F.lit(width)))
-        merged = checkpoint(_merge(dealt, [*cell, "lot"], shape_count))
+        merged = checkpoint(_merge(dealt, [*cell, "lot"], tasks))
     return merged.unionByName(parts.filter("crowd IS NULL").drop("crowd"))
 
 
-def _merge(rows: DataFrame, group: Sequence[str], shape_count: int) -> DataFrame:
+def _merge(rows: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
     """Copies of a shape collapse before the shuffle, however many there are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     merged = shapes.union(F.expr("if(size(bundle) > 1, bundle, NULL)"))
     return (
         rows.groupBy(*group)
         .agg(F.collect_set("shape").alias("bundle"))
-        .repartition(max(cores, shape_count // SHAPES_PER_TASK), F.xxhash64(*group))
+        .repartition(tasks, F.xxhash64(*group))
         .select(*group, F.coalesce(merged, F.get("bundle", 0)).alias("shape"))
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.scalars import digest
+from claimbook.functions.shapes import BATCH_SETTINGS
 from claimbook.operators import spatial
 from claimbook.operators.cleaning import has_surface, mend_shapes, read_shapes
 from claimbook.operators.dissolve import TILE_METRES, dissolve
@@ -11,6 +12,7 @@ from claimbook.operators.marts import distinct_links
 from claimbook.operators.skew import lookup
 from claimbook.schemas import BOUNDS, FEATURE_KEY
 from claimbook.schemas import SQUARE_METRES_PER_HECTARE as HECTARE
+from claimbook.session import default_settings
 from claimbook.storage.folders import checkpoint, scratch_table
 
 # Surfaces that share no more than this many square metres merely touch.
@@ -19,7 +21,8 @@ SLIVER_AREA = 1.0
 
 def surfaces(mended: DataFrame) -> DataFrame:
     """The mended rows that cover ground, stored with their edges, ready for the functions here."""
-    return scratch_table(spatial.with_runs(mended.filter(has_surface())), "surfaces")
+    with default_settings(mended.sparkSession, BATCH_SETTINGS):
+        return scratch_table(spatial.with_runs(mended.filter(has_surface())), "surfaces")
 
 
 def raw_surfaces(table: DataFrame) -> DataFrame:

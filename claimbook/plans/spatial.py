@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimbook.functions.shapes import BATCH_SETTINGS
 from claimbook.operators import cleaning, footprints, neighbours, overlay
-from claimbook.session import concurrently
+from claimbook.session import concurrently, default_settings
 from claimbook.sources.tables import TableFolder
 from claimbook.storage.folders import scratch_table
 from claimbook.storage.store import Store
 
 
 def _features_and_municipalities(tables: TableFolder) -> list[DataFrame]:
-    return concurrently(
-        tables.spark,
-        lambda: overlay.surfaces(cleaning.clean(tables)),
-        lambda: overlay.raw_surfaces(tables["municipalities"]),
-    )
+    # Set around both steps, or the first to finish would take the settings from the other.
+    with default_settings(tables.spark, BATCH_SETTINGS):
+        return concurrently(
+            tables.spark,
+            lambda: overlay.surfaces(cleaning.clean(tables)),
+            lambda: overlay.raw_surfaces(tables["municipalities"]),
+        )
 
 
 def municipality_overlay(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,12 @@ import struct
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimbook.functions.shapes import canonical, is_plain_polygon
+from claimbook.functions.shapes import SLICE_BYTES, canonical, in_slices, is_plain_polygon
 from claimbook.kernels import faces, thinning
 from claimbook.kernels.encoding import (
     COLLECTION,
@@ -281,3 +282,17 @@ def test_ordinary_polygons_of_any_size_take_the_fast_path(spark):
     detailed = shapes.polygon([(1e3 * math.cos(n), -1e3 * n - 1) for n in range(200_000)])
     rows = spark.createDataFrame([(SQUARE,), (detailed,)], "shape binary")
     assert tuples(rows.select(is_plain_polygon(rows.shape))) == [(True,)] * 2
+
+
+@pytest.mark.parametrize("wrapped", [lambda x: x, lambda x: x and [x], lambda x: [{"shape": x}]])
+def test_slices_stay_small_where_large_values_follow_each_other(wrapped):
+    large, sizes = bytes(100_000), []
+    batch = pa.array([wrapped(x) for x in [None] * 5_000 + [large] * 100 + [b"small"] * 5_000])[3:]
+
+    def measuring(values, numbers):
+        sizes.append(values.nbytes)
+        return numbers
+
+    numbers = pa.array(range(len(batch)))
+    assert in_slices(measuring)(batch, numbers) == numbers
+    assert max(sizes) <= SLICE_BYTES + 2 * len(large)
