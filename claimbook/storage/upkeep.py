@@ -1,10 +1,12 @@
 """File layout: what indexes and vacuuming are to a database, order and size are to Parquet."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from claimbook.functions.scalars import total
 from claimbook.operators.skew import Timeline, in_key_order, lookup
 from claimbook.session import for_each
 from claimbook.sources.tables import one_row_each
-from claimbook.storage.folders import checkpoint
+from claimbook.storage.folders import checkpoint, scratch_table
 from claimbook.storage.store import PART, Draft, Release, Store
 
 TARGET_FILE_BYTES = 128 << 20
@@ -20,6 +22,17 @@ TARGET_FILE_BYTES = 128 << 20
 # A table is ordered by the first of these columns that it has.
 LOOKUP_KEYS = ("process_id", "person_id")
 
+# What is kept of a stretch of rows: each value's column and Arrow aggregate.
+_SUMMARY = {
+    "first_row": ("row_index", "min"),
+    "row_count": ("row_index", "count"),
+    "null_keys": ("is_null", "sum"),
+    "lookup_rows": ("found", "sum"),
+    "unsorted": ("moved", "any"),
+    "low": ("key", "min"),
+    "high": ("key", "max"),
+}
+
 
 def lookup_key(table: DataFrame) -> str | None:
     """The column that a table is looked up by, if it has one."""
@@ -61,31 +74,34 @@ def _describe_files(
 ) -> DataFrame:
     group = groups.columns
 
-    def files_of(name: str, table: DataFrame) -> DataFrame:
+    def stretches_of(name: str, table: DataFrame) -> DataFrame:
         key = lookup_key(table)
         is_text = dict(table.dtypes)[key] == "string"
         # One type for the bounds of all tables, in which numbers still sort as numbers.
         bound = "nvl2({end}, named_struct('number', bigint({number}), 'text', string({end})), NULL)"
-        in_file = Window.partitionBy(*group, "file_path").orderBy("row_index")
-        return (
-            table.select("*", "_metadata.file_path", "_metadata.row_index")
-            .withColumn("table_name", F.lit(name))
-            .withColumn("falls", F.col(key) < F.max(key).over(in_file))
-            .groupBy(*group, "file_path")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(key)).alias("null_keys"),
-                F.count_if(F.col(key) == probes.get(key)).alias("lookup_rows"),
-                F.bool_or("falls").alias("unsorted"),
-                *(
-                    F.expr(bound.format(number=0 if is_text else end, end=end)).alias(side)
-                    for end, side in ((f"min({key})", "low"), (f"max({key})", "high"))
-                ),
-            )
+        bounds = {
+            end: F.expr(bound.format(number=0 if is_text else end, end=end))
+            for end in ("low", "high")
+        }
+        scope = [column for column in group if column != "table_name"]
+        found = _key_stretches(table, scope, key, probes.get(key))
+        return found.withColumns(bounds | {"table_name": F.lit(name)})
+
+    stretches = reduce(DataFrame.unionByName, (stretches_of(*item) for item in tables.items()))
+    in_file = Window.partitionBy(*group, "file").orderBy("first_row")
+    highest_before = F.max("high").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    files = checkpoint(
+        scratch_table(stretches, "stretches")
+        .join(groups, group, "semi")
+        .withColumn("unsorted", F.col("unsorted") | (F.col("low") < highest_before))
+        .groupBy(*group, "file")
+        .agg(
+            *(F.sum(count).alias(count) for count in ("row_count", "null_keys", "lookup_rows")),
+            F.bool_or("unsorted").alias("unsorted"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
-
-    files = reduce(DataFrame.unionByName, (files_of(*item) for item in tables.items()))
-    files = checkpoint(files.join(groups, group, "semi"))
+    )
     return (
         files.unionByName(_earlier_overlaps(files, group), allowMissingColumns=True)
         .unionByName(groups, allowMissingColumns=True)
@@ -102,14 +118,48 @@ def _describe_files(
     )
 
 
+def _key_stretches(table: DataFrame, scope: Sequence[str], key: str, probe: object) -> DataFrame:
+    """Per scope, a summary of each stretch of consecutive rows in a ``file``, named by its hash.
+
+    Rows are summed up a batch at a time where they are read, so none is shuffled or held.
+    """
+    rows = table.select(
+        *scope,
+        F.xxhash64("_metadata.file_path").alias("file"),
+        "_metadata.row_index",
+        F.col(key).alias("key"),
+        F.when(F.col(key) == probe, 1).otherwise(0).alias("found"),
+    )
+    place = [*scope, "file"]
+    counts = [f"0L AS {name}" for name in ("first_row", "row_count", "null_keys", "lookup_rows")]
+    summary = rows.selectExpr(*place, *counts, "false AS unsorted", "key AS low", "key AS high")
+    return rows.mapInArrow(partial(_summaries, place), summary.schema.toNullable())
+
+
+def _summaries(place: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretch = [*place, "offset"]
+    for rows in batches:
+        rows = rows.append_column("offset", pc.subtract(rows["row_index"], np.arange(len(rows))))
+        rows = rows.append_column("is_null", rows["key"].is_null().cast(pa.int32()))
+        # Sorting is stable and puts nulls last, so these differ only where the keys ever decrease.
+        as_stored, by_key = (
+            pc.sort_indices(rows, [(column, "ascending") for column in (*stretch, last)])
+            for last in ("is_null", "key")
+        )
+        rows = rows.take(as_stored).append_column("moved", pc.not_equal(as_stored, by_key))
+        found = pa.table(rows).group_by(stretch, use_threads=False).aggregate([*_SUMMARY.values()])
+        found = found.select([*place, *map("_".join, _SUMMARY.values())])
+        yield from found.rename_columns([*place, *_SUMMARY]).to_batches()
+
+
 def _earlier_overlaps(files: DataFrame, group: Sequence[str]) -> DataFrame:
     """Sweep along the keys: each file overlaps those that are still open where it starts."""
     marks = files.filter("low IS NOT NULL").selectExpr(
         *group,
-        "file_path",
+        "file",
         "stack(2, low, int(low < high), high, if(low < high, -1, NULL)) AS (bound, step)",
     )
-    sweep = Timeline(group, ["bound", "step", "file_path"])
+    sweep = Timeline(group, ["bound", "step", "file"])
     counted = sweep.sum_before(sweep.slice(marks.dropna()), open_files=F.col("step"))
     return counted.filter("step >= 0").select(*group, "open_files")
 

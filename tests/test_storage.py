@@ -19,6 +19,7 @@ from claimbook.storage.store import ConcurrentWriteError, Store
 from tests.support import plain, shapes
 from tests.support.archives import csv_bytes
 from tests.support.tables import assert_same_rows, read_rows, tuples
+from tests.support.work import measured_work
 
 
 @pytest.fixture
@@ -186,6 +187,15 @@ def test_clustering_leaves_files_with_separate_key_ranges(scattered, awkward, st
         assert_same_rows(clustered[name], tuples(tables[name]))
 
 
+def test_describing_a_large_file_shuffles_none_of_its_rows(spark, store):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("nullif(id, 7) AS person_id")
+    tables = {"t": store.replace("t", rows)}
+    with measured_work(spark) as work:
+        layout = tuples(upkeep.key_layout(tables, {"person_id": 1}))
+    assert layout == [("t", 200_000, 1, "0", "199999", 1, 0)]
+    assert work.shuffled < 50_000
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_exports_are_typed_strictly(spark, tmp_path, file_format):
     def read(*rows):
