@@ -18,7 +18,7 @@ from claimbook.storage.folders import scratch_folder
 from claimbook.storage.store import ConcurrentWriteError, Store
 from tests.support import plain, shapes
 from tests.support.archives import csv_bytes
-from tests.support.tables import assert_same_rows, read_rows, tuples
+from tests.support.tables import assert_same_rows, read_rows, settings, tuples
 from tests.support.work import measured_work
 
 
@@ -196,6 +196,25 @@ def test_describing_a_large_file_shuffles_none_of_its_rows(spark, store):
     assert work.shuffled < 50_000
 
 
+def test_falling_keys_are_found_per_scope_within_and_between_batches(spark, store):
+    # The sources take turns. The keys of 1 fall within a batch, and those of 2 between two.
+    key = """CASE WHEN id % 4 = 3 OR id % 1000 = 500 THEN NULL WHEN id = 50005 THEN 1
+        WHEN id % 4 = 2 THEN id % 100000 ELSE id END AS person_id"""
+    rows = spark.range(200_000, numPartitions=1).selectExpr("id % 4 AS source_id", key)
+    tables, scopes = {"t": store.replace("t", rows)}, spark.range(5).toDF("source_id")
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}
+    with settings(spark, batches), measured_work(spark) as work:
+        layout = sorted(tuples(upkeep.lookup_layout(tables, scopes)))
+    assert layout == [
+        (0, "t", 50_000, 200, "0", "199996", 0, 0),
+        (1, "t", 50_000, 0, "1", "199997", 1, 0),
+        (2, "t", 50_000, 0, "2", "99998", 1, 0),
+        (3, "t", 50_000, 50_000, None, None, 0, 0),
+        (4, "t", 0, 0, None, None, 0, 0),
+    ]
+    assert work.shuffled < 50_000
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_exports_are_typed_strictly(spark, tmp_path, file_format):
     def read(*rows):
