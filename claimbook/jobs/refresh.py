@@ -72,17 +72,23 @@ def archive_runs(runs: DataFrame, store: Store) -> Release:
 
 def load(draft: Draft, loaded: Loads) -> dict[str, DataFrame]:
     """Append the layers, findings and cleaned features of these loads, and give them as stored."""
-    features, registry = loaded.features(), loaded.layer("process_registry")
-    derived = cleaning_tables(features, registry, LOAD_SCOPE)
-    derived["audit_report"] = audits.audit_report(features, registry, LOAD_SCOPE)
     layers, others = concurrently(
         draft.store.spark,
         partial(ledger.append_layers, draft, loaded),
-        partial(draft.append_all, derived, ledger.LOAD_ORDERS),
+        partial(_audit_and_clean, draft, loaded),
     )
     return layers | others
 
 
+def _audit_and_clean(draft: Draft, loaded: Loads) -> dict[str, DataFrame]:
+    """Seven steps read the features, so they are taken out of the records once and stored."""
+    with Scratch(draft.store.spark, "refresh-features") as scratch:
+        features, registry = scratch.table(loaded.features()), loaded.layer("process_registry")
+        derived = cleaning_tables(features, registry, LOAD_SCOPE)
+        derived["audit_report"] = audits.audit_report(features, registry, LOAD_SCOPE)
+        return draft.append_all(derived, ledger.LOAD_ORDERS)
+
+
 def build_marts(draft: Draft, stored: Tables, states: DataFrame, shared: Tables) -> None:
     """Append the marts of those ``stored`` loads that the sources will show."""
     newest = {name: ledger.of_shown_loads(table, states) for name, table in stored.items()}

@@ -8,6 +8,8 @@ import csv
 import hashlib
 import io
 import lzma
+import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimbook.kernels.encoding import from_wkt, to_wkb
+from claimbook.kernels.encoding import MULTIPOLYGON, POLYGON, from_wkt, to_wkb
 from claimbook.schemas import LAYERS
 from claimbook.sources.text import misfit, typed_value
 
@@ -33,6 +35,10 @@ KEYED_LAYERS = [name for name, columns in LAYERS.items() if "fid" in columns]
 BATCH_BYTES = 8 << 20
 MAX_FIELD_CHARS = 2**31 - 1
 
+# A flat polygon or multipolygon with a single ring of plain decimals.
+_VERTEX = r"-?[0-9]++(?:\.[0-9]++)?+ -?[0-9]++(?:\.[0-9]++)?+"
+_ONE_RING = re.compile(rf"(MULTI)?POLYGON ?(?(1)\()\(\(({_VERTEX}(?:, ?{_VERTEX})*+)\)\)(?(1)\))")
+
 _UNZIP_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
@@ -209,12 +215,22 @@ def _layer_rows(layer: str, records: Iterator[list[str]], with_shapes: bool) ->
             if len(record) != len(header):
                 raise csv.Error("the record and the header differ in their number of fields")
             fields = [record[at] or None for at in positions.values()]
-            shape = None if shape_at is None else to_wkb(from_wkt(record[shape_at]))
+            shape = None if shape_at is None else _shape_bytes(record[shape_at])
             yield _utf8_size(record), (layer, fields, shape, None)
     except (csv.Error, UnicodeEncodeError):
         yield _fault_row(layer, "bad_row")
 
 
+def _shape_bytes(text: str) -> bytes | None:
+    """The canonical bytes of a WKT shape. Arrays would only slow down a single flat ring."""
+    match = _ONE_RING.fullmatch(text)
+    if not match:
+        return to_wkb(from_wkt(text))
+    ordinates = [float(number) + 0.0 for number in match[2].replace(",", " ").split()]
+    polygon = struct.pack(f"<BIII{len(ordinates)}d", 1, POLYGON, 1, len(ordinates) // 2, *ordinates)
+    return struct.pack("<BII", 1, MULTIPOLYGON, 1) + polygon if match[1] else polygon
+
+
 def _fault_row(layer: str | None, fault: str) -> tuple[int, tuple]:
     return 0, (layer, None, None, fault)
 

@@ -3,6 +3,7 @@
 import zipfile
 
 from claimbook.jobs import ingest, ledger
+from claimbook.kernels.encoding import from_wkt, to_wkb
 from claimbook.operators import loads
 from claimbook.plans import geometry, snapshots
 from claimbook.schemas import LAYERS
@@ -229,3 +230,16 @@ def test_a_reload_replaces_only_its_own_source_and_never_with_older_data(spark,
     ]
     assert load(*later) == [(1, "e"), (3, "c"), (4, "d")]
     assert tuples(Store(spark, tmp_path).current()["refused"]) == [(8, 3, "corrupt", None)]
+
+
+def test_single_flat_rings_skip_the_general_reader_and_get_the_same_bytes(monkeypatch):
+    ring, general = "(-0.0 0,10.25 -3, 007 0.1,-0 0)", []
+    simple = [f"POLYGON ({ring})", f"MULTIPOLYGON(({ring}))", f"POLYGON ((1 {'9' * 400}))"]
+    others = [f"POLYGON (({ring}))", f"MULTIPOLYGON ({ring})", f"POLYGON ({ring},{ring})"]
+    others += ["POLYGON Z ((1 2 3))", "POLYGON ((1 2 3))", "POLYGON ((nan 1e3))", "POLYGON EMPTY"]
+    monkeypatch.setattr(archives, "from_wkt", lambda text: general.append(text) or from_wkt(text))
+    rows = [{"fid": fid, "shape": text} for fid, text in enumerate(simple + others)]
+    records = archives._record_rows(pack(members(active_areas=rows)), with_shapes=True)
+    found = [shape for _, (layer, _, shape, _) in records if layer == "active_areas"]
+    assert found == [to_wkb(from_wkt(text)) for text in simple + others]
+    assert general == others
