@@ -95,7 +95,7 @@ def layer_ingest(spark: SparkSession, folder: str, output: str | None = None) ->
 def gated_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the whole refresh; give each run's outcome and the features its load had and kept."""
     tables = TableFolder(spark, folder)
-    release = refresh.refresh(tables["snapshot_runs"], Store.at(spark, output, "refresh"), tables)
+    release = refresh.refresh(tables["snapshot_runs"], Store.at(spark, output, "gated"), tables)
     return release["manifest"].select(
         "run_id",
         "source_id",
