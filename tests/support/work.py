@@ -27,6 +27,19 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def broadcast_bytes(result):
+    """The size in memory of the largest table that is broadcast to compute a result."""
+    result.collect()
+    steps, sizes = [result._jdf.queryExecution().executedPlan().executedPlan()], [0]
+    for step in steps:
+        if step.nodeName() == "BroadcastExchange":
+            sizes.append(step.metrics().apply("dataSize").value())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+    return max(sizes)
+
+
 def shuffles_of(result, column):
     """How many shuffles in the plan of a result carry a column."""
     plan = result._jdf.queryExecution().explainString(
