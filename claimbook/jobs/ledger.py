@@ -6,8 +6,10 @@ job that stops anywhere has recorded nothing, and one that is given old runs aga
 """
 
 from collections.abc import Collection
+from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimbook.jobs.rebuild import lookup_orders
 from claimbook.operators import loads
@@ -24,6 +26,9 @@ from claimbook.storage.upkeep import LOOKUP_KEYS, lookup_layout
 # The layers, cleaned features and marts hold rows per load, each load's in the order of a key.
 LOAD_ORDERS = lookup_orders(LOAD_SCOPE)
 
+# About this much memory is taken by the rows of the layers that one task sorts.
+SORT_BYTES = 64 << 20
+
 
 def decide_new_runs(
     runs: DataFrame, base: Release, layers: Collection[str], scratch: Scratch
@@ -51,11 +56,27 @@ def record(draft: Draft, decided: Loads) -> None:
 
 def append_layers(draft: Draft, loaded: Loads) -> dict[str, DataFrame]:
     """Append the nine layers of these loads in lookup order, with one join, shuffle and write."""
-    rows = in_key_order(loaded.all_layers(), "layer_name", *LOAD_SCOPE, *LOOKUP_KEYS)
+    rows = loaded.all_layers()
+    ranges = _sort_ranges(loaded, len(rows.columns))
+    rows = in_key_order(rows, "layer_name", *LOAD_SCOPE, *LOOKUP_KEYS, ranges=ranges)
     columns = {name: [*LOAD_SCOPE, *own] for name, own in LAYERS.items()}
     return draft.append_split(rows, "layer_name", columns, LOAD_ORDERS)
 
 
+def _sort_ranges(loaded: Loads, columns: int) -> int:
+    """How many ranges it takes to sort all layers, as rows of so many columns, in ``SORT_BYTES``.
+
+    Such rows are mostly nulls, which take eight bytes in memory but next to none in a shuffle. All
+    ranges get equally many rows, so the widest layer that fills one decides how many those can be.
+    """
+    size = F.expr(f"{8 * columns} + octet_length(concat_ws('', fields)) + nvl(length(shape), 0)")
+    layers = loaded.records_of(*LAYERS).groupBy("layer_name").agg(F.count("*"), F.sum(size))
+    sizes = layers.drop("layer_name").collect()
+    all_rows, all_bytes = (sum(layer[n] for layer in sizes) for n in range(2))
+    widened = [all_rows * own / rows for rows, own in sizes if own > SORT_BYTES]
+    return ceil(max([all_bytes, *widened]) / SORT_BYTES)
+
+
 def of_shown_loads(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """The rows whose ``run_id`` is the load that its source shows."""
     return lookup(rows, sources.selectExpr("published_run_id AS run_id"), ["run_id"], "semi")

@@ -89,9 +89,7 @@ def open_archives(
     scratch = scratch or Scratch(runs.sparkSession, "records")
     firsts = wanted.groupBy("sha256").agg(F.min("run_id").alias("archive_id"))
     payloads = fetch(runs.select("run_id", "payload"), firsts.selectExpr("archive_id AS run_id"))
-    # Sorted files let the reader of one layer skip the others.
-    records = _records(fill_cores(payloads, runs), layers).sortWithinPartitions("layer_name")
-    records = scratch.table(records)
+    records = scratch.split_table(_records(fill_cores(payloads, runs), layers), "layer_name")
     verdicts = firsts.join(archives.first_faults(records), "archive_id", "left")
     return Loads(lookup(wanted, verdicts.fillna({"verdict": archives.SOUND}), ["sha256"]), records)
 

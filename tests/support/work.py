@@ -7,7 +7,7 @@ from uuid import uuid4
 
 @contextmanager
 def measured_work(spark):
-    """Afterwards has the number of ``jobs``, and the ``shuffled`` bytes of all their stages."""
+    """Afterwards has the number of ``jobs``, and the bytes that they ``shuffled`` and ``held``."""
     context, work, group = spark.sparkContext, SimpleNamespace(), uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -20,6 +20,7 @@ def measured_work(spark):
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     known = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
     work.jobs, work.shuffled = len(jobs), sum(stage.shuffleWriteBytes() for stage in known)
+    work.held = sum(stage.peakExecutionMemory() for stage in known)
 
 
 def final_plan(result):

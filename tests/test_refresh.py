@@ -17,6 +17,7 @@ from claimbook.plans import snapshots
 from claimbook.schemas import LAYERS
 from claimbook.sources.tables import TableFolder
 from claimbook.storage import upkeep
+from claimbook.storage.folders import Scratch
 from claimbook.storage.store import Store
 from tests.support import plain
 from tests.support.archives import export, members, pack, run
@@ -160,6 +161,30 @@ def test_an_unchanged_poll_writes_three_small_tables_and_moves_no_payload(
     )
 
 
+def test_large_loads_are_sorted_in_ranges_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "SORT_BYTES", 50_000)
+    names = [f"p{n:03}" for n in reversed(range(600))]
+    runs = frame(spark, "snapshot_runs", [run(1, export(*names))])
+    release = refresh.refresh(runs, Store(spark, tmp_path))
+    sizes = [pq.read_table(path).num_rows for path in release["active_areas"].inputFiles()]
+    assert sum(sizes) == 600 and max(sizes) < 200
+    layout = ledger.published_layout(release).filter("row_count > 0").drop("table_name")
+    assert tuples(layout) == [(1, 1, 600, 0, "p000", "p599", 0, 0)] * 3
+
+
+def test_unpacked_records_go_to_the_files_of_their_layer_without_a_sort(spark):
+    # The second payload is made up for the test, and is no archive.
+    runs = frame(spark, "snapshot_runs", [run(1, export("a", "b")), run(2, b"broken")])
+    records = loads.open_archives(runs, polling.run_log(runs)).records
+    files = tuples(records.selectExpr("layer_name", "input_file_name()").distinct())
+    assert {layer for layer, _ in files} == {None, "active_areas", "process_registry"}
+    assert len({path for _, path in files}) == len(files)
+    with Scratch(spark, "test") as scratch:
+        with measured_work(spark) as work:
+            again = scratch.split_table(records, "layer_name")
+        assert work.held == 0 and again.count() == records.count() == 5
+
+
 def test_twenty_starts_keep_all_findings_the_lookup_order_and_few_parts(spark, tmp_path):
     store, scratch = Store(spark, tmp_path), Path(spark.conf.get("spark.checkpoint.dir"))
     for day in range(1, 21):
