@@ -13,6 +13,7 @@ from claimbook.llm.lsh_forest import Forest, Tries
 from tests.llm.corpus import assert_columns_survive, documents, prose, reworded
 from tests.support import plain
 from tests.support.tables import assert_same_rows, read_rows, tuples
+from tests.support.work import measured_work
 
 
 def shingles(text):
@@ -131,3 +132,12 @@ def test_other_columns_and_empty_tables(spark):
     docs = documents(spark, [(1, "some text"), (2, "some text")])
     assert_columns_survive(jaccard_join.drop_near_duplicates, docs)
     assert not tuples(jaccard_join.similarity_classes(docs.limit(0)))
+
+
+def test_texts_without_a_neighbour_are_not_shuffled(scattered):
+    rows = [(n, prose(n, 3_000)) for n in range(100)]
+    copies = [rows[0], (None, rows[1][1]), (100, reworded(rows[2][1], 0))]
+    with measured_work(scattered) as work:
+        kept = jaccard_join.drop_near_duplicates(documents(scattered, rows + copies)).collect()
+    assert sorted(map(tuple, kept)) == rows
+    assert work.shuffled < sum(len(text) for _, text in rows) / 3
